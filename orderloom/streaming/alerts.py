@@ -1,0 +1,197 @@
+"""Live alerts on new orders: unknown customers, orders stuck in pending, and bursts.
+
+Time is told by the feeds' own ``changed_at``, so a replay raises the same alerts. A late change can
+withdraw or alter an alert that has been stored.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.functions.dates import duration
+from orderloom.functions.orders import PENDING, has_status
+from orderloom.operators.joins import distinct_keys, lookup_join
+from orderloom.operators.merge import KeyedRows
+from orderloom.operators.quality import orphans
+from orderloom.operators.ranking import first_per_group
+from orderloom.operators.sessions import with_session_start
+from orderloom.plans.changes.feeds import is_delete, is_insert
+from orderloom.session import cached
+from orderloom.sources.tables import SourceLike, read_table, stream_table
+from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming.runner import run_stream
+from orderloom.streaming.state import advance_clock, append_compactly, stored_like, within_range_of
+
+ORPHAN_ORDERS = "orphan_orders"
+OVERDUE_ORDERS = "overdue_orders"
+ORDER_BURSTS = "order_bursts"
+_ANNOUNCED_CUSTOMERS = "orphan_orders_customers"
+_AWAITING_CUSTOMER = "orphan_orders_waiting"
+_MILESTONES = "overdue_orders_milestones"
+_AWAITING_SETTLEMENT = "overdue_orders_waiting"
+_PLACED_ORDERS = "order_bursts_orders"
+
+
+def stream_orphan_orders(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    *,
+    grace_hours: int = 24,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep ``orphan_orders`` current: new orders whose customer did not turn up in time.
+
+    An order is covered if its customer is among the raw customers, or appears in the customer feed
+    at most ``grace_hours`` after it. An uncovered order waits until both feeds are past that deadline.
+    """
+    known = read_table(spark, source, "raw_customers")
+    deadline = F.col("changed_at") + duration(hours=grace_hours)
+
+    def against(orders: DataFrame, announced: DataFrame, how: str) -> DataFrame:
+        firsts = announced.groupBy("customer_id").agg(F.min("announced_at").alias("announced_at"))
+        return lookup_join(orders, firsts, ["customer_id"], how, condition=F.col("announced_at") <= deadline)
+
+    def judge_orders(batch: DataFrame, warehouse: Warehouse) -> None:
+        order_feed, customer_feed = batch.where("is_order"), batch.where("NOT is_order")
+        placed = order_feed.where(is_insert()).select("update_id", "order_id", "customer_id", "changed_at")
+        announced = customer_feed.where(~is_delete()).groupBy("customer_id").agg(
+            F.min("changed_at").alias("announced_at")
+        )
+        waiting = stored_like(warehouse, _AWAITING_CUSTOMER, placed)
+        listed = stored_like(warehouse, ORPHAN_ORDERS, placed)
+        with cached(batch):
+            order_clock = advance_clock(warehouse, f"{ORPHAN_ORDERS}.order_clock", order_feed)
+            customer_clock = advance_clock(warehouse, f"{ORPHAN_ORDERS}.customer_clock", customer_feed)
+            is_due = ((deadline < order_clock) & (deadline < customer_clock)).eqNullSafe(True)
+            append_compactly(warehouse, _ANNOUNCED_CUSTOMERS, announced)
+            open_cases = orphans(placed, known, "customer_id").unionByName(waiting).distinct()
+            with cached(against(open_cases, warehouse.read(_ANNOUNCED_CUSTOMERS), "left_anti")) as uncovered:
+                warehouse.replace(_AWAITING_CUSTOMER, uncovered.where(~is_due).hint("rebalance"))
+                due, withdrawn = uncovered.where(is_due), against(listed, announced, "left_semi")
+                changed = distinct_keys(due.unionByName(withdrawn), "update_id")
+                KeyedRows(warehouse, ORPHAN_ORDERS, changed).replace_with(due.hint("rebalance"))
+
+    shared = ["update_id", "change_type", "changed_at", "customer_id"]
+    orders = stream_table(spark, source, "order_updates").select(*shared, "order_id", F.lit(True).alias("is_order"))
+    customers = stream_table(spark, source, "customer_updates").select(*shared, F.lit(False).alias("is_order"))
+    feeds = orders.unionByName(customers, allowMissingColumns=True)
+    return run_stream(ORPHAN_ORDERS, feeds, judge_orders, target, interval).read(ORPHAN_ORDERS)
+
+
+def stream_overdue_pending_orders(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    *,
+    deadline_hours: int = 48,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep ``overdue_orders`` current: orders placed as pending and not settled by their deadline.
+
+    An order is settled by its first later change that deletes it or gives it another status. One
+    that was settled too late stays listed, with its ``settled_at``.
+    """
+    deadline = F.col("placed_at") + duration(hours=deadline_hours)
+
+    def judge_orders(batch: DataFrame, warehouse: Warehouse) -> None:
+        with cached(batch):
+            clock = advance_clock(warehouse, f"{OVERDUE_ORDERS}.clock", batch)
+            milestones = batch.where("places OR settles")
+            append_compactly(warehouse, _MILESTONES, milestones)
+            touched = distinct_keys(milestones, "order_id")
+            history = within_range_of(warehouse.read(_MILESTONES), milestones, "order_id")
+            reviewed = _watched_orders(lookup_join(history, touched, ["order_id"], "left_semi"))
+            waiting = stored_like(warehouse, _AWAITING_SETTLEMENT, reviewed)
+            warehouse.declare(OVERDUE_ORDERS, reviewed.schema)
+            with cached(reviewed.unionByName(waiting.join(touched, "order_id", "left_anti"))) as watched:
+                is_overdue = F.coalesce("settled_at", clock) > deadline
+                still_waiting = watched.where(F.isnull("settled_at") & ~is_overdue)
+                warehouse.replace(_AWAITING_SETTLEMENT, still_waiting.hint("rebalance"))
+                overdue = watched.where(is_overdue)
+                changed = touched.union(overdue.select("order_id")).distinct()
+                KeyedRows(warehouse, OVERDUE_ORDERS, changed).replace_with(overdue.hint("rebalance"))
+
+    changes = (
+        stream_table(spark, source, "order_updates")
+        .where(F.isnotnull("order_id"))
+        .select(
+            "order_id",
+            "customer_id",
+            "changed_at",
+            "update_id",
+            is_insert().alias("places"),
+            has_status(PENDING).alias("is_pending"),
+            (is_delete() | (F.isnotnull("status") & ~has_status(PENDING))).alias("settles"),
+        )
+    )
+    return run_stream(OVERDUE_ORDERS, changes, judge_orders, target, interval).read(OVERDUE_ORDERS)
+
+
+def stream_order_bursts(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    *,
+    gap_minutes: int = 30,
+    interval: str | None = None,
+) -> DataFrame:
+    """Detect bursts: two or more orders of one customer, each within ``gap_minutes`` of the last.
+
+    ``order_bursts`` also holds lone orders, which a later one may turn into a burst. A batch
+    regroups a customer's orders only from the earliest burst that its new orders can reach.
+    """
+
+    def regroup(batch: DataFrame, warehouse: Warehouse) -> None:
+        with cached(batch):
+            append_compactly(warehouse, _PLACED_ORDERS, batch.distinct())
+            warehouse.declare(ORDER_BURSTS, _bursts(batch.limit(0), gap_minutes).schema)
+            stored = KeyedRows(warehouse, ORDER_BURSTS, distinct_keys(batch, "customer_id"))
+            with cached(_reopening_times(batch, stored.read(), gap_minutes)) as reopened:
+
+                def since_reopening(rows: DataFrame, at: str, how: str) -> DataFrame:
+                    reached = F.col(at) >= F.col("reopen_at")
+                    return lookup_join(rows, reopened, ["customer_id"], how, condition=reached)
+
+                earliest = F.lit(reopened.agg(F.min("reopen_at").cast("string")).first()[0])
+                recent = warehouse.read(_PLACED_ORDERS).where(F.col("changed_at") >= earliest.cast("timestamp_ntz"))
+                regrouped = _bursts(since_reopening(recent, "changed_at", "left_semi"), gap_minutes)
+                closed = since_reopening(stored.read(), "burst_start", "left_anti")
+                stored.replace_with(regrouped.unionByName(closed))
+
+    feed = stream_table(spark, source, "order_updates")
+    placed = feed.where(is_insert()).select("customer_id", "order_id", "changed_at").dropna()
+    warehouse = run_stream(ORDER_BURSTS, placed, regroup, target, interval)
+    return warehouse.read(ORDER_BURSTS).where(F.col("order_count") >= 2)
+
+
+def _watched_orders(milestones: DataFrame) -> DataFrame:
+    """The orders whose first insert is pending, with when they were placed and first settled."""
+    placements = (
+        first_per_group(milestones.where("places"), ["order_id"], ["changed_at", "update_id"])
+        .where("is_pending")
+        .selectExpr("order_id", "customer_id", "changed_at AS placed_at", "update_id AS placed_by")
+    )
+    is_later = F.expr("changed_at > placed_at OR (changed_at = placed_at AND update_id > placed_by)")
+    settlements = (
+        lookup_join(milestones.where("settles"), placements.drop("customer_id"), ["order_id"], "left_semi", condition=is_later)
+        .groupBy("order_id")
+        .agg(F.min("changed_at").alias("settled_at"))
+    )
+    return placements.join(settlements, "order_id", "left").drop("placed_by")
+
+
+def _reopening_times(placed: DataFrame, bursts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Per customer, the earliest new order's time, or the start of a stored burst that it joins."""
+    firsts = placed.groupBy("customer_id").agg(F.min("changed_at").alias("first_new"))
+    in_reach = F.col("first_new") - F.col("burst_end") < duration(minutes=gap_minutes)
+    joined = lookup_join(bursts, firsts, ["customer_id"], "left_semi", condition=in_reach)
+    times = firsts.union(joined.select("customer_id", "burst_start"))
+    return times.groupBy("customer_id").agg(F.min("first_new").alias("reopen_at"))
+
+
+def _bursts(placed: DataFrame, gap_minutes: int) -> DataFrame:
+    return (
+        with_session_start(placed, "customer_id", "changed_at", gap_minutes, "burst_start")
+        .groupBy("customer_id", "burst_start")
+        .agg(F.max("changed_at").alias("burst_end"), F.count_distinct("order_id").alias("order_count"))
+    )
