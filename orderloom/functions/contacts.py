@@ -1,4 +1,4 @@
-"""Emails and phone numbers: how they are stored, compared and judged."""
+"""Names, emails and phone numbers: how they are stored, compared and judged."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,14 @@ def email_or_placeholder(email: ColumnOrName) -> Column:
     return F.coalesce(email, F.lit(PLACEHOLDER_EMAIL))
 
 
+def comparable_name(name: ColumnOrName) -> Column:
+    """A name's words for matching, sorted and without case, accents or punctuation; null if none."""
+    # Spark has no Unicode normalization of its own, but ships Commons Lang, which does.
+    plain = F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), F.coalesce(name, F.lit("")))
+    words = F.regexp_extract_all(F.lower(plain), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
+
+
 def comparable_email(email: ColumnOrName) -> Column:
     """An email trimmed and lower-cased for matching; null if it cannot identify anybody."""
     address = F.lower(F.trim(email))

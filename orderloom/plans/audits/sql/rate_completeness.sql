@@ -1,0 +1,6 @@
+SELECT
+    count(*) AS total_rates,
+    nullif(count(*), 0) - count(nullif(currency, '')) AS null_currency_count,
+    nullif(count(*), 0) - count(rate_date) AS unreadable_date_count,
+    nullif(count(*), 0) - count(*) FILTER (rate > 0) AS unusable_rate_count
+FROM quotes

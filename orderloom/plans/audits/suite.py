@@ -37,11 +37,11 @@ def audit_suite(spark: SparkSession, source: SourceLike, target: str | None = No
     tables = {name: read_table(spark, source, name) for name in ("raw_customers", "raw_orders")}
     warehouse = Warehouse(spark, target)
 
-    def run(audit: Callable[..., DataFrame]) -> dict:
+    def run(audit: Callable[..., DataFrame]) -> tuple[str, int]:
         written = Observation()
         findings = audit(spark, tables).observe(written, F.count("*").alias("rows"))
         warehouse.replace(audit.__name__, findings)
-        return {"audit_name": audit.__name__, "result_rows": written.get["rows"]}
+        return audit.__name__, written.get["rows"]
 
     summary = in_parallel(spark, *[partial(run, audit) for audit in STANDARD_AUDITS])
     warehouse.commit()

@@ -43,22 +43,14 @@ def quality_gated_refresh(
     results = []
     for name, (checked, failed) in _stage_and_check(staged, source).items():
         limit = defaulted_rate_limit_pct if name == "rate_defaulted" else limit_pct
-        results.append(
-            {
-                "check_name": name,
-                "checked_rows": checked,
-                "failed_rows": failed,
-                "limit_pct": limit,
-                "passed": 100 * failed <= limit * checked,
-            }
-        )
-    failures = [result["check_name"] for result in results if not result["passed"]]
+        results.append((name, checked, failed, limit, 100 * failed <= limit * checked))
+    failures = [name for name, *_, passed in results if not passed]
     if failures:
         log.warning("Refresh withheld; failed checks: %s", ", ".join(failures))
 
     # Opening the warehouse afresh leaves the staged tables behind.
     warehouse = Warehouse(spark, staged.location) if failures else staged
-    rows = [{**result, "published": not failures} for result in results]
+    rows = [(*result, not failures) for result in results]
     warehouse.replace(REFRESH_CHECKS, literal_frame(spark, rows, _CHECK_COLUMNS))
     warehouse.commit()
     return warehouse.read(REFRESH_CHECKS)

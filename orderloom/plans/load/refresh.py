@@ -51,7 +51,7 @@ def etl_full_refresh(spark: SparkSession, source: SourceLike, target: str | None
     for name, value in counters.items():
         log.info("%s: %d", name, value)
     log.info("Full refresh succeeded")
-    return literal_frame(spark, [counters], ", ".join(f"{name} bigint" for name in counters))
+    return literal_frame(spark, [counters.values()], ", ".join(f"{name} bigint" for name in counters))
 
 
 def stage_facts(warehouse: Warehouse, facts: DataFrame) -> None:

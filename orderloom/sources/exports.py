@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.sources.schemas import CUSTOMER, ORDER
+from orderloom.sources.tables import Source
 
 # All repetition in these patterns is possessive, so a line of any length matches in linear time.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -31,9 +32,9 @@ _STRICT_JSON = {
 }
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: Source | str) -> DataFrame:
     """Every line of the text files in a folder, as ``file_name`` and ``line_text``."""
-    lines = spark.read.text(str(folder))
+    lines = spark.read.text(folder.location if isinstance(folder, Source) else str(folder))
     return lines.select(F.col("_metadata.file_name"), F.col("value").alias("line_text"))
 
 

@@ -3,7 +3,7 @@
 ``createDataFrame`` would start Python workers to read them and hide their size from the planner.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """A handful of computed figures as a DataFrame; each row lists its values in schema order."""
-    records = [
-        F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows
-    ]
-    typed = F.array(*records).cast(f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(typed))
+def literal_frame(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    """A handful of computed figures as a DataFrame."""
+    records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))

@@ -1,4 +1,4 @@
-"""Reading the shop's source tables, in batch or as a stream."""
+"""Reading the shop's source tables, in batch or as a stream, and exporting results."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -77,6 +77,18 @@ def stream_table(spark: SparkSession, source: SourceLike, table: str) -> DataFra
     return conform(reader.load(f"{parent}/{{{name}}}"), table)
 
 
+def export_table(rows: DataFrame, location: str, format: str = "parquet", **options: str) -> None:
+    """Hand rows to other systems as a new folder, or as a new table with the format ``catalog``.
+
+    What is at the location already is never overwritten; the export fails instead.
+    """
+    writer = rows.write.options(**_options(Source(location, format, options)))
+    if format == CATALOG:
+        writer.saveAsTable(location)
+    else:
+        writer.format(format).save(location)
+
+
 def describe(source: SourceLike) -> str:
     """The source in words for a log line. A JDBC URL can hold a password, so it is left out."""
     if isinstance(source, Mapping):

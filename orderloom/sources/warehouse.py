@@ -25,7 +25,8 @@ from orderloom.sources import files
 from orderloom.sources.frames import empty_frame
 from orderloom.sources.scratch import scratch_folder
 
-_RELATIVE_PATH = re.compile(r"[^/]+/write-[0-9a-f]{32}/.+")
+# The end of a data file's location, from the warehouse folder down.
+DATA_FILE = re.compile(r"[^/]+/write-[0-9a-f]{32}/.+")
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -161,4 +162,4 @@ class Warehouse:
 
 
 def _relative(uri: str) -> str:
-    return _RELATIVE_PATH.search(uri)[0]
+    return DATA_FILE.search(uri)[0]
