@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.expected import expected_sql, standalone
 from orderloom.sources.schemas import SOURCE_TABLES
@@ -24,7 +25,16 @@ def arrow_table(table, rows):
 
 def frame(spark, table, rows):
     """Rows as a DataFrame with the schema of a source table."""
-    return spark.createDataFrame(arrow_table(table, rows), ", ".join(map(" ".join, SOURCE_TABLES[table].items())))
+    return _from_arrow(spark, arrow_table(table, rows))
+
+
+def columns_frame(spark, **columns):
+    """Lists of values as a DataFrame."""
+    return _from_arrow(spark, pa.table(columns))
+
+
+def _from_arrow(spark, table):
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def land(folder, table, rows):
@@ -150,11 +160,14 @@ def messy_tables(seed=1):
 
     customer_changes = [customer(80) for _ in range(100)]
     header = ",".join(SOURCE_TABLES["raw_orders"])
+    quoted = ["EUR", "EUR", "JPY", "", None]
+    thrice_quoted = [("EUR", rate, "2024-11-15") for rate in (1.1, 1.1, None)]
+    its_correction = (60, datetime(2025, 1, 9), "EUR", 1.07, "2024-11-15")
     return {
         "raw_customers": with_copies([customer(60) for _ in range(220)]),
         "raw_orders": with_copies([order(400) for _ in range(700)]),
-        "exchange_rates": with_copies([(pick(["EUR", "EUR", "JPY", "", None]), pick(rates), date()) for _ in range(50)]),
-        "rate_corrections": [(n, moment(), pick(currencies), pick(rates), date()) for n in range(60)],
+        "exchange_rates": with_copies([(pick(quoted), pick(rates), date()) for _ in range(50)]) + thrice_quoted,
+        "rate_corrections": [(n, moment(), pick(currencies), pick(rates), date()) for n in range(60)] + [its_correction],
         "customer_updates": feed(customer_changes + customer_changes[:40]),
         "order_updates": feed([order(150) for _ in range(400)] + [order(500) for _ in range(100)]),
         "order_export_lines": [(n, f"orders_{n // 60}.csv", csv_line()) for n in range(300)] + [(300, "none.csv", header)],
