@@ -13,17 +13,20 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str, amount: str) -> DataFr
 
     Gives ``old_rows`` and ``new_rows``, the decimal totals of ``amount`` as ``old_total`` and
     ``new_total``, and ``changed_columns``: the sorted names of the columns in which one side has a
-    value that the other lacks. Null equals null throughout.
+    value that the other lacks. Null equals null, and a column that one table lacks is null there.
     """
     is_new = F.col("_is_new")
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    balance = both.groupBy(*old.columns).agg(F.sum(F.when(is_new, 1).otherwise(-1)).alias("_gain"))
+    both = old.withColumn("_is_new", F.lit(False)).unionByName(
+        new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
+    )
+    columns = both.drop("_is_new").columns
+    balance = both.groupBy(*columns).agg(F.sum(F.when(is_new, 1).otherwise(-1)).alias("_gain"))
     differing = materialize(balance.where(F.col("_gain") != 0).select(key).distinct())
 
     cells = F.array(
         *[
             F.struct(F.lit(name).alias("_column"), F.col(name).cast("string").alias("_value"))
-            for name in old.columns
+            for name in columns
         ]
     )
     per_value = (
@@ -45,7 +48,7 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str, amount: str) -> DataFr
     one_sided = F.least("old_rows", "new_rows") == 0
     changed = [
         F.when(F.bool_or(one_sided & (F.col("_column") == name)), name)
-        for name in sorted(old.columns)
+        for name in sorted(columns)
         if name != key
     ]
     return per_value.groupBy(key).agg(*totals, F.array_compact(F.array(*changed)).alias("changed_columns"))

@@ -27,9 +27,11 @@ def fit_chance(examples: DataFrame, outcome: Column, features: Sequence[Column],
     return 1 / (1 + F.exp(-score))
 
 
-def fit_count(examples: DataFrame, count: Column, features: Sequence[Column], rough_guess: Column) -> Column:
+def fit_count(
+    examples: DataFrame, count: Column, features: Sequence[Column], rough_guess: Column, weight: Column | int = 1
+) -> Column:
     """Fit a Poisson regression that corrects a positive ``rough_guess``; return the expected ``count``."""
-    return F.exp(_fit_linear(examples, "poisson", count, features, F.lit(1), F.log(rough_guess)))
+    return F.exp(_fit_linear(examples, "poisson", count, features, F.lit(weight), F.log(rough_guess)))
 
 
 def _fit_linear(

@@ -17,19 +17,20 @@ def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int) -> D
     """
     copies = F.col("_copies")
 
-    def add_gap(wait: Column, turn: Column) -> Column:
+    def gap_before(turn: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_content", turn), 11)
-        return wait - F.log((bits + 1) / 2.0**53) / (copies - turn + 1)
+        return -F.log((bits + 1) / 2.0**53) / (copies - turn + 1)
 
     # The hash skips nulls, so it is also told where they are.
     content = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
-    turns = F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))
+    first, turn = F.lit(1), F.col("_turn")
+    all_gaps = F.aggregate(F.sequence(first, turn), F.lit(0.0), lambda wait, earlier: wait + gap_before(earlier))
     candidates = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_content", content)
-        .withColumn("_turn", F.explode(turns))
-        .withColumn("_wait", F.aggregate(F.sequence(F.lit(1), "_turn"), F.lit(0.0), add_gap))
+        .withColumn("_turn", F.explode(F.sequence(first, F.least(copies, F.lit(size)).cast("int"))))
+        .withColumn("_wait", F.when(turn == first, gap_before(first)).otherwise(all_gaps))
     )
     drawn = top_per_group(candidates, [stratum], ["_wait", "_content"], size, "_place")
     return drawn.select(*rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.session import shuffle_partitions
 
 HOT_KEY_MIN_ROWS = "spark.orderloom.hotKeyMinRows"
-_DEFAULT_HOT_KEY_MIN_ROWS = 10_000
+_DEFAULT_HOT_KEY_MIN_ROWS = 100_000
 _SMALLEST_HOT_SHARE = 1e-4
 _MERGE_GROUPS = 256
 _REPEATS_PER_ROW = 10_000
@@ -86,6 +86,15 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return tagged.orderBy(*order, "_origin").drop("_origin")
 
 
+def sort_findings(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """:func:`sort_evenly` for a few rows picked from a large table.
+
+    A sort reads its input twice, first to sample it. Shuffling the findings beforehand spares the
+    large table that second scan.
+    """
+    return sort_evenly(rows.hint("rebalance"), *order)
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times, at least once. A huge count is shared out over many tasks."""
     first = F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_PER_ROW)))

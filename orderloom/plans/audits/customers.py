@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.contacts import email_issue, phone_issue
 from orderloom.functions.values import is_missing
 from orderloom.operators.quality import defect_counts, repeated_keys, rows_with_repeated_key
-from orderloom.operators.skew import sort_evenly
+from orderloom.operators.skew import sort_findings
 from orderloom.plans.cleaning import current_records
 from orderloom.plans.inputs import read_dimension
 from orderloom.sources.schemas import CUSTOMER
@@ -26,7 +26,7 @@ def audit_duplicate_customer_ids(spark: SparkSession, source: SourceLike) -> Dat
 
 def audit_duplicate_customer_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List every row of a repeated, non-null customer id, so that its versions can be compared."""
-    return sort_evenly(rows_with_repeated_key(_customers(spark, source), "customer_id"), "customer_id")
+    return sort_findings(rows_with_repeated_key(_customers(spark, source), "customer_id"), "customer_id")
 
 
 def audit_missing_email(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -11,7 +11,7 @@ from orderloom.operators.joins import join_on, lookup_join
 from orderloom.operators.quality import defect_counts, orphans, value_distribution, without_nan
 from orderloom.operators.quantiles import order_statistics
 from orderloom.operators.sampling import sample_per_stratum
-from orderloom.operators.skew import sort_evenly
+from orderloom.operators.skew import sort_findings
 from orderloom.sources.schemas import ORDER
 from orderloom.sources.tables import SourceLike, read_table
 
@@ -19,7 +19,7 @@ from orderloom.sources.tables import SourceLike, read_table
 def audit_invalid_amounts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List the orders with a zero or negative amount, lowest first."""
     invalid = _orders(spark, source).where(F.col("total_amount") <= 0)
-    return sort_evenly(invalid, "total_amount", "order_id")
+    return sort_findings(invalid, "total_amount", "order_id")
 
 
 def audit_orphan_orders(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -41,7 +41,7 @@ def audit_orders_before_signup(spark: SparkSession, source: SourceLike) -> DataF
     early = lookup_join(orders, records.distinct(), ["customer_id"], "inner", condition=is_early)
     gap = days_between(coerce_timestamp("order_date"), coerce_timestamp("signup_date"))
     pairs = lookup_join(early, records, records.columns, "inner").withColumn("days_before_signup", gap)
-    return sort_evenly(pairs, F.desc_nulls_last("days_before_signup"), "order_id")
+    return sort_findings(pairs, F.desc_nulls_last("days_before_signup"), "order_id")
 
 
 def audit_missing_order_date(spark: SparkSession, source: SourceLike) -> DataFrame:

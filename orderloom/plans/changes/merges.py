@@ -91,11 +91,14 @@ def diff_facts(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def diff_fact_loads(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Preview a merge of the order feed: the orders it would add, remove or change, and in what."""
-    old, feed = read_facts(spark, source), read_table(spark, source, "order_updates")
-    untouched = lookup_join(old, distinct_keys(feed, "order_id"), ["order_id"], "left_anti")
-    changed = facts_after(last_changes(feed, ["order_id"]), read_table(spark, source, "exchange_rates"))
-    return diff_facts(old, untouched.unionByName(changed, allowMissingColumns=True))
+    """Compare the facts before and after a merge of the order feed, without storing either.
+
+    The two states share all orders that the feed does not name, so those drop out during the scan.
+    """
+    feed = read_table(spark, source, "order_updates")
+    before = lookup_join(read_facts(spark, source), distinct_keys(feed, "order_id"), ["order_id"], "left_semi")
+    after = facts_after(last_changes(feed, ["order_id"]), read_table(spark, source, "exchange_rates"))
+    return diff_facts(*in_parallel(spark, lambda: materialize(before), lambda: materialize(after)))
 
 
 def _merge_customers(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -27,7 +27,7 @@ def infer_missing_currency(spark: SparkSession, source: SourceLike, *, cutoff: s
     """Guess the currency of orders that lack one, and of the orders from ``cutoff`` on as a test.
 
     Naive Bayes weighs how often the customer has used a currency against how usual the size of the
-    amount is in it. Only the customer's own currencies and the most common one for that size compete.
+    amount is in it. The customer's usual and second currency compete with the commonest for that size.
     """
     columns = ["order_id", "customer_id", "order_date", "total_amount", "currency"]
     orders = read_table(spark, source, "raw_orders").where(is_positive("total_amount")).select(*columns)
@@ -43,7 +43,7 @@ def infer_missing_currency(spark: SparkSession, source: SourceLike, *, cutoff: s
         usage.groupBy("customer_id", "currency")
         .agg(uses)
         .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("currency", "uses")).alias("habits"))
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "currency")), asc=False).alias("habits"))
     )
     everyone = usage.agg(uses).scalar()
     sizes = (
@@ -62,7 +62,7 @@ def infer_missing_currency(spark: SparkSession, source: SourceLike, *, cutoff: s
         chance = F.coalesce(F.try_element_at("chances", habit["currency"]), F.lit(_UNSEEN_SIZE_CHANCE))
         return F.struct((habit["uses"] * chance).alias("score"), habit["currency"].alias("currency"))
 
-    best = F.greatest(F.array_max(F.transform("habits", scored)), "usual")["currency"]
+    best = F.greatest(scored(F.get("habits", 0)), scored(F.get("habits", 1)), "usual")["currency"]
     commonest = usage.groupBy("currency").agg(uses).agg(F.max(F.struct("uses", "currency"))["currency"])
     asked = lookup_join(orders.where(F.col("is_test") | is_missing("currency")), habits, ["customer_id"])
     return lookup_join(asked, materialize(sizes), ["size"]).select(

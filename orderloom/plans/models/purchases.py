@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import calendar_days, day_literal
 from orderloom.functions.money import dollars_or_zero, exact_sum
 from orderloom.operators.fitting import fit_chance, fit_count
-from orderloom.plans.inputs import read_purchases
+from orderloom.plans.inputs import read_facts
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike
 
@@ -18,14 +18,16 @@ from orderloom.sources.tables import SourceLike
 _PRIOR_GAP_DAYS = 90
 # Placeholder dates such as 1970-01-01 must not make an account look decades old.
 _OLDEST_ACCOUNT_DAYS = 5 * 365
+# Keeps the prediction finite for a buyer unlike any that the model has seen.
+_GREATEST_SPEEDUP = 5
 
 
 def predict_repeat_purchase(
     spark: SparkSession, source: SourceLike, *, cutoff: str = "2024-07-01", horizon_days: int = 180
 ) -> DataFrame:
     """Give each buyer's chance of ordering again within the horizon, to find those about to be lost."""
-    earlier, current = _snapshots(read_purchases(spark, source), cutoff, horizon_days)
-    bought_again = F.col("days_ahead") > 0
+    earlier, current = _snapshots(read_facts(spark, source), cutoff, horizon_days)
+    bought_again = F.col("orders_ahead") > 0
     return current.select(
         "customer_id",
         "past_orders",
@@ -40,50 +42,57 @@ def predict_customer_value(
 ) -> DataFrame:
     """Predict each buyer's revenue within the horizon, the counterpart of their lifetime value.
 
-    It is the expected number of days with an order, times what the buyer spends on such a day.
-    That spend leans on the last year, with the whole history counting as one more day.
+    It is the expected number of orders times the buyer's order value. That value leans on the last
+    year, with the mean of the whole history counting as one more order.
     """
-    earlier, current = _snapshots(read_purchases(spark, source), cutoff, horizon_days)
-    order_days = fit_count(earlier, F.col("days_ahead"), _features(), _pace() * horizon_days)
-    spend = (F.col("usd_in_year") + F.col("past_usd") / F.col("past_days")) / (F.col("days_in_year") + 1)
-    predicted = F.least(order_days, F.lit(horizon_days)) * F.greatest(spend, F.lit(0.0))
+    earlier, current = _snapshots(read_facts(spark, source), cutoff, horizon_days)
+    at_usual_pace = _pace() * horizon_days
+    # An account with many orders a day, such as guest checkout, would otherwise decide the fit alone.
+    weight = 1 / F.greatest(_pace(), F.lit(1))
+    orders = fit_count(earlier, F.col("orders_ahead"), _features(), at_usual_pace, weight)
+    order_value = (F.col("usd_in_year") + F.col("past_usd") / F.col("past_orders")) / (F.col("orders_in_year") + 1)
+    predicted = F.least(orders, _GREATEST_SPEEDUP * at_usual_pace) * F.greatest(order_value, F.lit(0.0))
     return current.select("customer_id", "past_usd", "actual_usd", predicted.alias("predicted_usd"))
 
 
-def _snapshots(purchases: DataFrame, cutoff: str, horizon_days: int) -> tuple[DataFrame, DataFrame]:
+def _snapshots(facts: DataFrame, cutoff: str, horizon_days: int) -> tuple[DataFrame, DataFrame]:
     """Every buyer's history and outcome as seen one horizon before the cutoff, and at the cutoff."""
-    ago, usd = F.col("ago"), F.col("usd")
+    if horizon_days < 1:
+        raise ValueError("the horizon must be at least one day")
+    ago = F.col("days_before_cutoff") - F.col("days_back")
     past, last_year, ahead = ago > 0, ago.between(1, 365), ago.between(1 - horizon_days, 0)
+
+    def usd(period: Column) -> Column:
+        return dollars_or_zero(exact_sum(F.when(period, F.col("usd_amount"))))
+
     snapshots = materialize(
-        purchases.groupBy("customer_id", "order_day")
-        .agg(F.count("*").alias("facts"), exact_sum().alias("usd"))
-        .withColumn("days_back", F.explode(F.array(F.lit(horizon_days), F.lit(0))))
-        .withColumn("ago", calendar_days("order_day", day_literal(cutoff)) - F.col("days_back"))
+        facts.where(F.isnotnull("customer_id"))
+        .withColumn("days_before_cutoff", calendar_days("order_date", day_literal(cutoff)))
+        .withColumn("days_back", F.explode(F.lit([horizon_days, 0])))
         .groupBy("customer_id", "days_back")
         .agg(
-            F.sum(F.when(past, F.col("facts"))).alias("past_orders"),
-            F.count_if(past).alias("past_days"),
+            F.count_if(past).alias("past_orders"),
             F.min(F.when(past, ago)).alias("recency_days"),
             F.least(F.max(ago), F.lit(_OLDEST_ACCOUNT_DAYS)).alias("age_days"),
-            F.count_if(ago.between(1, 90)).alias("days_in_quarter"),
-            F.count_if(last_year).alias("days_in_year"),
-            F.count_if(ahead).alias("days_ahead"),
-            dollars_or_zero(F.sum(F.when(past, usd))).alias("past_usd"),
-            dollars_or_zero(F.sum(F.when(last_year, usd))).alias("usd_in_year"),
-            dollars_or_zero(F.sum(F.when(ahead, usd))).alias("actual_usd"),
+            F.count_if(ago.between(1, 90)).alias("orders_in_quarter"),
+            F.count_if(last_year).alias("orders_in_year"),
+            F.count_if(ahead).alias("orders_ahead"),
+            usd(past).alias("past_usd"),
+            usd(last_year).alias("usd_in_year"),
+            usd(ahead).alias("actual_usd"),
         )
-        .where(F.col("past_days") > 0)
+        .where(F.col("past_orders") > 0)
     )
     return snapshots.where(F.col("days_back") > 0), snapshots.where(F.col("days_back") == 0)
 
 
 def _pace() -> Column:
-    """Order days per day while the buyer was active."""
+    """Orders per day while the buyer was active."""
     active_days = F.greatest(F.col("age_days") - F.col("recency_days"), F.lit(0))
-    return F.col("past_days") / (active_days + _PRIOR_GAP_DAYS)
+    return F.col("past_orders") / (active_days + _PRIOR_GAP_DAYS)
 
 
 def _features() -> list[Column]:
-    orders_missed = _pace() * F.col("recency_days")
-    measures = ["recency_days", "age_days", "past_days", "days_in_quarter", "days_in_year", orders_missed]
+    orders_missed = _pace() * (F.col("recency_days") - 1)
+    measures = ["recency_days", "age_days", "past_orders", "orders_in_quarter", "orders_in_year", orders_missed]
     return [F.log(_pace()), *[F.log1p(measure) for measure in measures]]

@@ -42,16 +42,14 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Read comma-separated orders. Header and empty lines give no row; empty fields are null."""
     text = F.col("line_text")
     shape = ",".join(_csv_pattern(kind) for kind in ORDER.values())
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    records = lines.where(~text.isin("", ",".join(ORDER)))
-    records = _with_parsed(
-        records, F.when(text.rlike(rf"\A{shape}\z"), F.transform(fields, _unquote))
-    )
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_FIELD}),")), _unquote)
+    fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    records = _with_parsed(lines.where(~text.isin("", ",".join(ORDER))), F.when(text.rlike(rf"\A{shape}\z"), fields))
 
     parsed = F.col("_parsed")
     values, checks = {}, [parsed.isNotNull()]
     for position, (name, kind) in enumerate(ORDER.items()):
-        written = F.get(parsed, position)
+        written = F.nullif(F.get(parsed, position), F.lit(""))
         values[name] = written.try_cast(kind)
         if kind == "bigint":
             checks.append(written.isNull() | values[name].isNotNull())
@@ -79,7 +77,7 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
         written = record[f":{name}"]
         value = F.when(written.rlike(r"\A-?\d++:\z"), F.substring_index(written, ":", 1))
         if kind == "string":
-            value = value.when(written.startswith(":"), F.substr(written, F.lit(2)))
+            value = F.when(written.startswith(":"), F.substr(written, F.lit(2))).otherwise(value)
         values[name] = value.try_cast(kind)
         checks.append(written.isNull() | values[name].isNotNull())
     return _good_or_bad(records, values, checks)
@@ -92,7 +90,7 @@ def _csv_pattern(kind: str) -> str:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:
