@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from orderloom.plans import housekeeping, inputs
-from orderloom.plans.audits import customers, drilldowns, orders, profile, quarantine, rates, reconcile, suite
+from orderloom.plans.audits import customers, drilldowns, feeds, orders, profile, quarantine, rates, reconcile, suite
 from orderloom.plans.changes import corrections, erasure, history, merges, order_files
 from orderloom.plans.identity import matching, resolution
 from orderloom.plans.load import counters, gate, ingest, refresh, steps
@@ -29,6 +29,7 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
     "Standard audits": (suite.audit_suite, *suite.STANDARD_AUDITS),
     "Further audits": (
         customers.audit_customer_conflicts,
+        customers.recover_lost_contacts,
         customers.audit_contact_formats,
         orders.audit_duplicate_order_ids,
         orders.audit_double_charges,
@@ -39,6 +40,7 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
         rates.audit_rate_gaps,
         rates.audit_rate_jumps,
         rates.audit_defaulted_rates,
+        feeds.audit_change_feeds,
         profile.profile_raw_columns,
         profile.recover_unreadable_dates,
         profile.approx_heavy_customers,
@@ -59,6 +61,7 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
     "Reports": (
         lifetime_value.customer_lifetime_value,
         lifetime_value.lifetime_value_by_status,
+        lifetime_value.adjusted_lifetime_value,
         lifetime_value.top_customers_per_cohort,
         lifetime_value.customer_value_ranking,
         lifetime_value.running_customer_value,

@@ -1,17 +1,20 @@
 """Fitting small models to large tables. The rows stay distributed; only coefficients come back."""
 
-import math
+import logging
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.session import cached
 
+log = logging.getLogger(__name__)
+
 _MIN_EXAMPLES_PER_FEATURE = 10
 _RIDGE = 1e-4
 # Sums of doubles vary in their last bits with the partitioning; rounding keeps a refit identical.
@@ -22,43 +25,61 @@ _MAX_PASSES = 200
 
 
 def fit_chance(examples: DataFrame, outcome: Column, features: Sequence[Column], weight: Column | int = 1) -> Column:
-    """Fit a logistic regression, and return the expression for the chance of ``outcome``."""
-    score = _fit_linear(examples, "binomial", outcome, features, F.lit(weight), F.lit(0.0))
-    return 1 / (1 + F.exp(-score))
+    """Fit a logistic regression, and return the expression for the chance of ``outcome``.
+
+    With too few examples, or only one outcome among them, every row gets the overall rate.
+    """
+    with cached(_training_rows(examples, outcome, features, weight, F.lit(0.0))) as training:
+        seen = _summary(training, len(features))
+        if not seen.can_learn:
+            return F.lit((seen.events + 1) / (seen.guessed + 2))
+        model = LogisticRegression(regParam=_RIDGE, weightCol="weight").fit(training)
+    return 1 / (1 + F.exp(-_linear_predictor(model, features)))
 
 
 def fit_count(
     examples: DataFrame, count: Column, features: Sequence[Column], rough_guess: Column, weight: Column | int = 1
 ) -> Column:
-    """Fit a Poisson regression that corrects a positive ``rough_guess``; return the expected ``count``."""
-    return F.exp(_fit_linear(examples, "poisson", count, features, F.lit(weight), F.log(rough_guess)))
+    """Fit a Poisson regression that corrects a positive ``rough_guess``; return the expected ``count``.
 
-
-def _fit_linear(
-    examples: DataFrame, family: str, label: Column, features: Sequence[Column], weight: Column, offset: Column
-) -> Column:
-    """The linear predictor. With too few examples, or all alike, only its intercept is estimated."""
-    training = examples.select(
+    With too few examples, or if the solver does not converge, one overall factor corrects all rows.
+    """
+    with cached(_training_rows(examples, count, features, weight, F.log(rough_guess))) as training:
+        seen = _summary(training, len(features))
+        if seen.can_learn:
+            regression = GeneralizedLinearRegression(
+                family="poisson", regParam=_RIDGE, weightCol="weight", offsetCol="offset"
+            )
+            model = regression.fit(training)
+            if model.summary.numIterations < regression.getMaxIter():
+                return rough_guess * F.exp(_linear_predictor(model, features))
+            log.warning("The Poisson regression did not converge; its features are ignored")
+    return rough_guess * round((seen.events + 1) / (seen.guessed + 1), _COEFFICIENT_PLACES)
+
+
+def _training_rows(
+    examples: DataFrame, label: Column, features: Sequence[Column], weight: Column | int, offset: Column
+) -> DataFrame:
+    return examples.select(
         label.cast("double").alias("label"),
-        weight.cast("double").alias("weight"),
+        F.lit(weight).cast("double").alias("weight"),
         offset.alias("offset"),
         array_to_vector(F.array(*features)).alias("features"),
     )
-    with cached(training):
-        seen = training.selectExpr(
-            "coalesce(sum(weight), 0) AS examples",
-            "coalesce(sum(weight * label), 0) AS events",
-            "coalesce(sum(weight * exp(offset)), 0) AS guessed",
-            "min(label) < max(label) AS varies",
-        ).first()
-        if not seen.varies or seen.examples < _MIN_EXAMPLES_PER_FEATURE * len(features):
-            against = seen.examples - seen.events if family == "binomial" else seen.guessed
-            return offset + round(math.log((seen.events + 1) / (against + 1)), _COEFFICIENT_PLACES)
-        model = GeneralizedLinearRegression(
-            family=family, regParam=_RIDGE, weightCol="weight", offsetCol="offset"
-        ).fit(training)
+
+
+def _summary(training: DataFrame, feature_count: int) -> Row:
+    return training.selectExpr(
+        f"min(label) < max(label) AND sum(weight) >= {_MIN_EXAMPLES_PER_FEATURE * feature_count} AS can_learn",
+        "coalesce(sum(weight * label), 0) AS events",
+        "coalesce(sum(weight * exp(offset)), 0) AS guessed",
+    ).first()
+
+
+def _linear_predictor(model, features: Sequence[Column]) -> Column:
+    """A fitted model as a plain expression, so that scoring needs neither vectors nor a UDF."""
     terms = [round(float(c), _COEFFICIENT_PLACES) * x for c, x in zip(model.coefficients, features)]
-    return sum(terms, offset + round(model.intercept, _COEFFICIENT_PLACES))
+    return sum(terms, F.lit(round(model.intercept, _COEFFICIENT_PLACES)))
 
 
 def maximize(

@@ -81,5 +81,22 @@ def audit_contact_formats(spark: SparkSession, source: SourceLike) -> DataFrame:
     return judged.where(F.isnotnull("email_issue") | F.isnotnull("phone_issue"))
 
 
+def recover_lost_contacts(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """List the emails and phones that cleaning loses, from the newest older record that has one."""
+    versions = materialize(rows_with_repeated_key(_customers(spark, source), "customer_id"))
+
+    def recovered(contact: str) -> DataFrame:
+        lacking = current_records(versions).where(is_missing(contact))
+        newest = current_records(versions.where(~is_missing(contact))).join(lacking, "customer_id", "left_semi")
+        return newest.select(
+            "customer_id",
+            F.lit(contact).alias("contact"),
+            F.col(contact).alias("last_value"),
+            F.col("signup_date").alias("recorded_at"),
+        )
+
+    return recovered("email").unionByName(recovered("phone"))
+
+
 def _customers(spark: SparkSession, source: SourceLike) -> DataFrame:
     return read_table(spark, source, "raw_customers").select(*CUSTOMER)

@@ -10,24 +10,27 @@ from orderloom.plans.changes.corrections import rates_in_force
 from orderloom.plans.cleaning import clean_orders
 from orderloom.plans.load.refresh import open_loaded
 from orderloom.session import in_parallel
-from orderloom.sources.exports import parse_order_lines
+from orderloom.sources.exports import parse_order_lines, read_lines
 from orderloom.sources.schemas import FCT_ORDERS, ORDER
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import SourceLike, read_table
+from orderloom.sources.tables import SourceLike
 
 ORDER_FILE_MANIFEST = "order_file_manifest"
 _OUTCOMES = ("bad_lines", "rejected", "already_loaded", "repeated", "inserted")
 
 
-def append_new_order_files(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def append_new_order_files(
+    spark: SparkSession, source: SourceLike, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Append the orders in export files not seen before, and return the manifest of all files.
 
     Each line counts under the first outcome that fits: broken, rejected for its id or amount,
     already among the facts, repeated from an earlier line, or inserted. Facts and manifest are
-    committed together, and a file in ``order_file_manifest`` is never read again.
+    committed together, and a file in ``order_file_manifest`` is skipped from then on. The lines
+    come from the table ``order_export_lines``, or from the CSV files in ``folder``.
     """
     warehouse = open_loaded(spark, source, target, FCT_ORDERS)
-    lines = read_table(spark, source, "order_export_lines")
+    lines = read_lines(spark, folder or source, "order_export_lines", from_files=bool(folder))
     if ORDER_FILE_MANIFEST in warehouse:
         seen = warehouse.read(ORDER_FILE_MANIFEST).select("file_name")
         lines = lookup_join(lines, seen, ["file_name"], "left_anti")

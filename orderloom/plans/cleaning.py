@@ -7,6 +7,7 @@ from orderloom.functions.contacts import digits_only, email_or_placeholder
 from orderloom.functions.dates import coerce_timestamp, since_epoch
 from orderloom.functions.money import convert_amount
 from orderloom.functions.values import is_positive, nan_as_null
+from orderloom.operators.asof import asof_join_daily
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.ranking import first_per_group
 from orderloom.sources.schemas import CUSTOMER
@@ -84,6 +85,16 @@ def price_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
     return priced.withColumn("usd_amount", convert_amount("total_amount", rate))
 
 
+def with_last_known_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``rate_date`` and ``last_rate``: the latest usable rate not after a parsed ``order_date``.
+
+    The load never values orders this way; reports use it to show what the default rate hides. Of
+    several rates quoted for one moment, the greatest counts.
+    """
+    quotes = usable_quotes(rates).groupBy("currency", "rate_date").agg(F.max("rate").alias("last_rate"))
+    return asof_join_daily(orders, quotes, "currency", "order_date", "rate_date")
+
+
 def took_default_rate() -> Column:
     """Whether a row of :func:`price_orders` was valued at the default rate."""
     return F.col(QUOTED_RATE).isNull()

@@ -8,7 +8,9 @@ from orderloom.sources.schemas import FCT_ORDERS
 from orderloom.sources.warehouse import DATA_FILE, Warehouse
 
 
-def show_table(spark: SparkSession, warehouse: str, *, table: str = FCT_ORDERS, version: int | None = None) -> DataFrame:
+def show_table(
+    spark: SparkSession, warehouse: str, *, table: str = FCT_ORDERS, version: int | None = None
+) -> DataFrame:
     """Read a stored table, as it is now or as it was at an earlier commit."""
     return Warehouse(spark, warehouse, version).read(table)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.exports import parse_customer_lines, parse_order_lines, read_lines
 from orderloom.sources.schemas import CUSTOMER, ORDER
-from orderloom.sources.tables import SourceLike, read_table
+from orderloom.sources.tables import SourceLike
 from orderloom.sources.warehouse import Warehouse
 
 BROKEN_ORDER_LINES = "broken_order_lines"
@@ -22,7 +22,7 @@ def ingest_order_csv(
     The lines come from the table ``order_export_lines``, or with ``from_files`` from the files in
     the folder ``source``. Returns the good records and the broken lines together.
     """
-    lines = read_lines(spark, source) if from_files else read_table(spark, source, "order_export_lines")
+    lines = read_lines(spark, source, "order_export_lines", from_files)
     warehouse = Warehouse(spark, target)
     return _store(warehouse, parse_order_lines(lines), ORDER, "raw_orders", BROKEN_ORDER_LINES)
 
@@ -35,7 +35,7 @@ def ingest_customer_json(
     The lines come from the table ``customer_export_lines``, or with ``from_files`` from the files
     in the folder ``source``. Returns the good records and the broken lines together.
     """
-    lines = read_lines(spark, source) if from_files else read_table(spark, source, "customer_export_lines")
+    lines = read_lines(spark, source, "customer_export_lines", from_files)
     warehouse = Warehouse(spark, target)
     return _store(warehouse, parse_customer_lines(lines), CUSTOMER, "raw_customers", BROKEN_CUSTOMER_LINES)
 

@@ -120,16 +120,20 @@ def _most_likely_parameters(buyers: DataFrame) -> np.ndarray:
         with_more_than, repeats = total - with_exactly.cumsum(), np.arange(len(with_exactly))
 
         def mean_log_likelihood(log_points: np.ndarray) -> np.ndarray:
-            points = np.exp(log_points).tolist()
-            candidates = ", ".join(f"struct({r}D, {alpha}D, {a}D, {b}D, {n})" for n, (r, alpha, a, b) in enumerate(points))
-            tried = histories.selectExpr("*", f"inline(array({candidates})) AS ({', '.join(_PARAMETERS)}, point)")
-            totals = _with_log_odds_gone(tried).groupBy("point").agg(F.expr(f"sum(count * ({_TIMING_LIKELIHOOD}))"))
-            timing = [value for _, value in sorted(totals.collect())]
+            points = np.exp(log_points)
             # The gamma and beta functions of the likelihood, written out as one factor per repeat.
-            counting = [
-                with_more_than @ np.log((r + repeats) * (b + repeats) / (a + b + repeats)) for r, _, a, b in points
-            ]
-            return np.add(timing, counting) / total
+            factors = [(r + repeats) * (b + repeats) / (a + b + repeats) for r, _, a, b in points]
+            return (np.log(factors) @ with_more_than + _timing_likelihoods(histories, points)) / total
 
         starts = np.log(list(product(*_STARTING_GRID)))
         return np.exp(maximize(mean_log_likelihood, starts, _LOG_PARAMETER_BOUND, _LIKELIHOOD_TOLERANCE))
+
+
+def _timing_likelihoods(histories: DataFrame, points: np.ndarray) -> list[float]:
+    """The timing part of the log-likelihood, summed over all buyers, for each set of parameters."""
+    candidates = ", ".join(
+        f"struct({number}, {r}D, {alpha}D, {a}D, {b}D)" for number, (r, alpha, a, b) in enumerate(points.tolist())
+    )
+    tried = histories.selectExpr("*", f"inline(array({candidates})) AS (point, {', '.join(_PARAMETERS)})")
+    totals = _with_log_odds_gone(tried).groupBy("point").agg(F.expr(f"sum(count * ({_TIMING_LIKELIHOOD}))"))
+    return [total for _, total in sorted(totals.collect())]

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import orders
 from orderloom.functions.dates import calendar_days, month_label
-from orderloom.functions.money import dollars, dollars_or_zero, exact, exact_sum, to_cents
+from orderloom.functions.money import convert_amount, dollars, dollars_or_zero, exact, exact_sum, to_cents
 from orderloom.functions.values import divide_up, or_zero
 from orderloom.operators.ordered import last_before, running_total, scan_in_order
 from orderloom.operators.ranking import top_per_group
+from orderloom.plans.cleaning import loadable_orders, with_last_known_rate
 from orderloom.plans.inputs import read_dimension, read_facts, read_order_owners, read_purchases
+from orderloom.sources.schemas import ORDER
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import SourceLike
+from orderloom.sources.tables import SourceLike, read_table
 
 _STATUS_COLUMNS = {
     "completed_usd": orders.COMPLETED,
@@ -70,6 +72,33 @@ def lifetime_value_by_status(spark: SparkSession, source: SourceLike) -> DataFra
     return customers.join(totals, "customer_id", "left").withColumns(amounts)
 
 
+def adjusted_lifetime_value(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Set each customer's reported value beside what is left of it without the load's known flaws.
+
+    Exact copies of an order count once, cancelled orders and system errors not at all, and foreign
+    orders are valued at the last known rate. An order in an unknown or missing currency cannot be
+    valued; it is counted in ``unpriced_orders`` instead of being taken for dollars.
+    """
+    raw = read_table(spark, source, "raw_orders").select(*ORDER)
+    standing = raw.where(~orders.has_status(orders.CANCELLED) & ~orders.has_status(orders.SYSTEM_ERROR))
+    priced = with_last_known_rate(loadable_orders(standing.distinct()), read_table(spark, source, "exchange_rates"))
+    rate = F.when(orders.in_home_currency(), 1.0).otherwise(F.col("last_rate"))
+    adjusted = priced.groupBy("customer_id").agg(
+        exact_sum(convert_amount("total_amount", rate)).alias("usd"), F.count_if(rate.isNull()).alias("unpriced")
+    )
+    return (
+        read_lifetime_value(spark, source)
+        .join(adjusted, "customer_id", "left")
+        .select(
+            "customer_id",
+            "full_name",
+            F.col("lifetime_value_usd").alias("reported_usd"),
+            dollars(to_cents("usd")).alias("adjusted_usd"),
+            or_zero("unpriced").alias("unpriced_orders"),
+        )
+    )
+
+
 def top_customers_per_cohort(spark: SparkSession, source: SourceLike, *, count: int = 10) -> DataFrame:
     """List the most valuable customers of every signup cohort; the smaller id wins a tie."""
     buyers = read_lifetime_value(spark, source).where(F.isnotnull("lifetime_value_usd"))

@@ -9,7 +9,6 @@ from orderloom.functions.dates import day_of, month_label
 from orderloom.functions.money import convert_amount, dollars, exact_sum
 from orderloom.functions.orders import SYSTEM_ERROR, has_status, in_home_currency
 from orderloom.functions.values import is_missing, or_zero
-from orderloom.operators.asof import asof_join_daily
 from orderloom.operators.calendar import with_trailing
 from orderloom.plans import cleaning
 from orderloom.plans.inputs import read_facts, read_priced_orders
@@ -114,19 +113,11 @@ def constant_currency_revenue(spark: SparkSession, source: SourceLike) -> DataFr
 
 
 def revalue_at_last_known_rate(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Show what foreign orders that took the default rate would be worth at the last known rate.
-
-    The load is not changed. Of several rates quoted for one moment, the greatest counts.
-    """
+    """Show what foreign orders that took the default rate would be worth at the last known rate."""
     defaulted = (
         read_priced_orders(spark, source)
         .where(cleaning.took_default_rate() & ~is_missing("currency") & ~in_home_currency())
         .select("order_id", "customer_id", "order_date", "total_amount", "currency", "usd_amount")
     )
-    quotes = (
-        cleaning.usable_quotes(read_table(spark, source, "exchange_rates"))
-        .groupBy("currency", "rate_date")
-        .agg(F.max("rate").alias("last_rate"))
-    )
-    matched = asof_join_daily(defaulted, quotes, "currency", "order_date", "rate_date")
+    matched = cleaning.with_last_known_rate(defaulted, read_table(spark, source, "exchange_rates"))
     return matched.withColumn("revalued_usd", convert_amount("total_amount", "last_rate"))

@@ -5,9 +5,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.sqlite import register_date_functions
 from orderloom.plans.inputs import read_dimension, read_facts
 from orderloom.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS
-from orderloom.sources.tables import SourceLike, read_table
+from orderloom.sources.tables import Source, SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
 
 RAW_TABLES = ("raw_customers", "raw_orders", "exchange_rates")
@@ -32,15 +33,19 @@ def register_tables(spark: SparkSession, source: SourceLike, warehouse: str | No
     """Make the three raw tables, ``dim_customers`` and ``fct_orders`` available to SQL by name.
 
     The last two are cleaned on the fly unless ``warehouse`` holds them. Its other tables get a
-    name as well.
+    name as well. So that existing scripts keep working, a table also answers to the name that it has
+    at the source, and SQLite's ``julianday`` and ``strftime`` are defined.
     """
     tables = {name: read_table(spark, source, name) for name in RAW_TABLES}
+    own_names = source.names if isinstance(source, Source) else {}
+    tables |= {alias: tables[name] for name, alias in own_names.items() if name in tables and alias.isidentifier()}
     if warehouse:
         stored = Warehouse(spark, warehouse)
         tables = {name: stored.read(name) for name in stored.tables()} | tables
     tables |= {DIM_CUSTOMERS: read_dimension(spark, tables), FCT_ORDERS: read_facts(spark, tables)}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+    register_date_functions(spark)
 
 
 def run_script(spark: SparkSession, script: str) -> Iterator[DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.sources.schemas import CUSTOMER, ORDER
-from orderloom.sources.tables import Source
+from orderloom.sources.tables import Source, SourceLike, read_table
 
 # All repetition in these patterns is possessive, so a line of any length matches in linear time.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -32,10 +32,17 @@ _STRICT_JSON = {
 }
 
 
-def read_lines(spark: SparkSession, folder: Source | str) -> DataFrame:
-    """Every line of the text files in a folder, as ``file_name`` and ``line_text``."""
-    lines = spark.read.text(folder.location if isinstance(folder, Source) else str(folder))
-    return lines.select(F.col("_metadata.file_name"), F.col("value").alias("line_text"))
+def read_lines(spark: SparkSession, source: SourceLike, table: str, from_files: bool = False) -> DataFrame:
+    """Export lines as ``line_id``, ``file_name`` and ``line_text``; ``line_id`` sorts in order of landing.
+
+    They come from the source's ``table``, or with ``from_files`` from the files in the folder ``source``.
+    """
+    if not from_files:
+        return read_table(spark, source, table)
+    lines = spark.read.text(source.location if isinstance(source, Source) else str(source))
+    place = ["_metadata.file_modification_time", "_metadata.file_name", "_metadata.file_block_start"]
+    line_id = F.struct(*place, F.monotonically_increasing_id())
+    return lines.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("line_text"))
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:

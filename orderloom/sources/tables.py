@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources import files
@@ -69,8 +70,13 @@ def stream_table(spark: SparkSession, source: SourceLike, table: str) -> DataFra
     if not any(limit in options for limit in _BATCH_LIMITS):
         options["maxFilesPerTrigger"] = str(_DEFAULT_FILES_PER_BATCH)
     path = _path(spark, source, table)
-    has_data = spark.read.format("binaryFile").load(path).inputFiles()
-    schema = _load(spark, source, table).schema if has_data else ddl(SOURCE_TABLES[table])
+    try:
+        schema = _load(spark, source, table).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # No file has landed yet.
+        schema = ddl(SOURCE_TABLES[table])
     reader = spark.readStream.format(source.format).options(**options).schema(schema)
     # Written as a pattern, the path may be a single file as well as a folder.
     parent, name = path.rsplit("/", 1)

@@ -172,11 +172,10 @@ def _watched_orders(milestones: DataFrame) -> DataFrame:
         .selectExpr("order_id", "customer_id", "changed_at AS placed_at", "update_id AS placed_by")
     )
     is_later = F.expr("changed_at > placed_at OR (changed_at = placed_at AND update_id > placed_by)")
-    settlements = (
-        lookup_join(milestones.where("settles"), placements.drop("customer_id"), ["order_id"], "left_semi", condition=is_later)
-        .groupBy("order_id")
-        .agg(F.min("changed_at").alias("settled_at"))
+    settling = lookup_join(
+        milestones.where("settles"), placements.drop("customer_id"), ["order_id"], "left_semi", condition=is_later
     )
+    settlements = settling.groupBy("order_id").agg(F.min("changed_at").alias("settled_at"))
     return placements.join(settlements, "order_id", "left").drop("placed_by")
 
 

@@ -15,7 +15,12 @@ from orderloom.expected import expected_sql, standalone
 from orderloom.sources.schemas import SOURCE_TABLES
 
 NAN = float("nan")
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def arrow_table(table, rows):
@@ -130,7 +135,8 @@ def messy_tables(seed=1):
         return pick(days) if rng.random() < 0.7 else pick(odd_dates)
 
     def customer(highest):
-        email = pick([pick(emails), "none@shop.example", pick(["user%d@x.example", " USER%d@x.example "]) % rng.randrange(300)])
+        spellings = ["user%d@x.example", " USER%d@x.example "]
+        email = pick([pick(emails), "none@shop.example", pick(spellings) % rng.randrange(300)])
         phone = pick([pick(phones), pick(["555-010-%04d", "(555) 010 %04d"]) % rng.randrange(200)])
         return customer_id(highest), pick(names), email, phone, date()
 
@@ -139,11 +145,12 @@ def messy_tables(seed=1):
         return order_id, customer_id(90), date(), pick(amounts), pick(currencies), pick(statuses)
 
     def moment():
-        return datetime(2025, 3, 6) + timedelta(hours=pick([0, 2, 24]) + 24 * rng.randrange(6), minutes=15 * rng.randrange(9))
+        hours = pick([0, 2, 24]) + 24 * rng.randrange(6)
+        return datetime(2025, 3, 6) + timedelta(hours=hours, minutes=15 * rng.randrange(9))
 
-    def change(number, row, key_only):
+    def change(number, row):
         kind, at = pick(["INSERT", "INSERT", "UPDATE", "UPDATE", "DELETE", "delete"]), moment()
-        row = key_only(row) if kind == "DELETE" and rng.random() < 0.8 else row
+        row = (row[0], *[None] * (len(row) - 1)) if kind == "DELETE" and rng.random() < 0.8 else row
         return number, kind, at, at + timedelta(hours=pick([0, 1, 30]), microseconds=pick([0, 1])), *row
 
     def with_copies(rows):
@@ -152,23 +159,25 @@ def messy_tables(seed=1):
         return rows
 
     def feed(rows):
-        return with_copies([change(n, row, lambda row: (row[0], *[None] * (len(row) - 1))) for n, row in enumerate(rows)])
+        return with_copies([change(n, row) for n, row in enumerate(rows)])
 
     def csv_line():
         fields = ["" if value is None else str(value).replace("\n", "") for value in order(700)]
         return pick([",".join(fields)] * 5 + [",".join(f'"{field}"' for field in fields), ";".join(fields), ""])
 
     customer_changes = [customer(80) for _ in range(100)]
-    header = ",".join(SOURCE_TABLES["raw_orders"])
     quoted = ["EUR", "EUR", "JPY", "", None]
-    thrice_quoted = [("EUR", rate, "2024-11-15") for rate in (1.1, 1.1, None)]
-    its_correction = (60, datetime(2025, 1, 9), "EUR", 1.07, "2024-11-15")
-    return {
+    tables = {
         "raw_customers": with_copies([customer(60) for _ in range(220)]),
         "raw_orders": with_copies([order(400) for _ in range(700)]),
-        "exchange_rates": with_copies([(pick(quoted), pick(rates), date()) for _ in range(50)]) + thrice_quoted,
-        "rate_corrections": [(n, moment(), pick(currencies), pick(rates), date()) for n in range(60)] + [its_correction],
+        "exchange_rates": with_copies([(pick(quoted), pick(rates), date()) for _ in range(50)]),
+        "rate_corrections": [(n, moment(), pick(currencies), pick(rates), date()) for n in range(60)],
         "customer_updates": feed(customer_changes + customer_changes[:40]),
         "order_updates": feed([order(150) for _ in range(400)] + [order(500) for _ in range(100)]),
-        "order_export_lines": [(n, f"orders_{n // 60}.csv", csv_line()) for n in range(300)] + [(300, "none.csv", header)],
+        "order_export_lines": [(n, f"orders_{n // 60}.csv", csv_line()) for n in range(300)],
     }
+    # Whatever the seed: a repeated rate that is then corrected, and a file with nothing but a header.
+    tables["exchange_rates"] += [("EUR", rate, "2024-11-15") for rate in (1.1, 1.1, None)]
+    tables["rate_corrections"].append((60, datetime(2025, 1, 9), "EUR", 1.07, "2024-11-15"))
+    tables["order_export_lines"].append((300, "none.csv", ",".join(SOURCE_TABLES["raw_orders"])))
+    return tables

@@ -1,5 +1,7 @@
 """Jobs that store tables: stopping them, running them again, and running one after another."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,12 @@ from orderloom.plans.audits.quarantine import quarantine_orders
 from orderloom.plans.changes.corrections import backfill_fact_months, restate_fct_orders
 from orderloom.plans.changes.erasure import erase_deleted_customers
 from orderloom.plans.changes.history import customer_history
-from orderloom.plans.changes.merges import diff_fact_loads, merge_fct_orders, refresh_lifetime_value, upsert_dim_customers
+from orderloom.plans.changes.merges import (
+    diff_fact_loads,
+    merge_fct_orders,
+    refresh_lifetime_value,
+    upsert_dim_customers,
+)
 from orderloom.plans.changes.order_files import append_new_order_files
 from orderloom.plans.housekeeping import diff_fact_versions
 from orderloom.plans.load.gate import quality_gated_refresh
@@ -113,9 +120,10 @@ def test_restating_is_right_after_a_backfill_and_after_a_new_full_refresh(spark,
 
 
 def test_merging_and_restating_can_come_in_either_order(spark, messy, tmp_path):
-    for name, jobs in {"a": (merge_fct_orders, restate_fct_orders), "b": (restate_fct_orders, merge_fct_orders)}.items():
-        for job in jobs:
-            job(spark, messy, tmp_path / name)
+    for job in (merge_fct_orders, restate_fct_orders):
+        job(spark, messy, tmp_path / "a")
+    for job in (restate_fct_orders, merge_fct_orders):
+        job(spark, messy, tmp_path / "b")
     assert_same(table(spark, tmp_path / "a"), table(spark, tmp_path / "b"))
 
 
@@ -138,7 +146,8 @@ def test_erasure_removes_the_ids_and_keeps_the_totals(spark, messy, target):
     assert not receipts.where("dimension_rows > 0 AND fact_rows > 0").isEmpty()
     for name in ("dim_customers", "fct_orders"):
         assert table(spark, target, name).join(receipts, "customer_id").isEmpty()
-    assert_same(table(spark, target).drop("customer_id"), query(messy, "SELECT * EXCLUDE (customer_id) FROM fct_orders"))
+    loaded = query(messy, "SELECT * EXCLUDE (customer_id) FROM fct_orders")
+    assert_same(table(spark, target).drop("customer_id"), loaded)
 
 
 def test_a_file_sent_again_later_under_another_name_inserts_nothing(spark, target, tmp_path):
@@ -153,6 +162,16 @@ def test_a_file_sent_again_later_under_another_name_inserts_nothing(spark, targe
     assert tuples(table(spark, target).agg(F.count("*"), F.sum("usd_amount"))) == [(2, 12.5)]
 
 
+def test_of_files_in_a_folder_the_earlier_file_and_line_win(spark, target, tmp_path):
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    for landed_at, (name, text) in enumerate({"b.csv": "1,5,,10,,\n1,5,,20,,\n", "a.csv": "1,5,,40,,\n"}.items(), 1):
+        (folder / name).write_text(text)
+        os.utime(folder / name, (landed_at, landed_at))
+    manifest = append_new_order_files(spark, write_shop(tmp_path / "shop"), target, folder=str(folder))
+    assert in_any_order(manifest) == [("a.csv", 0, 0, 0, 1, 0, 0, 0.0), ("b.csv", 0, 0, 0, 1, 1, 1, 10.0)]
+
+
 def test_the_report_catches_up_with_a_merge_that_ran_without_it(spark, target, tmp_path):
     tables = messy_tables(seed=3)
     source = write_shop(tmp_path / "shop", **{**tables, "order_updates": []})

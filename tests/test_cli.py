@@ -2,6 +2,7 @@
 
 import pytest
 
+from orderloom import Source
 from orderloom.cli import build_parser, main
 from orderloom.plans.reports.lifetime_value import customer_lifetime_value
 from orderloom.plans.reports.scripts import run_script, sql_over_named_tables
@@ -36,7 +37,8 @@ def test_a_script_file_can_use_raw_and_stored_tables(shop, target, tmp_path, cap
     main(["quarantine_orders", "--source", shop, "--target", target, "--show", "0"])
     script = tmp_path / "script.sql"
     script.write_text(
-        "CREATE OR REPLACE TEMP VIEW screened AS SELECT 1 FROM accepted_orders UNION ALL SELECT 1 FROM quarantined_orders;\n"
+        "CREATE OR REPLACE TEMP VIEW screened AS\n"
+        "SELECT 1 FROM accepted_orders UNION ALL SELECT 1 FROM quarantined_orders;\n"
         "SELECT if((SELECT count(*) FROM screened) = (SELECT count(*) FROM raw_orders), 'all there', '') AS verdict;"
     )
     assert main(["sql", str(script), "--source", shop, "--warehouse", target]) == 0
@@ -51,3 +53,18 @@ def test_semicolons_in_quotes_and_comments_end_no_statement(spark):
 def test_a_script_without_statements_is_refused(spark, shop):
     with pytest.raises(ValueError, match="no statement"):
         sql_over_named_tables(spark, shop, script="-- nothing")
+
+
+def test_a_script_written_for_sqlite_keeps_its_table_names_and_date_functions(any_session, shop):
+    script = """
+        SELECT
+            julianday('2000-01-01 12:00:00'),
+            cast(julianday('2024-03-11') - julianday('2024-03-09T23:00:00') AS INTEGER),
+            julianday('soon'),
+            strftime('%d.%m.%Y %H:%M', '2024-03-10 02:30:00'),
+            (SELECT max(strftime('%Y', signup_date)) = max(year(signup_date)) FROM dim_customers),
+            (SELECT count(*) FROM rate_corrections) = (SELECT count(*) FROM exchange_rates)
+    """
+    source = Source(shop, names={"exchange_rates": "rate_corrections"})
+    result = sql_over_named_tables(any_session, source, script=script)
+    assert tuples(result) == [(2451545.0, 1, None, "10.03.2024 02:30", True, True)]

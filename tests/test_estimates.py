@@ -26,8 +26,8 @@ def about(count):
 
 
 def test_active_buyers_are_close_for_every_period(spark, source, target):
-    rows = tuples(query(source, "SELECT order_day, list(customer_id) FROM facts WHERE customer_id IS NOT NULL GROUP BY 1"))
-    buyers = {day: ids for day, ids in rows if day}
+    days = query(source, "SELECT order_day, list(customer_id) FROM facts WHERE customer_id IS NOT NULL GROUP BY 1")
+    buyers = {day: ids for day, ids in tuples(days) if day}
     last_seen, wanted = {}, []
     for day in sorted(buyers):
         last_seen.update(dict.fromkeys(buyers[day], day.toordinal()))
@@ -52,8 +52,9 @@ def test_quantiles_are_real_values_near_their_rank(spark, source):
 
 
 def test_heavy_customers_are_all_found_and_no_light_ones(spark, source):
-    counts = dict(tuples(query(source, "SELECT customer_id, count(*) FROM raw_orders WHERE customer_id IS NOT NULL GROUP BY 1")))
-    known, total = {row[0] for row in tuples(query(source, "SELECT customer_id FROM raw_customers"))}, sum(counts.values())
+    owners = query(source, "SELECT customer_id FROM raw_orders WHERE customer_id IS NOT NULL")["customer_id"]
+    counts, total = Counter(owners.to_pylist()), len(owners)
+    known = set(query(source, "SELECT customer_id FROM raw_customers")["customer_id"].to_pylist())
     rows = tuples(approx_heavy_customers(spark, source))
     assert {row[0] for row in rows} >= {customer for customer, count in counts.items() if count >= 0.002 * total}
     for customer, estimate, total_rows, is_known in rows:

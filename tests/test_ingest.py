@@ -79,7 +79,8 @@ def test_json_lines_are_judged_like_a_strict_parser_does(any_session):
 
 def test_the_sample_customer_export_is_read_like_a_strict_parser_does(spark, shop):
     lines = tuples(query(shop, "SELECT line_text FROM customer_export_lines WHERE line_text <> ''"))
-    assert in_any_order(ingest_customer_json(spark, shop)) == in_any_order([read_with_python(line) for (line,) in lines])
+    wanted = [read_with_python(line) for (line,) in lines]
+    assert in_any_order(ingest_customer_json(spark, shop)) == in_any_order(wanted)
 
 
 def test_files_in_a_folder_become_raw_tables_and_quarantines(spark, tmp_path, target):

@@ -45,7 +45,8 @@ def test_likely_pairs_are_the_true_duplicates(spark, population):
     likely = {(pair.customer_a, pair.customer_b) for pair in pairs if pair.match_probability >= 0.5}
     found = likely & {(person, SECOND_ID + person) for person in range(SECOND_ACCOUNTS)}
     assert len(found) >= 0.95 * len(likely) and len(found) >= 0.9 * SECOND_ACCOUNTS
-    assert [pair.match_probability for pair in pairs] == sorted((pair.match_probability for pair in pairs), reverse=True)
+    probabilities = [pair.match_probability for pair in pairs]
+    assert probabilities == sorted(probabilities, reverse=True)
 
 
 def test_an_email_says_more_than_a_name_and_a_signup_day_next_to_nothing(spark, population):
@@ -54,7 +55,8 @@ def test_an_email_says_more_than_a_name_and_a_signup_day_next_to_nothing(spark,
 
 
 def test_odd_records_give_valid_pairs(any_session, tmp_path):
-    pairs = match_customers_probabilistically(any_session, write_shop(tmp_path, **messy_tables()), min_probability=0).collect()
+    source = write_shop(tmp_path, **messy_tables())
+    pairs = match_customers_probabilistically(any_session, source, min_probability=0).collect()
     assert pairs and len({pair[:2] for pair in pairs}) == len(pairs)
     assert all(pair.customer_a < pair.customer_b and 0 <= pair.match_probability <= 1 for pair in pairs)
 
@@ -62,7 +64,8 @@ def test_odd_records_give_valid_pairs(any_session, tmp_path):
 def test_a_crowd_of_equal_records_gives_one_pair_per_account(spark, tmp_path):
     crowd = [(number, "Guest", None, None, "2024-01-01") for number in range(500)]
     others = [(1000 + number, f"Person {number}", None, None, None) for number in range(1000)]
-    pairs = match_customers_probabilistically(spark, write_shop(tmp_path, raw_customers=crowd + others), min_probability=0)
+    source = write_shop(tmp_path, raw_customers=crowd + others)
+    pairs = match_customers_probabilistically(spark, source, min_probability=0)
     assert sorted(pair[:2] for pair in pairs.collect()) == [(0, number) for number in range(1, 500)]
 
 

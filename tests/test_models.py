@@ -66,13 +66,14 @@ OUTLINES = {
 
 
 @pytest.fixture(scope="module")
-def shops(shop, tmp_path_factory):
+def shops(shop, test_data, tmp_path_factory):
     alike = {
         "raw_customers": [(customer, None, None, None, None) for customer in range(3)],
         "raw_orders": [(n, n, "2023-01-05", 5.0 + (n == 2), "EUR", "COMPLETED") for n in range(3)],
     }
     tables = {"messy": messy_tables(), "alike": alike, "empty": {}}
-    return {"sample": shop} | {name: write_shop(tmp_path_factory.mktemp(name), **rows) for name, rows in tables.items()}
+    built = {name: write_shop(tmp_path_factory.mktemp(name), **rows) for name, rows in tables.items()}
+    return {"sample": shop, "large": str(test_data / "sf0.1"), **built}
 
 
 @pytest.fixture(scope="module")
@@ -127,14 +128,16 @@ def test_repeat_purchases_are_ranked_and_calibrated_well(result):
     assert ((rows.probability - rows.bought_again) ** 2).mean() <= 0.65 * rows.bought_again.var(ddof=0)
 
 
-def test_predicted_value_follows_actual_value_in_rank_and_total(result):
-    rows = result(predict_customer_value).to_pandas()
+@pytest.mark.parametrize("name", ["sample", "large"])
+def test_predicted_value_follows_actual_value_in_rank_and_total(result, name):
+    rows = result(predict_customer_value, name).to_pandas()
     assert rows.predicted_usd.rank().corr(rows.actual_usd.rank()) >= 0.6
     assert 0.5 <= rows.predicted_usd.sum() / rows.actual_usd.sum() <= 2
 
 
-def test_cancellations_are_ranked_and_calibrated_well(result):
-    rows = result(predict_order_cancellation).to_pandas().query("status != 'PENDING'")
+@pytest.mark.parametrize("name", ["sample", "large"])
+def test_cancellations_are_ranked_and_calibrated_well(result, name):
+    rows = result(predict_order_cancellation, name).to_pandas().query("status != 'PENDING'")
     cancelled = rows.status == "CANCELLED"
     assert area_under_roc(cancelled, rows.cancel_probability) >= 0.65
     assert abs(rows.cancel_probability.mean() - cancelled.mean()) <= 0.03
@@ -145,8 +148,8 @@ def test_most_held_out_currencies_are_guessed(result):
     assert (rows.predicted_currency == rows.currency).mean() >= 0.7
 
 
-def test_the_forecast_beats_the_flat_baseline(spark, test_data):
-    rows = forecast_daily_orders(spark, test_data / "sf0.1").toArrow().to_pandas()
+def test_the_forecast_beats_the_flat_baseline(result):
+    rows = result(forecast_daily_orders, "large").to_pandas()
     errors = rows[["forecast_rows", "baseline_rows"]].sub(rows.actual_rows, axis=0).abs().mean()
     assert errors.forecast_rows <= 0.85 * errors.baseline_rows
 
@@ -166,7 +169,8 @@ def test_segments_are_tight_settled_and_numbered_by_money(result):
 def textbook_log_likelihood(rows, r, alpha, a, b):
     x, t, age = (rows[name].to_numpy(float) for name in ("repeat_days", "span_days", "age_days"))
     lgamma = np.vectorize(math.lgamma)
-    shared = lgamma(r + x) - lgamma(r) + r * np.log(alpha) + lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+    shared = lgamma(r + x) - lgamma(r) + r * np.log(alpha)
+    shared += lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
     left = np.where(x > 0, np.log(a / (b + np.maximum(x - 1, 0))) - (r + x) * np.log(alpha + t), -np.inf)
     return np.mean(shared + np.logaddexp(-(r + x) * np.log(alpha + age), left))
 
@@ -185,7 +189,8 @@ def test_no_random_search_improves_on_the_repeat_buying_fit(result, name):
     assert found - fitted <= 0.001
 
     x = rows.repeat_days
-    log_odds = np.log(a / (b + (x - 1).clip(lower=0))) + (r + x) * np.log((alpha + rows.age_days) / (alpha + rows.span_days))
+    log_odds = np.log(a / (b + (x - 1).clip(lower=0)))
+    log_odds += (r + x) * np.log((alpha + rows.age_days) / (alpha + rows.span_days))
     assert np.allclose(rows.alive_probability, np.where(x > 0, np.exp(-np.logaddexp(0, log_odds)), 1), atol=1e-9)
 
 

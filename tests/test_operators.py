@@ -117,13 +117,14 @@ def test_sessions_end_at_exactly_the_gap_also_before_1970(any_session):
 def test_components_of_chains_stars_and_random_edges(any_session):
     rng = random.Random(7)
     shuffled = rng.sample(range(1000, 1100), 100)
-    edges = [(n, n + 1) for n in range(-20, 50)] + list(zip(shuffled, shuffled[1:])) + [(9000, n) for n in range(200, 400)]
+    edges = [(n, n + 1) for n in range(-20, 50)] + list(zip(shuffled, shuffled[1:]))
+    edges += [(9000, n) for n in range(200, 400)]
     edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(110)] + [(5, 5), (7777, 7777)]
     roots = {node: node for edge in edges for node in edge}
     while any(roots[a] != roots[b] for a, b in edges):
         for a, b in edges:
             roots[a] = roots[b] = min(roots[a], roots[b])
-    found = connected_components(columns_frame(any_session, a=[edge[0] for edge in edges], b=[edge[1] for edge in edges]))
+    found = connected_components(columns_frame(any_session, a=[a for a, _ in edges], b=[b for _, b in edges]))
     assert sorted(tuples(found)) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
@@ -140,7 +141,8 @@ def test_all_pairs_one_edit_apart_are_found_in_texts_of_any_length(any_session,
     texts = {"".join(letters) for size in range(5) for letters in product("ab\U0001f600", repeat=size)}
     whole = "".join(rng.choices("abc\u00e9", k=longest))
     for cut in [0, longest // 4, longest // 2, longest - 1, longest, *rng.sample(range(longest), 10)]:
-        texts |= {whole, whole[:cut] + whole[cut + 1 :], whole[:cut] + "x" + whole[cut:], whole[:cut] + "y" + whole[cut + 1 :]}
+        head, tail = whole[:cut], whole[cut:]
+        texts |= {whole, head + tail[1:], head + "x" + tail, head + "y" + tail[1:]}
     wanted = [pair for pair in combinations(sorted(texts), 2) if one_edit_apart(*pair)]
     assert sorted(tuples(one_edit_pairs(columns_frame(any_session, text=list(texts)), "text"))) == wanted
 
@@ -168,7 +170,8 @@ def test_rows_are_repeated_across_the_chunk_boundary(spark):
 
 
 def test_a_diff_sees_lost_copies_and_values_that_swapped_rows(spark):
-    old = columns_frame(spark, id=[1, 1, 2, 2, 3, None], usd=[1.0, 1.0, 1.0, 2.0, 5.0, 1.0], note=["a", "a", "a", "b", None, ""])
+    notes = ["a", "a", "a", "b", None, ""]
+    old = columns_frame(spark, id=[1, 1, 2, 2, 3, None], usd=[1.0, 1.0, 1.0, 2.0, 5.0, 1.0], note=notes)
     new = columns_frame(spark, id=[1, 2, 2, 3, None], usd=[1.0, 1.0, 2.0, 5.0, 1.0], note=["a", "b", "a", None, None])
     changes = diff_tables(old, new, "id", "usd").select("id", "old_rows", "new_rows", "changed_columns")
     assert in_any_order(changes) == [(1, 2, 1, []), (2, 2, 2, []), (None, 1, 1, ["note"])]

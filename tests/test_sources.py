@@ -27,7 +27,8 @@ def test_an_exported_table_reads_back_with_its_declared_types(spark, tmp_path, f
 def test_catalog_tables_can_be_exported_and_read(spark):
     orders = frame(spark, "raw_orders", ORDERS)
     export_table(orders, "default.web_sales", "catalog")
-    assert_same(read_table(spark, Source("default", "catalog", names={"raw_orders": "web_sales"}), "raw_orders"), orders)
+    source = Source("default", "catalog", names={"raw_orders": "web_sales"})
+    assert_same(read_table(spark, source, "raw_orders"), orders)
 
 
 def test_an_export_never_overwrites(spark, tmp_path):

@@ -101,12 +101,17 @@ def test_a_late_order_joins_two_bursts(spark, tmp_path, target):
     land(source, "order_updates", [order_change(10, 0.6, 10)])
     assert tuples(alerts.stream_order_bursts(spark, source, target)) == [(1, at(0), at(1.25), 5)]
     land(source, "order_updates", [order_change(11, 9.25, 11), order_change(12, 9.75, 12)])
-    assert sorted(tuples(alerts.stream_order_bursts(spark, source, target))) == [(1, at(0), at(1.25), 5), (1, at(9), at(9.25), 2)]
+    bursts = sorted(tuples(alerts.stream_order_bursts(spark, source, target)))
+    assert bursts == [(1, at(0), at(1.25), 5), (1, at(9), at(9.25), 2)]
 
 
 def test_an_orphan_waits_for_both_feeds_and_is_withdrawn_by_a_late_customer(spark, tmp_path, target):
     source = write_shop(tmp_path / "shop", order_updates=[order_change(1, 0, 7), order_change(2, 30, 8, "DELETE")])
-    steps = [(customer_change(1, 24, 2), []), (customer_change(2, 25, 1), [(1, 7, 1, at(0))]), (customer_change(3, 24, 1), [])]
+    steps = [
+        (customer_change(1, 24, 2), []),
+        (customer_change(2, 25, 1), [(1, 7, 1, at(0))]),
+        (customer_change(3, 24, 1), []),
+    ]
     for change, orphans in steps:
         land(source, "customer_updates", [change])
         assert tuples(alerts.stream_orphan_orders(spark, source, target)) == orphans
