@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, column
 
-# 2**14 HyperLogLog registers give a standard error of about 0.8%.
-_SKETCH_BITS = 14
-
 
 def is_missing(text: ColumnOrName) -> Column:
     """Null or the empty string. Blanks are values."""
@@ -49,8 +46,3 @@ def divide_up(numerator: Column, denominator: Column | int) -> Column:
 def percent(part: ColumnOrName, whole: Column) -> Column:
     """One count as a percentage of another, to one place, halves away from zero."""
     return divide_down(column(part) * 2000 + whole, whole * 2) / 10
-
-
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a mergeable sketch of the distinct non-null integers in a column."""
-    return F.hll_sketch_agg(value, _SKETCH_BITS)

@@ -12,7 +12,7 @@ from orderloom.plans.load import counters, gate, ingest, refresh, steps
 from orderloom.plans.models import dropout, purchases, segments
 from orderloom.plans.models import orders as order_models
 from orderloom.plans.reports import behaviour, cohorts, estimates, lifetime_value, revenue, scripts
-from orderloom.streaming import alerts, loads, order_feed
+from orderloom.streaming import bursts, loads, order_feed, orphans, overdue
 
 Job = Callable[..., DataFrame]
 
@@ -105,9 +105,9 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
         order_feed.stream_dedup_order_updates,
         order_feed.stream_hourly_order_quality,
         order_feed.stream_revenue_by_status,
-        alerts.stream_orphan_orders,
-        alerts.stream_overdue_pending_orders,
-        alerts.stream_order_bursts,
+        orphans.stream_orphan_orders,
+        overdue.stream_overdue_pending_orders,
+        bursts.stream_order_bursts,
     ),
     "Counters of a refresh": (
         counters.rows_read,

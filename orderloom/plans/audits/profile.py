@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import coerce_timestamp, date_in_layout
-from orderloom.functions.values import distinct_sketch, nan_as_null, or_zero
+from orderloom.functions.sketches import distinct_estimate, distinct_sketch
+from orderloom.functions.values import nan_as_null, or_zero
 from orderloom.operators.joins import lookup_join, mark_matches
 from orderloom.operators.skew import frequent_values, merge_group
 from orderloom.sources.schemas import SOURCE_TABLES
@@ -84,7 +85,7 @@ def _profile(rows: DataFrame, table: str) -> DataFrame:
             or_zero(F.sum(f"{name}.nulls")).alias("null_count"),
             or_zero(F.sum(f"{name}.empties")).alias("empty_count"),
             F.max(f"{name}.longest").alias("max_length"),
-            F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("approx_distinct"),
+            distinct_estimate(F.hll_union_agg(f"{name}.sketch")).alias("approx_distinct"),
         )
         for name in columns
     ]

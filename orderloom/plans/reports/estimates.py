@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_literal, day_of
 from orderloom.functions.orders import order_month
-from orderloom.functions.values import distinct_sketch
+from orderloom.functions.sketches import distinct_estimate, distinct_sketch
 from orderloom.operators.calendar import with_trailing
 from orderloom.operators.skew import merge_group
 from orderloom.plans.inputs import read_facts, read_purchases
@@ -33,39 +33,35 @@ def approx_active_buyers(spark: SparkSession, source: SourceLike, target: str |
     warehouse.commit()
 
     days = warehouse.read(DAILY_BUYERS).withColumn("year", F.year("order_day"))
-    union, estimate = F.hll_union_agg("buyers"), F.hll_sketch_estimate
+    union = F.hll_union_agg("buyers")
     trailing = with_trailing(
-        days,
-        "order_day",
-        29,
-        lambda between: {
-            "buyers_7d": estimate(union.over(between(-6, 0))),
-            "buyers_30d": estimate(union.over(between(-29, 0))),
-        },
-    )
-    earlier_years = (
-        days.groupBy("year")
-        .agg(union.alias("buyers"))
-        .select("year", union.over(Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)))
-        .toDF("year", "earlier")
-    )
+        days, "order_day", 29, lambda between: {f"buyers_{n}d": union.over(between(1 - n, 0)) for n in (7, 30)}
+    ).withColumns({name: distinct_estimate(name) for name in ("buyers_7d", "buyers_30d")})
+
+    # All time so far is the earlier years, of which there are few, plus this year up to the day.
+    before = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = days.groupBy("year").agg(union.alias("buyers")).select("year", union.over(before).alias("earlier"))
     this_year = union.over(Window.partitionBy("year").orderBy("order_day"))
     # The first year's predecessor is an empty sketch of a coarser default size, best left out.
-    to_date = F.when(estimate("earlier") > 0, F.hll_union("earlier", this_year)).otherwise(this_year)
-    return trailing.join(earlier_years, "year").select(
-        "order_day",
-        "fact_rows",
-        estimate("buyers").alias("buyers_1d"),
-        "buyers_7d",
-        "buyers_30d",
-        estimate(to_date).alias("buyers_to_date"),
+    to_date = F.when(distinct_estimate("earlier") > 0, F.hll_union("earlier", "this_year"))
+    return (
+        trailing.withColumn("this_year", this_year)
+        .join(years, "year")
+        .select(
+            "order_day",
+            "fact_rows",
+            distinct_estimate("buyers").alias("buyers_1d"),
+            "buyers_7d",
+            "buyers_30d",
+            distinct_estimate(F.coalesce(to_date, "this_year")).alias("buyers_to_date"),
+        )
     )
 
 
 def buyers_between(daily_buyers: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """One row with the estimated distinct ``buyers`` of a period, from the stored daily sketches."""
     period = daily_buyers.where(F.col("order_day").between(day_literal(first_day), day_literal(last_day)))
-    return period.agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers"))
+    return period.agg(distinct_estimate(F.hll_union_agg("buyers")).alias("buyers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -8,10 +8,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Lets a table of a few megabytes be read by several tasks; large files split as before.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Noting the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(app_name: str = "orderloom") -> SparkSession:
     """Get or start a session. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,5 +2,6 @@
 
 A job works off everything that has landed and returns its table. Run again on the same ``target``,
 it resumes from its checkpoint. With ``interval``, such as ``"5 minutes"``, it keeps running instead.
-No job uses a watermark: a row counts however late it arrives.
+No job uses a watermark: a row counts however late it arrives. Deadlines are measured by the feeds' own
+``changed_at``, so a replay raises the same alerts.
 """

@@ -13,6 +13,7 @@ from orderloom.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS
 from orderloom.sources.tables import SourceLike, read_table, stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import BatchHandler, run_stream
+from orderloom.streaming.state import in_few_files
 
 CUSTOMER_TOTALS = "customer_totals"
 
@@ -61,6 +62,6 @@ def stream_lifetime_value(
 def _upsert_by_customer(table: str) -> BatchHandler:
     def apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
         with cached(batch):
-            upsert(warehouse, table, batch.hint("rebalance"), "customer_id")
+            upsert(warehouse, table, in_few_files(batch), "customer_id")
 
     return apply_batch

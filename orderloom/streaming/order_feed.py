@@ -7,7 +7,6 @@ from orderloom.functions.dates import day_of, duration, hour_start
 from orderloom.functions.money import dollars, exact_sum
 from orderloom.functions.orders import order_defects
 from orderloom.functions.values import flag
-from orderloom.operators.joins import distinct_keys
 from orderloom.operators.merge import KeyedRows
 from orderloom.operators.quality import without_nan
 from orderloom.plans.changes.feeds import facts_after, is_delete, last_changes
@@ -15,7 +14,7 @@ from orderloom.session import cached
 from orderloom.sources.tables import SourceLike, read_table, stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import run_stream
-from orderloom.streaming.state import append_compactly, first_deliveries, stored_like, totals_plus
+from orderloom.streaming.state import first_deliveries, in_few_files, stored_like, totals_plus
 
 ORDER_CHANGE_LOG = "order_change_log"
 HOURLY_ORDER_QUALITY = "hourly_order_quality"
@@ -37,7 +36,7 @@ def stream_dedup_order_updates(
     def log_new_changes(batch: DataFrame, warehouse: Warehouse) -> None:
         logged = stored_like(warehouse, ORDER_CHANGE_LOG, batch)
         with cached(batch):
-            append_compactly(warehouse, ORDER_CHANGE_LOG, first_deliveries(batch, logged))
+            warehouse.append(ORDER_CHANGE_LOG, first_deliveries(batch, logged))
 
     is_late = F.col("received_at") - F.col("changed_at") > duration(hours=late_after_hours)
     feed = without_nan(stream_table(spark, source, "order_updates")).withColumn("is_late", is_late)
@@ -57,7 +56,7 @@ def stream_hourly_order_quality(
         with cached(batch), cached(first_deliveries(batch, counted)) as new:
             totals = totals_plus(warehouse, HOURLY_ORDER_QUALITY, new.drop("update_id"), ["hour_start"])
             warehouse.replace(HOURLY_ORDER_QUALITY, totals)
-            append_compactly(warehouse, _COUNTED_CHANGES, new.select("update_id"))
+            warehouse.append(_COUNTED_CHANGES, in_few_files(new.select("update_id")))
 
     flagged = (
         stream_table(spark, source, "order_updates")
@@ -81,27 +80,31 @@ def stream_revenue_by_status(
     What each order contributes is stored with its last change. When a newer change edits, settles
     or deletes the order, the old contribution is taken back and the new one added.
     """
-    group = ["order_day", "status"]
     rates = read_table(spark, source, "exchange_rates")
 
-    def move_revenue(batch: DataFrame, warehouse: Warehouse) -> None:
+    def apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
         with cached(last_changes(batch, ["order_id"])) as changes:
             offered = _order_shares(changes, rates)
             warehouse.declare(_ORDER_SHARES, offered.schema)
-            stored = KeyedRows(warehouse, _ORDER_SHARES, distinct_keys(changes, "order_id"))
+            stored = KeyedRows(warehouse, _ORDER_SHARES, changes.select("order_id"))
             old = stored.read()
             with cached(last_changes(offered.unionByName(old), ["order_id"])) as new:
-                taken_back = old.withColumns({"fact_rows": -F.col("fact_rows"), "usd_total": -F.col("usd_total")})
-                moves = new.unionByName(taken_back).select(*group, "fact_rows", "usd_total")
-                totals = totals_plus(warehouse, REVENUE_BY_STATUS, moves, group)
-                warehouse.replace(REVENUE_BY_STATUS, totals.where(F.col("fact_rows") > 0))
-                stored.replace_with(new.hint("rebalance"))
+                _move_revenue(warehouse, old, new)
+                stored.replace_with(in_few_files(new))
 
     feed = stream_table(spark, source, "order_updates")
-    warehouse = run_stream(REVENUE_BY_STATUS, feed, move_revenue, target, interval)
+    warehouse = run_stream(REVENUE_BY_STATUS, feed, apply_batch, target, interval)
     return warehouse.read(REVENUE_BY_STATUS).withColumn("usd_total", dollars("usd_total"))
 
 
+def _move_revenue(warehouse: Warehouse, old_shares: DataFrame, new_shares: DataFrame) -> None:
+    group = ["order_day", "status"]
+    taken_back = old_shares.withColumns({"fact_rows": -F.col("fact_rows"), "usd_total": -F.col("usd_total")})
+    moves = new_shares.unionByName(taken_back).select(*group, "fact_rows", "usd_total")
+    totals = totals_plus(warehouse, REVENUE_BY_STATUS, moves, group)
+    warehouse.replace(REVENUE_BY_STATUS, totals.where(F.col("fact_rows") > 0))
+
+
 def _order_shares(changes: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per change with what its order then contributes; nulls if that is nothing."""
     shares = (

@@ -19,9 +19,9 @@ def stored_like(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     return warehouse.read(table)
 
 
-def append_compactly(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Stage a batch's rows in as few files as their size calls for."""
-    warehouse.append(table, rows.hint("rebalance"))
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Let a batch's rows be written in as few files as their size calls for, not one per task."""
+    return rows.hint("rebalance")
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,8 @@ from orderloom import Warehouse
 from orderloom.plans.audits.orders import sample_orders_for_review
 from orderloom.plans.audits.profile import approx_heavy_customers, profile_raw_columns
 from orderloom.plans.reports.estimates import approx_active_buyers, approx_order_value_quantiles, buyers_between
-from tests.helpers import messy_tables, query, tuples, write_shop
+from orderloom.sources.tables import read_table
+from tests.helpers import assert_same, messy_tables, query, tuples, write_shop
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
@@ -40,6 +41,13 @@ def test_active_buyers_are_close_for_every_period(spark, source, target):
     assert buyers_between(sketches, "2024-01-01", "2024-12-31").first().buyers == about(len(in_2024))
 
 
+def test_repeating_and_reordering_orders_changes_no_buyer_estimate(spark, shop):
+    tables = {name: read_table(spark, shop, name) for name in ("raw_orders", "exchange_rates")}
+    doubled = {**tables, "raw_orders": tables["raw_orders"].union(tables["raw_orders"]).repartition(5)}
+    once, twice = (approx_active_buyers(spark, source).drop("fact_rows") for source in (tables, doubled))
+    assert_same(twice, once)
+
+
 def test_quantiles_are_real_values_near_their_rank(spark, source):
     months = "SELECT coalesce(strftime(order_date, '%Y-%m'), 'undated'), list(usd_amount) FROM facts GROUP BY 1"
     groups = dict(tuples(query(source, f"{months} UNION ALL SELECT 'all', list(usd_amount) FROM facts GROUP BY 1")))

@@ -9,7 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom import Source, Warehouse
 from orderloom.jobs import SOURCE_JOBS
-from orderloom.streaming import alerts, loads, order_feed
+from orderloom.streaming import loads, order_feed
+from orderloom.streaming.bursts import stream_order_bursts
+from orderloom.streaming.orphans import stream_orphan_orders
+from orderloom.streaming.overdue import stream_overdue_pending_orders
 from tests.helpers import assert_same, expected, land, messy_tables, tuples, write_shop
 
 STREAMS = SOURCE_JOBS["Streams"]
@@ -17,7 +20,7 @@ STREAMED_TABLES = {
     loads.stream_load_fct_orders: ["raw_orders"],
     loads.stream_lifetime_value: ["raw_orders"],
     loads.stream_dim_customers: ["raw_customers"],
-    alerts.stream_orphan_orders: ["order_updates", "customer_updates"],
+    stream_orphan_orders: ["order_updates", "customer_updates"],
 }
 START = datetime(2025, 1, 1)
 
@@ -97,11 +100,11 @@ def test_a_checkpoint_older_than_the_tables_is_refused(spark, tmp_path, target):
 def test_a_late_order_joins_two_bursts(spark, tmp_path, target):
     hours = [0, 0.25, 1, 1.25, 9]
     source = write_shop(tmp_path / "shop", order_updates=[order_change(n, hour, n) for n, hour in enumerate(hours)])
-    assert alerts.stream_order_bursts(spark, source, target).count() == 2
+    assert stream_order_bursts(spark, source, target).count() == 2
     land(source, "order_updates", [order_change(10, 0.6, 10)])
-    assert tuples(alerts.stream_order_bursts(spark, source, target)) == [(1, at(0), at(1.25), 5)]
+    assert tuples(stream_order_bursts(spark, source, target)) == [(1, at(0), at(1.25), 5)]
     land(source, "order_updates", [order_change(11, 9.25, 11), order_change(12, 9.75, 12)])
-    bursts = sorted(tuples(alerts.stream_order_bursts(spark, source, target)))
+    bursts = sorted(tuples(stream_order_bursts(spark, source, target)))
     assert bursts == [(1, at(0), at(1.25), 5), (1, at(9), at(9.25), 2)]
 
 
@@ -114,7 +117,7 @@ def test_an_orphan_waits_for_both_feeds_and_is_withdrawn_by_a_late_customer(spar
     ]
     for change, orphans in steps:
         land(source, "customer_updates", [change])
-        assert tuples(alerts.stream_orphan_orders(spark, source, target)) == orphans
+        assert tuples(stream_orphan_orders(spark, source, target)) == orphans
 
 
 def test_a_pending_order_falls_due_with_the_clock_and_is_cleared_by_a_late_settlement(spark, tmp_path, target):
@@ -127,7 +130,7 @@ def test_a_pending_order_falls_due_with_the_clock_and_is_cleared_by_a_late_settl
     ]
     for change, overdue in steps:
         land(source, "order_updates", [change])
-        assert tuples(alerts.stream_overdue_pending_orders(spark, source, target)) == overdue
+        assert tuples(stream_overdue_pending_orders(spark, source, target)) == overdue
 
 
 def test_revenue_moves_with_the_status_and_vanishes_with_the_order(spark, tmp_path, target):
