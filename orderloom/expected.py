@@ -19,9 +19,12 @@ _STRICT_CAST = (
 )
 
 
-def expected_sql(job: Callable) -> str | None:
-    """The self-contained statement for a job, or None if SQL cannot state its result."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+def expected_sql(job: Callable, part: str | None = None) -> str | None:
+    """The self-contained statement for a job, or None if SQL cannot state its result.
+
+    ``part`` names another file beside the job, one that states just some of the result's columns.
+    """
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{part or job.__name__}.sql"
     return standalone(path.read_text()) if path.exists() else None
 
 

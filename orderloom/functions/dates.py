@@ -45,6 +45,11 @@ def hour_start(moment: ColumnOrName) -> Column:
     return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def month_start(moment: ColumnOrName) -> Column:
+    """The first day of the month of a date or timestamp; cheaper to group by than its label."""
+    return F.trunc(day_of(moment), "month")
+
+
 def month_label(moment: ColumnOrName) -> Column:
     """The month of a date or timestamp as ``YYYY-MM``."""
     return day_of(moment).cast("string").substr(1, 7)

@@ -34,11 +34,11 @@ def exact_sum(amount: ColumnOrName = "usd_amount") -> Column:
     """Aggregate: the sum of :func:`exact` amounts as a decimal, null without any.
 
     Wide decimals are slow to add row by row, so whole dollars and ten-thousandths are added apart.
-    Both are whole numbers, which doubles add without error up to 2**53.
+    The dollars stay doubles, which add whole numbers without error up to 2**53.
     """
     amount = F.when(F.abs(amount) < _TOO_LARGE, column(amount))
     whole = F.rint(amount)
-    ten_thousandths = F.sum(F.rint((amount - whole) * _PLACES)).cast("long")
+    ten_thousandths = F.sum(F.rint((amount - whole) * _PLACES).cast("long"))
     return F.sum(whole).try_cast(MONEY) + ten_thousandths * Decimal("0.0001")
 
 

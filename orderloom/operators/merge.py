@@ -9,12 +9,12 @@ from orderloom.sources.warehouse import Warehouse
 class KeyedRows:
     """The stored rows whose key is among ``keys``: they can be read, and replaced by others.
 
-    ``keys`` holds the key columns and nothing else, each key once; null matches null. Finding the
-    files reads only those columns of the table.
+    ``keys`` holds the key columns and nothing else, each key once; with ``null_safe``, null is a key
+    too. Finding the files reads only those columns of the table.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, keys: DataFrame):
-        self._warehouse, self._table, self._keys = warehouse, table, keys
+    def __init__(self, warehouse: Warehouse, table: str, keys: DataFrame, *, null_safe: bool = False):
+        self._warehouse, self._table, self._keys, self._null_safe = warehouse, table, keys, null_safe
         self._files = warehouse.files_holding(table, lambda rows: self._join(rows, "left_semi"))
         self._file_rows = warehouse.read(table, self._files)
 
@@ -29,10 +29,10 @@ class KeyedRows:
         self._warehouse.rewrite(self._table, self._files, content)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, self._keys, self._keys.columns, how, null_safe=True)
+        return lookup_join(rows, self._keys, self._keys.columns, how, null_safe=self._null_safe)
 
 
 def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
     """Stage ``rows``, one per ``key``, in place of the stored rows with the same key, if any."""
     warehouse.declare(table, rows.schema)
-    KeyedRows(warehouse, table, rows.select(key)).replace_with(rows)
+    KeyedRows(warehouse, table, rows.select(key), null_safe=True).replace_with(rows)

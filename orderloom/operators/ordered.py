@@ -72,46 +72,54 @@ def scan_in_order(
     order: Sequence[str],
     scans: dict[str, Scan],
     *,
+    fold: Sequence[Column] = (),
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per scan, computed over each group in ascending ``order``, nulls first.
 
-    ``order`` must tell the rows of a group apart. Without ``keys`` the whole table is one group.
+    Without ``keys`` the whole table is one group. ``order`` must tell the rows of a group apart,
+    unless ``fold`` gives aggregates that first make one row of those that tie. Ordinary groups are
+    then folded and scanned in a single shuffle.
+
     Hot keys are looked for in ``rows``, or in ``sized_by`` where that is a cheaper table with a
     similar spread of keys. Which keys count as hot never changes the result.
     """
 
-    def scanned(frame: DataFrame, group: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return frame.withColumns({name: scan.within(window) for name, scan in scans.items()})
+    def folded(frame: DataFrame) -> DataFrame:
+        return frame.groupBy(*keys, *order).agg(*fold) if fold else frame
+
+    if not keys:
+        return _scan_in_blocks(folded(rows), keys, order, scans)
+    hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
+    ordinary = rows if hot is None else rows.where(~hot.test())
+    scanned = _scan_whole(folded(ordinary.repartition(*keys)), keys, order, scans)
+    if hot is None:
+        return scanned
+    return scanned.unionByName(_scan_in_blocks(folded(rows.where(hot.test())), keys, order, scans))
+
 
-    is_hot = F.lit(True)
-    if keys:
-        hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
-        if hot is None:
-            return scanned(rows, keys)
-        is_hot = hot.test()
+def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
+
+def _scan_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
     # Range boundaries come from a random sample, so the blocks are stored to pin them down.
-    ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-    group = [*keys, _BLOCK]
+    block = [*keys, _BLOCK]
 
-    position, block_order = F.struct(*order), Window.partitionBy(*keys).orderBy(_BLOCK)
     carried = {name: f"_carried_{name}" for name in scans}
-    summaries = blocks.groupBy(*group).agg(
-        *[scan.summary(position).alias(carried[name]) for name, scan in scans.items()]
-    )
-    carries = summaries.withColumns(
-        {carried[name]: scan.across(F.col(carried[name]), block_order) for name, scan in scans.items()}
+    position, in_sequence = F.struct(*order), Window.partitionBy(*keys).orderBy(_BLOCK)
+    carries = (
+        blocks.groupBy(*block)
+        .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
+        .select(*block, *[scan.across(F.col(name), in_sequence).alias(carried[name]) for name, scan in scans.items()])
     )
-
-    local = scanned(blocks.unionByName(rows.where(~is_hot), allowMissingColumns=True), group)
     # At most one row per range and one per hot key: the task count bounds this, not the data.
-    joined = join_on(local, F.broadcast(carries), group, null_safe=True)
-    return joined.withColumns(
-        {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
-    ).drop(_BLOCK, *carried.values())
+    joined = join_on(_scan_whole(blocks, block, order, scans), F.broadcast(carries), block, null_safe=True)
+    completed = {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
+    return joined.withColumns(completed).drop(_BLOCK, *carried.values())
 
 
 def _earlier(order: WindowSpec) -> WindowSpec:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import coerce_timestamp
+from orderloom.functions.dates import coerce_timestamp, month_start
 from orderloom.functions.money import convert_amount, dollars, exact_sum
 from orderloom.functions.orders import order_month
 from orderloom.functions.values import is_positive
@@ -15,7 +15,7 @@ from orderloom.operators.ranking import first_per_group
 from orderloom.operators.skew import repeat_rows
 from orderloom.plans.cleaning import clean_orders, rate_quotes
 from orderloom.plans.load.refresh import open_loaded
-from orderloom.sources.schemas import CORRECTED_RATES, FCT_ORDERS, RATE
+from orderloom.sources.schemas import CORRECTED_RATES, FCT_ORDERS, ORDER_FILE_MANIFEST, RATE
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
@@ -101,7 +101,8 @@ def backfill_fact_months(
     """Rebuild a range of months from the raw orders at corrected rates; return totals per month.
 
     The facts are kept in one folder per month, and the files of all other months stay untouched.
-    Files that another job wrote without month folders are sorted into them on the way.
+    Files that another job wrote without month folders are sorted into them on the way. As after
+    a full refresh, merges, appends and erasures must be run again to reach the rebuilt months.
     """
     if not (_MONTH.fullmatch(first_month) and _MONTH.fullmatch(last_month)) or first_month > last_month:
         raise ValueError(f"expected a range of YYYY-MM months, got {first_month!r} to {last_month!r}")
@@ -117,25 +118,22 @@ def backfill_fact_months(
 
     corrections = dated_in_range(read_table(spark, source, "rate_corrections"), "date")
     warehouse.replace(CORRECTED_RATES, apply_corrections(rates, corrections))
-    in_range = order_month().between(first_month, last_month)
     rebuilt = clean_orders(dated_in_range(orders, "order_date"), warehouse.read(CORRECTED_RATES))
-
-    months = {file: _MONTH_FOLDER.search(file) for file in warehouse.files(FCT_ORDERS)}
-    unsorted = [file for file, month in months.items() if not month]
-    outdated = [file for file, month in months.items() if month and first_month <= month[1] <= last_month]
-    carried = warehouse.read(FCT_ORDERS, unsorted).where(~in_range)
-    content = carried.unionByName(rebuilt.where(in_range), allowMissingColumns=True)
-    warehouse.rewrite(FCT_ORDERS, unsorted + outdated, _by_month(content), "order_month")
+    _replace_months(warehouse, first_month, last_month, rebuilt)
+    warehouse.forget(ORDER_FILE_MANIFEST)
     warehouse.commit()
 
+    month = order_month()
     return (
         warehouse.read(FCT_ORDERS)
-        .groupBy(order_month().alias("order_month"), in_range.alias("rebuilt"))
+        .groupBy(month_start("order_date").alias("order_date"))
         .agg(
             F.count("*").alias("fact_rows"),
             F.count_distinct("customer_id").alias("customers"),
             dollars(exact_sum()).alias("usd_total"),
         )
+        .select(month.alias("order_month"), month.between(first_month, last_month).alias("rebuilt"), "*")
+        .drop("order_date")
     )
 
 
@@ -146,6 +144,16 @@ def _without_fan_out(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("_fan_out") == 1).unionByName(orders)
 
 
+def _replace_months(warehouse: Warehouse, first: str, last: str, rebuilt: DataFrame) -> None:
+    months = {file: _MONTH_FOLDER.search(file) for file in warehouse.files(FCT_ORDERS)}
+    unsorted = [file for file, month in months.items() if not month]
+    outdated = [file for file, month in months.items() if month and first <= month[1] <= last]
+    in_range = order_month().between(first, last)
+    carried = warehouse.read(FCT_ORDERS, unsorted).where(~in_range)
+    content = carried.unionByName(rebuilt.where(in_range), allowMissingColumns=True)
+    warehouse.rewrite(FCT_ORDERS, unsorted + outdated, _by_month(content), "order_month")
+
+
 def _by_month(facts: DataFrame) -> DataFrame:
     # Rebalancing gathers each month for few, large files, and splits a large month over many tasks.
     return facts.withColumn("order_month", order_month()).hint("rebalance", "order_month")

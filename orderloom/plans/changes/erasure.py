@@ -20,8 +20,8 @@ def erase_deleted_customers(spark: SparkSession, source: SourceLike, target: str
     """Remove the customers whose last change is a deletion, and return a receipt for each.
 
     Their facts stay, with a null customer id, so revenue totals do not move. A receipt is stored in
-    ``erasure_receipts`` once per deletion and survives reruns. Files of earlier commits still hold
-    the customers until they are purged; see ``list_unused_files``.
+    ``erasure_receipts`` once per deletion and survives reruns. Only the dimension and the facts are
+    changed, and their earlier files hold the customers until they are purged; see ``list_unused_files``.
     """
     warehouse = open_loaded(spark, source, target, DIM_CUSTOMERS, FCT_ORDERS)
     last = last_changes(read_table(spark, source, "customer_updates"), ["customer_id"])

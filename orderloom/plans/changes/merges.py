@@ -27,7 +27,7 @@ def upsert_dim_customers(spark: SparkSession, source: SourceLike, target: str |
     A customer's last change removes the row or replaces all of it, even with nulls.
     """
     warehouse = open_loaded(spark, source, target, DIM_CUSTOMERS)
-    _merge_customers(warehouse, read_table(spark, source, "customer_updates"))
+    _merge_customers(warehouse, source)
     warehouse.commit()
     return warehouse.read(DIM_CUSTOMERS)
 
@@ -39,7 +39,7 @@ def merge_fct_orders(spark: SparkSession, source: SourceLike, target: str | None
     that the load would make of it.
     """
     warehouse = open_loaded(spark, source, target, FCT_ORDERS)
-    _merge_orders(warehouse, read_table(spark, source, "order_updates"), rates_in_force(warehouse, source))
+    _merge_orders(warehouse, source)
     warehouse.commit()
     return warehouse.read(FCT_ORDERS)
 
@@ -59,18 +59,13 @@ def refresh_lifetime_value(spark: SparkSession, source: SourceLike, target: str
     inputs_changed_in = max(warehouse.changed_in(DIM_CUSTOMERS), warehouse.changed_in(FCT_ORDERS))
     is_outdated = inputs_changed_in > warehouse.changed_in(LIFETIME_VALUE)
 
-    customer_feed = read_table(spark, source, "customer_updates")
-    order_feed, rates = read_table(spark, source, "order_updates"), rates_in_force(warehouse, source)
-    _, replaced_facts = in_parallel(
-        spark,
-        lambda: _merge_customers(warehouse, customer_feed),
-        lambda: _merge_orders(warehouse, order_feed, rates),
+    customers, owners = in_parallel(
+        spark, lambda: _merge_customers(warehouse, source), lambda: _merge_orders(warehouse, source)
     )
     if is_outdated:
         warehouse.replace(LIFETIME_VALUE, _report(warehouse))
     else:
-        named = customer_feed.select("customer_id").union(order_feed.select("customer_id"))
-        affected = materialize(distinct_keys(named.union(replaced_facts.select("customer_id")), "customer_id"))
+        affected = materialize(distinct_keys(customers.union(owners), "customer_id"))
         KeyedRows(warehouse, LIFETIME_VALUE, affected).replace_with(_report(warehouse, affected))
     warehouse.commit()
     return _compare_reports(previous, warehouse.read(LIFETIME_VALUE))
@@ -101,16 +96,19 @@ def diff_fact_loads(spark: SparkSession, source: SourceLike) -> DataFrame:
     return diff_facts(*in_parallel(spark, lambda: materialize(before), lambda: materialize(after)))
 
 
-def _merge_customers(warehouse: Warehouse, feed: DataFrame) -> None:
-    stored = KeyedRows(warehouse, DIM_CUSTOMERS, distinct_keys(feed, "customer_id"))
-    stored.replace_with(customers_after(last_changes(feed, ["customer_id"])))
+def _merge_customers(warehouse: Warehouse, source: SourceLike) -> DataFrame:
+    """Stage the merge of the customer feed, and return the customer ids that it concerns."""
+    changes = materialize(last_changes(read_table(warehouse.spark, source, "customer_updates"), ["customer_id"]))
+    KeyedRows(warehouse, DIM_CUSTOMERS, changes.select("customer_id")).replace_with(customers_after(changes))
+    return changes.select("customer_id")
 
 
-def _merge_orders(warehouse: Warehouse, feed: DataFrame, rates: DataFrame) -> DataFrame:
-    """Stage the merge, and return the facts that it replaces."""
-    stored = KeyedRows(warehouse, FCT_ORDERS, distinct_keys(feed, "order_id"))
-    stored.replace_with(facts_after(last_changes(feed, ["order_id"]), rates))
-    return stored.read()
+def _merge_orders(warehouse: Warehouse, source: SourceLike) -> DataFrame:
+    """Stage the merge of the order feed, and return the ids of the orders' former and new owners."""
+    changes = materialize(last_changes(read_table(warehouse.spark, source, "order_updates"), ["order_id"]))
+    stored = KeyedRows(warehouse, FCT_ORDERS, changes.select("order_id"))
+    stored.replace_with(facts_after(changes, rates_in_force(warehouse, source)))
+    return stored.read().select("customer_id").union(changes.select("customer_id"))
 
 
 def _report(warehouse: Warehouse, customer_ids: DataFrame | None = None) -> DataFrame:

@@ -11,11 +11,10 @@ from orderloom.plans.cleaning import clean_orders
 from orderloom.plans.load.refresh import open_loaded
 from orderloom.session import in_parallel
 from orderloom.sources.exports import parse_order_lines, read_lines
-from orderloom.sources.schemas import FCT_ORDERS, ORDER
+from orderloom.sources.schemas import FCT_ORDERS, ORDER, ORDER_FILE_MANIFEST
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike
 
-ORDER_FILE_MANIFEST = "order_file_manifest"
 _OUTCOMES = ("bad_lines", "rejected", "already_loaded", "repeated", "inserted")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_literal, day_of
 from orderloom.operators.joins import distinct_keys
-from orderloom.plans.cleaning import as_facts, clean_customers, price_orders
+from orderloom.plans.cleaning import as_facts, clean_customers, loadable_orders, price_orders
 from orderloom.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS
 from orderloom.sources.tables import SourceLike, find_table, read_table
 
@@ -41,12 +41,25 @@ def read_customer_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def read_purchases(spark: SparkSession, source: SourceLike, before: str | None = None) -> DataFrame:
     """The facts that have a customer id and a date, plus ``order_day``; optionally before a day."""
-    facts = read_facts(spark, source).withColumn("order_day", day_of("order_date"))
-    dated = F.col("order_day") < day_literal(before) if before else F.col("order_day").isNotNull()
-    return facts.where(F.col("customer_id").isNotNull() & dated)
+    return _purchases(read_facts(spark, source), before)
+
+
+def read_order_days(spark: SparkSession, source: SourceLike, before: str | None = None) -> DataFrame:
+    """The ``customer_id`` and ``order_day`` of those purchases, each pair at least once.
+
+    Rates only repeat orders, so a report that ignores repeats does not have to look them up.
+    """
+    stored = find_table(spark, source, FCT_ORDERS)
+    orders = loadable_orders(read_table(spark, source, "raw_orders")) if stored is None else stored
+    return _purchases(orders, before).select("customer_id", "order_day")
 
 
 def read_order_owners(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The customer id on every order: the cheapest table in which to look for hot customers."""
     stored = find_table(spark, source, FCT_ORDERS)
     return (read_table(spark, source, "raw_orders") if stored is None else stored).select("customer_id")
+
+
+def _purchases(orders: DataFrame, before: str | None) -> DataFrame:
+    dated = F.col("order_day") < day_literal(before) if before else F.isnotnull("order_day")
+    return orders.withColumn("order_day", day_of("order_date")).where(F.isnotnull("customer_id") & dated)

@@ -11,7 +11,7 @@ from orderloom.plans import cleaning
 from orderloom.plans.inputs import read_priced_orders
 from orderloom.session import in_parallel
 from orderloom.sources.frames import literal_frame
-from orderloom.sources.schemas import CORRECTED_RATES, DIM_CUSTOMERS, FCT_ORDERS
+from orderloom.sources.schemas import CORRECTED_RATES, DIM_CUSTOMERS, FCT_ORDERS, ORDER_FILE_MANIFEST
 from orderloom.sources.tables import SourceLike, describe, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -55,9 +55,10 @@ def etl_full_refresh(spark: SparkSession, source: SourceLike, target: str | None
 
 
 def stage_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Stage freshly built facts. They use the source's rates, so no correction is in force."""
+    """Stage freshly built facts. No rate correction and no order file has been applied to them yet."""
     warehouse.replace(FCT_ORDERS, facts)
     warehouse.forget(CORRECTED_RATES)
+    warehouse.forget(ORDER_FILE_MANIFEST)
 
 
 def _load(warehouse: Warehouse, source: SourceLike, tables: list[str]) -> Warehouse:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import calendar_days, day_literal, month_number
 from orderloom.functions.money import dollars_or_zero, exact_sum
 from orderloom.operators.fitting import maximize
-from orderloom.plans.inputs import read_purchases
+from orderloom.plans.inputs import read_order_days, read_purchases
 from orderloom.session import cached
 from orderloom.sources.frames import literal_frame
 from orderloom.sources.scratch import materialize
@@ -43,8 +43,7 @@ def fit_repeat_buying_model(spark: SparkSession, source: SourceLike, *, as_of: s
     """
     first = F.min("order_day")
     buyers = materialize(
-        read_purchases(spark, source, before=as_of)
-        .select("customer_id", "order_day")
+        read_order_days(spark, source, before=as_of)
         .distinct()
         .groupBy("customer_id")
         .agg(

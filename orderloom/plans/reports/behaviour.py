@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import calendar_days, day_literal, month_label
+from orderloom.functions.dates import calendar_days, day_literal, month_label, month_start
 from orderloom.functions.money import MONEY, dollars, exact_sum
 from orderloom.functions.values import divide_up, flag
 from orderloom.operators.asof import asof_join
@@ -13,7 +13,7 @@ from orderloom.operators.joins import mark_matches
 from orderloom.operators.quantiles import order_statistics
 from orderloom.operators.ranking import first_per_group, top_per_group
 from orderloom.plans import cleaning
-from orderloom.plans.inputs import read_customer_ids, read_facts, read_purchases
+from orderloom.plans.inputs import read_customer_ids, read_facts, read_order_days, read_purchases
 from orderloom.sources.schemas import CUSTOMER
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
@@ -59,8 +59,8 @@ def customer_growth_by_month(spark: SparkSession, source: SourceLike) -> DataFra
     """Split each month's buyers into new, retained and returned, and count those who then lapse."""
     in_order = Window.partitionBy("customer_id").orderBy("month")
     active = (
-        read_purchases(spark, source)
-        .select("customer_id", F.trunc("order_day", "month").alias("month"))
+        read_order_days(spark, source)
+        .select("customer_id", month_start("order_day").alias("month"))
         .distinct()
         .withColumns({"previous": F.lag("month").over(in_order), "next": F.lead("month").over(in_order)})
         .join(read_customer_ids(spark, source), "customer_id")
@@ -82,7 +82,7 @@ def repeat_purchase_curve(spark: SparkSession, source: SourceLike, *, last_day:
     have been observed, up to ``last_day``.
     """
     end = day_literal(last_day)
-    days = read_purchases(spark, source).where(F.col("order_day") <= end).select("customer_id", "order_day")
+    days = read_order_days(spark, source).where(F.col("order_day") <= end)
     repeated = F.count("*") > 1
     waited = calendar_days(F.min("order_day"), F.when(repeated, F.max("order_day")).otherwise(end))
     durations = (

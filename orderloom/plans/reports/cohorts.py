@@ -8,7 +8,7 @@ from orderloom.functions.money import dollars, dollars_or_zero, exact_sum
 from orderloom.functions.values import divide_down, divide_up
 from orderloom.operators.joins import join_on
 from orderloom.operators.quantiles import order_statistics
-from orderloom.plans.inputs import read_dimension, read_facts
+from orderloom.plans.inputs import read_dimension, read_facts, read_order_days
 from orderloom.plans.reports.lifetime_value import read_lifetime_value
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike
@@ -66,7 +66,7 @@ def cohort_retention(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def cohort_activation(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show how soon each cohort places its first order, and who ordered before signup or never."""
-    firsts = read_facts(spark, source).groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
+    firsts = read_order_days(spark, source).groupBy("customer_id").agg(F.min("order_day").alias("first_order"))
     wait = F.col("wait")
     return (
         _members(spark, source)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import day_literal, day_of
+from orderloom.functions.dates import day_literal, month_start
 from orderloom.functions.orders import order_month
 from orderloom.functions.sketches import distinct_estimate, distinct_sketch
 from orderloom.operators.calendar import with_trailing
@@ -68,7 +68,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: SourceLike) -> Dat
     """Estimate the median, 90th and 99th percentile of order value, per month and for ``all`` facts."""
     sketches = (
         read_facts(spark, source)
-        .groupBy(F.trunc(day_of("order_date"), "month").alias("order_date"), merge_group())
+        .groupBy(month_start("order_date").alias("order_date"), merge_group())
         .agg(
             F.count("*").alias("fact_rows"),
             F.kll_sketch_agg_double("usd_amount", _QUANTILE_SKETCH_SIZE).alias("sketch"),

@@ -127,19 +127,19 @@ def running_customer_value(spark: SparkSession, source: SourceLike) -> DataFrame
 
     Facts that share a customer, date and order id are added up into one order.
     """
-    placed = (
-        read_purchases(spark, source)
-        .where(F.isnotnull("order_id"))
-        .groupBy("customer_id", "order_date", "order_id")
-        .agg(exact_sum().alias("usd"))
+    placed = scan_in_order(
+        read_purchases(spark, source).where(F.isnotnull("order_id")),
+        ["customer_id"],
+        ["order_date", "order_id"],
+        {
+            "order_no": running_total(F.lit(1)),
+            "usd_so_far": running_total(F.col("usd")),
+            "previous_date": last_before(F.col("order_date")),
+        },
+        fold=[F.sum(exact()).alias("usd")],
+        sized_by=read_order_owners(spark, source),
     )
-    scans = {
-        "order_no": running_total(F.lit(1)),
-        "usd_so_far": running_total(F.col("usd")),
-        "previous_date": last_before(F.col("order_date")),
-    }
-    owners = read_order_owners(spark, source)
-    return scan_in_order(placed, ["customer_id"], ["order_date", "order_id"], scans, sized_by=owners).select(
+    return placed.select(
         "customer_id",
         "order_no",
         "order_id",

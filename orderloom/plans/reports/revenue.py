@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import day_of, month_label
+from orderloom.functions.dates import day_of, month_label, month_start
 from orderloom.functions.money import convert_amount, dollars, exact_sum
 from orderloom.functions.orders import SYSTEM_ERROR, has_status, in_home_currency
 from orderloom.functions.values import is_missing, or_zero
@@ -30,7 +30,7 @@ def revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
     subsets = [["word", *kept] for size in range(4) for kept in combinations(dimensions, size)]
     cells = (
         read_facts(spark, source)
-        .withColumn("month", F.trunc(day_of("order_date"), "month"))
+        .withColumn("month", month_start("order_date"))
         .groupBy(F.shiftright("customer_id", 6).alias("word"), *dimensions)
         .agg(
             F.count("*").alias("fact_rows"),
@@ -73,7 +73,7 @@ def daily_revenue_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
             "usd_year_before": total.over(between(-_YEAR_DAYS, -_YEAR_DAYS)),
         },
     )
-    this_month = Window.partitionBy(F.trunc("order_day", "month")).orderBy("order_day")
+    this_month = Window.partitionBy(month_start("order_day")).orderBy("order_day")
     amounts = ["usd_total", "usd_7d", "usd_28d", "usd_month_to_date", "usd_year_before"]
     return (
         trailing.withColumn("usd_month_to_date", total.over(this_month))
@@ -91,13 +91,13 @@ def constant_currency_revenue(spark: SparkSession, source: SourceLike) -> DataFr
     sales = (
         read_priced_orders(spark, source)
         .where((F.col(cleaning.QUOTED_RATE) > 0) & F.isnotnull("currency") & F.isnotnull("order_date"))
-        .groupBy(F.trunc(day_of("order_date"), "month").alias("month"), "currency")
+        .groupBy(month_start("order_date").alias("month"), "currency")
         .agg(F.sum("total_amount").alias("amount_total"), dollars(exact_sum()).alias("usd_total"))
     )
     base_rates = (
         cleaning.rate_quotes(read_table(spark, source, "exchange_rates"))
         .where(F.col("rate") > 0)
-        .groupBy(F.add_months(F.trunc(day_of("rate_date"), "month"), 12).alias("month"), "currency")
+        .groupBy(F.add_months(month_start("rate_date"), 12).alias("month"), "currency")
         .agg(F.avg("rate").alias("base_rate"))
     )
     constant = F.col("amount_total") * F.col("base_rate")

@@ -14,7 +14,17 @@ from orderloom.sources.warehouse import Warehouse
 CATALOG = "catalog"
 JDBC = "jdbc"
 
-_FORMAT_DEFAULTS = {"csv": {"header": "true", "escape": '"'}}
+# Left to itself, Spark reads a malformed record as nulls and trims the CSV values that it writes.
+_FORMAT_DEFAULTS = {
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+    "json": {"mode": "FAILFAST"},
+}
 _BATCH_LIMITS = ("maxFilesPerTrigger", "maxBytesPerTrigger")
 _DEFAULT_FILES_PER_BATCH = 10_000
 

@@ -62,8 +62,8 @@ def query(folder, statement):
     return _run(folder, standalone(statement))
 
 
-def expected(job, folder):
-    return _run(folder, expected_sql(job))
+def expected(job, folder, part=None):
+    return _run(folder, expected_sql(job, part))
 
 
 def _run(folder, statement):

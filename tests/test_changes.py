@@ -162,6 +162,15 @@ def test_a_file_sent_again_later_under_another_name_inserts_nothing(spark, targe
     assert tuples(table(spark, target).agg(F.count("*"), F.sum("usd_amount"))) == [(2, 12.5)]
 
 
+@pytest.mark.parametrize("rebuild", [etl_full_refresh, backfill_fact_months], ids=lambda job: job.__name__)
+def test_appended_orders_that_a_rebuild_drops_are_appended_again(spark, target, tmp_path, rebuild):
+    lines = [(1, "a.csv", "1,5,2024-11-01,10,USD,"), (2, "a.csv", "2,5,2025-01-01,10,USD,")]
+    source = write_shop(tmp_path / "shop", order_export_lines=lines)
+    for job in (append_new_order_files, rebuild, append_new_order_files):
+        job(spark, source, target)
+    assert in_any_order(table(spark, target).select("order_id")) == [(1,), (2,)]
+
+
 def test_of_files_in_a_folder_the_earlier_file_and_line_win(spark, target, tmp_path):
     folder = tmp_path / "landed"
     folder.mkdir()

@@ -1,7 +1,7 @@
 """The predictive jobs: held-out accuracy, blindness to the future, and odd or scarce data."""
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
@@ -14,54 +14,17 @@ from orderloom.plans.models.orders import forecast_daily_orders, infer_missing_c
 from orderloom.plans.models.purchases import predict_customer_value, predict_repeat_purchase
 from orderloom.plans.models.segments import segment_customers
 from orderloom.sources.tables import read_table
-from tests.helpers import assert_same, messy_tables, query, write_shop
+from tests.helpers import assert_same, expected, messy_tables, write_shop
 
-BUYERS = "FROM facts WHERE customer_id IS NOT NULL GROUP BY 1 HAVING min(order_day) < DATE '2024-07-01'"
-PAST, AHEAD = "order_day < DATE '2024-07-01'", "order_day - DATE '2024-07-01' BETWEEN 0 AND 179"
-
-# For each job: the columns that SQL can state, and the range of the one that the model fills.
+# For each job: the statement for the columns that SQL can state, and the range of the prediction.
 OUTLINES = {
-    predict_repeat_purchase: (
-        f"""SELECT customer_id, count(*) FILTER ({PAST}) AS past_orders,
-            DATE '2024-07-01' - max(order_day) FILTER ({PAST}) AS recency_days,
-            bool_or({AHEAD}) AS bought_again {BUYERS}""",
-        (0, 1),
-    ),
-    predict_customer_value: (
-        f"""SELECT customer_id, (sum(usd) FILTER ({PAST}))::DOUBLE AS past_usd,
-            coalesce(sum(usd) FILTER ({AHEAD}), 0)::DOUBLE AS actual_usd {BUYERS}""",
-        (0, 1e300),
-    ),
-    predict_order_cancellation: (
-        f"""SELECT order_id, customer_id, order_date, usd_amount, status FROM facts
-            WHERE NOT {PAST} AND status IN ('COMPLETED', 'CANCELLED', 'PENDING')""",
-        (0, 1),
-    ),
-    fit_repeat_buying_model: (
-        """SELECT customer_id, count(DISTINCT order_day) - 1 AS repeat_days,
-            max(order_day) - min(order_day) AS span_days, DATE '2025-01-01' - min(order_day) AS age_days
-            FROM facts WHERE customer_id IS NOT NULL AND order_day < DATE '2025-01-01' GROUP BY 1""",
-        (0, 1),
-    ),
-    segment_customers: (
-        """SELECT customer_id, DATE '2025-01-01' - max(order_day) AS recency_days, count(*) AS frequency,
-            sum(usd)::DOUBLE AS monetary_usd FROM known_purchases WHERE order_day < DATE '2025-01-01' GROUP BY 1""",
-        (1, 5),
-    ),
-    infer_missing_currency: (
-        """SELECT * EXCLUDE (status),
-            (currency SIMILAR TO '[A-Z]{3}' AND read_date(order_date) >= DATE '2024-07-01') IS TRUE AS is_test
-            FROM orders_as_read WHERE total_amount > 0 AND (is_test OR coalesce(currency, '') = '')""",
-        ("AAA", "ZZZ"),
-    ),
-    forecast_daily_orders: (
-        f"""SELECT currency, DATE '2024-07-01' + ahead::INT AS order_day,
-            count(*) FILTER (f.order_day - DATE '2024-07-01' = ahead) AS actual_rows,
-            count(*) FILTER (f.order_day - DATE '2024-07-01' BETWEEN -28 AND -1) / 28 AS baseline_rows
-            FROM facts f, range(56) AS days(ahead) WHERE currency SIMILAR TO '[A-Z]{{3}}'
-            GROUP BY currency, ahead HAVING bool_or(f.{PAST})""",
-        (0, 1e300),
-    ),
+    predict_repeat_purchase: ("repeat_purchase_outcomes", (0, 1)),
+    predict_customer_value: ("past_and_actual_value", (0, 1e300)),
+    predict_order_cancellation: ("orders_to_score", (0, 1)),
+    fit_repeat_buying_model: ("buying_histories", (0, 1)),
+    segment_customers: ("buyer_measures", (1, 5)),
+    infer_missing_currency: ("orders_to_label", ("AAA", "ZZZ")),
+    forecast_daily_orders: ("actual_and_baseline_orders", (0, 1e300)),
 }
 
 
@@ -98,7 +61,7 @@ def area_under_roc(outcomes, scores):
 @pytest.mark.parametrize("job", OUTLINES, ids=lambda job: job.__name__)
 def test_every_row_is_there_with_a_prediction_in_range(result, shops, job, name):
     statement, (lowest, highest) = OUTLINES[job]
-    rows, wanted = result(job, name), query(shops[name], statement)
+    rows, wanted = result(job, name), expected(job, shops[name], statement)
     assert_same(rows.select(wanted.column_names), wanted)
     assert all(lowest <= value <= highest for value in rows.columns[-1].to_pylist())
 

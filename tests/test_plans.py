@@ -11,7 +11,7 @@ from orderloom.operators.skew import sort_evenly
 from orderloom.plans.audits import customers, drilldowns, orders
 from orderloom.plans.inputs import read_dimension, read_facts
 from orderloom.plans.load import steps
-from orderloom.plans.reports.lifetime_value import customer_lifetime_value
+from orderloom.plans.reports.lifetime_value import customer_lifetime_value, running_customer_value
 
 
 @pytest.fixture
@@ -43,6 +43,11 @@ def test_the_report_totals_orders_before_shuffling_and_skips_unused_columns(spar
     assert "partial_sum" in text and "status" not in text and "Python" not in text
 
 
+def test_running_values_of_ordinary_customers_take_one_shuffle(spark, shop, plan):
+    text = plan(running_customer_value(spark, shop))
+    assert len(re.findall(r"\) Exchange", text)) == 1 and "status" not in text
+
+
 @pytest.mark.parametrize(
     "audit, pushed",
     [

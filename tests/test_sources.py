@@ -13,7 +13,7 @@ from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.tables import describe, export_table, read_table
 from tests.helpers import assert_same, frame
 
-ORDERS = [(1, 2**40, "2024-01-05", 9.5, "EUR", 'said "no", twice'), (None, None, None, None, None, "PENDING")]
+ORDERS = [(1, 2**40, "2024-01-05", 9.5, " EUR ", 'said "no", twice'), (None, None, None, None, None, "PENDING")]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv", "json"])
@@ -42,6 +42,13 @@ def test_reader_options_are_passed_on(spark, tmp_path):
     assert rates.first().asDict() == {"date": "2024-01-05", "currency": "EUR", "rate_to_usd": 1.1}
 
 
+def test_a_malformed_record_fails_the_read(spark, tmp_path):
+    # The cut-off line is made up for the test.
+    (tmp_path / "exchange_rates.json").write_text('{"currency": "EUR", "rate_to\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_table(spark, Source(str(tmp_path), "json"), "exchange_rates").collect()
+
+
 def test_a_missing_column_fails_by_name_and_an_extra_one_passes(spark):
     orders = frame(spark, "raw_orders", ORDERS).withColumn("channel", F.lit("app"))
     assert "channel" in read_table(spark, {"raw_orders": orders}, "raw_orders").columns
