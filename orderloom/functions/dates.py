@@ -40,6 +40,11 @@ def day_of(moment: ColumnOrName) -> Column:
     return column(moment).cast("date")
 
 
+def has_time_of_day(moment: ColumnOrName) -> Column:
+    """Whether a timestamp lies after its day's midnight."""
+    return column(moment) != day_of(moment).cast("timestamp_ntz")
+
+
 def hour_start(moment: ColumnOrName) -> Column:
     """The start of a timestamp's clock hour. ``date_trunc`` would go through the session's zone."""
     return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

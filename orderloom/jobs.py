@@ -128,8 +128,8 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
         steps.source_orders,
         steps.parsed_order_dates,
         steps.kept_orders,
-        steps.source_rates,
-        steps.rate_lookup_table,
+        steps.rates_with_usage,
+        steps.dollar_ledger,
         steps.orders_with_rate,
         steps.converted_amounts,
         inputs.read_facts,
@@ -146,7 +146,7 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
         drilldowns.orders_by_amount,
         drilldowns.orders_per_currency,
         drilldowns.weekday_distribution,
-        drilldowns.rate_completeness,
+        drilldowns.rate_key_defects,
         drilldowns.facts_by_value,
         drilldowns.totals_by_currency_and_status,
         drilldowns.lifetime_value_lines,

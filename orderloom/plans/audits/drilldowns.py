@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import coerce_timestamp, days_between
+from orderloom.functions.dates import coerce_timestamp, days_between, has_time_of_day
 from orderloom.functions.money import dollars, exact_sum
-from orderloom.functions.orders import COMPLETED, has_status, order_defects, raw_order_day
+from orderloom.functions.orders import COMPLETED, has_currency_code, has_status, order_defects, raw_order_day
 from orderloom.functions.values import flag, is_missing, is_positive, percent
 from orderloom.operators import quality
 from orderloom.operators.joins import lookup_join
@@ -80,14 +80,15 @@ def weekday_distribution(spark: SparkSession, source: SourceLike) -> DataFrame:
     return weekdays.withColumn("pct", percent("order_count", total))
 
 
-def rate_completeness(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Count the rate rows, and those without a currency, a readable date or a usable rate."""
-    gaps = {
-        "null_currency": is_missing("currency"),
-        "unreadable_date": coerce_timestamp("date").isNull(),
-        "unusable_rate": ~is_positive("rate_to_usd"),
+def rate_key_defects(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Count the raw orders, and those whose currency or date keeps them from matching a daily rate."""
+    ordered_at = coerce_timestamp("order_date")
+    defects = {
+        "no_currency_code": ~has_currency_code(),
+        "unreadable_date": ordered_at.isNull(),
+        "time_of_day": has_time_of_day(ordered_at),
     }
-    return quality.defect_counts(read_table(spark, source, "exchange_rates"), "total_rates", gaps)
+    return quality.defect_counts(read_table(spark, source, "raw_orders"), "total_orders", defects)
 
 
 def facts_by_value(spark: SparkSession, source: SourceLike) -> DataFrame:

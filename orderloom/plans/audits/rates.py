@@ -1,9 +1,9 @@
 """Audits of the exchange rates, and of what their flaws do to the orders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import calendar_days, day_of
+from orderloom.functions.dates import calendar_days, day_of, has_time_of_day
 from orderloom.functions.orders import in_home_currency
 from orderloom.functions.values import is_missing, is_positive, or_zero
 from orderloom.operators.joins import mark_matches
@@ -24,7 +24,7 @@ def audit_exchange_rates(spark: SparkSession, source: SourceLike) -> DataFrame:
             ((rated > 0) & ((rated < rows) | (F.min("rate") != F.max("rate")))).alias("conflicting"),
             F.bool_or(~is_positive("rate")).alias("bad_rate"),
         )
-        .withColumn("bad_key", is_missing("currency") | F.isnull("rate_date") | _has_time("rate_date"))
+        .withColumn("bad_key", is_missing("currency") | F.isnull("rate_date") | has_time_of_day("rate_date"))
     )
     return keys.where("repeated OR bad_rate OR bad_key")
 
@@ -37,7 +37,7 @@ def audit_rate_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
     """
     covered = (
         cleaning.usable_quotes(read_table(spark, source, "exchange_rates"))
-        .where(~_has_time("rate_date"))
+        .where(~has_time_of_day("rate_date"))
         .select("currency", day_of("rate_date").alias("day"))
         .distinct()
     )
@@ -88,7 +88,7 @@ def audit_defaulted_rates(spark: SparkSession, source: SourceLike) -> DataFrame:
     situations = (
         read_priced_orders(spark, source)
         .where(cleaning.took_default_rate())
-        .groupBy("currency", cleaning.RATE_ROW_FOUND, _has_time("order_date").alias("has_time"))
+        .groupBy("currency", cleaning.RATE_ROW_FOUND, has_time_of_day("order_date").alias("has_time"))
         .agg(F.count("*").alias("fact_rows"), F.sum("total_amount").alias("amount_total"))
     )
     cause = (
@@ -105,8 +105,3 @@ def audit_defaulted_rates(spark: SparkSession, source: SourceLike) -> DataFrame:
         .groupBy(cause.alias("cause"), "currency")
         .agg(F.sum("fact_rows").alias("fact_rows"), F.sum("amount_total").alias("amount_total"))
     )
-
-
-def _has_time(moment: str) -> Column:
-    """Whether a timestamp lies after its day's midnight; null for a null timestamp."""
-    return F.col(moment) != day_of(moment).cast("timestamp_ntz")

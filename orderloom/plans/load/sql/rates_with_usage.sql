@@ -1,0 +1,8 @@
+SELECT
+    *,
+    (
+        SELECT count(*)
+        FROM loadable o
+        WHERE o.currency IS NOT DISTINCT FROM q.currency AND o.order_date IS NOT DISTINCT FROM q.rate_date
+    ) AS matching_orders
+FROM quotes q

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import digits_only, email_or_placeholder
-from orderloom.functions.dates import coerce_timestamp, month_label
+from orderloom.functions.dates import coerce_timestamp, day_of, month_label
 from orderloom.functions.money import dollars, exact, to_cents
+from orderloom.functions.values import or_zero
+from orderloom.operators.joins import join_on
 from orderloom.operators.quality import without_nan
 from orderloom.operators.skew import sort_evenly
 from orderloom.plans import cleaning
@@ -23,9 +25,13 @@ def source_orders(spark: SparkSession, source: SourceLike) -> DataFrame:
     return without_nan(read_table(spark, source, "raw_orders"))
 
 
-def source_rates(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Show the exchange rates as the refresh reads them, NaN rates as null."""
-    return without_nan(read_table(spark, source, "exchange_rates"))
+def rates_with_usage(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Show every exchange rate as the refresh reads it, with the number of orders that match it."""
+    key = ["currency", "rate_date"]
+    orders = kept_orders(spark, source).withColumnRenamed("order_date", "rate_date")
+    usage = orders.groupBy(*key).agg(F.count("*").alias("matching_orders"))
+    quotes = cleaning.rate_quotes(read_table(spark, source, "exchange_rates"))
+    return join_on(quotes, usage, key, null_safe=True).withColumn("matching_orders", or_zero("matching_orders"))
 
 
 def records_by_recency(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -62,11 +68,6 @@ def kept_orders(spark: SparkSession, source: SourceLike) -> DataFrame:
     return cleaning.loadable_orders(read_table(spark, source, "raw_orders"))
 
 
-def rate_lookup_table(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Show the exchange rates under the keys by which orders look them up."""
-    return cleaning.rate_quotes(read_table(spark, source, "exchange_rates"))
-
-
 def orders_with_rate(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show each kept order with the rate that it matched, null if there was none."""
     priced = read_priced_orders(spark, source).withColumn("rate_to_usd", F.col(cleaning.QUOTED_RATE))
@@ -79,6 +80,12 @@ def converted_amounts(spark: SparkSession, source: SourceLike) -> DataFrame:
     return read_priced_orders(spark, source).select("order_id", "total_amount", rate, "usd_amount")
 
 
+def dollar_ledger(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Show the facts as a ledger: booked by day and in dollars, without the original amount."""
+    booked = read_facts(spark, source).withColumn("booked_on", day_of("order_date"))
+    return booked.withColumnRenamed("usd_amount", "amount").drop("order_date", "total_amount", "currency")
+
+
 def amounts_in_cents(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show each fact's dollars rounded to cents in the way of the reports, halves away from zero."""
     rounded = dollars(to_cents(exact())).alias("usd_rounded")

@@ -125,7 +125,9 @@ def _most_likely_parameters(buyers: DataFrame) -> np.ndarray:
             return (np.log(factors) @ with_more_than + _timing_likelihoods(histories, points)) / total
 
         starts = np.log(list(product(*_STARTING_GRID)))
-        return np.exp(maximize(mean_log_likelihood, starts, _LOG_PARAMETER_BOUND, _LIKELIHOOD_TOLERANCE))
+        best = maximize(mean_log_likelihood, starts, _LOG_PARAMETER_BOUND, _LIKELIHOOD_TOLERANCE)
+    # The last digits depend on the order of the sums; rounding keeps a refit identical.
+    return np.exp(best.round(4))
 
 
 def _timing_likelihoods(histories: DataFrame, points: np.ndarray) -> list[float]:

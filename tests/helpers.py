@@ -59,14 +59,14 @@ def write_shop(folder, files_per_table=1, **tables):
 
 def query(folder, statement):
     """Run SQL in DuckDB over a folder's source tables and the shared relations."""
-    return _run(folder, standalone(statement))
+    return run_sql(folder, standalone(statement))
 
 
 def expected(job, folder, part=None):
-    return _run(folder, expected_sql(job, part))
+    return run_sql(folder, expected_sql(job, part))
 
 
-def _run(folder, statement):
+def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for table in SOURCE_TABLES:
             path = Path(folder) / f"{table}.parquet"

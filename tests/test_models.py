@@ -157,6 +157,12 @@ def test_no_random_search_improves_on_the_repeat_buying_fit(result, name):
     assert np.allclose(rows.alive_probability, np.where(x > 0, np.exp(-np.logaddexp(0, log_odds)), 1), atol=1e-9)
 
 
+def test_repeating_and_reordering_orders_changes_no_fitted_parameter(spark, shop, result):
+    orders = read_table(spark, shop, "raw_orders")
+    refitted = fit_repeat_buying_model(spark, {"raw_orders": orders.union(orders).repartition(3)})
+    assert_same(refitted, result(fit_repeat_buying_model))
+
+
 def test_newton_steps_follow_a_curved_valley():
     def ridge(points):
         return -((1 - points[:, 0]) ** 2) - 10 * (points[:, 1] - points[:, 0] ** 2) ** 2
