@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +33,9 @@ def join_on(
     With ``null_safe`` a null key matches a null key. ``condition`` must hold as well.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    tests = [
-        F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    if condition is not None:
-        tests.append(condition)
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(and_, tests), how)
+    equals = "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    joined = left.join(right.withColumnsRenamed(renamed), same_key if condition is None else same_key & condition, how)
     return joined.drop(*renamed.values())
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import coerce_timestamp, date_in_layout
 from orderloom.functions.sketches import distinct_estimate, distinct_sketch
-from orderloom.functions.values import nan_as_null, or_zero
+from orderloom.functions.values import or_zero
 from orderloom.operators.joins import lookup_join, mark_matches
 from orderloom.operators.skew import frequent_values, merge_group
+from orderloom.sources.frames import literal_frame
 from orderloom.sources.schemas import SOURCE_TABLES
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
@@ -23,8 +24,21 @@ def profile_raw_columns(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     Each table is read once, and only counters and sketches are shuffled.
     """
-    profiles = [_profile(read_table(spark, source, table), table) for table in _DATE_COLUMNS]
-    return reduce(DataFrame.unionByName, profiles)
+    # Listing the columns by themselves gives those of an empty table a row too.
+    names = [(table, name) for table in _DATE_COLUMNS for name in SOURCE_TABLES[table]]
+    parts = reduce(DataFrame.union, [_profile(read_table(spark, source, table), table) for table in _DATE_COLUMNS])
+    return (
+        literal_frame(spark, names, "table_name string, column_name string")
+        .unionByName(parts, allowMissingColumns=True)
+        .groupBy("table_name", "column_name")
+        .agg(
+            or_zero(F.sum("rows")).alias("row_count"),
+            or_zero(F.sum("nulls")).alias("null_count"),
+            or_zero(F.sum("empties")).alias("empty_count"),
+            F.max("longest").cast("long").alias("max_length"),
+            distinct_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
 def recover_unreadable_dates(
@@ -73,32 +87,20 @@ def approx_heavy_customers(spark: SparkSession, source: SourceLike, *, share: fl
 
 
 def _profile(rows: DataFrame, table: str) -> DataFrame:
-    columns = SOURCE_TABLES[table]
-    partial = rows.groupBy(merge_group()).agg(
-        F.count("*").alias("_rows"), *[_measure(name, kind).alias(name) for name, kind in columns.items()]
-    )
-    merged = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            or_zero(F.sum("_rows")).alias("row_count"),
-            or_zero(F.sum(f"{name}.nulls")).alias("null_count"),
-            or_zero(F.sum(f"{name}.empties")).alias("empty_count"),
-            F.max(f"{name}.longest").alias("max_length"),
-            distinct_estimate(F.hll_union_agg(f"{name}.sketch")).alias("approx_distinct"),
-        )
-        for name in columns
-    ]
-    return partial.agg(F.array(*merged).alias("columns")).select(F.inline("columns"))
+    """Partial counters and sketches of a table, a few rows for each of its columns."""
+    measures = F.array(*[_measure(name, kind) for name, kind in SOURCE_TABLES[table].items()])
+    partial = rows.groupBy(merge_group()).agg(F.count("*").alias("rows"), measures.alias("columns"))
+    return partial.select(F.lit(table).alias("table_name"), "rows", F.inline("columns"))
 
 
 def _measure(name: str, kind: str) -> Column:
-    value = nan_as_null(name) if kind == "double" else F.col(name)
-    length = (F.length(value) if kind == "string" else F.lit(None)).cast("long")
+    value = f"nanvl({name}, NULL)" if kind == "double" else name
+    length = f"length({name})" if kind == "string" else "int(NULL)"
     return F.struct(
-        F.count_if(value.isNull()).alias("nulls"),
-        F.count_if(length == 0).alias("empties"),
-        F.max(length).alias("longest"),
+        F.lit(name).alias("column_name"),
+        F.expr(f"count_if({value} IS NULL) AS nulls"),
+        F.expr(f"count_if({length} = 0) AS empties"),
+        F.expr(f"max({length}) AS longest"),
         # Hashing first lets the sketch take doubles, and the empty string that it would skip.
-        distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value))).alias("sketch"),
+        distinct_sketch(F.expr(f"if({value} IS NULL, NULL, xxhash64({name}))")).alias("sketch"),
     )

@@ -54,23 +54,15 @@ def restate_fct_orders(spark: SparkSession, source: SourceLike, target: str | No
     """Revalue the stored facts whose rate was corrected, and report the effect per corrected rate.
 
     The stored rows themselves are revalued, so merged changes and erasures survive. Where a
-    repeated rate had multiplied orders, the copies go. The rates are stored as ``corrected_rates``.
+    repeated rate had multiplied orders, the copies go; that takes the source's rates to still be
+    repeated as they were at the load. The new rates are stored as ``corrected_rates``.
     """
     warehouse = open_loaded(spark, source, target, FCT_ORDERS)
     old_rates = rates_in_force(warehouse, source)
     corrections = read_table(spark, source, "rate_corrections")
     warehouse.replace(CORRECTED_RATES, apply_corrections(old_rates, corrections))
 
-    corrected = rate_quotes(warehouse.read(CORRECTED_RATES).where(F.isnotnull("correction_id")))
-    old_rows = rate_quotes(old_rates).groupBy("currency", "rate_date").count()
-    keys = materialize(
-        corrected.join(old_rows, ["currency", "rate_date"], "left").select(
-            "currency",
-            F.col("rate_date").alias("order_date"),
-            F.col("rate").alias("_new_rate"),
-            F.coalesce("count", F.lit(1)).alias("_fan_out"),
-        )
-    )
+    keys = materialize(_corrected_keys(old_rates, warehouse.read(CORRECTED_RATES)))
     affected = KeyedRows(warehouse, FCT_ORDERS, keys.select(_RATE_KEY))
     before = materialize(lookup_join(affected.read(), keys, _RATE_KEY, "inner"))
     after = _without_fan_out(before.drop("usd_amount")).withColumn(
@@ -78,16 +70,7 @@ def restate_fct_orders(spark: SparkSession, source: SourceLike, target: str | No
     )
     affected.replace_with(after.drop("_new_rate", "_fan_out"))
     warehouse.commit()
-
-    def totals(facts: DataFrame, when: str) -> DataFrame:
-        key = ["currency", F.col("order_date").alias("rate_date"), F.col("_new_rate").alias("new_rate")]
-        return facts.groupBy(*key).agg(
-            F.count("*").alias(f"rows_{when}"), dollars(exact_sum()).alias(f"usd_{when}")
-        )
-
-    key = ["currency", "rate_date", "new_rate"]
-    effect = totals(before, "before").join(totals(after, "after"), key)
-    return effect.select(*key, "rows_before", "rows_after", "usd_before", "usd_after")
+    return _effect(before, after)
 
 
 def backfill_fact_months(
@@ -137,6 +120,24 @@ def backfill_fact_months(
     )
 
 
+def _corrected_keys(old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
+    """Each corrected key with its ``_new_rate`` and ``_fan_out``, the facts that one order became before."""
+    corrected = rate_quotes(new_rates.where(F.isnotnull("correction_id"))).toDF(*_RATE_KEY, "_new_rate")
+    old_rows = rate_quotes(old_rates).groupBy("currency", "rate_date").count().toDF(*_RATE_KEY, "_fan_out")
+    return corrected.join(old_rows, _RATE_KEY, "left").fillna({"_fan_out": 1})
+
+
+def _effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    key = ["currency", "rate_date", "new_rate"]
+
+    def totals(facts: DataFrame, when: str) -> DataFrame:
+        sums = facts.groupBy(*_RATE_KEY, "_new_rate").agg(F.count("*"), dollars(exact_sum()))
+        return sums.toDF(*key, f"rows_{when}", f"usd_{when}")
+
+    both = totals(before, "before").join(totals(after, "after"), key)
+    return both.select(*key, "rows_before", "rows_after", "usd_before", "usd_after")
+
+
 def _without_fan_out(facts: DataFrame) -> DataFrame:
     """Keep one in every ``_fan_out`` equal rows: the orders as they were before the rate lookup."""
     multiplied = facts.where(F.col("_fan_out") > 1).groupBy(*facts.columns).agg(F.count("*").alias("_rows"))

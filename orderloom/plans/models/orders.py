@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import calendar_days, day_literal, day_of
+from orderloom.functions.dates import YEAR_DAYS, calendar_days, day_literal, day_of
 from orderloom.functions.orders import CANCELLED, COMPLETED, PENDING, has_currency_code, has_status, raw_order_day
 from orderloom.functions.values import flag, is_missing, is_positive, or_zero
 from orderloom.operators.fitting import fit_chance
@@ -20,7 +20,6 @@ _UNSEEN_SIZE_CHANCE = 1e-6
 
 _BASELINE_DAYS = 28
 _CURRENCY_SHARE_DAYS = 91
-_YEAR_DAYS = 364
 
 
 def infer_missing_currency(spark: SparkSession, source: SourceLike, *, cutoff: str = "2024-07-01") -> DataFrame:
@@ -33,40 +32,21 @@ def infer_missing_currency(spark: SparkSession, source: SourceLike, *, cutoff: s
     orders = read_table(spark, source, "raw_orders").where(is_positive("total_amount")).select(*columns)
     is_test = has_currency_code() & (raw_order_day() >= day_literal(cutoff)).eqNullSafe(True)
     orders = orders.withColumns({"is_test": is_test, "size": F.floor(2 * F.log("total_amount"))})
-    usage = materialize(
-        orders.where(has_currency_code() & ~F.col("is_test")).groupBy("customer_id", "currency", "size").count()
-    )
-
-    # The lists below have at most one entry per three-letter code.
-    uses = F.sum("count").cast("double").alias("uses")
-    habits = (
-        usage.groupBy("customer_id", "currency")
-        .agg(uses)
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "currency")), asc=False).alias("habits"))
-    )
-    everyone = usage.agg(uses).scalar()
-    sizes = (
-        usage.groupBy("currency", "size")
-        .agg(uses)
-        .withColumn("chance", F.col("uses") / F.sum("uses").over(Window.partitionBy("currency")))
-        .withColumn("score", _PRIOR_CURRENCY_ORDERS * F.col("uses") / everyone)
-        .groupBy("size")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("currency", "chance"))).alias("chances"),
-            F.max(F.struct("score", "currency")).alias("usual"),
-        )
-    )
+    training = orders.where(has_currency_code() & ~F.col("is_test"))
+    usage = materialize(training.groupBy("customer_id", "currency", "size").agg(F.count("*").alias("uses")))
+    by_size = materialize(usage.groupBy("currency", "size").agg(F.sum("uses").alias("uses")))
 
     def scored(habit: Column) -> Column:
         chance = F.coalesce(F.try_element_at("chances", habit["currency"]), F.lit(_UNSEEN_SIZE_CHANCE))
         return F.struct((habit["uses"] * chance).alias("score"), habit["currency"].alias("currency"))
 
+    # There is at most one row per three-letter code.
+    totals = dict(by_size.groupBy("currency").sum("uses").collect())
+    commonest = F.lit(max(sorted(totals), key=totals.get, default=None))
     best = F.greatest(scored(F.get("habits", 0)), scored(F.get("habits", 1)), "usual")["currency"]
-    commonest = usage.groupBy("currency").agg(uses).agg(F.max(F.struct("uses", "currency"))["currency"])
-    asked = lookup_join(orders.where(F.col("is_test") | is_missing("currency")), habits, ["customer_id"])
-    return lookup_join(asked, materialize(sizes), ["size"]).select(
-        *columns, "is_test", F.coalesce(best, commonest.scalar()).alias("predicted_currency")
+    asked = lookup_join(orders.where(F.col("is_test") | is_missing("currency")), _habits(usage), ["customer_id"])
+    return lookup_join(asked, _currencies_by_size(by_size, sum(totals.values())), ["size"]).select(
+        *columns, "is_test", F.coalesce(best, commonest).alias("predicted_currency")
     )
 
 
@@ -121,7 +101,7 @@ def forecast_daily_orders(
         .groupBy("currency", calendar_days(day_literal(cutoff), "order_date").alias("day"))
         .count()
     ).where(has_currency_code())
-    history = counts.where(day.between(-_YEAR_DAYS - _BASELINE_DAYS, -1)).groupBy("day").sum("count")
+    history = counts.where(day.between(-YEAR_DAYS - _BASELINE_DAYS, -1)).groupBy("day").sum("count")
     factors = _daily_factors(dict(history.collect()), horizon_days)
 
     def last(days: int) -> Column:
@@ -143,6 +123,26 @@ def forecast_daily_orders(
     )
 
 
+def _habits(usage: DataFrame) -> DataFrame:
+    """Each customer's currencies with their uses, most used first; at most one per three-letter code."""
+    used = usage.groupBy("customer_id", "currency").agg(F.sum("uses").alias("uses"))
+    most_used_first = F.sort_array(F.collect_list(F.struct("uses", "currency")), asc=False)
+    return used.groupBy("customer_id").agg(most_used_first.alias("habits"))
+
+
+def _currencies_by_size(by_size: DataFrame, all_uses: int) -> DataFrame:
+    """Per size of amount, its ``chances`` in each currency and the ``usual`` currency with its score."""
+    return (
+        by_size.withColumn("chance", F.col("uses") / F.sum("uses").over(Window.partitionBy("currency")))
+        .withColumn("score", _PRIOR_CURRENCY_ORDERS * F.col("uses") / all_uses)
+        .groupBy("size")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("currency", "chance"))).alias("chances"),
+            F.max(F.struct("score", "currency")).alias("usual"),
+        )
+    )
+
+
 def _daily_factors(totals: dict[int, int], horizon_days: int) -> list[float]:
     """The shop's expected orders on each day ahead, per order of the last quarter.
 
@@ -155,12 +155,12 @@ def _daily_factors(totals: dict[int, int], horizon_days: int) -> list[float]:
     quarter = mean(range(-_CURRENCY_SHARE_DAYS, 0)) * _CURRENCY_SHARE_DAYS
     if not quarter:
         return [0.0] * horizon_days
-    level, overall = mean(range(-_BASELINE_DAYS, 0)), mean(range(-_YEAR_DAYS, 0))
-    level_a_year_ago = mean(range(-_YEAR_DAYS - _BASELINE_DAYS, -_YEAR_DAYS))
+    level, overall = mean(range(-_BASELINE_DAYS, 0)), mean(range(-YEAR_DAYS, 0))
+    level_a_year_ago = mean(range(-YEAR_DAYS - _BASELINE_DAYS, -YEAR_DAYS))
     factors = []
     for ahead in range(horizon_days):
-        end = min(ahead - _YEAR_DAYS + _BASELINE_DAYS // 2, 0)
+        end = min(ahead - YEAR_DAYS + _BASELINE_DAYS // 2, 0)
         drift = mean(range(end - _BASELINE_DAYS, end)) - level_a_year_ago if level_a_year_ago else 0.0
-        weekday = mean(range(ahead % 7 - _YEAR_DAYS, 0, 7)) / overall
+        weekday = mean(range(ahead % 7 - YEAR_DAYS, 0, 7)) / overall
         factors.append(max(level + drift, 0.0) * weekday / quarter)
     return factors

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import day_of, month_label, month_start
+from orderloom.functions.dates import YEAR_DAYS, day_of, month_label, month_start
 from orderloom.functions.money import convert_amount, dollars, exact_sum
 from orderloom.functions.orders import SYSTEM_ERROR, has_status, in_home_currency
 from orderloom.functions.values import is_missing, or_zero
@@ -14,9 +14,6 @@ from orderloom.plans import cleaning
 from orderloom.plans.inputs import read_facts, read_priced_orders
 from orderloom.sources.tables import SourceLike, read_table
 
-# 52 weeks, so that the day a year before is the same weekday.
-_YEAR_DAYS = 364
-
 
 def revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Total the revenue by month, currency and status, with every subtotal and exact customer counts.
@@ -66,11 +63,11 @@ def daily_revenue_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
     trailing = with_trailing(
         days,
         "order_day",
-        _YEAR_DAYS,
+        YEAR_DAYS,
         lambda between: {
             "usd_7d": total.over(between(-6, 0)),
             "usd_28d": total.over(between(-27, 0)),
-            "usd_year_before": total.over(between(-_YEAR_DAYS, -_YEAR_DAYS)),
+            "usd_year_before": total.over(between(-YEAR_DAYS, -YEAR_DAYS)),
         },
     )
     this_month = Window.partitionBy(month_start("order_day")).orderBy("order_day")

@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
