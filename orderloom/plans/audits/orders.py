@@ -11,8 +11,9 @@ from orderloom.operators.joins import join_on, lookup_join
 from orderloom.operators.quality import defect_counts, orphans, value_distribution, without_nan
 from orderloom.operators.quantiles import order_statistics
 from orderloom.operators.sampling import sample_per_stratum
-from orderloom.operators.skew import sort_findings
+from orderloom.operators.skew import sort_evenly, sort_findings
 from orderloom.sources.schemas import ORDER
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 
 
@@ -40,8 +41,8 @@ def audit_orders_before_signup(spark: SparkSession, source: SourceLike) -> DataF
     is_early = F.col("order_date") < F.col("signup_date")
     early = lookup_join(orders, records.distinct(), ["customer_id"], "inner", condition=is_early)
     gap = days_between(coerce_timestamp("order_date"), coerce_timestamp("signup_date"))
-    pairs = lookup_join(early, records, records.columns, "inner").withColumn("days_before_signup", gap)
-    return sort_findings(pairs, F.desc_nulls_last("days_before_signup"), "order_id")
+    pairs = lookup_join(materialize(early), records, records.columns, "inner").withColumn("days_before_signup", gap)
+    return sort_evenly(pairs, F.desc_nulls_last("days_before_signup"), "order_id")
 
 
 def audit_missing_order_date(spark: SparkSession, source: SourceLike) -> DataFrame:

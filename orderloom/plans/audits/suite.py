@@ -1,14 +1,17 @@
 """The standard audits of customers and orders as one job."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.orders import order_defects
 from orderloom.plans.audits import customers, orders
 from orderloom.session import in_parallel
 from orderloom.sources.frames import literal_frame
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -26,6 +29,8 @@ STANDARD_AUDITS = (
     orders.audit_order_quality,
     orders.audit_status_distribution,
 )
+# These list whole orders that have one of the common defects, so one scan can serve them all.
+_DEFECT_LISTINGS = (orders.audit_invalid_amounts, orders.audit_missing_order_date, orders.audit_missing_currency)
 
 
 def audit_suite(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
@@ -37,12 +42,22 @@ def audit_suite(spark: SparkSession, source: SourceLike, target: str | None = No
     tables = {name: read_table(spark, source, name) for name in ("raw_customers", "raw_orders")}
     warehouse = Warehouse(spark, target)
 
-    def run(audit: Callable[..., DataFrame]) -> tuple[str, int]:
+    def list_defects() -> list[tuple[str, int]]:
+        defective = materialize(tables["raw_orders"].where(reduce(or_, order_defects().values())))
+        return _stage_audits(warehouse, _DEFECT_LISTINGS, {"raw_orders": defective})
+
+    others = [audit for audit in STANDARD_AUDITS if audit not in _DEFECT_LISTINGS]
+    listed, rest = in_parallel(spark, list_defects, lambda: _stage_audits(warehouse, others, tables))
+    warehouse.commit()
+    return literal_frame(spark, sorted(listed + rest), "audit_name string, result_rows bigint")
+
+
+def _stage_audits(warehouse: Warehouse, audits: Sequence[Callable], source: SourceLike) -> list[tuple[str, int]]:
+    """Run audits side by side, stage their results, and give each one's name and number of rows."""
+
+    def stage(audit: Callable[..., DataFrame]) -> tuple[str, int]:
         written = Observation()
-        findings = audit(spark, tables).observe(written, F.count("*").alias("rows"))
-        warehouse.replace(audit.__name__, findings)
+        warehouse.replace(audit.__name__, audit(warehouse.spark, source).observe(written, F.count("*").alias("rows")))
         return audit.__name__, written.get["rows"]
 
-    summary = in_parallel(spark, *[partial(run, audit) for audit in STANDARD_AUDITS])
-    warehouse.commit()
-    return literal_frame(spark, summary, "audit_name string, result_rows bigint")
+    return in_parallel(warehouse.spark, *[partial(stage, audit) for audit in audits])

@@ -99,7 +99,8 @@ def match_customers_probabilistically(
 
     anchors = groups.where(telling).select("pattern", "values", F.col("first_id").alias("customer_a"))
     members = lookup_join(_memberships(accounts).where(telling), anchors, ["pattern", "values"], "inner")
-    pairs = members.selectExpr("customer_a", "customer_id AS customer_b").where("customer_a < customer_b").distinct()
+    anchored = members.selectExpr("customer_a", "customer_id AS customer_b").where("customer_a < customer_b")
+    pairs = materialize(anchored.distinct())
     for side in ("a", "b"):
         record = accounts.select(F.col("customer_id").alias(f"customer_{side}"), F.struct(*FIELDS).alias(side))
         pairs = lookup_join(pairs, record, [f"customer_{side}"], "inner")

@@ -9,7 +9,7 @@ from orderloom.functions.dates import calendar_days, day_literal, month_label, m
 from orderloom.functions.money import MONEY, dollars, exact_sum
 from orderloom.functions.values import divide_up, flag
 from orderloom.operators.asof import asof_join
-from orderloom.operators.joins import mark_matches
+from orderloom.operators.joins import distinct_keys
 from orderloom.operators.quantiles import order_statistics
 from orderloom.operators.ranking import first_per_group, top_per_group
 from orderloom.plans import cleaning
@@ -19,6 +19,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 
 _TOP_SCORE = 5
+_BEFORE_ANY_DATE = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
 def read_rfm(spark: SparkSession, source: SourceLike, as_of: str) -> DataFrame:
@@ -113,19 +114,23 @@ def orders_with_customer_version(spark: SparkSession, source: SourceLike) -> Dat
     key = ["customer_id", "signup_date"]
     dated = cleaning.with_signup_timestamp(customers).dropna(subset=key)
     records = cleaning.tidy_contacts(first_per_group(dated, key, cleaning.version_order(dated)))
-    versions = materialize(records.withColumnRenamed("signup_date", "version_date"))
+    # Every customer also gets a blank version older than any date. Then only orphans match nothing,
+    # and the facts need no second join to tell them apart.
+    before_all = F.expr(_BEFORE_ANY_DATE)
+    blanks = distinct_keys(customers, "customer_id").withColumn("since", before_all)
+    versions = records.withColumn("since", F.col("signup_date")).unionByName(blanks, allowMissingColumns=True)
 
     facts = read_facts(spark, source).select("order_id", "customer_id", "order_date", "usd_amount")
-    matched = asof_join(facts, versions, "customer_id", "order_date", "version_date")
+    timed = facts.withColumn("placed_at", F.coalesce("order_date", before_all))
     kind = (
-        F.when(~F.col("is_known"), "orphan")
+        F.when(F.isnull("since"), "orphan")
         .when(F.isnull("order_date"), "undated")
-        .when(F.isnull("version_date"), "no_version")
+        .when(F.isnull("signup_date"), "no_version")
         .otherwise("matched")
     )
-    return mark_matches(matched, customers, "customer_id", "is_known").select(
-        *facts.columns, kind.alias("match_kind"), "version_date", "full_name", "email", "phone"
-    )
+    record = [F.col("signup_date").alias("version_date"), "full_name", "email", "phone"]
+    matched = asof_join(timed, materialize(versions), "customer_id", "placed_at", "since")
+    return matched.select(*facts.columns, kind.alias("match_kind"), *record)
 
 
 def _end_of_fifth(number: int, size: Column) -> Column:

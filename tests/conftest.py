@@ -6,9 +6,17 @@ from pyspark.sql import SparkSession
 
 from orderloom.operators.joins import MAX_BROADCAST_BYTES
 from orderloom.operators.skew import HOT_KEY_MIN_ROWS
+from orderloom.session import SESSION_DEFAULTS
 
 pytest.register_assert_rewrite("tests.helpers")
 
+# The tests spend their time compiling queries rather than running them.
+MANY_TINY_QUERIES = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,9 +24,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_DEFAULTS | MANY_TINY_QUERIES)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
