@@ -21,7 +21,11 @@ CUSTOMER_TOTALS = "customer_totals"
 def stream_load_fct_orders(
     spark: SparkSession, source: SourceLike, target: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Clean and convert raw orders as they arrive, and append them to ``fct_orders`` exactly once."""
+    """Clean and convert raw orders as they arrive, and append them to ``fct_orders`` exactly once.
+
+    The stream starts with every file in the source. To continue a table that a batch load has
+    filled, give it a folder with only the later orders.
+    """
 
     def append_facts(batch: DataFrame, warehouse: Warehouse) -> None:
         warehouse.append(FCT_ORDERS, cleaning.clean_orders(batch, rates_in_force(warehouse, source)))

@@ -20,7 +20,7 @@ from orderloom.operators.quantiles import order_statistics
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.sampling import sample_per_stratum
 from orderloom.operators.sessions import with_session_start
-from orderloom.operators.skew import find_hot_keys, repeat_rows
+from orderloom.operators.skew import HOT_KEY_MIN_ROWS, find_hot_keys, repeat_rows
 from orderloom.operators.typos import one_edit_pairs
 from tests.helpers import assert_same, columns_frame, in_any_order, tuples
 
@@ -46,6 +46,16 @@ def test_only_keys_beyond_a_fair_share_are_hot(as_if_huge):
     assert find_hot_keys(as_if_huge.range(5000), ["id"]) is None
 
 
+def test_with_a_clusters_task_count_much_rarer_keys_are_hot(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "20000")
+    cluster.conf.set(HOT_KEY_MIN_ROWS, "1")
+    rows = cluster.range(1_200_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3000 = 1 THEN -2 ELSE id END id")
+    hot = find_hot_keys(rows, ["id"])
+    assert len(hot.hashes) == 2 and rows.where(hot.test()).count() == 400_400
+    assert hot.tasks > 20000 / 3
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scans_in_blocks_equal_whole_windows(any_session, keys):
     rng = random.Random(2)

@@ -60,11 +60,13 @@ def test_stops_just_before_and_just_after_a_commit_lose_and_double_nothing(spark
         assert_same(job(spark, source, target), expected(job, source))
 
 
-def test_one_run_can_work_through_several_batches(spark, tmp_path, target):
+def test_one_run_can_work_through_several_batches_and_leaves_the_session_as_it_was(spark, tmp_path, target):
+    settings = spark.conf.getAll
     folder = write_shop(tmp_path / "shop", files_per_table=3, **messy_tables(seed=5))
     job = loads.stream_lifetime_value
     assert_same(job(spark, Source(folder, options={"maxFilesPerTrigger": "1"}), target), expected(job, folder))
     assert Warehouse(spark, target).version == 3
+    assert spark.conf.getAll == settings and not spark.streams.active
 
 
 def test_a_stream_on_an_empty_folder_gives_an_empty_table(spark, tmp_path, target):
