@@ -52,16 +52,33 @@ def lookup_join(
     """:func:`join_on` for ``rows`` in which one key, or null, may hold a large part of the table.
 
     A lookup that passes the size check is broadcast, and ``rows`` is not shuffled at all. A larger
-    one is joined by shuffle: the rows of each hot key are salted over several tasks, and only those
-    keys' lookup rows are copied to match. Adaptive execution cannot be relied on for that, because
-    it leaves a join alone when one side comes straight from an aggregation on the join key.
+    one takes :func:`salted_join`.
+    """
+    options = {"null_safe": null_safe, "condition": condition}
+    if fits_broadcast(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how, **options)
+    return salted_join(rows, lookup, keys, how, sized_by=sized_by, **options)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    condition: Column | None = None,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_on` by shuffle, with the rows of each hot key spread over several tasks.
+
+    Only those keys' lookup rows are copied to match. Adaptive execution cannot be relied on for that,
+    because it leaves a join alone when one side comes straight from an aggregation on the join key.
 
     Hot keys are looked for in ``rows``, or in ``sized_by`` where that is a cheaper table with a
     similar spread of keys. Which keys count as hot never changes the result.
     """
     options = {"null_safe": null_safe, "condition": condition}
-    if fits_broadcast(lookup):
-        return join_on(rows, F.broadcast(lookup), keys, how, **options)
     hot = None if rows.isStreaming else find_hot_keys(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how, **options)

@@ -19,7 +19,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.new_temporary_folder(spark, shared)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read from there.
 
     Like a checkpoint this cuts the lineage. Being Parquet, the result also has a measured size for
@@ -27,5 +27,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.options(**write_options).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
