@@ -53,17 +53,17 @@ def in_sample(keys: np.ndarray, places: np.ndarray, bucket_records: int) -> np.n
     return mix(mix(keys) + places.astype(np.uint64)) % np.uint64(_sampling_step(bucket_records)) == 0
 
 
-def plan_buckets(survey: DataFrame, bucket_records: int) -> Buckets:
+def plan_buckets(census: DataFrame, bucket_records: int) -> Buckets:
     """Plan an exchange from each document's ``size`` in records and its ``sample`` of their hashes.
 
     A hash is heavy if it was sampled at least twice and would fill a quarter of a bucket. That bar rises where
     more than 2**23 hashes could pass it, which bounds the broadcast at 64 MB. A plan never changes a result.
     """
-    spark = survey.sparkSession
-    records, samples = (total or 0 for total in survey.agg(F.sum("size"), F.sum(F.size("sample"))).first())
+    spark = census.sparkSession
+    records, samples = (total or 0 for total in census.agg(F.sum("size"), F.sum(F.size("sample"))).first())
     count = max(shuffle_partitions(spark), math.ceil(records / bucket_records))
     bar = max(2, records / count / 4 / _sampling_step(bucket_records), samples / _MAX_HEAVY_VALUES)
-    heavy = survey.select(F.explode("sample").alias("hash")).groupBy("hash").count().where(F.col("count") >= bar)
+    heavy = census.select(F.explode("sample").alias("hash")).groupBy("hash").count().where(F.col("count") >= bar)
     hashes = heavy.select("hash").toArrow()["hash"].to_numpy().astype(np.uint64)
     return Buckets(count, spark.sparkContext.broadcast(hashes))
 

@@ -197,7 +197,8 @@ def _compare_with_pivots(neighbours: DataFrame, sets: DataFrame, similarity: Sim
     pivots = sets.selectExpr("key AS pivot", "size AS pivot_size", "tokens AS pivot_tokens")
     pairs = salted_join(own, pivots, ["pivot"], "inner", sized_by=neighbours)
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
-    return pairs.where(similarity.holds(overlap, F.col("size"), F.col("pivot_size"))).selectExpr("key", "pivot AS other")
+    links = pairs.where(similarity.holds(overlap, F.col("size"), F.col("pivot_size")))
+    return links.selectExpr("key", "pivot AS other")
 
 
 def _compare_in_tiles(

@@ -70,7 +70,8 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's languages, learned from four fifths of the documents; the other fifth is ``held_out``."""
     docs, held_out = read_corpus_table(spark, folder), _in_fold(0, of=5)
     found = identify_languages(docs, learn_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("languages").alias("mixture"))
+    mixture = F.to_json("languages").alias("mixture")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +79,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Of the others, those labelled good are trusted and all serve as unlabelled text. No label 0 is used.
     """
-    held_out = _in_fold(1, of=3)
-    features = materialize(read_corpus_table(spark, folder).select("doc_id", quality_features("text").alias("features")))
+    docs, held_out = read_corpus_table(spark, folder), _in_fold(1, of=3)
+    features = materialize(docs.select("doc_id", quality_features("text").alias("features")))
     good = read_corpus_table(spark, folder, "labels").where("quality = 1").select("doc_id")
     web = features.where(~held_out)
     model = learn_quality(lookup_join(web, good, ["doc_id"], "left_semi"), web)

@@ -48,12 +48,12 @@ def learn_languages(examples: DataFrame) -> LanguageModel:
     Tasks add up their own counts first, so a dominant language is no burden. More than 256 languages raise
     an error, which bounds the model at 128 MB.
     """
+    if examples.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     labelled = examples.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
     partial = labelled.mapInArrow(_count_ngrams, "lang string, slot long, n long")
     totals = materialize(partial.groupBy("lang", "slot").agg(F.sum("n").alias("n")))
-    languages = sorted(row.lang for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    languages = sorted(row.lang for row in totals.select("lang").distinct().collect())
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     cells = totals.select(number.cast("short"), F.col("slot").cast("int"), F.col("n").cast("float")).toArrow()

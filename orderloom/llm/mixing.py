@@ -2,7 +2,7 @@
 
 The token budget flows down the tree of domains, languages and sources. Each leaf then reads its documents over
 and over, in a new seeded order each epoch, until its budget is spent. Everything here is built from DataFrame
-functions, and the texts are never shuffled.
+functions, and the texts are not shuffled unless the tree is too large to broadcast.
 """
 
 from collections.abc import Mapping
@@ -40,7 +40,7 @@ class Recipe:
         weights = [self.default_weight, *(weight for level in self.weights.values() for weight in level.values())]
         if not set(self.weights) <= set(LEVELS):
             raise ValueError(f"weights can only be given for {', '.join(LEVELS)}")
-        if not all(0 <= weight < float("inf") for weight in weights) or (self.total_tokens or 0) < 0 or self.max_epochs < 1:
+        if not all(0 <= amount < float("inf") for amount in (*weights, self.total_tokens or 0, self.max_epochs - 1)):
             raise ValueError("weights and total_tokens must be finite and not negative, and max_epochs at least 1")
 
 
@@ -72,7 +72,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str | None = None) -> D
     """
     placed = _placed(keyed(docs), recipe, tokens)
     sizes = materialize(placed.select(*LEVELS, "key", "n_tokens"))
-    leaves = _budgets(sizes, recipe).selectExpr(*LEVELS, "n_docs", "budget div tokens AS epochs", "budget % tokens AS rest")
+    budgets = _budgets(sizes, recipe)
+    leaves = budgets.selectExpr(*LEVELS, "n_docs", "budget div tokens AS epochs", "budget % tokens AS rest")
     cuts = _last_taken(sizes, leaves, recipe.seed)
     plan = materialize(lookup_join(leaves, cuts, LEVELS, null_safe=True).select(*LEVELS, "epochs", "last_taken"))
 
@@ -160,7 +161,8 @@ def _last_taken(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     n slices by their draws. The slices' totals show in which one the budget ends, and only that one is sorted.
     """
     docs = lookup_join(sizes.where("n_tokens > 0"), leaves.where("rest > 0"), LEVELS, "inner", null_safe=True)
-    docs = docs.withColumn("turn", _turn(seed)).withColumn("slice", F.floor(F.col("turn.draw") / 2.0**64 * F.sqrt("n_docs")))
+    docs = docs.withColumn("turn", _turn(seed))
+    docs = docs.withColumn("slice", F.floor(F.col("turn.draw") / 2.0**64 * F.sqrt("n_docs")))
     slice_key = [*LEVELS, "slice"]
 
     def before(amount: str, group: list[str], order: str) -> Column:

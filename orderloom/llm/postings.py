@@ -145,8 +145,8 @@ class _Segment:
     def describe(self, starts: np.ndarray, ends: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
         """Spans of the segment as spans of their documents."""
         documents = np.searchsorted(self.first, starts, side="right") - 1
-        begins = self.first[documents]
-        return pa.record_batch({"key": self.keys.take(documents), "start": starts - begins, "end": ends - begins, **columns})
+        keys, begins = self.keys.take(documents), self.first[documents]
+        return pa.record_batch({"key": keys, "start": starts - begins, "end": ends - begins, **columns})
 
     def _intersect(self, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each match's phrase, start and end, and whether any word is off its place.

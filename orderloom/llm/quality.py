@@ -97,7 +97,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def _features(texts: pa.Array) -> dict[str, pa.Array]:
     words = Words(texts, VERBATIM)
     measures = measure_repetition(words)
-    n_words, chars, sizes = np.maximum(words.counts, 1), np.maximum(measures["word_chars"], 1), words.ends - words.starts
+    n_words, chars = np.maximum(words.counts, 1), np.maximum(measures["word_chars"], 1)
+    sizes = words.ends - words.starts
     columns = [
         np.log(n_words),
         np.log(chars / n_words),

@@ -23,7 +23,7 @@ _SETS = "key long, size long, tokens array<long>, frequencies array<int>, digest
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two documents are alike if their sets of ``shingle_words``-word shingles overlap by ``percent`` of their union."""
+    """Two documents are alike if they share ``percent`` of all their shingles, runs of ``shingle_words`` words."""
 
     percent: int = 75
     shingle_words: int = 5
@@ -61,8 +61,8 @@ def shingle_sets(corpus: DataFrame, similarity: Similarity, bucket_records: int)
             yield pa.record_batch({"key": keys, "size": sizes, "sample": sample, "spread": spread})
 
     texts = corpus.select("key", "text")
-    survey = materialize(texts.mapInArrow(measure, "key long, size long, sample array<long>, spread long"))
-    buckets = plan_buckets(survey, bucket_records)
+    census = materialize(texts.mapInArrow(measure, "key long, size long, sample array<long>, spread long"))
+    buckets = plan_buckets(census, bucket_records)
 
     def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         heavy_tokens = buckets.heavy_index()
@@ -78,10 +78,10 @@ def shingle_sets(corpus: DataFrame, similarity: Similarity, bucket_records: int)
 
     by_token = texts.mapInArrow(lambda batches: pack(holdings(batches)), PACKS).groupBy("bucket")
     by_document = by_token.applyInArrow(count, PACKS).groupBy("bucket")
-    sets = by_document.cogroup(_in_buckets(survey, buckets).groupBy("bucket")).applyInArrow(
+    sets = by_document.cogroup(_in_buckets(census, buckets).groupBy("bucket")).applyInArrow(
         lambda packs, sizes: _assemble(unpack(packs.to_batches(), _HOLDING), sizes, similarity), _SETS
     )
-    return survey.select("key", "size"), settle(sets)
+    return census.select("key", "size"), settle(sets)
 
 
 def _distinct_shingles(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +93,9 @@ def _distinct_shingles(words: Words, shingle_words: int) -> tuple[np.ndarray, np
     return rows[first], tokens[first]
 
 
-def _in_buckets(survey: DataFrame, buckets: Buckets) -> DataFrame:
+def _in_buckets(census: DataFrame, buckets: Buckets) -> DataFrame:
     """The sizes, each with the bucket that ``buckets.of`` gives for its key."""
-    return survey.select(F.shiftright(F.col("spread") * buckets.count, 32).cast("int").alias("bucket"), "key", "size")
+    return census.select(F.shiftright(F.col("spread") * buckets.count, 32).cast("int").alias("bucket"), "key", "size")
 
 
 def _shared_holdings(holdings: np.ndarray) -> np.ndarray:

@@ -1,13 +1,14 @@
 WITH texts AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
 places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM texts),
 passages AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS passage
-    FROM places
+    SELECT *, string_agg(word, ' ') OVER onward AS passage
+    FROM places WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+),
+starts AS (
+    SELECT doc_id, word, place, place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM passages
 ),
-starts AS (SELECT doc_id, word, place, place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM passages),
 marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 34 PRECEDING AND CURRENT ROW) AS removed
-    FROM starts
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM starts
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256

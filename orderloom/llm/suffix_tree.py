@@ -31,6 +31,7 @@ from orderloom.sources.scratch import materialize
 _SUFFIX = np.dtype([("path", "<u8"), ("key", "<i8"), ("position", "<i4"), ("branches", "?")])
 _PRECEDING_BITS = 36
 _SURVIVOR = np.dtype([("key", "<i8"), ("position", "<i4"), ("branches", "?")])
+_SAMPLES = "size long, sample array<long>"
 _STRETCHES = "key long, starts array<long>, lengths array<long>"
 _LEAVES = "bucket int, suffix binary, key long, start long, depth long"
 _REPEATS = "key long, start long, length long"
@@ -43,17 +44,18 @@ def find_repeats(corpus: DataFrame, min_words: int, bucket_records: int) -> Data
     begins is given as overlapping pieces.
     """
     texts = corpus.select("key", "text")
-    survey = texts.mapInArrow(lambda batches: _survey(batches, min_words, bucket_records), "size long, sample array<long>")
-    forest = _Forest(min_words, plan_buckets(materialize(survey), bucket_records))
-
-    subtrees = texts.mapInArrow(lambda batches: pack(forest.all_suffixes(batches)), PACKS).groupBy("bucket")
+    census = materialize(texts.mapInArrow(lambda docs: _take_census(docs, min_words, bucket_records), _SAMPLES))
+    forest = _Forest(min_words, plan_buckets(census, bucket_records))
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         survivors = _prune_crown(unpack(batches, _SUFFIX))
         yield from pack([(survivors, forest.buckets.of(survivors["key"]))])
 
-    by_document = subtrees.applyInArrow(prune, PACKS).groupBy("bucket")
-    stretches = by_document.applyInArrow(lambda packs: forest.stretches(unpack(packs.to_batches(), _SURVIVOR)), _STRETCHES)
+    def gather(packs: pa.Table) -> pa.Table:
+        return forest.stretches(unpack(packs.to_batches(), _SURVIVOR))
+
+    subtrees = texts.mapInArrow(lambda batches: pack(forest.all_suffixes(batches)), PACKS).groupBy("bucket")
+    stretches = subtrees.applyInArrow(prune, PACKS).groupBy("bucket").applyInArrow(gather, _STRETCHES)
     leaves = texts.join(settle(stretches), "key").mapInArrow(lambda batches: forest.deep_suffixes(batches), _LEAVES)
     in_order = leaves.repartition("bucket").sortWithinPartitions("suffix")
     return settle(in_order.mapInArrow(lambda batches: _deep_nodes(batches, min_words), _REPEATS))
@@ -127,9 +129,10 @@ class _Forest:
             firsts = np.append(travelling, known_starts)
             keys = docs["key"].to_numpy()[words.rows[firsts]]
             prefixes, _ = _shortest_prefixes(rolling, travelling, crowded, self.min_words)
+            routes = np.append(prefixes, keys[len(prefixes) :].view(np.uint64))
             yield pa.record_batch(
                 {
-                    "bucket": self.buckets.of(np.append(prefixes, keys[len(prefixes) :].view(np.uint64))).astype(np.int32),
+                    "bucket": self.buckets.of(routes).astype(np.int32),
                     "suffix": pa.array([*suffixes, *[b""] * len(known_starts)], pa.binary()),
                     "key": keys,
                     "start": words.positions[firsts],
@@ -138,7 +141,7 @@ class _Forest:
             )
 
 
-def _survey(batches: Iterator[pa.RecordBatch], min_words: int, bucket_records: int) -> Iterator[pa.RecordBatch]:
+def _take_census(batches: Iterator[pa.RecordBatch], min_words: int, bucket_records: int) -> Iterator[pa.RecordBatch]:
     """The number of suffixes, and every prefix of a sample of them."""
     for docs in in_portions(batches):
         words = Words(docs["text"], VERBATIM)

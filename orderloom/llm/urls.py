@@ -45,11 +45,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     addresses = _located(parsed.select("url").union(links.select("url")).union(links.select("target")))
     places = materialize(addresses.where("host != ''").select("host", "path", "address").distinct())
     rulings = materialize(_rulings(places.select("host", "path").distinct(), rules))
-    roots = connected_components(links.select(normal_form(F.col("url")), normal_form(F.col("target"))).toDF("a", "b").dropna())
+    edges = links.withColumns({end: normal_form(F.col(end)) for end in links.columns}).dropna()
+    roots = connected_components(edges).toDF("address", "root")
 
     def in_groups(rows: DataFrame) -> DataFrame:
         ruled = lookup_join(rows, rulings, ["host", "path"])
-        return lookup_join(ruled, roots.toDF("address", "root"), ["address"]).withColumn("root", F.coalesce("root", "address"))
+        return lookup_join(ruled, roots, ["address"]).withColumn("root", F.coalesce("root", "address"))
 
     groups = in_groups(places).groupBy("root").agg(F.min("verdict").alias("verdict"), F.min("rule").alias("blocked_by"))
     blocked = materialize(groups.where(F.col("verdict") == BLOCK).drop("verdict"))
@@ -75,7 +76,8 @@ def normal_form(url: Column) -> Column:
 def link_targets(html: Column) -> Column:
     """The addresses in a page's canonical links and refresh tags, as they are written."""
     tags = F.regexp_extract_all(F.regexp_replace(html, _INERT_MARKUP, ""), F.lit(_POINTER_TAG), 0)
-    targets = F.transform(tags, lambda tag: F.concat(*(F.regexp_extract(tag, kind, 1) for kind in (_CANONICAL, _REFRESH))))
+    kinds = _CANONICAL, _REFRESH
+    targets = F.transform(tags, lambda tag: F.concat(*(F.regexp_extract(tag, kind, 1) for kind in kinds)))
     return F.transform(F.array_remove(targets, ""), lambda target: F.replace(target, F.lit("&amp;"), F.lit("&")))
 
 
@@ -122,13 +124,12 @@ def _rulings(places: DataFrame, rules: DataFrame) -> DataFrame:
     """
     known = F.col("verdict").isin(ALLOW, BLOCK)
     checked = F.when(known, F.col("verdict")).otherwise(F.raise_error(F.lit("a rule's verdict must be allow or block")))
-    usable = rules.select("host", "path", "verdict").dropna()
-    usable = materialize(usable.select(_lower_ascii("host"), "path", checked).toDF("domain", "prefix", "verdict").distinct())
+    complete = rules.select("host", "path", "verdict").dropna().select(_lower_ascii("host"), "path", checked)
+    usable = materialize(complete.toDF("domain", "prefix", "verdict").distinct())
     most_labels = usable.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)]))
-    fitting = lookup_join(
-        places.withColumn("domain", F.explode(domains)), usable, ["domain"], "inner", condition=F.expr("startswith(path, prefix)")
-    )
+    candidates = places.withColumn("domain", F.explode(domains))
+    fitting = lookup_join(candidates, usable, ["domain"], "inner", condition=F.startswith("path", "prefix"))
     rule = F.concat("domain", "prefix")
     deciding = F.min(F.struct(-F.length(rule), "verdict", rule.alias("rule"))).alias("deciding")
     return fitting.groupBy("host", "path").agg(deciding).select("host", "path", "deciding.rule", "deciding.verdict")

@@ -51,7 +51,8 @@ def tangled_texts(seed, n_texts, vocabulary, max_words):
 def documents_table(texts, ids=None, langs=None, sources=None):
     n = len(texts)
     lengths = [None if text is None else len(text) for text in texts]
-    return pa.table([list(ids or range(n)), texts, langs or ["en"] * n, sources or ["web"] * n, lengths], schema=DOCUMENTS)
+    columns = [list(ids or range(n)), texts, langs or ["en"] * n, sources or ["web"] * n, lengths]
+    return pa.table(columns, schema=DOCUMENTS)
 
 
 def documents(spark, texts, **columns):

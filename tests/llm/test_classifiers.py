@@ -46,7 +46,7 @@ def test_balanced_accuracy_on_held_out_labels(spark, test_data, job, label, leas
 def test_held_out_labels_change_no_score(spark, test_data, tmp_path, job):
     folder = str(test_data / "sf0.001")
     labels = [
-        mark | {"quality": 1 - mark["quality"], "toxic": 1 - mark["toxic"]} if is_held_out(job, mark["doc_id"]) else mark
+        mark | {label: 1 - mark[label] for label in ("quality", "toxic") if is_held_out(job, mark["doc_id"])}
         for mark in read_rows(folder, "labels")
     ]
     tables = {"documents": pa.Table.from_pylist(read_rows(folder)), "labels": pa.Table.from_pylist(labels, LABELS)}
@@ -96,5 +96,6 @@ def test_a_skip_gram_is_learned_where_no_single_word_tells(spark, shard_bytes):
 
 def test_a_toxic_word_counts_at_the_end_of_a_very_long_text(spark):
     model = learn_toxicity(with_labels(spark, [prose(n, 20) + " gronkish" * (n % 4 == 0) for n in range(400)]))
-    clean, toxic = scores(score_toxicity(documents(spark, ["fine " * 500_000 + end for end in ("", "GRONKISH!")]), model))
+    texts = ["fine " * 500_000 + end for end in ("", "GRONKISH!")]
+    clean, toxic = scores(score_toxicity(documents(spark, texts), model))
     assert clean < 0.5 < toxic

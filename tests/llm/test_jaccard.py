@@ -25,7 +25,8 @@ def brute_force(texts, similarity=Similarity()):
         for shingle in own:
             overlaps.update((a, b) for a in holders[shingle])
             holders[shingle].append(b)
-    links = [(a, b) for (a, b), n in overlaps.items() if 100 * n >= similarity.percent * (len(sets[a]) + len(sets[b]) - n)]
+    unions = {(a, b): len(sets[a]) + len(sets[b]) - overlap for (a, b), overlap in overlaps.items()}
+    links = [pair for pair, overlap in overlaps.items() if 100 * overlap >= similarity.percent * unions[pair]]
     roots = list(range(len(texts)))
     while any(roots[a] != roots[b] for a, b in links):
         for a, b in links:

@@ -53,7 +53,8 @@ def plain_spans(text):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, shop, tmp_path):
     rng = random.Random(2)
-    pieces = ["4111111111111111", "4111 1111-1111 1111", "1.2.3.4", "000255.", "256", "a@b.c", "+4", "555", *"@.-_ (é😀\n07"]
+    pieces = ["4111111111111111", "4111 1111-1111 1111", "1.2.3.4", "000255.", "256", "a@b.c", "+4", "555"]
+    pieces += "@.-_ (é😀\n07"
     texts = [*ODD_TEXTS, *MASKED, *("".join(rng.choices(pieces, k=12)) for _ in range(3000))]
     texts += [row["text"] for row in read_rows(shop)]
     rows = by_id(personal_data_report(spark, write_tables(tmp_path, documents=documents_table(texts))))

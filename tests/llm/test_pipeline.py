@@ -1,6 +1,7 @@
 import pyarrow as pa
 
 from corpus_pipeline import STAGES, run
+from orderloom.llm.__main__ import main
 from orderloom.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, documents_table, prose, write_tables
 
@@ -33,3 +34,9 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
 
 def test_an_empty_table_gives_an_empty_mix(spark, tmp_path):
     assert run(spark, write_tables(tmp_path, documents=documents_table([]), benchmark=BENCHMARK)).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    source = write_tables(tmp_path, documents=documents_table(["a b c"]))
+    main(["repetition_report", "--source", source, "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).first().n_words == 3

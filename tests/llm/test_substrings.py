@@ -33,7 +33,8 @@ def test_removal_equals_brute_force(spark, min_words, vocabulary, bucket_records
 @pytest.mark.parametrize("bucket_records", [500, 30_000])
 def test_a_passage_in_most_documents(spark, bucket_records):
     passage = prose(-1.5, 60).split()
-    texts = [" ".join([prose(n, n % 9), *passage[n % 7 : 60 - n % 11], prose(n // 2 + 0.5, n % 40)]) for n in range(900)]
+    parts = [(prose(n, n % 9), *passage[n % 7 : 60 - n % 11], prose(n // 2 + 0.5, n % 40)) for n in range(900)]
+    texts = [" ".join(own) for own in parts]
     assert_equals_brute_force(spark, texts, 35, bucket_records=bucket_records)
 
 
