@@ -2,18 +2,21 @@
 
 Amounts are stored as doubles with four decimal places but are totalled exactly. A plain sum of
 doubles depends on the order of its terms, so it would change with the partitioning.
+
+A total is a struct of two terms. ``exact`` is a decimal, and null if there were no amounts. ``huge``
+is a double with the amounts that are too large for a decimal sum or not finite, and null without any.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, column
 
-MONEY = "decimal(38,4)"
+_DECIMAL = "decimal(38,4)"
 _PLACES = 10_000.0
-_TOO_LARGE = 1e34
+_HUGE = 1e18
 
 
 def convert_amount(amount: ColumnOrName, rate: ColumnOrName) -> Column:
@@ -26,25 +29,47 @@ def convert_amount(amount: ColumnOrName, rate: ColumnOrName) -> Column:
 
 
 def exact(amount: ColumnOrName = "usd_amount") -> Column:
-    """An amount as a four-place decimal; null if it is not finite or reaches 10**34."""
-    return column(amount).try_cast(MONEY)
+    """One amount as a total."""
+    ordinary, huge = _terms(amount)
+    return _total(ordinary.cast(_DECIMAL), huge)
 
 
 def exact_sum(amount: ColumnOrName = "usd_amount") -> Column:
-    """Aggregate: the sum of :func:`exact` amounts as a decimal, null without any.
+    """Aggregate: the total of all amounts.
 
     Wide decimals are slow to add row by row, so whole dollars and ten-thousandths are added apart.
     The dollars stay doubles, which add whole numbers without error up to 2**53.
     """
-    amount = F.when(F.abs(amount) < _TOO_LARGE, column(amount))
-    whole = F.rint(amount)
-    ten_thousandths = F.sum(F.rint((amount - whole) * _PLACES).cast("long"))
-    return F.sum(whole).try_cast(MONEY) + ten_thousandths * Decimal("0.0001")
+    ordinary, huge = _terms(amount)
+    whole = F.rint(ordinary)
+    ten_thousandths = F.sum(F.rint((ordinary - whole) * _PLACES).cast("long"))
+    return _total(F.sum(whole).cast(_DECIMAL) + ten_thousandths * Decimal("0.0001"), F.sum(huge))
+
+
+def sum_totals(total: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the total of totals."""
+    sums = [F.sum(column(total)[term]) for term in ("exact", "huge")]
+    return _total(*(term if over is None else term.over(over) for term in sums))
+
+
+def add_totals(one: Column, other: Column) -> Column:
+    """The sum of two totals, either of which may be null."""
+    return _total(*(F.coalesce(one[term] + other[term], one[term], other[term]) for term in ("exact", "huge")))
+
+
+def multiply_total(total: ColumnOrName, times: Column | int) -> Column:
+    """A total times a whole number."""
+    return _total(column(total).exact * times, column(total).huge * times)
+
+
+def to_cents(total: ColumnOrName) -> Column:
+    """A total rounded to two places, halves away from zero."""
+    return _total(F.round(column(total).exact, 2), column(total).huge)
 
 
 def dollars(total: ColumnOrName) -> Column:
-    """A decimal total as the double that results carry."""
-    return column(total).cast("double")
+    """A total as the double that results carry; null if it is of no amounts."""
+    return column(total).exact.cast("double") + F.coalesce(column(total).huge, F.lit(0.0))
 
 
 def dollars_or_zero(total: ColumnOrName) -> Column:
@@ -52,6 +77,10 @@ def dollars_or_zero(total: ColumnOrName) -> Column:
     return F.coalesce(dollars(total), F.lit(0.0))
 
 
-def to_cents(total: ColumnOrName) -> Column:
-    """A decimal total rounded to two places, halves away from zero."""
-    return F.round(column(total), 2)
+def _terms(amount: ColumnOrName) -> tuple[Column, Column]:
+    is_huge = F.abs(amount) >= _HUGE
+    return F.when(is_huge, 0.0).otherwise(column(amount)), F.when(is_huge, column(amount))
+
+
+def _total(decimal: Column, huge: Column) -> Column:
+    return F.struct(decimal.alias("exact"), huge.alias("huge"))

@@ -1,5 +1,7 @@
 """Tests for missing and unusable values, and small numeric helpers."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def nan_as_null(number: ColumnOrName) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def finite(number: ColumnOrName) -> Column:
+    """A non-null number, with the largest double standing in for infinity and NaN."""
+    return F.least(number, F.lit(sys.float_info.max))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)

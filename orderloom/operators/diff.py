@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact
+from orderloom.functions.money import exact, sum_totals
 from orderloom.operators.joins import lookup_join
 from orderloom.sources.scratch import materialize
 
@@ -11,7 +11,7 @@ from orderloom.sources.scratch import materialize
 def diff_tables(old: DataFrame, new: DataFrame, key: str, amount: str) -> DataFrame:
     """One row per ``key`` whose rows, copies counted, differ between the tables.
 
-    Gives ``old_rows`` and ``new_rows``, the decimal totals of ``amount`` as ``old_total`` and
+    Gives ``old_rows`` and ``new_rows``, the exact totals of ``amount`` as ``old_total`` and
     ``new_total``, and ``changed_columns``: the sorted names of the columns in which one side has a
     value that the other lacks. Null equals null, and a column that one table lacks is null there.
     """
@@ -36,15 +36,13 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str, amount: str) -> DataFr
         .agg(
             F.count_if(~is_new).alias("old_rows"),
             F.count_if(is_new).alias("new_rows"),
-            F.sum(F.when(~is_new & (F.col("_column") == key), F.col("_amount"))).alias("old_total"),
-            F.sum(F.when(is_new & (F.col("_column") == key), F.col("_amount"))).alias("new_total"),
+            sum_totals(F.when(~is_new & (F.col("_column") == key), F.col("_amount"))).alias("old_total"),
+            sum_totals(F.when(is_new & (F.col("_column") == key), F.col("_amount"))).alias("new_total"),
         )
     )
     # The key column has a single value per key, so its cell carries the totals of all the rows.
-    totals = [
-        F.max(F.when(F.col("_column") == key, F.col(name))).alias(name)
-        for name in ("old_rows", "new_rows", "old_total", "new_total")
-    ]
+    totals = [F.max(F.when(F.col("_column") == key, F.col(name))).alias(name) for name in ("old_rows", "new_rows")]
+    totals += [sum_totals(name).alias(name) for name in ("old_total", "new_total")]
     one_sided = F.least("old_rows", "new_rows") == 0
     changed = [
         F.when(F.bool_or(one_sided & (F.col("_column") == name)), name)

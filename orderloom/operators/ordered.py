@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import add_totals, sum_totals
 from orderloom.functions.values import or_zero
 from orderloom.operators.joins import join_on
 from orderloom.operators.skew import find_hot_keys
@@ -46,6 +47,16 @@ def running_total(value: Column) -> Scan:
     )
 
 
+def running_money(total: Column) -> Scan:
+    """:func:`running_total` for totals of money."""
+    return Scan(
+        within=lambda order: sum_totals(total, order.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda _: sum_totals(total),
+        across=lambda totals, order: sum_totals(totals, _earlier(order)),
+        combine=add_totals,
+    )
+
+
 def last_before(value: Column) -> Scan:
     """The nearest non-null ``value`` among the earlier rows."""
     return Scan(

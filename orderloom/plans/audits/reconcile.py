@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import dollars_or_zero, exact_sum, to_cents
+from orderloom.functions.money import dollars_or_zero, exact_sum, multiply_total, sum_totals, to_cents
 from orderloom.functions.values import is_positive, or_zero
 from orderloom.operators.joins import side_by_side
 from orderloom.plans.cleaning import clean_orders
@@ -34,10 +34,10 @@ def reconcile_orders_to_report(spark: SparkSession, source: SourceLike) -> DataF
         rows(~known, facts).alias("orphan_rows"),
         rows(known, facts - F.col("orders")).alias("idless_rows"),
         rows(known, F.col("orders")).alias("reported_orders"),
-        dollars_or_zero(F.sum(usd)).alias("fact_usd"),
-        dollars_or_zero(F.sum(F.when(~known, usd))).alias("orphan_usd"),
-        dollars_or_zero(F.sum(F.when(known, to_cents(usd)))).alias("reported_usd"),
-        dollars_or_zero(F.sum(usd * F.col("count"))).alias("inflated_usd"),
+        dollars_or_zero(sum_totals(usd)).alias("fact_usd"),
+        dollars_or_zero(sum_totals(F.when(~known, usd))).alias("orphan_usd"),
+        dollars_or_zero(sum_totals(F.when(known, to_cents(usd)))).alias("reported_usd"),
+        dollars_or_zero(sum_totals(multiply_total(usd, F.col("count")))).alias("inflated_usd"),
     )
     raw = orders.agg(
         F.count("*").alias("raw_rows"), F.count_if(~is_positive("total_amount")).alias("rejected_rows")

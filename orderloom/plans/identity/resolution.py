@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import comparable_email, comparable_phone
 from orderloom.functions.dates import month_label, since_epoch
-from orderloom.functions.money import dollars, to_cents
+from orderloom.functions.money import dollars, sum_totals, to_cents
 from orderloom.functions.values import or_zero
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import distinct_keys, lookup_join
@@ -74,7 +74,7 @@ def lifetime_value_by_identity(spark: SparkSession, source: SourceLike, *, max_h
             newest["customer_id"].alias("current_customer_id"),
             newest["full_name"].alias("full_name"),
             or_zero(F.sum("orders")).alias("total_orders_placed"),
-            dollars(to_cents(F.sum("usd"))).alias("lifetime_value_usd"),
+            dollars(to_cents(sum_totals("usd"))).alias("lifetime_value_usd"),
             month_label(F.min("signup_date")).alias("first_cohort"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_days, day_literal, month_number
-from orderloom.functions.money import dollars_or_zero, exact_sum
+from orderloom.functions.money import dollars_or_zero, exact_sum, sum_totals
 from orderloom.operators.fitting import maximize
 from orderloom.plans.inputs import read_order_days, read_purchases
 from orderloom.session import cached
@@ -81,7 +81,7 @@ def projected_value_by_recency(
             F.count("*").alias("spells"),
             F.count("next").alias("reorders"),
             F.sum("months").alias("months"),
-            dollars_or_zero(F.sum("usd")).alias("usd"),
+            dollars_or_zero(sum_totals("usd")).alias("usd"),
         )
         .collect()
     )

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import dollars
+from orderloom.functions.values import finite
 from orderloom.plans.reports.behaviour import read_rfm
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike
@@ -21,8 +21,8 @@ def segment_customers(
     The segments are k-means clusters of the measures' standardized logarithms, numbered from 1 in
     ascending order of money.
     """
-    buyers = materialize(read_rfm(spark, source, as_of).withColumn("monetary_usd", dollars("monetary_usd")))
-    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
+    buyers = materialize(read_rfm(spark, source, as_of))
+    logs = [F.log1p(finite(F.greatest(name, F.lit(0)))) for name in _MEASURES]
     moments = buyers.agg(
         *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs]
     ).first()

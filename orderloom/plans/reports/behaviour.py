@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_days, day_literal, month_label, month_start
-from orderloom.functions.money import MONEY, dollars, exact_sum
+from orderloom.functions.money import dollars, exact_sum
 from orderloom.functions.values import divide_up, flag
 from orderloom.operators.asof import asof_join
 from orderloom.operators.joins import distinct_keys
@@ -23,14 +23,14 @@ _BEFORE_ANY_DATE = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
 def read_rfm(spark: SparkSession, source: SourceLike, as_of: str) -> DataFrame:
-    """Each known buyer's ``recency_days``, ``frequency`` and decimal ``monetary_usd`` before a day."""
+    """Each known buyer's ``recency_days``, ``frequency`` and ``monetary_usd`` before a day."""
     return (
         read_purchases(spark, source, before=as_of)
         .groupBy("customer_id")
         .agg(
             calendar_days(F.max("order_day"), day_literal(as_of)).alias("recency_days"),
             F.count("*").alias("frequency"),
-            exact_sum().alias("monetary_usd"),
+            dollars(exact_sum()).alias("monetary_usd"),
         )
         .join(read_customer_ids(spark, source), "customer_id", "left_semi")
     )
@@ -44,7 +44,7 @@ def rfm_scores(spark: SparkSession, source: SourceLike, *, as_of: str = "2025-01
     """
     buyers = materialize(read_rfm(spark, source, as_of))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary_usd")}
-    stacked = buyers.select(*[merit.cast(MONEY).alias(name) for name, merit in merits.items()]).unpivot(
+    stacked = buyers.select(*[merit.cast("double").alias(name) for name, merit in merits.items()]).unpivot(
         [], None, "score", "merit"
     )
     fifths = {f"fifth_{number}": partial(_end_of_fifth, number) for number in range(1, _TOP_SCORE)}
@@ -53,7 +53,7 @@ def rfm_scores(spark: SparkSession, source: SourceLike, *, as_of: str = "2025-01
         name: sum((flag(merit > bound) for bound in bounds.get(name, ())), F.lit(1))
         for name, merit in merits.items()
     }
-    return buyers.withColumns({**scores, "monetary_usd": dollars("monetary_usd")})
+    return buyers.withColumns(scores)
 
 
 def customer_growth_by_month(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_days, month_label, month_number
-from orderloom.functions.money import dollars, dollars_or_zero, exact_sum
+from orderloom.functions.money import dollars, dollars_or_zero, exact_sum, sum_totals
 from orderloom.functions.values import divide_down, divide_up
 from orderloom.operators.joins import join_on
 from orderloom.operators.quantiles import order_statistics
@@ -49,10 +49,10 @@ def cohort_retention(spark: SparkSession, source: SourceLike) -> DataFrame:
         .agg(exact_sum().alias("usd"))
         .join(members, "customer_id")
         .groupBy("customer_cohort", offset)
-        .agg(F.count("*").alias("active_customers"), F.sum("usd").alias("usd"))
+        .agg(F.count("*").alias("active_customers"), sum_totals("usd").alias("usd"))
         .where(F.col("month_offset") >= 0)
     )
-    so_far = F.sum("usd").over(Window.partitionBy("customer_cohort").orderBy("month_offset"))
+    so_far = sum_totals("usd", Window.partitionBy("customer_cohort").orderBy("month_offset"))
     return activity.join(sizes, "customer_cohort").select(
         "customer_cohort",
         "month_offset",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import orders
 from orderloom.functions.dates import calendar_days, month_label
-from orderloom.functions.money import convert_amount, dollars, dollars_or_zero, exact, exact_sum, to_cents
+from orderloom.functions.money import convert_amount, dollars, exact, exact_sum, sum_totals, to_cents
 from orderloom.functions.values import divide_up, or_zero
-from orderloom.operators.ordered import last_before, running_total, scan_in_order
+from orderloom.operators.ordered import last_before, running_money, running_total, scan_in_order
 from orderloom.operators.ranking import top_per_group
 from orderloom.plans.cleaning import loadable_orders, with_last_known_rate
 from orderloom.plans.inputs import read_dimension, read_facts, read_order_owners, read_purchases
@@ -60,16 +60,11 @@ def lifetime_value_by_status(spark: SparkSession, source: SourceLike) -> DataFra
     """Split each customer's dollars by order status; ``business_usd`` leaves out system errors."""
     parts: dict[str, Column] = {name: orders.has_status(status) for name, status in _STATUS_COLUMNS.items()}
     parts["other_usd"] = F.isnull("status") | ~F.col("status").isin(*_STATUS_COLUMNS.values())
-    totals = (
-        read_facts(spark, source)
-        .select("customer_id", "status", exact().alias("usd"))
-        .groupBy("customer_id")
-        .agg(*[or_zero(F.sum(F.when(part, F.col("usd")))).alias(name) for name, part in parts.items()])
-        .withColumn("business_usd", sum(F.col(name) for name in parts if name != "error_usd"))
-    )
+    parts["business_usd"] = ~parts["error_usd"]
+    sums = [dollars(exact_sum(F.when(part, F.col("usd_amount")))).alias(name) for name, part in parts.items()]
+    totals = read_facts(spark, source).groupBy("customer_id").agg(*sums)
     customers = read_dimension(spark, source).select("customer_id")
-    amounts = {name: dollars_or_zero(name) for name in [*parts, "business_usd"]}
-    return customers.join(totals, "customer_id", "left").withColumns(amounts)
+    return customers.join(totals, "customer_id", "left").withColumns({name: or_zero(name) for name in parts})
 
 
 def adjusted_lifetime_value(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -111,7 +106,7 @@ def customer_value_ranking(spark: SparkSession, source: SourceLike) -> DataFrame
     """Rank all paying customers by value, with their decile and the cumulative share of revenue."""
     value = F.col("lifetime_value_usd")
     payers = materialize(read_lifetime_value(spark, source).where(value > 0).select("customer_id", value))
-    scans = {"value_rank": running_total(F.lit(1)), "usd_so_far": running_total(exact(value))}
+    scans = {"value_rank": running_total(F.lit(1)), "usd_so_far": running_money(exact(value))}
     ranked = scan_in_order(payers.withColumn("descending", -value), [], ["descending", "customer_id"], scans)
     count, total = payers.agg(F.count("*")).scalar(), payers.agg(exact_sum(value)).scalar()
     return ranked.select(
@@ -133,10 +128,10 @@ def running_customer_value(spark: SparkSession, source: SourceLike) -> DataFrame
         ["order_date", "order_id"],
         {
             "order_no": running_total(F.lit(1)),
-            "usd_so_far": running_total(F.col("usd")),
+            "usd_so_far": running_money(F.col("usd")),
             "previous_date": last_before(F.col("order_date")),
         },
-        fold=[F.sum(exact()).alias("usd")],
+        fold=[sum_totals(exact()).alias("usd")],
         sized_by=read_order_owners(spark, source),
     )
     return placed.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import YEAR_DAYS, day_of, month_label, month_start
-from orderloom.functions.money import convert_amount, dollars, exact_sum
+from orderloom.functions.money import convert_amount, dollars, exact_sum, sum_totals
 from orderloom.functions.orders import SYSTEM_ERROR, has_status, in_home_currency
 from orderloom.functions.values import is_missing, or_zero
 from orderloom.operators.calendar import with_trailing
@@ -23,7 +23,7 @@ def revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
     the eight groupings shuffle words rather than one row per customer each.
     """
     dimensions = ["month", "currency", "status"]
-    totals = [F.sum("fact_rows").alias("fact_rows"), F.sum("usd").alias("usd")]
+    totals = [F.sum("fact_rows").alias("fact_rows"), sum_totals("usd").alias("usd")]
     subsets = [["word", *kept] for size in range(4) for kept in combinations(dimensions, size)]
     cells = (
         read_facts(spark, source)
@@ -59,21 +59,20 @@ def daily_revenue_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
         .groupBy(day_of("order_date").alias("order_day"))
         .agg(F.count("*").alias("fact_rows"), exact_sum().alias("usd_total"))
     )
-    total = F.sum("usd_total")
     trailing = with_trailing(
         days,
         "order_day",
         YEAR_DAYS,
         lambda between: {
-            "usd_7d": total.over(between(-6, 0)),
-            "usd_28d": total.over(between(-27, 0)),
-            "usd_year_before": total.over(between(-YEAR_DAYS, -YEAR_DAYS)),
+            "usd_7d": sum_totals("usd_total", between(-6, 0)),
+            "usd_28d": sum_totals("usd_total", between(-27, 0)),
+            "usd_year_before": sum_totals("usd_total", between(-YEAR_DAYS, -YEAR_DAYS)),
         },
     )
     this_month = Window.partitionBy(month_start("order_day")).orderBy("order_day")
     amounts = ["usd_total", "usd_7d", "usd_28d", "usd_month_to_date", "usd_year_before"]
     return (
-        trailing.withColumn("usd_month_to_date", total.over(this_month))
+        trailing.withColumn("usd_month_to_date", sum_totals("usd_total", this_month))
         .where(F.isnotnull("order_day"))
         .select("order_day", "fact_rows", *[dollars(name).alias(name) for name in amounts])
     )

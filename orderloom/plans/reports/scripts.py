@@ -16,11 +16,12 @@ RAW_TABLES = ("raw_customers", "raw_orders", "exchange_rates")
 RAW_AND_LOADED_BY_STATUS = """
     WITH raw AS (SELECT status, count(*) AS raw_rows FROM raw_orders GROUP BY status),
     loaded AS (
-        SELECT status, count(*) AS fact_rows, sum(try_cast(usd_amount AS DECIMAL(38, 4))) AS usd
-        FROM fct_orders
+        SELECT status, count(*) AS fact_rows,
+            sum(if(huge = 0, usd_amount, 0)::DECIMAL(38, 4)) AS usd, sum(huge) AS huge
+        FROM (SELECT *, if(abs(usd_amount) < 1e18, 0, usd_amount) AS huge FROM fct_orders)
         GROUP BY status
     )
-    SELECT raw.status, raw_rows, coalesce(fact_rows, 0) AS fact_rows, double(usd) AS usd_total
+    SELECT raw.status, raw_rows, coalesce(fact_rows, 0) AS fact_rows, double(usd) + huge AS usd_total
     FROM raw LEFT JOIN loaded ON raw.status <=> loaded.status;
 """
 

@@ -1,4 +1,5 @@
 -- The order facts, with the outcome of their rate lookup, their day and their dollars as a decimal.
+-- The statements that add up this decimal hold for totals below 10**34.
 SELECT
     o.*,
     round_even(o.total_amount * coalesce(q.rate, 1) * 10000, 0) / 10000 AS usd_amount,

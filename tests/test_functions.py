@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions import contacts, dates, money, values
-from tests.helpers import columns_frame, tuples
+from orderloom.plans.reports.lifetime_value import customer_lifetime_value
+from orderloom.plans.reports.revenue import revenue_cube
+from orderloom.plans.reports.scripts import sql_over_named_tables
+from tests.helpers import columns_frame, tuples, write_shop
 
 
 def evaluate(spark, expression, **columns):
@@ -66,6 +69,12 @@ def test_sums_are_exact_and_half_cents_round_away_from_zero(spark):
     assert evaluate(spark, total, usd=[-1.005]) == [-1.01]
 
 
+def test_sums_include_amounts_of_any_size(any_session):
+    total = money.dollars(money.exact_sum("usd"))
+    cases = {(1e35, 5.0): 1e35, (9e33, 9e33): 1.8e34, (1e35, 5.25, -1e35): 5.25, (np.inf, 5.0): np.inf}
+    assert {usd: evaluate(any_session, total, usd=usd)[0] for usd in cases} == cases
+
+
 def test_percentages_round_halves_up(spark):
     parts = list(range(2001))
     wanted = [float((Decimal(part) / 20).quantize(Decimal("0.1"), ROUND_HALF_UP)) for part in parts]
@@ -85,3 +94,17 @@ def test_every_short_email_is_judged_by_the_rule(spark):
 def test_names_compare_without_case_accents_order_or_padding(spark):
     names = ["Zo\u00eb Ash", " ASH,\tZoe\u0308 ", "...", None]
     assert evaluate(spark, contacts.comparable_name("name"), name=names) == ["ash zoe", "ash zoe", None, None]
+
+
+@pytest.mark.parametrize(
+    "job, total",
+    [
+        (customer_lifetime_value, "lifetime_value_usd"),
+        (revenue_cube, "usd_total"),
+        (sql_over_named_tables, "usd_total"),
+    ],
+)
+def test_a_huge_amount_shows_in_the_reports(spark, tmp_path, job, total):
+    orders = [(number, 1, "2024-01-01", amount, "USD", None) for number, amount in enumerate([1e35, 5.0])]
+    source = write_shop(tmp_path, raw_customers=[(1, None, None, None, None)], raw_orders=orders)
+    assert job(spark, source).first()[total] == pytest.approx(1e35)
