@@ -1,6 +1,5 @@
 """Fitting small models to large tables. The rows stay distributed; only coefficients come back."""
 
-import logging
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
@@ -13,10 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.session import cached
 
-log = logging.getLogger(__name__)
-
-_MIN_EXAMPLES_PER_FEATURE = 10
-_RIDGE = 1e-4
+_MAX_ITERATIONS = 500
 # Sums of doubles vary in their last bits with the partitioning; rounding keeps a refit identical.
 _COEFFICIENT_PLACES = 6
 
@@ -24,37 +20,43 @@ _DIFFERENCE_STEP = 1e-3
 _MAX_PASSES = 200
 
 
-def fit_chance(examples: DataFrame, outcome: Column, features: Sequence[Column], weight: Column | int = 1) -> Column:
-    """Fit a logistic regression, and return the expression for the chance of ``outcome``.
+def fit_chance(examples: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:
+    """Fit a ridge logistic regression, and return the expression for the chance of ``outcome``.
 
-    With too few examples, or only one outcome among them, every row gets the overall rate.
+    Without examples, or with only one outcome among them, every row gets the smoothed overall rate.
+    A fit that does not converge raises an error.
     """
-    with cached(_training_rows(examples, outcome, features, weight, F.lit(0.0))) as training:
-        seen = _summary(training, len(features))
-        if not seen.can_learn:
+    with cached(_training_rows(examples, outcome, features, 1, F.lit(0.0))) as training:
+        seen = _summary(training)
+        if not seen.varies:
             return F.lit((seen.events + 1) / (seen.guessed + 2))
-        model = LogisticRegression(regParam=_RIDGE, weightCol="weight").fit(training)
+        model = LogisticRegression(regParam=seen.ridge, maxIter=_MAX_ITERATIONS).fit(training)
+        _require_convergence(model.summary.totalIterations)
     return 1 / (1 + F.exp(-_linear_predictor(model, features)))
 
 
 def fit_count(
     examples: DataFrame, count: Column, features: Sequence[Column], rough_guess: Column, weight: Column | int = 1
 ) -> Column:
-    """Fit a Poisson regression that corrects a positive ``rough_guess``; return the expected ``count``.
+    """Fit a ridge Poisson regression that corrects a positive ``rough_guess``; return the expected ``count``.
 
-    With too few examples, or if the solver does not converge, one overall factor corrects all rows.
+    Without examples, or with only one count among them, one overall factor corrects all rows.
+    A fit that does not converge raises an error.
     """
     with cached(_training_rows(examples, count, features, weight, F.log(rough_guess))) as training:
-        seen = _summary(training, len(features))
-        if seen.can_learn:
-            regression = GeneralizedLinearRegression(
-                family="poisson", regParam=_RIDGE, weightCol="weight", offsetCol="offset"
-            )
-            model = regression.fit(training)
-            if model.summary.numIterations < regression.getMaxIter():
-                return rough_guess * F.exp(_linear_predictor(model, features))
-            log.warning("The Poisson regression did not converge; its features are ignored")
-    return rough_guess * round((seen.events + 1) / (seen.guessed + 1), _COEFFICIENT_PLACES)
+        seen = _summary(training)
+        if not seen.varies:
+            return rough_guess * round((seen.events + 1) / (seen.guessed + 1), _COEFFICIENT_PLACES)
+        model = GeneralizedLinearRegression(
+            family="poisson", regParam=seen.ridge, maxIter=_MAX_ITERATIONS, weightCol="weight", offsetCol="offset"
+        ).fit(training)
+        _require_convergence(model.summary.numIterations)
+    return rough_guess * F.exp(_linear_predictor(model, features))
+
+
+def _require_convergence(iterations: int) -> None:
+    if iterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the regression did not converge within {_MAX_ITERATIONS} iterations")
 
 
 def _training_rows(
@@ -68,9 +70,11 @@ def _training_rows(
     )
 
 
-def _summary(training: DataFrame, feature_count: int) -> Row:
+def _summary(training: DataFrame) -> Row:
+    """The ridge weighs as much as one example, so it steadies a small shop's fit and fades in a large one's."""
     return training.selectExpr(
-        f"min(label) < max(label) AND sum(weight) >= {_MIN_EXAMPLES_PER_FEATURE * feature_count} AS can_learn",
+        "min(label) < max(label) AS varies",
+        "1 / greatest(count(*), 1) AS ridge",
         "coalesce(sum(weight * label), 0) AS events",
         "coalesce(sum(weight * exp(offset)), 0) AS guessed",
     ).first()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import YEAR_DAYS, calendar_days, day_literal, day_of
 from orderloom.functions.orders import CANCELLED, COMPLETED, PENDING, has_currency_code, has_status, raw_order_day
-from orderloom.functions.values import flag, is_missing, is_positive, or_zero
+from orderloom.functions.values import finite, flag, is_missing, is_positive, or_zero
 from orderloom.operators.fitting import fit_chance
 from orderloom.operators.joins import lookup_join
 from orderloom.plans.inputs import read_facts, read_order_owners
@@ -26,7 +26,7 @@ def infer_missing_currency(spark: SparkSession, source: SourceLike, *, cutoff: s
     """Guess the currency of orders that lack one, and of the orders from ``cutoff`` on as a test.
 
     Naive Bayes weighs how often the customer has used a currency against how usual the size of the
-    amount is in it. The customer's usual and second currency compete with the commonest for that size.
+    amount is in it. All of the customer's currencies compete with the commonest for that size.
     """
     columns = ["order_id", "customer_id", "order_date", "total_amount", "currency"]
     orders = read_table(spark, source, "raw_orders").where(is_positive("total_amount")).select(*columns)
@@ -43,7 +43,7 @@ def infer_missing_currency(spark: SparkSession, source: SourceLike, *, cutoff: s
     # There is at most one row per three-letter code.
     totals = dict(by_size.groupBy("currency").sum("uses").collect())
     commonest = F.lit(max(sorted(totals), key=totals.get, default=None))
-    best = F.greatest(scored(F.get("habits", 0)), scored(F.get("habits", 1)), "usual")["currency"]
+    best = F.greatest(F.array_max(F.transform("habits", scored)), "usual")["currency"]
     asked = lookup_join(orders.where(F.col("is_test") | is_missing("currency")), _habits(usage), ["customer_id"])
     return lookup_join(asked, _currencies_by_size(by_size, sum(totals.values())), ["size"]).select(
         *columns, "is_test", F.coalesce(best, commonest).alias("predicted_currency")
@@ -70,16 +70,12 @@ def predict_order_cancellation(spark: SparkSession, source: SourceLike, *, cutof
         cancelled = or_zero(F.col("cancelled") - flag(counted & has_status(CANCELLED)))
         others = or_zero(F.col("settled") - flag(counted))
         rate = (cancelled + _PRIOR_SETTLED_ORDERS * usual) / (others + _PRIOR_SETTLED_ORDERS)
-        value = F.least(F.greatest("usd_amount", F.lit(0.0)), F.lit(1e15))
+        value = finite(F.greatest("usd_amount", F.lit(0.0)))
         return lookup_join(orders, records, ["customer_id"], sized_by=owners).withColumns(
             {"habit": F.log(rate / (1 - rate)), "size": F.log1p(value)}
         )
 
-    # Rounded to tenths, any number of training orders folds into a few thousand weighted cases.
-    features = ["habit", "size"]
-    rounded = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in features]
-    cases = with_features(settled, F.lit(True)).groupBy("status", *rounded).count()
-    chance = fit_chance(cases, has_status(CANCELLED), [F.col(name) for name in features], F.col("count"))
+    chance = fit_chance(with_features(settled, F.lit(True)), has_status(CANCELLED), [F.col("habit"), F.col("size")])
     recent = facts.where(~is_past & F.col("status").isin(COMPLETED, CANCELLED, PENDING))
     return with_features(recent, F.lit(False)).select(
         "order_id", "customer_id", "order_date", "usd_amount", "status", chance.alias("cancel_probability")
@@ -93,7 +89,7 @@ def forecast_daily_orders(
 
     The shop's level over the last four weeks is moved on as it moved a year ago and shaped by the
     weekday pattern. Each currency gets its share of the last quarter, which is steadier than its
-    own daily counts.
+    own daily counts. So the model looks at the last 392 days: 52 weeks, and the four before them.
     """
     day, facts = F.col("day"), F.col("count")
     counts = materialize(

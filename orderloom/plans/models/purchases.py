@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_days, day_literal
-from orderloom.functions.money import dollars_or_zero, exact_sum
+from orderloom.functions.money import dollars_or_zero, exact_sum, sum_totals
+from orderloom.functions.values import finite, or_zero
 from orderloom.operators.fitting import fit_chance, fit_count
 from orderloom.plans.inputs import read_facts
 from orderloom.sources.scratch import materialize
@@ -16,10 +17,6 @@ from orderloom.sources.tables import SourceLike
 
 # A new buyer's pace starts at one order in this many days and then follows their own history.
 _PRIOR_GAP_DAYS = 90
-# Placeholder dates such as 1970-01-01 must not make an account look decades old.
-_OLDEST_ACCOUNT_DAYS = 5 * 365
-# Keeps the prediction finite for a buyer unlike any that the model has seen.
-_GREATEST_SPEEDUP = 5
 
 
 def predict_repeat_purchase(
@@ -51,7 +48,7 @@ def predict_customer_value(
     weight = 1 / F.greatest(_pace(), F.lit(1))
     orders = fit_count(earlier, F.col("orders_ahead"), _features(), at_usual_pace, weight)
     order_value = (F.col("usd_in_year") + F.col("past_usd") / F.col("past_orders")) / (F.col("orders_in_year") + 1)
-    predicted = F.least(orders, _GREATEST_SPEEDUP * at_usual_pace) * F.greatest(order_value, F.lit(0.0))
+    predicted = finite(orders * F.greatest(order_value, F.lit(0.0)))
     return current.select("customer_id", "past_usd", "actual_usd", predicted.alias("predicted_usd"))
 
 
@@ -62,37 +59,50 @@ def _snapshots(facts: DataFrame, cutoff: str, horizon_days: int) -> tuple[DataFr
     ago = F.col("days_before_cutoff") - F.col("days_back")
     past, last_year, ahead = ago > 0, ago.between(1, 365), ago.between(1 - horizon_days, 0)
 
+    def orders(period: Column) -> Column:
+        return or_zero(F.sum(F.when(period, F.col("orders"))))
+
     def usd(period: Column) -> Column:
-        return dollars_or_zero(exact_sum(F.when(period, F.col("usd_amount"))))
+        return dollars_or_zero(sum_totals(F.when(period, F.col("usd"))))
 
+    # Totalled by day first, even the busiest account is no longer than the calendar.
     snapshots = materialize(
         facts.where(F.isnotnull("customer_id"))
-        .withColumn("days_before_cutoff", calendar_days("order_date", day_literal(cutoff)))
+        .groupBy("customer_id", calendar_days("order_date", day_literal(cutoff)).alias("days_before_cutoff"))
+        .agg(F.count("*").alias("orders"), exact_sum().alias("usd"))
         .withColumn("days_back", F.explode(F.lit([horizon_days, 0])))
         .groupBy("customer_id", "days_back")
         .agg(
-            F.count_if(past).alias("past_orders"),
+            orders(past).alias("past_orders"),
             F.min(F.when(past, ago)).alias("recency_days"),
-            F.least(F.max(ago), F.lit(_OLDEST_ACCOUNT_DAYS)).alias("age_days"),
-            F.count_if(ago.between(1, 90)).alias("orders_in_quarter"),
-            F.count_if(last_year).alias("orders_in_year"),
-            F.count_if(ahead).alias("orders_ahead"),
+            F.count_if(past).alias("order_days"),
+            F.sort_array(F.collect_list(F.when(past, ago))).alias("days"),
+            orders(ago.between(1, 90)).alias("orders_in_quarter"),
+            orders(last_year).alias("orders_in_year"),
+            orders(ahead).alias("orders_ahead"),
             usd(past).alias("past_usd"),
             usd(last_year).alias("usd_in_year"),
             usd(ahead).alias("actual_usd"),
         )
         .where(F.col("past_orders") > 0)
+        .withColumn("median_gap", _median_gap(F.col("days")))
+        .drop("days")
     )
     return snapshots.where(F.col("days_back") > 0), snapshots.where(F.col("days_back") == 0)
 
 
+def _median_gap(days: Column) -> Column:
+    """The lower median of the gaps between sorted days, with the prior gap as one more."""
+    gaps = F.transform(days, lambda day, place: F.coalesce(day - F.get(days, place - 1), F.lit(_PRIOR_GAP_DAYS)))
+    return F.get(F.sort_array(gaps), F.shiftright(F.size(days) - 1, 1))
+
+
 def _pace() -> Column:
-    """Orders per day while the buyer was active."""
-    active_days = F.greatest(F.col("age_days") - F.col("recency_days"), F.lit(0))
-    return F.col("past_orders") / (active_days + _PRIOR_GAP_DAYS)
+    """Orders per day. By the median gap, neither a long history nor a placeholder date like 1970-01-01 distorts it."""
+    return F.col("past_orders") / F.col("order_days") / F.col("median_gap")
 
 
 def _features() -> list[Column]:
     orders_missed = _pace() * (F.col("recency_days") - 1)
-    measures = ["recency_days", "age_days", "past_orders", "orders_in_quarter", "orders_in_year", orders_missed]
-    return [F.log(_pace()), *[F.log1p(measure) for measure in measures]]
+    measures = ["recency_days", "orders_in_quarter", "orders_in_year", orders_missed]
+    return [F.log(_pace()), 1 / F.col("order_days"), *[F.log1p(measure) for measure in measures]]

@@ -1,20 +1,21 @@
 """The predictive jobs: held-out accuracy, blindness to the future, and odd or scarce data."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import has_currency_code, raw_order_day
+from orderloom.operators import fitting
 from orderloom.operators.fitting import maximize
 from orderloom.plans.models.dropout import fit_repeat_buying_model, projected_value_by_recency
 from orderloom.plans.models.orders import forecast_daily_orders, infer_missing_currency, predict_order_cancellation
 from orderloom.plans.models.purchases import predict_customer_value, predict_repeat_purchase
 from orderloom.plans.models.segments import segment_customers
 from orderloom.sources.tables import read_table
-from tests.helpers import assert_same, expected, messy_tables, write_shop
+from tests.helpers import assert_same, expected, frame, messy_tables, write_shop
 
 # For each job: the statement for the columns that SQL can state, and the range of the prediction.
 OUTLINES = {
@@ -106,6 +107,46 @@ def test_cancellations_are_ranked_and_calibrated_well(result, name):
     assert abs(rows.cancel_probability.mean() - cancelled.mean()) <= 0.03
 
 
+def orders_every(gap, customer_id, first_ago, last_ago=1):
+    days = [date(2024, 7, 1) - timedelta(ago) for ago in range(last_ago, first_ago + 1, gap)]
+    return [(None, customer_id, str(day), 100.0, "USD", "COMPLETED") for day in days]
+
+
+def test_equal_habits_predict_alike_however_long_the_history(spark, shop):
+    habits = orders_every(30, -1, 4 * 365) + orders_every(30, -2, 10 * 365) + orders_every(30, -3, 4 * 365)
+    habits.append((None, -3, "1970-01-01", 100.0, "USD", "COMPLETED"))
+    orders = read_table(spark, shop, "raw_orders").union(frame(spark, "raw_orders", habits))
+    source = {"raw_orders": orders, "exchange_rates": read_table(spark, shop, "exchange_rates")}
+    values = [row.predicted_usd for row in predict_customer_value(spark, source).where("customer_id < 0").collect()]
+    assert len(values) == 3 and max(values) < 1.05 * min(values) and 350 < min(values) < 700
+
+
+def test_a_small_shop_gets_a_fitted_model(spark, tmp_path):
+    orders = [order for buyer in range(3) for order in orders_every(20 + buyer, buyer, 900)]
+    orders += [order for buyer in range(3, 6) for order in orders_every(20 + buyer, buyer, 1800, 1643)]
+    rows = predict_repeat_purchase(spark, write_shop(tmp_path, raw_orders=orders)).collect()
+    assert len(rows) == 6 and all(abs(row.probability - (row.recency_days == 1)) < 0.25 for row in rows)
+
+
+def test_a_fit_that_does_not_converge_fails(spark, shop, monkeypatch):
+    monkeypatch.setattr(fitting, "_MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        predict_customer_value(spark, shop)
+
+
+def test_amounts_that_differ_only_slightly_are_told_apart_in_training(spark, tmp_path):
+    outcomes = [(100.0, "USD", "COMPLETED"), (101.0, "USD", "CANCELLED")]
+    orders = [(n, n, "2024-01-01" if n > 1 else "2024-08-01", *outcomes[n % 2]) for n in range(60)]
+    rows = sorted(predict_order_cancellation(spark, write_shop(tmp_path, raw_orders=orders)).collect())
+    assert rows[0].cancel_probability < 0.2 and rows[1].cancel_probability > 0.8
+
+
+def test_a_customers_third_currency_can_win(spark, tmp_path):
+    uses = [(1, 20.0, "USD")] * 30 + [(1, 20.0, "EUR")] * 20 + [(1, 9000.0, "JPY")] * 10 + [(2, 9000.0, "KRW")] * 50
+    orders = [(None, buyer, "2024-01-01", amount, code, None) for buyer, amount, code in [*uses, (1, 9000.0, None)]]
+    assert infer_missing_currency(spark, write_shop(tmp_path, raw_orders=orders)).first().predicted_currency == "JPY"
+
+
 def test_most_held_out_currencies_are_guessed(result):
     rows = result(infer_missing_currency).to_pandas().query("is_test")
     assert (rows.predicted_currency == rows.currency).mean() >= 0.7
