@@ -10,6 +10,8 @@ from orderloom.functions import ColumnOrName, column
 
 # 52 weeks, so that the day a year before is the same weekday.
 YEAR_DAYS = 364
+# How dates that the load cannot read are most often written.
+OTHER_DATE_LAYOUTS = ("DD.MM.YYYY", "MM/DD/YYYY")
 
 # Spark's cast alone would also take "2023", "2023-5-1", padded text, zone offsets and year zero.
 _ISO_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?\z"

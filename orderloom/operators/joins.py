@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import find_hot_keys
+from orderloom.operators.skew import HotKeys, KeySketch, find_hot_keys
 
 MAX_BROADCAST_BYTES = "spark.orderloom.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -47,7 +47,7 @@ def lookup_join(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | KeySketch | None = None,
 ) -> DataFrame:
     """:func:`join_on` for ``rows`` in which one key, or null, may hold a large part of the table.
 
@@ -68,7 +68,7 @@ def salted_join(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | KeySketch | None = None,
 ) -> DataFrame:
     """:func:`join_on` by shuffle, with the rows of each hot key spread over several tasks.
 
@@ -76,21 +76,36 @@ def salted_join(
     because it leaves a join alone when one side comes straight from an aggregation on the join key.
 
     Hot keys are looked for in ``rows``, or in ``sized_by`` where that is a cheaper table with a
-    similar spread of keys. Which keys count as hot never changes the result.
+    similar spread of keys, or a sketch that several joins share. Which keys count as hot never changes
+    the result.
     """
     options = {"null_safe": null_safe, "condition": condition}
     hot = None if rows.isStreaming else find_hot_keys(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how, **options)
+    return join_on(*_with_salt(rows, lookup, hot), [*keys, "_salt"], how, **options).drop("_salt")
 
+
+def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left outer join whose hot keys lie on the right: every parent with each of its children, or alone."""
+    children = children.where(F.isnotnull(key))
+    hot = find_hot_keys(children, [key])
+    if hot is None:
+        return join_on(parents, children, [key])
+    salted, copied = _with_salt(children.withColumn("_is_child", F.lit(True)), parents, hot)
+    # A hot parent has children, so a copy of it that met none of them does not count.
+    return join_on(copied, salted, [key, "_salt"]).where(F.col("_is_child") | ~hot.test()).drop("_salt", "_is_child")
+
+
+def _with_salt(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The rows with one ``_salt`` each, and the lookup rows with every salt that their key has."""
     # Unlike a hash of the row, the partition id separates exact copies. Unlike a random number, it
     # comes out the same when a lost task is run again.
     salt = F.when(hot.test(), F.spark_partition_id() % hot.tasks).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot.test(), hot.tasks - 1).otherwise(0))
     # Keys must have the same type on both sides to have the same hash.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(every_salt))
-    return join_on(salted, copied, [*keys, "_salt"], how, **options).drop("_salt")
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in hot.columns})
+    return rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(every_salt))
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:

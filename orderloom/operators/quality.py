@@ -1,6 +1,6 @@
 """Building blocks of data-quality audits, for any table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +33,22 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup_join(children, distinct_keys(parents, key), [key], "left_anti")
 
 
-def defect_counts(rows: DataFrame, total: str, defects: Mapping[str, Column]) -> DataFrame:
-    """One row from one pass: the row count as ``total``, and a ``<name>_count`` per defect.
+def defect_counts(rows: DataFrame, total: str, defects: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
+    """One row from one pass, or one ``per`` group: the row count as ``total``, and a ``<name>_count`` per defect.
 
     An empty table has no defects to count, so those columns are then null.
     """
     counts = [F.sum(flag(defect)).alias(f"{name}_count") for name, defect in defects.items()]
-    return rows.agg(F.count("*").alias(total), *counts)
+    return rows.groupBy(*per).agg(F.count("*").alias(total), *counts)
 
 
 def value_distribution(rows: DataFrame, value: str, count: str) -> DataFrame:
     """Each distinct ``value`` with its rows as ``count`` and as ``pct``, most frequent first."""
-    counts = rows.groupBy(value).agg(F.count("*").alias(count))
+    return with_percentages(rows.groupBy(value).agg(F.count("*").alias(count)))
+
+
+def with_percentages(counts: DataFrame) -> DataFrame:
+    """Rows of a value and its count, with the count's share as ``pct``, largest first."""
+    value, count = counts.columns
     total = counts.agg(F.sum(count)).scalar()
     return counts.withColumn("pct", percent(count, total)).orderBy(F.desc(count), value)

@@ -1,36 +1,71 @@
 """Repeatable random samples of a fixed size per stratum."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_on, lookup_join
 from orderloom.operators.ranking import top_per_group
+from orderloom.sources.scratch import materialize
 
+_CELL_BITS = 12
+# Three numbers a cell, so that this many are a broadcast of 24 MB.
+_MAX_BROADCAST_CELLS = 1_000_000
 
-def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
+
+def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int, count_as: str | None = None) -> DataFrame:
     """Draw ``size`` rows from every stratum without replacement, or all of a smaller one.
 
-    Each row waits an exponentially distributed time, and the shortest waits win. The waits come
-    from a hash of the seed and the row's content, so neither input order nor a retried task changes
-    the sample. Exact copies must still wait independently. They are counted, and only the ``size``
-    shortest of their waits are generated: while ``k`` copies are waiting, the time to the next one
-    is exponential with rate ``k`` (Rényi, 1953).
+    A hash of the seed and the row's content cuts each stratum into 4,096 cells. The draws are shared
+    out among the cells by their counts alone, and the cells that got any are cut again while they are
+    large. Only the rows of the last ones are shuffled. Every row has the same chance, exact copies
+    too, and neither input order nor a retried task changes the sample. ``count_as`` names an added
+    column with the stratum's size.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(F.lit(seed), *rows.columns, *[F.isnull(name) for name in rows.columns])
+    hashed = rows.withColumn("_content", content)
+
+    def cell(bits: int) -> Column:
+        leading = F.shiftrightunsigned("_content", 64 - bits) if bits else F.lit(0)
+        return F.xxhash64(stratum, F.isnull(stratum), F.lit(bits), leading)
+
+    def counted(candidates: DataFrame, part: Column, *carried: str) -> DataFrame:
+        return candidates.groupBy("_cell", "_draws", part.alias("_part"), *carried).agg(F.count("*").alias("_rows"))
+
+    bits = _CELL_BITS
+    parts = materialize(counted(hashed.withColumns({"_cell": cell(0), "_draws": F.lit(size)}), cell(bits), stratum))
+    sizes = parts.groupBy(stratum).agg(F.sum("_rows").alias(count_as or "_rows"))
+    while True:
+        lucky = materialize(_draw(parts, size, seed).groupBy("_part", "_rows").count().toDF("_cell", "_rows", "_draws"))
+        n_cells, largest = lucky.agg(F.count("*"), F.max("_rows")).first()
+        placed, draws = hashed.withColumn("_cell", cell(bits)), lucky.drop("_rows")
+        if n_cells <= _MAX_BROADCAST_CELLS:
+            candidates = join_on(placed, F.broadcast(draws), ["_cell"], "inner")
+        else:
+            candidates = lookup_join(placed, draws, ["_cell"], "inner")
+        bits += _CELL_BITS
+        if (largest or 0) <= 1 << _CELL_BITS or bits > 3 * _CELL_BITS:
+            break
+        parts = counted(candidates, cell(bits))
+    drawn = _draw(counted(candidates, F.col("_content"), *rows.columns), size, seed).select(*rows.columns)
+    return join_on(drawn, sizes, [stratum], null_safe=True) if count_as else drawn
+
+
+def _draw(parts: DataFrame, most_draws: int, seed: int) -> DataFrame:
+    """Make each ``_cell``'s ``_draws`` from its parts' ``_rows``, and return a part once for each that it wins.
+
+    Each row waits an exponentially distributed time, and the shortest waits win. Only a part's first waits
+    are generated: while ``k`` of its rows are waiting, the time to the next is exponential with rate ``k``
+    (Rényi, 1953).
     """
-    copies = F.col("_copies")
 
     def gap_before(turn: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_content", turn), 11)
-        return -F.log((bits + 1) / 2.0**53) / (copies - turn + 1)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_part", turn), 11)
+        return -F.log((bits + 1) / 2.0**53) / (F.col("_rows") - turn + 1)
 
-    # The hash skips nulls, so it is also told where they are.
-    content = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
-    first, turn = F.lit(1), F.col("_turn")
-    all_gaps = F.aggregate(F.sequence(first, turn), F.lit(0.0), lambda wait, earlier: wait + gap_before(earlier))
-    candidates = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", content)
-        .withColumn("_turn", F.explode(F.sequence(first, F.least(copies, F.lit(size)).cast("int"))))
-        .withColumn("_wait", F.when(turn == first, gap_before(first)).otherwise(all_gaps))
-    )
-    drawn = top_per_group(candidates, [stratum], ["_wait", "_content"], size, "_place")
-    return drawn.select(*rows.columns)
+    first = F.lit(1)
+    contenders = top_per_group(parts, ["_cell"], [gap_before(first), "_part"], most_draws, "_place")
+    turns = contenders.withColumn("_turn", F.explode(F.sequence(first, F.least("_rows", "_draws").cast("int"))))
+    wait = F.sum(gap_before(F.col("_turn"))).over(Window.partitionBy("_cell", "_place").orderBy("_turn"))
+    place = F.row_number().over(Window.partitionBy("_cell").orderBy("_wait", "_part"))
+    return turns.withColumn("_wait", wait).withColumn("_place", place).where("_place <= _draws")

@@ -3,8 +3,9 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
@@ -64,20 +65,52 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     return found.where(F.col("approx_rows") / F.col("total_rows") >= share)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+class KeySketch:
+    """The hot keys of a table for any number of joins on some ``key_sets``, from at most one pass over it."""
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self._rows, self._key_sets = rows, key_sets
+
+    def hot_keys(self, keys: Sequence[str]) -> HotKeys | None:
+        """As :func:`find_hot_keys`. A value that is hot in one of the key sets counts as hot in all."""
+        if not self._hot:
+            return None
+        top_share = len(self._key_sets) * max(key.approx_rows / key.total_rows for key in self._hot)
+        tasks = math.ceil(2 * top_share * shuffle_partitions(self._rows.sparkSession))
+        return HotKeys(keys, [key.value for key in self._hot], tasks)
+
+    @cached_property
+    def _hot(self) -> list[Row]:
+        spark = self._rows.sparkSession
+        min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_HOT_KEY_MIN_ROWS)))
+        share = max(1 / shuffle_partitions(spark), _SMALLEST_HOT_SHARE) / len(self._key_sets)
+        hashes = self._rows.select(F.explode(F.array(*[F.xxhash64(*keys) for keys in self._key_sets])).alias("hash"))
+        return frequent_values(hashes, F.col("hash"), share).where(F.col("approx_rows") >= min_rows).collect()
+
+
+def find_hot_keys(rows: DataFrame | KeySketch, keys: Sequence[str]) -> HotKeys | None:
     """The keys that hold more than one shuffle task's fair share of ``rows``, if there are any.
 
     By that definition there are at most twice as many as there are tasks, whatever the data.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_HOT_KEY_MIN_ROWS)))
-    frequent = frequent_values(rows, F.xxhash64(*keys), max(1 / partitions, _SMALLEST_HOT_SHARE))
-    hot = frequent.where(F.col("approx_rows") >= min_rows).collect()
-    if not hot:
-        return None
-    top_share = max(key.approx_rows / key.total_rows for key in hot)
-    return HotKeys(keys, [key.value for key in hot], math.ceil(2 * top_share * partitions))
+    return (rows if isinstance(rows, KeySketch) else KeySketch(rows, keys)).hot_keys(keys)
+
+
+def aggregate_versions(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate each key's distinct rows, which have their number of copies in ``count``.
+
+    That would take one shuffle to find the distinct rows and another to group them. Only hot keys
+    take both; the others are shuffled once, by key.
+    """
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*hashed.columns).count().groupBy("_hash", *keys).agg(*aggregates).drop("_hash")
+
+    # Spark would shuffle again after a partitioning on doubles, so the rows go by the keys' hash.
+    hashed, hot = rows.withColumn("_hash", F.xxhash64(*keys)), find_hot_keys(rows, keys)
+    if hot is None:
+        return aggregated(hashed.repartition("_hash"))
+    return aggregated(hashed.where(~hot.test()).repartition("_hash")).union(aggregated(hashed.where(hot.test())))
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

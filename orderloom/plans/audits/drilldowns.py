@@ -8,9 +8,9 @@ from orderloom.functions.money import dollars, exact_sum
 from orderloom.functions.orders import COMPLETED, has_currency_code, has_status, order_defects, raw_order_day
 from orderloom.functions.values import flag, is_missing, is_positive, percent
 from orderloom.operators import quality
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import join_children, lookup_join
 from orderloom.operators.skew import sort_evenly
-from orderloom.plans.inputs import read_dimension, read_facts
+from orderloom.plans.inputs import read_dimension, read_facts, read_order_owners
 from orderloom.sources.tables import SourceLike, read_table
 
 
@@ -106,15 +106,10 @@ def totals_by_currency_and_status(spark: SparkSession, source: SourceLike) -> Da
 
 
 def lifetime_value_lines(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """List the facts behind each customer's lifetime value; a customer without any appears once.
-
-    This is a left outer join whose hot keys lie on the right, where they cannot be split. So the
-    matches and the unmatched customers are found separately.
-    """
+    """List the facts behind each customer's lifetime value; a customer without any appears once."""
     customers = read_dimension(spark, source).select("customer_id", "full_name")
     facts = read_facts(spark, source).select("customer_id", "order_id", "usd_amount")
-    matched = lookup_join(facts, customers, ["customer_id"], "inner")
-    return quality.orphans(customers, facts, "customer_id").unionByName(matched, allowMissingColumns=True)
+    return join_children(customers, facts, "customer_id")
 
 
 def account_age_at_order(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -131,4 +126,4 @@ def facts_before_current_signup(spark: SparkSession, source: SourceLike) -> Data
 def _facts_with_signup(spark: SparkSession, source: SourceLike) -> DataFrame:
     facts = read_facts(spark, source).select("order_id", "customer_id", "order_date")
     signups = read_dimension(spark, source).select("customer_id", "signup_date")
-    return lookup_join(facts, signups, ["customer_id"], "inner")
+    return lookup_join(facts, signups, ["customer_id"], "inner", sized_by=read_order_owners(spark, source))

@@ -7,13 +7,12 @@ from orderloom.functions.dates import coerce_timestamp, days_between
 from orderloom.functions.orders import SYSTEM_ERROR, has_status, order_defects, raw_order_day
 from orderloom.functions.values import divide_up, is_missing, is_positive, or_zero
 from orderloom.operators.calendar import with_trailing
-from orderloom.operators.joins import join_on, lookup_join
+from orderloom.operators.joins import lookup_join
 from orderloom.operators.quality import defect_counts, orphans, value_distribution, without_nan
 from orderloom.operators.quantiles import order_statistics
 from orderloom.operators.sampling import sample_per_stratum
-from orderloom.operators.skew import sort_evenly, sort_findings
+from orderloom.operators.skew import aggregate_versions, repeat_rows, sort_evenly, sort_findings
 from orderloom.sources.schemas import ORDER
-from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 
 
@@ -36,12 +35,12 @@ def audit_orders_before_signup(spark: SparkSession, source: SourceLike) -> DataF
     gap is null. Orders are tried against a customer's distinct signup texts only, and the copies
     are brought back for the hits.
     """
-    records = read_table(spark, source, "raw_customers").select("customer_id", "signup_date")
+    records = read_table(spark, source, "raw_customers").groupBy("customer_id", "signup_date").count()
     orders = _orders(spark, source).select("order_id", "customer_id", "order_date")
     is_early = F.col("order_date") < F.col("signup_date")
-    early = lookup_join(orders, records.distinct(), ["customer_id"], "inner", condition=is_early)
+    early = lookup_join(orders, records, ["customer_id"], "inner", condition=is_early)
     gap = days_between(coerce_timestamp("order_date"), coerce_timestamp("signup_date"))
-    pairs = lookup_join(materialize(early), records, records.columns, "inner").withColumn("days_before_signup", gap)
+    pairs = repeat_rows(early, F.col("count")).drop("count").withColumn("days_before_signup", gap)
     return sort_evenly(pairs, F.desc_nulls_last("days_before_signup"), "order_id")
 
 
@@ -71,16 +70,13 @@ def audit_duplicate_order_ids(spark: SparkSession, source: SourceLike) -> DataFr
     A ``version_count`` of 1 means plain copies; more means that the rows contradict each other.
     """
     identified = without_nan(_orders(spark, source).where(F.isnotnull("order_id")))
-    versions = identified.groupBy(*ORDER).count()
-    return (
-        versions.groupBy("order_id")
-        .agg(
-            F.sum("count").alias("occurrence_count"),
-            F.count("*").alias("version_count"),
-            F.sum(F.when(is_positive("total_amount"), F.col("count")).otherwise(0)).alias("loadable_count"),
-        )
-        .where(F.col("occurrence_count") > 1)
-    )
+    return aggregate_versions(
+        identified,
+        ["order_id"],
+        F.sum("count").alias("occurrence_count"),
+        F.count("*").alias("version_count"),
+        F.sum(F.when(is_positive("total_amount"), F.col("count")).otherwise(0)).alias("loadable_count"),
+    ).where(F.col("occurrence_count") > 1)
 
 
 def audit_double_charges(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -90,17 +86,14 @@ def audit_double_charges(spark: SparkSession, source: SourceLike) -> DataFrame:
         .where(is_positive("total_amount") & F.isnotnull("order_id") & F.isnotnull("customer_id"))
         .select("customer_id", raw_order_day().alias("order_day"), "currency", "total_amount", "order_id")
         .where(F.isnotnull("order_day"))
-        .distinct()
-    )
-    return (
-        charges.groupBy("customer_id", "order_day", "currency", "total_amount")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.min("order_id").alias("first_order_id"),
-            F.max("order_id").alias("last_order_id"),
-        )
-        .where(F.col("order_count") > 1)
     )
+    return aggregate_versions(
+        charges,
+        ["customer_id", "order_day", "currency", "total_amount"],
+        F.count("*").alias("order_count"),
+        F.min("order_id").alias("first_order_id"),
+        F.max("order_id").alias("last_order_id"),
+    ).where(F.col("order_count") > 1)
 
 
 def audit_amount_outliers(spark: SparkSession, source: SourceLike, *, factor: float = 20.0) -> DataFrame:
@@ -163,9 +156,7 @@ def sample_orders_for_review(
 
     ``weight`` is the number of orders that a drawn row stands for.
     """
-    orders = without_nan(_orders(spark, source))
-    strata = orders.groupBy("status").agg(F.count("*").alias("stratum_rows"))
-    drawn = join_on(sample_per_stratum(orders, "status", size, seed), strata, ["status"], null_safe=True)
+    drawn = sample_per_stratum(without_nan(_orders(spark, source)), "status", size, seed, count_as="stratum_rows")
     return drawn.withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size)))
 
 

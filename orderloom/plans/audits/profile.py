@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import coerce_timestamp, date_in_layout
+from orderloom.functions.dates import OTHER_DATE_LAYOUTS, coerce_timestamp, date_in_layout
 from orderloom.functions.sketches import distinct_estimate, distinct_sketch
 from orderloom.functions.values import or_zero
 from orderloom.operators.joins import lookup_join, mark_matches
@@ -42,7 +42,7 @@ def profile_raw_columns(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def recover_unreadable_dates(
-    spark: SparkSession, source: SourceLike, *, layouts: Sequence[str] = ("DD.MM.YYYY", "MM/DD/YYYY")
+    spark: SparkSession, source: SourceLike, *, layouts: Sequence[str] = OTHER_DATE_LAYOUTS
 ) -> DataFrame:
     """List the date texts that are present but load as null, and read those in a known layout.
 

@@ -8,6 +8,7 @@ from orderloom.functions.orders import SYSTEM_ERROR, has_status, raw_order_day
 from orderloom.functions.values import is_missing, is_positive
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.quality import repeated_keys, without_nan
+from orderloom.operators.skew import KeySketch
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -15,14 +16,19 @@ ACCEPTED_ORDERS = "accepted_orders"
 QUARANTINED_ORDERS = "quarantined_orders"
 
 
-def with_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``reasons`` to raw orders: the rules that a row breaks, comma-separated, or ``''``."""
+def with_reasons(orders: DataFrame, customers: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add ``reasons`` to raw orders: the rules that a row breaks, comma-separated, or ``''``.
+
+    An id must be unique ``among`` all orders, if those given are only some of them.
+    """
     signups = customers.groupBy("customer_id").agg(
         F.min(day_of(coerce_timestamp("signup_date"))).alias("_first_signup"),
         F.count("*").alias("_records"),
     )
-    enriched = lookup_join(orders, signups, ["customer_id"])
-    enriched = lookup_join(enriched, repeated_keys(orders, "order_id"), ["order_id"], sized_by=orders)
+    repeated = repeated_keys(orders if among is None else among, "order_id")
+    sketch = KeySketch(orders, ["customer_id"], ["order_id"])
+    enriched = lookup_join(orders, signups, ["customer_id"], sized_by=sketch)
+    enriched = lookup_join(enriched, repeated, ["order_id"], sized_by=sketch)
     rules = {
         "bad_id": F.isnull("order_id") | F.isnotnull("occurrence_count"),
         "bad_amount": ~is_positive("total_amount"),

@@ -1,6 +1,6 @@
 """The standard audits of customers and orders as one job."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
 from operator import or_
 
@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import order_defects
+from orderloom.functions.values import or_zero
+from orderloom.operators.joins import lookup_join
+from orderloom.operators.quality import defect_counts, with_percentages, without_nan
 from orderloom.plans.audits import customers, orders
 from orderloom.session import in_parallel
 from orderloom.sources.frames import literal_frame
+from orderloom.sources.schemas import ORDER
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
@@ -29,9 +33,11 @@ STANDARD_AUDITS = (
     orders.audit_order_quality,
     orders.audit_status_distribution,
 )
-# These list whole orders that have one of the common defects, so one scan can serve them all.
+_CUSTOMER_AUDITS = STANDARD_AUDITS[:5]
 _DEFECT_LISTINGS = (orders.audit_invalid_amounts, orders.audit_missing_order_date, orders.audit_missing_currency)
 
+Results = dict[Callable, DataFrame]
+
 
 def audit_suite(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
     """Run the twelve standard audits, store each result under its name, and count their rows.
@@ -42,22 +48,45 @@ def audit_suite(spark: SparkSession, source: SourceLike, target: str | None = No
     tables = {name: read_table(spark, source, name) for name in ("raw_customers", "raw_orders")}
     warehouse = Warehouse(spark, target)
 
-    def list_defects() -> list[tuple[str, int]]:
-        defective = materialize(tables["raw_orders"].where(reduce(or_, order_defects().values())))
-        return _stage_audits(warehouse, _DEFECT_LISTINGS, {"raw_orders": defective})
+    def stage(audit: Callable, result: DataFrame) -> tuple[str, int]:
+        written = Observation()
+        warehouse.replace(audit.__name__, result.observe(written, F.count("*").alias("rows")))
+        return audit.__name__, written.get["rows"]
+
+    def run(audits: Callable[[dict[str, DataFrame]], Results]) -> list[tuple[str, int]]:
+        return in_parallel(spark, *[partial(stage, *found) for found in audits(tables).items()])
 
-    others = [audit for audit in STANDARD_AUDITS if audit not in _DEFECT_LISTINGS]
-    listed, rest = in_parallel(spark, list_defects, lambda: _stage_audits(warehouse, others, tables))
+    counts = in_parallel(spark, *[partial(run, group) for group in (_of_customers, _order_listings, _order_summaries)])
     warehouse.commit()
-    return literal_frame(spark, sorted(listed + rest), "audit_name string, result_rows bigint")
+    return literal_frame(spark, sorted(sum(counts, [])), "audit_name string, result_rows bigint")
 
 
-def _stage_audits(warehouse: Warehouse, audits: Sequence[Callable], source: SourceLike) -> list[tuple[str, int]]:
-    """Run audits side by side, stage their results, and give each one's name and number of rows."""
+def _of_customers(tables: dict[str, DataFrame]) -> Results:
+    return {audit: audit(tables["raw_customers"].sparkSession, tables) for audit in _CUSTOMER_AUDITS}
+
+
+def _order_listings(tables: dict[str, DataFrame]) -> Results:
+    """One scan and one join set aside the few orders that any of five audits can list."""
+    spark = tables["raw_orders"].sparkSession
+    accounts = tables["raw_customers"].groupBy("customer_id").agg(
+        F.max("signup_date").alias("last_signup"), F.count("*").alias("records")
+    )
+    is_orphan, is_early = F.isnull("records"), F.col("order_date") < F.col("last_signup")
+    joined = lookup_join(tables["raw_orders"].select(*ORDER), accounts, ["customer_id"])
+    suspects = materialize(joined.where(reduce(or_, [is_orphan, is_early, *order_defects().values()])))
+    early = tables | {"raw_orders": suspects.where(is_early)}
+    return {
+        orders.audit_orders_before_signup: orders.audit_orders_before_signup(spark, early),
+        orders.audit_orphan_orders: without_nan(suspects.where(is_orphan).select(*ORDER).drop("currency")),
+        **{audit: audit(spark, {"raw_orders": suspects}) for audit in _DEFECT_LISTINGS},
+    }
 
-    def stage(audit: Callable[..., DataFrame]) -> tuple[str, int]:
-        written = Observation()
-        warehouse.replace(audit.__name__, audit(warehouse.spark, source).observe(written, F.count("*").alias("rows")))
-        return audit.__name__, written.get["rows"]
 
-    return in_parallel(warehouse.spark, *[partial(stage, audit) for audit in audits])
+def _order_summaries(tables: dict[str, DataFrame]) -> Results:
+    """One aggregate, the defects per status, holds both summaries."""
+    per_status = materialize(defect_counts(tables["raw_orders"], "total_orders", order_defects(), per=["status"]))
+    totals = per_status.agg(*[F.sum(name).alias(name) for name in per_status.columns[1:]])
+    return {
+        orders.audit_order_quality: totals.withColumn("total_orders", or_zero("total_orders")),
+        orders.audit_status_distribution: with_percentages(per_status.selectExpr("status", "total_orders order_count")),
+    }

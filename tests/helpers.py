@@ -1,10 +1,14 @@
 """Building small shops on disk, and comparing results."""
 
+import json
 import math
 import random
+import tempfile
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -108,6 +112,30 @@ def _close(got, want):
     return got == want
 
 
+@contextmanager
+def measured(spark):
+    """Gives the ``rows_read`` and ``rows_shuffled`` inside the block, from Spark's event log, once it has ended."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().split("\n")[:-1])
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def messy_tables(seed=1):
     """A small shop, all of it made up, that draws from so few values that they tie and collide.
 

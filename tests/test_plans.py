@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import MAX_BROADCAST_BYTES, lookup_join
 from orderloom.operators.ordered import running_total, scan_in_order
 from orderloom.operators.skew import sort_evenly
-from orderloom.plans.audits import customers, drilldowns, orders
+from orderloom.plans.audits import customers, drilldowns, orders, quarantine, suite
 from orderloom.plans.inputs import read_dimension, read_facts
 from orderloom.plans.load import steps
 from orderloom.plans.reports.lifetime_value import customer_lifetime_value, running_customer_value
+from orderloom.sources.tables import read_table
+from tests.helpers import measured
 
 
 @pytest.fixture
@@ -99,3 +101,25 @@ def test_no_task_gets_a_key_that_holds_half_of_the_rows(as_if_huge, operator):
 def test_sorted_results_come_in_order_with_null_as_the_lowest_value(spark, shop, job, keys):
     ranks = job(spark, shop).toArrow().to_pandas()[list(keys)].rank(na_option="top")
     assert ranks.equals(ranks.sort_values(list(keys), ascending=list(keys.values()), ignore_index=True))
+
+
+@pytest.mark.parametrize(
+    "job, scans, shuffles",
+    [
+        (orders.sample_orders_for_review, 2.5, 0.5),
+        (orders.audit_duplicate_order_ids, 2.1, 1.1),
+        (orders.audit_double_charges, 2.1, 1.1),
+        (suite.audit_suite, 4.8, 1.8),
+        (quarantine.quarantine_orders, 3.4, 3.2),
+        (drilldowns.lifetime_value_lines, 2.2, 1.3),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_how_often_orders_are_read_and_shuffled_if_only_rates_are_broadcast(spark, test_data, job, scans, shuffles):
+    session, source = spark.newSession(), str(test_data / "sf0.1")
+    session.conf.set(MAX_BROADCAST_BYTES, "120000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with measured(session) as work:
+        job(session, source).write.format("noop").mode("append").save()
+    n_orders = read_table(session, source, "raw_orders").count()
+    assert work.rows_read / n_orders < scans and work.rows_shuffled / n_orders < shuffles
