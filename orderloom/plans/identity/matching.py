@@ -3,20 +3,23 @@
 Two accounts agree or not on each of four fields, which gives sixteen patterns. The model needs to
 know how many of all possible pairs show each pattern. No pair is formed for that: the pairs that
 agree on a set of fields follow from the sizes of the groups that share those values. The same
-groups then yield the pairs whose pattern makes a match likely.
+groups are then scored, by their pattern and by how common their values are, and only the likely
+ones are expanded into pairs.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import comparable_email, comparable_name, comparable_phone
 from orderloom.functions.dates import day_of
 from orderloom.functions.values import flag
 from orderloom.operators.joins import lookup_join
+from orderloom.operators.quality import repeated_keys
+from orderloom.operators.skew import KeySketch
 from orderloom.plans.identity.resolution import email_typo_pairs
 from orderloom.plans.inputs import read_dimension
 from orderloom.sources.frames import literal_frame
@@ -72,10 +75,10 @@ def fit_match_model(pair_counts: np.ndarray) -> MatchModel:
     return model
 
 
-def learn_match_weights(spark: SparkSession, source: SourceLike, *, max_holders: int = 20) -> DataFrame:
-    """Show how much agreement and disagreement on each field says about two accounts, in bits."""
-    accounts = _comparable_accounts(read_dimension(spark, source), max_holders)
-    model = fit_match_model(_pairs_per_pattern(_groups(accounts)))
+def learn_match_weights(spark: SparkSession, source: SourceLike, *, accounts_per_person: int = 5) -> DataFrame:
+    """Show how much agreement on an uncommon value, and disagreement, say about two accounts, in bits."""
+    groups = _groups(_comparable_accounts(read_dimension(spark, source)))
+    model = fit_match_model(_pairs_per_pattern(groups, accounts_per_person))
     rows = [
         (field, same, other, math.log2(same / other), math.log2((1 - same) / (1 - other)))
         for field, same, other in zip(FIELDS, model.if_same.tolist(), model.if_different.tolist())
@@ -85,39 +88,59 @@ def learn_match_weights(spark: SparkSession, source: SourceLike, *, max_holders:
 
 
 def match_customers_probabilistically(
-    spark: SparkSession, source: SourceLike, *, min_probability: float = 0.1, max_holders: int = 20
+    spark: SparkSession, source: SourceLike, *, min_probability: float = 0.1, accounts_per_person: int = 5
 ) -> DataFrame:
-    """Score pairs of accounts that are likely one person, most likely first, for review.
+    """Score all pairs of accounts that agree on something and reach ``min_probability``, most likely first.
 
-    Accounts that share a telling set of values are each paired with the smallest id among them. So
-    every likely account is listed, and the list grows with the accounts rather than their square.
+    The more accounts share a value, the less agreeing on it says: holders beyond the ``accounts_per_person``
+    that one person plausibly has are evidence that strangers share it. A crowd thus falls below any
+    probability above 0, and is never expanded into pairs.
     """
-    accounts = _comparable_accounts(read_dimension(spark, source), max_holders)
+    if not 0 < min_probability <= 1:
+        raise ValueError("min_probability must be above 0 and at most 1")
+    accounts = _comparable_accounts(read_dimension(spark, source))
     groups = _groups(accounts)
-    model = fit_match_model(_pairs_per_pattern(groups))
-    telling = F.col("pattern").isin(_PATTERNS[1:][model.probabilities()[1:] >= min_probability].tolist())
-
-    anchors = groups.where(telling).select("pattern", "values", F.col("first_id").alias("customer_a"))
-    members = lookup_join(_memberships(accounts).where(telling), anchors, ["pattern", "values"], "inner")
-    anchored = members.selectExpr("customer_a", "customer_id AS customer_b").where("customer_a < customer_b")
-    pairs = materialize(anchored.distinct())
-    for side in ("a", "b"):
-        record = accounts.select(F.col("customer_id").alias(f"customer_{side}"), F.struct(*FIELDS).alias(side))
-        pairs = lookup_join(pairs, record, [f"customer_{side}"], "inner")
+    model = fit_match_model(_pairs_per_pattern(groups, accounts_per_person))
+    scored = _scored(groups.where("pattern > 0"), model, accounts.count(), accounts_per_person)
+    likely = materialize(scored.where(F.col("match_probability") >= min_probability))
+    members = materialize(lookup_join(_memberships(accounts), likely, ["pattern", "values"], "inner"))
 
+    one = members.withColumnsRenamed({"customer_id": "customer_a", "fields": "a"})
+    other = members.selectExpr("pattern", "values", "customer_id AS customer_b", "fields AS b")
     agreements = {field: (F.col(f"a.{field}") == F.col(f"b.{field}")).eqNullSafe(True) for field in FIELDS}
+    # A pair is in the group of every part of its pattern, and is scored in that of the whole.
     pattern = sum(flag(agrees) * 2**bit for bit, agrees in enumerate(agreements.values()))
+    pairs = one.join(other, ["pattern", "values"]).where("customer_a < customer_b").where(F.col("pattern") == pattern)
     return pairs.select(
         "customer_a",
         "customer_b",
         *[agrees.alias(f"{field}_agrees") for field, agrees in agreements.items()],
-        F.get(F.lit(model.weights().tolist()), pattern).alias("match_weight"),
-        F.get(F.lit(model.probabilities().tolist()), pattern).alias("match_probability"),
+        "match_weight",
+        "match_probability",
     ).orderBy(F.desc("match_weight"), "customer_a", "customer_b")
 
 
-def _comparable_accounts(dimension: DataFrame, max_holders: int) -> DataFrame:
-    """Each account's fields in comparable form: stock contacts blanked, email typos spelt alike."""
+def _scored(groups: DataFrame, model: MatchModel, n_accounts: int, accounts_per_person: int) -> DataFrame:
+    """The weight and probability of the pairs that agree on just a group's values."""
+    weight = F.get(F.lit(model.weights().tolist()), "pattern")
+    for bit, (field, usual) in enumerate(zip(FIELDS, model.if_different.tolist())):
+        among_strangers = (F.col(f"{field}_holders") - accounts_per_person) / max(n_accounts, 1)
+        weight -= F.when(_agrees_on(bit), F.log2(F.greatest(among_strangers / usual, F.lit(1.0)))).otherwise(0)
+    # A crowd's fields agree together rather than independently. So the odds are also no better than those
+    # of meeting one of the person's own accounts in the group, and not a stranger's.
+    prior = math.log2(model.match_share / (1 - model.match_share))
+    strangers = F.col("accounts") - accounts_per_person
+    weight = F.least(weight, F.when(strangers > 0, F.log2((accounts_per_person - 1) / strangers) - prior))
+    probability = 1 / (1 + F.pow(2.0, -prior - weight))
+    return groups.select("pattern", "values", weight.alias("match_weight"), probability.alias("match_probability"))
+
+
+def _agrees_on(bit: int) -> Column:
+    return F.bit_get("pattern", F.lit(bit)) == 1
+
+
+def _comparable_accounts(dimension: DataFrame) -> DataFrame:
+    """Each account's fields in comparable form, email typos spelt alike, and each value's number of holders."""
     plain = materialize(
         dimension.where(F.isnotnull("customer_id")).select(
             "customer_id",
@@ -127,14 +150,14 @@ def _comparable_accounts(dimension: DataFrame, max_holders: int) -> DataFrame:
             day_of("signup_date").alias("signup"),
         )
     )
-    accounts = plain
-    for contact in ("email", "phone"):
-        stock = plain.groupBy(contact).count().where(F.col("count") > max_holders)
-        marked = lookup_join(accounts, stock, [contact], sized_by=plain)
-        accounts = marked.withColumn(contact, F.when(F.isnull("count"), F.col(contact))).drop("count")
     spellings = email_typo_pairs(plain).groupBy(F.col("email_b").alias("email")).agg(F.min("email_a").alias("usual"))
-    respelt = lookup_join(accounts, materialize(spellings), ["email"])
-    return materialize(respelt.withColumn("email", F.coalesce("usual", "email")).drop("usual"))
+    respelt = lookup_join(plain, materialize(spellings), ["email"])
+    spelt = materialize(respelt.withColumn("email", F.coalesce("usual", "email")).drop("usual"))
+    accounts, sketch = spelt, KeySketch(spelt, *([field] for field in FIELDS))
+    for field in FIELDS:
+        holders = repeated_keys(spelt, field).withColumnRenamed("occurrence_count", f"{field}_holders")
+        accounts = lookup_join(accounts, holders, [field], sized_by=sketch)
+    return materialize(accounts)
 
 
 def _memberships(accounts: DataFrame) -> DataFrame:
@@ -144,8 +167,8 @@ def _memberships(accounts: DataFrame) -> DataFrame:
         fields = [field for field, agreed in zip(FIELDS, agrees) if agreed]
         filled = " AND ".join(["true", *[f"{field} IS NOT NULL" for field in fields]])
         hashes.append(f"if({filled}, xxhash64({', '.join(['0', *fields])}), NULL)")
-    listed = accounts.selectExpr("customer_id", f"posexplode(array({', '.join(hashes)})) AS (pattern, values)")
-    return listed.where(F.isnotnull("values"))
+    patterns = F.expr(f"posexplode(array({', '.join(hashes)})) AS (pattern, values)")
+    return accounts.select("customer_id", F.struct(*FIELDS).alias("fields"), patterns).where(F.isnotnull("values"))
 
 
 def _groups(accounts: DataFrame) -> DataFrame:
@@ -153,13 +176,25 @@ def _groups(accounts: DataFrame) -> DataFrame:
     sized = _memberships(accounts).groupBy("pattern", "values").agg(
         F.count("*").alias("accounts"), F.min("customer_id").alias("first_id")
     )
-    return materialize(sized.where(F.col("accounts") > 1))
+    holders = accounts.drop(*FIELDS).withColumnRenamed("customer_id", "first_id")
+    return materialize(sized.where(F.col("accounts") > 1).join(holders, "first_id"))
+
 
+def _pairs_per_pattern(groups: DataFrame, accounts_per_person: int) -> np.ndarray:
+    """How many pairs agree on exactly each pattern's fields, by inclusion and exclusion.
 
-def _pairs_per_pattern(groups: DataFrame) -> np.ndarray:
-    """How many pairs agree on exactly each pattern's fields, by inclusion and exclusion."""
-    ordered_pairs = F.expr("sum(cast(accounts AS decimal(18, 0)) * (accounts - 1))")
-    at_least = {pattern: int(n) // 2 for pattern, n in groups.groupBy("pattern").agg(ordered_pairs).collect()}
+    One stock email would outweigh all others. So the pairs of a contact together agree no more often
+    than those of one person's accounts can.
+    """
+    if accounts_per_person < 2:
+        raise ValueError("accounts_per_person must be at least 2")
+    share = F.lit(1.0)
+    for contact in ("email", "phone"):
+        holders = F.col(f"{contact}_holders")
+        own = F.least(accounts_per_person * (accounts_per_person - 1) / holders / (holders - 1), F.lit(1.0))
+        share *= F.when(_agrees_on(FIELDS.index(contact)), own).otherwise(1.0)
+    pairs = F.sum((share * F.col("accounts") * (F.col("accounts") - 1) / 2).cast("decimal(30,6)"))
+    at_least = dict(groups.groupBy("pattern").agg(pairs).collect())
     exactly = [
         sum((-1) ** (wider ^ pattern).bit_count() * n for wider, n in at_least.items() if wider & pattern == pattern)
         for pattern in _PATTERNS.tolist()

@@ -2,12 +2,14 @@
 
 import random
 from datetime import date, timedelta
+from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
 
 from orderloom.plans.identity.matching import learn_match_weights, match_customers_probabilistically
-from tests.helpers import messy_tables, write_shop
+from orderloom.sources.tables import read_table
+from tests.helpers import frame, messy_tables, write_shop
 
 PEOPLE, SECOND_ACCOUNTS, SECOND_ID = 3000, 300, 100_000
 
@@ -56,17 +58,33 @@ def test_an_email_says_more_than_a_name_and_a_signup_day_next_to_nothing(spark,
 
 def test_odd_records_give_valid_pairs(any_session, tmp_path):
     source = write_shop(tmp_path, **messy_tables())
-    pairs = match_customers_probabilistically(any_session, source, min_probability=0).collect()
+    pairs = match_customers_probabilistically(any_session, source, min_probability=1e-9).collect()
     assert pairs and len({pair[:2] for pair in pairs}) == len(pairs)
     assert all(pair.customer_a < pair.customer_b and 0 <= pair.match_probability <= 1 for pair in pairs)
 
 
-def test_a_crowd_of_equal_records_gives_one_pair_per_account(spark, tmp_path):
-    crowd = [(number, "Guest", None, None, "2024-01-01") for number in range(500)]
+def test_four_equal_accounts_give_six_pairs_and_a_crowd_none(spark, tmp_path):
+    four = [(number, "Ida Moss", "ida@x.example", "5550100100", "2023-01-01") for number in range(4)]
+    crowd = [(100 + number, "Guest", "guest@shop.example", "5550000000", "2024-01-01") for number in range(500)]
     others = [(1000 + number, f"Person {number}", None, None, None) for number in range(1000)]
-    source = write_shop(tmp_path, raw_customers=crowd + others)
-    pairs = match_customers_probabilistically(spark, source, min_probability=0)
-    assert sorted(pair[:2] for pair in pairs.collect()) == [(0, number) for number in range(1, 500)]
+    source = write_shop(tmp_path, raw_customers=four + crowd + others)
+    pairs = match_customers_probabilistically(spark, source)
+    assert sorted(pair[:2] for pair in pairs.collect()) == list(combinations(range(4), 2))
+    with pytest.raises(ValueError, match="above 0"):
+        match_customers_probabilistically(spark, source, min_probability=0)
+
+
+def test_a_contact_with_many_holders_is_weaker_evidence_and_not_none(spark, population):
+    shared = [
+        (200_000 + 100 * size + n, "Ola Fen" * size if n < 2 else None, f"desk{'x' * size}@y.example", None, None)
+        for size in (2, 25)
+        for n in range(size)
+    ]
+    customers = read_table(spark, population, "raw_customers").union(frame(spark, "raw_customers", shared))
+    matched = match_customers_probabilistically(spark, {"raw_customers": customers})
+    pairs = matched.where("customer_a > 200000").collect()
+    assert [(pair.customer_a, pair.email_agrees) for pair in pairs] == [(200_200, True), (202_500, True)]
+    assert pairs[0].match_weight > pairs[1].match_weight
 
 
 def test_no_customers_give_no_pairs(spark, tmp_path):
