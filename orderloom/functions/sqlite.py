@@ -10,12 +10,15 @@ _FIELDS = {"%Y": (1, 4), "%m": (6, 2), "%d": (9, 2), "%H": (12, 2), "%M": (15, 2
 def register_date_functions(spark: SparkSession) -> None:
     """Define ``julianday(moment)`` and ``strftime(layout, moment)``; an unreadable moment gives null.
 
-    They are SQL functions, which Spark inlines into the query.
+    They are SQL functions, which Spark inlines into the query. A layout with any code but those for the
+    year, month, day, hour, minute and second fails the query.
     """
     moment = "try_cast(moment AS TIMESTAMP_NTZ)"
     formatted = "layout"
     for code, (start, length) in _FIELDS.items():
         formatted = f"replace({formatted}, '{code}', substr(string({moment}), {start}, {length}))"
+    unknown_code = f"layout RLIKE '%(?![{''.join(code[1] for code in _FIELDS)}])'"
+    formatted = f"if({unknown_code}, raise_error('unsupported strftime code in ' || layout), {formatted})"
     days = f"({moment} - TIMESTAMP_NTZ '1970-01-01')::DECIMAL(20, 6)::DOUBLE / 86400 + {_JULIAN_DAY_OF_1970}"
     define = "CREATE OR REPLACE TEMPORARY FUNCTION"
     spark.sql(f"{define} julianday(moment STRING) RETURNS DOUBLE RETURN {days}")

@@ -6,6 +6,7 @@ from os import PathLike
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.sources import files
 from orderloom.sources.schemas import SOURCE_TABLES, conform, ddl
@@ -14,17 +15,24 @@ from orderloom.sources.warehouse import Warehouse
 CATALOG = "catalog"
 JDBC = "jdbc"
 
-# Left to itself, Spark reads a malformed record as nulls and trims the CSV values that it writes.
+# Left to itself, Spark reads a malformed record as nulls, ends a CSV record at a quoted line break,
+# trims the CSV values that it writes, and leaves the JSON keys of nulls out.
 _FORMAT_DEFAULTS = {
     "csv": {
         "header": "true",
         "escape": '"',
         "mode": "FAILFAST",
+        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    "json": {"mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
 }
+# In CSV an empty field is null and a quoted one is empty text. Spark keeps them apart only if the text
+# that stands for null is something else.
+_READ_DEFAULTS = {"csv": {"nullValue": "\0null"}}
+_JDBC_PARTITIONING = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+_SMALL_TABLES = ("exchange_rates", "rate_corrections")
 _BATCH_LIMITS = ("maxFilesPerTrigger", "maxBytesPerTrigger")
 _DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -36,6 +44,10 @@ class Source:
     ``format`` is a Spark file format, for which ``location`` is a folder that holds each table as
     ``<table>.<format>`` or ``<table>``; or ``catalog``, with a database name; or ``jdbc``, with a
     URL. ``options`` go to Spark's reader. ``names`` maps a table to another name that it has there.
+
+    A CSV file is read by one task, since its values may hold line breaks; the option ``multiLine=false``
+    lifts that. JSON takes an extra pass to learn its keys. JDBC needs Spark's four partitioning options,
+    which apply to all tables but those of rates. An option named ``<table>.<option>`` is for one table.
     """
 
     location: str
@@ -73,7 +85,7 @@ def stream_table(spark: SparkSession, source: SourceLike, table: str) -> DataFra
     if isinstance(source, Mapping):
         return conform(source[table], table)
     source = _external(source, table)
-    options = _options(source)
+    options = _options(source, table)
     if source.format == CATALOG:
         rows = spark.readStream.options(**options).table(_catalog_name(source, table))
         return conform(rows, table)
@@ -98,7 +110,7 @@ def export_table(rows: DataFrame, location: str, format: str = "parquet", **opti
 
     What is at the location already is never overwritten; the export fails instead.
     """
-    writer = rows.write.options(**_options(Source(location, format, options)))
+    writer = rows.write.options(**_FORMAT_DEFAULTS.get(format, {}) | options)
     if format == CATALOG:
         writer.saveAsTable(location)
     else:
@@ -121,19 +133,34 @@ def _external(source: SourceLike, table: str) -> Source:
 
 
 def _load(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    reader = spark.read.options(**_options(source))
+    reader = spark.read.options(**_options(source, table))
     if source.format == CATALOG:
         return reader.table(_catalog_name(source, table))
     if source.format == JDBC:
         return reader.jdbc(source.location, source.names.get(table, table))
+    path = _path(spark, source, table)
     if source.format == "json":
-        # JSON has no header, and inferring its schema would take a pass over all the data.
-        reader = reader.schema(ddl(SOURCE_TABLES[table]))
-    return reader.format(source.format).load(_path(spark, source, table))
-
-
-def _options(source: Source) -> dict[str, str]:
-    return {**_FORMAT_DEFAULTS.get(source.format, {}), **source.options}
+        reader = reader.schema(_json_schema(reader.json(path).schema, table))
+    return reader.format(source.format).load(path)
+
+
+def _json_schema(found: StructType, table: str) -> StructType:
+    """The keys that the records have: the declared ones with their types, then any others as inferred."""
+    declared = StructType.fromDDL(ddl(SOURCE_TABLES[table]))
+    if not found.fields:
+        return declared
+    present = [column for column in declared if column.name in found.names]
+    return StructType(present + [column for column in found if column.name not in declared.names])
+
+
+def _options(source: Source, table: str) -> dict[str, str]:
+    shared = {key: value for key, value in source.options.items() if key.split(".")[0] not in SOURCE_TABLES}
+    own = {key.split(".", 1)[1]: value for key, value in source.options.items() if key.startswith(f"{table}.")}
+    if source.format == JDBC and table in _SMALL_TABLES:
+        shared = {key: value for key, value in shared.items() if key not in _JDBC_PARTITIONING}
+    elif source.format == JDBC and not all(option in shared | own for option in _JDBC_PARTITIONING):
+        raise ValueError(f"reading {table} by JDBC in parallel needs the options {', '.join(_JDBC_PARTITIONING)}")
+    return _FORMAT_DEFAULTS.get(source.format, {}) | _READ_DEFAULTS.get(source.format, {}) | shared | own
 
 
 def _catalog_name(source: Source, table: str) -> str:

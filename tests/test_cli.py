@@ -68,3 +68,9 @@ def test_a_script_written_for_sqlite_keeps_its_table_names_and_date_functions(an
     source = Source(shop, names={"exchange_rates": "rate_corrections"})
     result = sql_over_named_tables(any_session, source, script=script)
     assert tuples(result) == [(2451545.0, 1, None, "10.03.2024 02:30", True, True)]
+
+
+@pytest.mark.parametrize("layout", ["%Y-%W", "%s", "100%"])
+def test_an_unknown_strftime_code_fails_the_query(spark, shop, layout):
+    with pytest.raises(Exception, match="unsupported strftime code"):
+        sql_over_named_tables(spark, shop, script=f"SELECT strftime('{layout}', '2023-05-01')").collect()

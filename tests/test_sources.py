@@ -1,5 +1,6 @@
 """Reading sources in their various forms, and exporting results."""
 
+from collections import Counter
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -7,13 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from orderloom import Source
+from orderloom import Source, Warehouse
+from orderloom.plans.load.refresh import etl_full_refresh
 from orderloom.sources.schemas import MissingColumnsError
 from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.tables import describe, export_table, read_table
-from tests.helpers import assert_same, frame
+from tests.helpers import assert_same, frame, tuples
 
 ORDERS = [(1, 2**40, "2024-01-05", 9.5, " EUR ", 'said "no", twice'), (None, None, None, None, None, "PENDING")]
+ORDERS += [(2, 3, "", 1.0, " ", "two\nlines"), (3, 3, "\\N", 1.0, "null", "a\r\nb\rc"), (None,) * 6]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv", "json"])
@@ -24,6 +27,31 @@ def test_an_exported_table_reads_back_with_its_declared_types(spark, tmp_path, f
     assert_same(read_table(spark, source, "raw_orders"), orders)
 
 
+@pytest.mark.parametrize("file_format", ["orc", "csv", "json"])
+def test_the_sample_tables_survive_every_format(spark, shop, tmp_path, file_format):
+    for table in ("raw_customers", "raw_orders", "exchange_rates"):
+        original = read_table(spark, shop, table)
+        export_table(original, str(tmp_path / table), file_format)
+        read_back = read_table(spark, Source(str(tmp_path), file_format), table)
+        assert Counter(map(repr, tuples(read_back))) == Counter(map(repr, tuples(original)))
+
+
+def test_json_keeps_extra_keys_and_fails_on_a_missing_one_before_any_commit(spark, tmp_path, target):
+    (tmp_path / "exchange_rates.json").write_text('{"bank": 7, "currency": "EUR", "rate_to_usd": 1, "date": null}')
+    (tmp_path / "raw_customers.json").write_text("")
+    (tmp_path / "raw_orders.json").write_text('{"order_id":1,"customer_id":1,"order_date":"","currency":""}')
+    source = Source(str(tmp_path), "json")
+    assert tuples(read_table(spark, source, "exchange_rates")) == [("EUR", 1.0, None, 7)]
+    with pytest.raises(MissingColumnsError, match="total_amount"):
+        etl_full_refresh(spark, source, target)
+    assert Warehouse(spark, target).version == 0
+
+
+def test_a_large_database_table_is_not_read_by_one_task(spark):
+    with pytest.raises(ValueError, match="partitionColumn"):
+        read_table(spark, Source("jdbc:example://host/shop", "jdbc"), "raw_orders")
+
+
 def test_catalog_tables_can_be_exported_and_read(spark):
     orders = frame(spark, "raw_orders", ORDERS)
     export_table(orders, "default.web_sales", "catalog")
@@ -38,8 +66,9 @@ def test_an_export_never_overwrites(spark, tmp_path):
 
 def test_reader_options_are_passed_on(spark, tmp_path):
     (tmp_path / "exchange_rates.csv").write_text("date;currency;rate_to_usd\n2024-01-05;EUR;1.1\n")
-    rates = read_table(spark, Source(str(tmp_path), "csv", {"sep": ";"}), "exchange_rates")
-    assert rates.first().asDict() == {"date": "2024-01-05", "currency": "EUR", "rate_to_usd": 1.1}
+    for options in ({"sep": ";"}, {"sep": "|", "exchange_rates.sep": ";", "raw_orders.sep": ","}):
+        rates = read_table(spark, Source(str(tmp_path), "csv", options), "exchange_rates")
+        assert rates.first().asDict() == {"date": "2024-01-05", "currency": "EUR", "rate_to_usd": 1.1}
 
 
 def test_a_malformed_record_fails_the_read(spark, tmp_path):
