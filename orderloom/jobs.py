@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.plans import housekeeping, inputs
 from orderloom.plans.audits import customers, drilldowns, feeds, orders, profile, quarantine, rates, reconcile, suite
-from orderloom.plans.changes import corrections, erasure, history, merges, order_files
+from orderloom.plans.changes import corrections, erasure, history, incremental, merges, order_files, publishing, release
 from orderloom.plans.identity import matching, resolution
 from orderloom.plans.load import counters, gate, ingest, refresh, steps
 from orderloom.plans.models import dropout, purchases, segments
@@ -57,6 +57,10 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
         corrections.restate_fct_orders,
         corrections.backfill_fact_months,
         erasure.erase_deleted_customers,
+        release.release_quarantined_orders,
+        incremental.apply_arrivals,
+        incremental.run_incremental_loads,
+        publishing.publish_warehouse_tables,
     ),
     "Reports": (
         lifetime_value.customer_lifetime_value,
@@ -128,7 +132,7 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
         steps.source_orders,
         steps.parsed_order_dates,
         steps.kept_orders,
-        steps.rates_with_usage,
+        steps.source_rates,
         steps.dollar_ledger,
         steps.orders_with_rate,
         steps.converted_amounts,
@@ -157,6 +161,8 @@ SOURCE_JOBS: dict[str, tuple[Job, ...]] = {
 
 # Each of these is called as job(spark, warehouse).
 WAREHOUSE_JOBS: tuple[Job, ...] = (
+    publishing.publish_tables,
+    refresh.load_run_history,
     housekeeping.show_table,
     housekeeping.diff_fact_versions,
     housekeeping.compact_table,

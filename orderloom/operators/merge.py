@@ -1,21 +1,56 @@
-"""Changing stored tables by key, rewriting only the files that hold one of the keys."""
+"""Changing stored tables by key, at a cost that follows the change and not the table."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderloom.operators.joins import lookup_join
+from orderloom.operators.skew import KeySketch
 from orderloom.sources.warehouse import Warehouse
 
+_MAX_RANGES = 16
+
+
+def near_keys(keys: DataFrame, key: str) -> Column:
+    """A filter that passes all values of ``key`` in ``keys``, and lets Parquet's statistics skip most others.
+
+    It is up to sixteen ranges, parted at the widest gaps, so that a stray id does not stretch one over the
+    whole table. They are found among steps of a thousandth, of which all 64-bit ids have under 90,000.
+    """
+    if not isinstance(keys.schema[key].dataType, IntegralType):
+        return F.lit(True)
+    steps = keys.groupBy(F.floor(1000 * F.asinh(key))).agg(F.min(key), F.max(key)).collect()
+    spans = sorted((low, high) for _, low, high in steps if low is not None)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(spans)})
+    ranges = [F.col(key).between(spans[first][0], spans[after - 1][1]) for first, after in pairwise(cuts)]
+    return reduce(or_, ranges, F.isnull(key) if len(spans) < len(steps) else F.lit(False))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table sorted by the first of the ``keys``' columns that match one of the keys."""
+    return lookup_join(rows.where(near_keys(keys, keys.columns[0])), keys, keys.columns, "left_semi")
+
 
 class KeyedRows:
     """The stored rows whose key is among ``keys``: they can be read, and replaced by others.
 
     ``keys`` holds the key columns and nothing else, each key once; with ``null_safe``, null is a key
-    too. Finding the files reads only those columns of the table.
+    too. Finding the files reads only those columns, and only near the first one's values and in
+    the files whose ``_file`` passes ``only``. Hot keys are looked for at most once.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, keys: DataFrame, *, null_safe: bool = False):
+    def __init__(
+        self, warehouse: Warehouse, table: str, keys: DataFrame, *, null_safe: bool = False, only: Column | str = "true"
+    ):
         self._warehouse, self._table, self._keys, self._null_safe = warehouse, table, keys, null_safe
-        self._files = warehouse.files_holding(table, lambda rows: self._join(rows, "left_semi"))
+        self._near = near_keys(keys, keys.columns[0]) if warehouse.parts(table) else F.lit(False)
+        self._sketch = KeySketch(warehouse.read(table).where(self._near), keys.columns)
+        self._files = warehouse.files_holding(table, lambda rows: self._join(rows.where(only), "left_semi"))
         self._file_rows = warehouse.read(table, self._files)
 
     def read(self) -> DataFrame:
@@ -23,13 +58,18 @@ class KeyedRows:
         return self._join(self._file_rows, "left_semi")
 
     def replace_with(self, rows: DataFrame) -> None:
-        """Stage the table without these keys' rows and with ``rows`` added."""
-        bystanders = self._join(self._file_rows, "left_anti")
-        content = bystanders.unionByName(rows, allowMissingColumns=True)
-        self._warehouse.rewrite(self._table, self._files, content)
+        """Stage the table without these keys' rows and with ``rows`` added; only their files are rewritten."""
+        far = self._file_rows.where(~self._near | self._near.isNull())
+        content = far.unionByName(self._join(self._file_rows, "left_anti")).unionByName(rows, allowMissingColumns=True)
+        self._warehouse.rewrite(self._table, self._files, content, self._keys.columns[0])
+
+    def delete(self) -> None:
+        """Stage the table without these keys' rows."""
+        self.replace_with(self._file_rows.limit(0))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, self._keys, self._keys.columns, how, null_safe=self._null_safe)
+        options = {"null_safe": self._null_safe, "sized_by": self._sketch}
+        return lookup_join(rows.where(self._near), self._keys, self._keys.columns, how, **options)
 
 
 def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:

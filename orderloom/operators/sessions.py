@@ -7,21 +7,25 @@ from orderloom.functions.dates import duration, since_epoch
 from orderloom.operators.joins import lookup_join
 
 
-def with_session_start(events: DataFrame, key: str, at: str, gap_minutes: int, start: str) -> DataFrame:
+def with_session_start(
+    events: DataFrame, key: str, at: str, gap_minutes: int, start: str, until: str | None = None
+) -> DataFrame:
     """Add the column ``start``: the first time in the event's session.
 
     An event continues a session if it follows the previous one by less than the gap. So all events
     in a slot of time as long as the gap share a session, and only one row per slot has to be sorted.
+    With ``until`` an event lasts to that time, so a session found earlier can stand in for its events.
     """
     if gap_minutes < 1:
         raise ValueError("the gap between sessions must be at least one minute")
     seconds = F.floor(since_epoch(at).cast("decimal(20,6)")).cast("long")
     slotted = events.withColumn("_slot", seconds - F.pmod(seconds, F.lit(gap_minutes * 60)))
     in_order = Window.partitionBy(key).orderBy("_slot")
-    continues = F.col("_first") - F.lag("_last").over(in_order) < duration(minutes=gap_minutes)
+    reached = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("_first") - reached < duration(minutes=gap_minutes)
     slots = (
         slotted.groupBy(key, "_slot")
-        .agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+        .agg(F.min(at).alias("_first"), F.max(until or at).alias("_last"))
         .withColumn("_opens", F.when(continues, None).otherwise(F.col("_first")))
         .select(key, "_slot", F.max("_opens").over(in_order).alias(start))
     )

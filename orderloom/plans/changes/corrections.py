@@ -2,27 +2,27 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import coerce_timestamp, month_start
-from orderloom.functions.money import convert_amount, dollars, exact_sum
+from orderloom.functions.money import dollars, exact_sum
 from orderloom.functions.orders import order_month
 from orderloom.functions.values import is_positive
 from orderloom.operators.joins import lookup_join
-from orderloom.operators.merge import KeyedRows
 from orderloom.operators.ranking import first_per_group
-from orderloom.operators.skew import repeat_rows
-from orderloom.plans.cleaning import clean_orders, rate_quotes
+from orderloom.plans.changes.applied import split_by_changed
+from orderloom.plans.changes.erasure import without_erased_ids
+from orderloom.plans.changes.rates import RATE_KEY, orders_behind, revalue
+from orderloom.plans.cleaning import clean_orders, loadable_orders, rate_quotes
 from orderloom.plans.load.refresh import open_loaded
-from orderloom.sources.schemas import CORRECTED_RATES, FCT_ORDERS, ORDER_FILE_MANIFEST, RATE
+from orderloom.sources.parts import month_of_file
+from orderloom.sources.schemas import FACT_RATES, FCT_ORDERS, ORDER_FILE_MANIFEST, RATE
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
 
-_RATE_KEY = ["currency", "order_date"]
 _MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
-_MONTH_FOLDER = re.compile(r"/order_month=([^/]+)/")
 
 
 def apply_corrections(rates: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -37,40 +37,25 @@ def apply_corrections(rates: DataFrame, corrections: DataFrame) -> DataFrame:
     is_correction = F.isnotnull("correction_id")
     usable = is_positive("rate_to_usd") & (F.col("currency") != "") & F.isnotnull("order_date")
     newest_first = [F.desc("published_at"), F.desc("correction_id")]
-    winners = first_per_group(rows.where(is_correction & usable), _RATE_KEY, newest_first)
-    untouched = lookup_join(rows.where(~is_correction), winners.select(_RATE_KEY), _RATE_KEY, "left_anti")
+    winners = first_per_group(rows.where(is_correction & usable), RATE_KEY, newest_first)
+    untouched = lookup_join(rows.where(~is_correction), winners.select(RATE_KEY), RATE_KEY, "left_anti")
     return untouched.unionByName(winners).select(*columns)
 
 
-def rates_in_force(warehouse: Warehouse, source: SourceLike) -> DataFrame:
-    """The source's rates, under the corrections that the stored facts have been given."""
-    rates = read_table(warehouse.spark, source, "exchange_rates").select(*RATE)
-    if CORRECTED_RATES not in warehouse:
-        return rates
-    return apply_corrections(rates, warehouse.read(CORRECTED_RATES).where(F.isnotnull("correction_id")))
-
-
 def restate_fct_orders(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Revalue the stored facts whose rate was corrected, and report the effect per corrected rate.
+    """Revalue the stored facts at the source's rates under all corrections; report the effect per corrected rate.
 
-    The stored rows themselves are revalued, so merged changes and erasures survive. Where a
-    repeated rate had multiplied orders, the copies go; that takes the source's rates to still be
-    repeated as they were at the load. The new rates are stored as ``corrected_rates``.
+    The stored rows themselves are revalued, so merged changes and erasures survive. The result is that of a
+    load at the new rates, also where the source's rates have been revised or repeated since the last one.
+    The new rates are stored as ``fct_orders_rates``.
     """
     warehouse = open_loaded(spark, source, target, FCT_ORDERS)
-    old_rates = rates_in_force(warehouse, source)
-    corrections = read_table(spark, source, "rate_corrections")
-    warehouse.replace(CORRECTED_RATES, apply_corrections(old_rates, corrections))
-
-    keys = materialize(_corrected_keys(old_rates, warehouse.read(CORRECTED_RATES)))
-    affected = KeyedRows(warehouse, FCT_ORDERS, keys.select(_RATE_KEY))
-    before = materialize(lookup_join(affected.read(), keys, _RATE_KEY, "inner"))
-    after = _without_fan_out(before.drop("usd_amount")).withColumn(
-        "usd_amount", convert_amount("total_amount", "_new_rate")
-    )
-    affected.replace_with(after.drop("_new_rate", "_fan_out"))
+    before, rates = warehouse.read(FCT_ORDERS), materialize(_corrected_rates(warehouse, source))
+    revalue(warehouse, rates)
+    # A correction can confirm a rate. It must be remembered all the same, to outrank an older one that comes late.
+    warehouse.replace(FACT_RATES, rates)
     warehouse.commit()
-    return _effect(before, after)
+    return _effect(before, warehouse.read(FCT_ORDERS), rates)
 
 
 def backfill_fact_months(
@@ -84,25 +69,28 @@ def backfill_fact_months(
     """Rebuild a range of months from the raw orders at corrected rates; return totals per month.
 
     The facts are kept in one folder per month, and the files of all other months stay untouched.
-    Files that another job wrote without month folders are sorted into them on the way. As after
-    a full refresh, merges, appends and erasures must be run again to reach the rebuilt months.
+    Orders that the change feed has altered keep their merged state, and erased customers stay erased.
+    Order files must be appended again to reach the rebuilt months.
     """
     if not (_MONTH.fullmatch(first_month) and _MONTH.fullmatch(last_month)) or first_month > last_month:
         raise ValueError(f"expected a range of YYYY-MM months, got {first_month!r} to {last_month!r}")
-    warehouse = Warehouse(spark, target)
-    orders, rates = read_table(spark, source, "raw_orders"), rates_in_force(warehouse, source)
-    if FCT_ORDERS not in warehouse:
-        warehouse.replace(FCT_ORDERS, _by_month(clean_orders(orders, rates)), "order_month")
-        warehouse.commit()
+    warehouse = open_loaded(spark, source, target, FCT_ORDERS)
 
-    def dated_in_range(rows: DataFrame, text: str) -> DataFrame:
+    def in_range(text: str) -> Column:
         # Readable dates sort as text, and a comparison of text is pushed into the file scan.
-        return rows.where(F.col(text).between(f"{first_month}-01", f"{last_month}-32"))
-
-    corrections = dated_in_range(read_table(spark, source, "rate_corrections"), "date")
-    warehouse.replace(CORRECTED_RATES, apply_corrections(rates, corrections))
-    rebuilt = clean_orders(dated_in_range(orders, "order_date"), warehouse.read(CORRECTED_RATES))
-    _replace_months(warehouse, first_month, last_month, rebuilt)
+        return F.col(text).between(f"{first_month}-01", f"{last_month}-32") & coerce_timestamp(text).isNotNull()
+
+    old_rates, corrected = warehouse.read(FACT_RATES), _corrected_rates(warehouse, source)
+    warehouse.replace(FACT_RATES, old_rates.where(~in_range("date")).unionByName(corrected.where(in_range("date"))))
+
+    in_months = month_of_file().between(first_month, last_month)
+    outdated = warehouse.files_holding(FCT_ORDERS, lambda facts: facts.where(in_months))
+    raw = loadable_orders(read_table(spark, source, "raw_orders").where(in_range("order_date")))
+    merged, _ = split_by_changed(warehouse, FCT_ORDERS, warehouse.read(FCT_ORDERS, outdated))
+    _, unchanged = split_by_changed(warehouse, FCT_ORDERS, raw)
+    orders = without_erased_ids(warehouse, unchanged)
+    orders = orders.unionByName(orders_behind(merged, old_rates), allowMissingColumns=True)
+    warehouse.rewrite(FCT_ORDERS, outdated, clean_orders(orders, warehouse.read(FACT_RATES)), fold=False)
     warehouse.forget(ORDER_FILE_MANIFEST)
     warehouse.commit()
 
@@ -120,41 +108,19 @@ def backfill_fact_months(
     )
 
 
-def _corrected_keys(old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
-    """Each corrected key with its ``_new_rate`` and ``_fan_out``, the facts that one order became before."""
-    corrected = rate_quotes(new_rates.where(F.isnotnull("correction_id"))).toDF(*_RATE_KEY, "_new_rate")
-    old_rows = rate_quotes(old_rates).groupBy("currency", "rate_date").count().toDF(*_RATE_KEY, "_fan_out")
-    return corrected.join(old_rows, _RATE_KEY, "left").fillna({"_fan_out": 1})
+def _corrected_rates(warehouse: Warehouse, source: SourceLike) -> DataFrame:
+    """The source's rates under its corrections and those that the stored facts have been given."""
+    rates, corrections = (read_table(warehouse.spark, source, name) for name in ("exchange_rates", "rate_corrections"))
+    earlier = warehouse.read(FACT_RATES).where(F.isnotnull("correction_id"))
+    return apply_corrections(earlier.unionByName(rates.select(*RATE), allowMissingColumns=True), corrections)
 
 
-def _effect(before: DataFrame, after: DataFrame) -> DataFrame:
-    key = ["currency", "rate_date", "new_rate"]
+def _effect(before: DataFrame, after: DataFrame, rates: DataFrame) -> DataFrame:
+    key = ["currency", "rate_date"]
 
     def totals(facts: DataFrame, when: str) -> DataFrame:
-        sums = facts.groupBy(*_RATE_KEY, "_new_rate").agg(F.count("*"), dollars(exact_sum()))
-        return sums.toDF(*key, f"rows_{when}", f"usd_{when}")
-
-    both = totals(before, "before").join(totals(after, "after"), key)
-    return both.select(*key, "rows_before", "rows_after", "usd_before", "usd_after")
-
-
-def _without_fan_out(facts: DataFrame) -> DataFrame:
-    """Keep one in every ``_fan_out`` equal rows: the orders as they were before the rate lookup."""
-    multiplied = facts.where(F.col("_fan_out") > 1).groupBy(*facts.columns).agg(F.count("*").alias("_rows"))
-    orders = repeat_rows(multiplied, F.ceil(F.col("_rows") / F.col("_fan_out"))).drop("_rows")
-    return facts.where(F.col("_fan_out") == 1).unionByName(orders)
-
-
-def _replace_months(warehouse: Warehouse, first: str, last: str, rebuilt: DataFrame) -> None:
-    months = {file: _MONTH_FOLDER.search(file) for file in warehouse.files(FCT_ORDERS)}
-    unsorted = [file for file, month in months.items() if not month]
-    outdated = [file for file, month in months.items() if month and first <= month[1] <= last]
-    in_range = order_month().between(first, last)
-    carried = warehouse.read(FCT_ORDERS, unsorted).where(~in_range)
-    content = carried.unionByName(rebuilt.where(in_range), allowMissingColumns=True)
-    warehouse.rewrite(FCT_ORDERS, unsorted + outdated, _by_month(content), "order_month")
-
+        return facts.groupBy(RATE_KEY).agg(F.count("*"), dollars(exact_sum())).toDF(*key, f"rows_{when}", f"usd_{when}")
 
-def _by_month(facts: DataFrame) -> DataFrame:
-    # Rebalancing gathers each month for few, large files, and splits a large month over many tasks.
-    return facts.withColumn("order_month", order_month()).hint("rebalance", "order_month")
+    corrected = rate_quotes(rates.where(F.isnotnull("correction_id"))).toDF(*key, "new_rate")
+    both = corrected.join(totals(before, "before"), key).join(totals(after, "after"), key)
+    return both.select(*corrected.columns, "rows_before", "rows_after", "usd_before", "usd_after")

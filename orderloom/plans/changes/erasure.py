@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import dollars_or_zero, exact_sum
 from orderloom.functions.values import or_zero
+from orderloom.operators.joins import mark_matches
 from orderloom.operators.merge import KeyedRows, upsert
+from orderloom.plans.changes.applied import against_applied, note_applied
 from orderloom.plans.changes.feeds import is_delete, last_changes
+from orderloom.plans.changes.history import CUSTOMER_HISTORY
+from orderloom.plans.changes.report import LIFETIME_VALUE, stage_report
 from orderloom.plans.load.refresh import open_loaded
 from orderloom.session import in_parallel
 from orderloom.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
+from orderloom.sources.warehouse import Warehouse
 
 ERASURE_RECEIPTS = "erasure_receipts"
 
@@ -20,12 +25,15 @@ def erase_deleted_customers(spark: SparkSession, source: SourceLike, target: str
     """Remove the customers whose last change is a deletion, and return a receipt for each.
 
     Their facts stay, with a null customer id, so revenue totals do not move. A receipt is stored in
-    ``erasure_receipts`` once per deletion and survives reruns. Only the dimension and the facts are
-    changed, and their earlier files hold the customers until they are purged; see ``list_unused_files``.
+    ``erasure_receipts`` once per deletion and survives reruns. The customers also leave the stored
+    lifetime value report and customer history, and no older change can bring them back. Earlier files
+    hold them until they are purged; see ``list_unused_files``.
     """
     warehouse = open_loaded(spark, source, target, DIM_CUSTOMERS, FCT_ORDERS)
     last = last_changes(read_table(spark, source, "customer_updates"), ["customer_id"])
-    closed = materialize(last.where(is_delete()).select("customer_id", F.col("changed_at").alias("erased_at")))
+    deletions = materialize(against_applied(warehouse, DIM_CUSTOMERS, last.where(is_delete())).where("NOT _is_stale"))
+    note_applied(warehouse, DIM_CUSTOMERS, deletions.where("_is_new"))
+    closed = deletions.select("customer_id", F.col("changed_at").alias("erased_at"))
     records = KeyedRows(warehouse, DIM_CUSTOMERS, closed.select("customer_id"))
     facts = KeyedRows(warehouse, FCT_ORDERS, closed.select("customer_id"))
 
@@ -34,14 +42,26 @@ def erase_deleted_customers(spark: SparkSession, source: SourceLike, target: str
     unreceipted = receipts.join(warehouse.read(ERASURE_RECEIPTS), closed.columns, "left_anti")
     in_parallel(
         spark,
-        lambda: records.replace_with(records.read().limit(0)),
+        records.delete,
         lambda: facts.replace_with(facts.read().withColumn("customer_id", F.lit(None).cast("long"))),
         lambda: upsert(warehouse, ERASURE_RECEIPTS, unreceipted, "customer_id"),
     )
+    if CUSTOMER_HISTORY in warehouse:
+        KeyedRows(warehouse, CUSTOMER_HISTORY, closed.select("customer_id")).delete()
+    if LIFETIME_VALUE in warehouse:
+        stage_report(warehouse, closed)
     warehouse.commit()
     return warehouse.read(ERASURE_RECEIPTS)
 
 
+def without_erased_ids(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Orders with a null ``customer_id`` where that customer has been erased from the warehouse."""
+    if ERASURE_RECEIPTS not in warehouse:
+        return orders
+    marked = mark_matches(orders, warehouse.read(ERASURE_RECEIPTS), "customer_id", "_is_erased")
+    return marked.withColumn("customer_id", F.when(~F.col("_is_erased"), F.col("customer_id"))).drop("_is_erased")
+
+
 def _receipts(closed: DataFrame, records: DataFrame, facts: DataFrame) -> DataFrame:
     removed = records.groupBy("customer_id").agg(F.count("*").alias("records"))
     detached = facts.groupBy("customer_id").agg(F.count("*").alias("facts"), exact_sum().alias("usd"))

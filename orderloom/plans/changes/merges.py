@@ -7,27 +7,27 @@ from orderloom.functions.money import dollars
 from orderloom.operators.diff import diff_tables
 from orderloom.operators.joins import distinct_keys, join_on, lookup_join
 from orderloom.operators.merge import KeyedRows
-from orderloom.plans.changes.corrections import rates_in_force
+from orderloom.plans.changes.applied import take_new_changes
 from orderloom.plans.changes.feeds import customers_after, facts_after, last_changes
+from orderloom.plans.changes.rates import revalue, with_new_rates
+from orderloom.plans.changes.report import LIFETIME_VALUE, stage_report
 from orderloom.plans.inputs import read_facts
 from orderloom.plans.load.refresh import open_loaded
-from orderloom.plans.reports.lifetime_value import lifetime_value, order_totals
 from orderloom.session import in_parallel
-from orderloom.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS
+from orderloom.sources.schemas import DIM_CUSTOMERS, FACT_RATES, FCT_ORDERS
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
 
-LIFETIME_VALUE = "customer_lifetime_value"
-
 
 def upsert_dim_customers(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
     """Merge the customer change feed into the stored dimension, and return the dimension.
 
-    A customer's last change removes the row or replaces all of it, even with nulls.
+    A customer's last change removes the row or replaces all of it, even with nulls. The feed may
+    come in parts and in any order: a change older than one merged before has no effect.
     """
     warehouse = open_loaded(spark, source, target, DIM_CUSTOMERS)
-    _merge_customers(warehouse, source)
+    merge_customers(warehouse, read_table(spark, source, "customer_updates"))
     warehouse.commit()
     return warehouse.read(DIM_CUSTOMERS)
 
@@ -36,10 +36,11 @@ def merge_fct_orders(spark: SparkSession, source: SourceLike, target: str | None
     """Merge the order change feed into the stored facts, and return the facts.
 
     An order's last change removes all facts with its id and, unless it is a deletion, adds those
-    that the load would make of it.
+    that the load would make of it. The feed may come in parts and in any order: a change older than
+    one merged before has no effect.
     """
     warehouse = open_loaded(spark, source, target, FCT_ORDERS)
-    _merge_orders(warehouse, source)
+    _merge_orders_and_rates(warehouse, source)
     warehouse.commit()
     return warehouse.read(FCT_ORDERS)
 
@@ -53,20 +54,15 @@ def refresh_lifetime_value(spark: SparkSession, source: SourceLike, target: str
     """
     warehouse = open_loaded(spark, source, target, DIM_CUSTOMERS, FCT_ORDERS)
     if LIFETIME_VALUE not in warehouse:
-        warehouse.replace(LIFETIME_VALUE, _report(warehouse))
+        stage_report(warehouse)
         warehouse.commit()
     previous = warehouse.read(LIFETIME_VALUE)
-    inputs_changed_in = max(warehouse.changed_in(DIM_CUSTOMERS), warehouse.changed_in(FCT_ORDERS))
-    is_outdated = inputs_changed_in > warehouse.changed_in(LIFETIME_VALUE)
-
     customers, owners = in_parallel(
-        spark, lambda: _merge_customers(warehouse, source), lambda: _merge_orders(warehouse, source)
+        spark,
+        lambda: merge_customers(warehouse, read_table(spark, source, "customer_updates")),
+        lambda: _merge_orders_and_rates(warehouse, source),
     )
-    if is_outdated:
-        warehouse.replace(LIFETIME_VALUE, _report(warehouse))
-    else:
-        affected = materialize(distinct_keys(customers.union(owners), "customer_id"))
-        KeyedRows(warehouse, LIFETIME_VALUE, affected).replace_with(_report(warehouse, affected))
+    stage_report(warehouse, customers.union(owners))
     warehouse.commit()
     return _compare_reports(previous, warehouse.read(LIFETIME_VALUE))
 
@@ -96,27 +92,24 @@ def diff_fact_loads(spark: SparkSession, source: SourceLike) -> DataFrame:
     return diff_facts(*in_parallel(spark, lambda: materialize(before), lambda: materialize(after)))
 
 
-def _merge_customers(warehouse: Warehouse, source: SourceLike) -> DataFrame:
-    """Stage the merge of the customer feed, and return the customer ids that it concerns."""
-    changes = materialize(last_changes(read_table(warehouse.spark, source, "customer_updates"), ["customer_id"]))
+def merge_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Stage the merge of customer changes, and return the customer ids that it concerns."""
+    changes = take_new_changes(warehouse, DIM_CUSTOMERS, feed)
     KeyedRows(warehouse, DIM_CUSTOMERS, changes.select("customer_id")).replace_with(customers_after(changes))
     return changes.select("customer_id")
 
 
-def _merge_orders(warehouse: Warehouse, source: SourceLike) -> DataFrame:
-    """Stage the merge of the order feed, and return the ids of the orders' former and new owners."""
-    changes = materialize(last_changes(read_table(warehouse.spark, source, "order_updates"), ["order_id"]))
+def merge_orders(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Stage the merge of order changes at the staged rates; return the ids of the former and new owners."""
+    changes = take_new_changes(warehouse, FCT_ORDERS, feed)
     stored = KeyedRows(warehouse, FCT_ORDERS, changes.select("order_id"))
-    stored.replace_with(facts_after(changes, rates_in_force(warehouse, source)))
+    stored.replace_with(facts_after(changes, warehouse.read(FACT_RATES)))
     return stored.read().select("customer_id").union(changes.select("customer_id"))
 
 
-def _report(warehouse: Warehouse, customer_ids: DataFrame | None = None) -> DataFrame:
-    customers, facts = warehouse.read(DIM_CUSTOMERS), warehouse.read(FCT_ORDERS)
-    if customer_ids is not None:
-        customers = lookup_join(customers, customer_ids, ["customer_id"], "left_semi")
-        facts = lookup_join(facts, customer_ids, ["customer_id"], "left_semi")
-    return lifetime_value(customers, order_totals(facts))
+def _merge_orders_and_rates(warehouse: Warehouse, source: SourceLike) -> DataFrame:
+    revalued = revalue(warehouse, with_new_rates(warehouse, source))
+    return revalued.union(merge_orders(warehouse, read_table(warehouse.spark, source, "order_updates")))
 
 
 def _compare_reports(previous: DataFrame, current: DataFrame) -> DataFrame:

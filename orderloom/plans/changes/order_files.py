@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import dollars_or_zero, exact_sum
 from orderloom.functions.values import is_positive
 from orderloom.operators.joins import lookup_join, mark_matches
-from orderloom.plans.changes.corrections import rates_in_force
+from orderloom.plans.changes.rates import rates_in_force
 from orderloom.plans.cleaning import clean_orders
 from orderloom.plans.load.refresh import open_loaded
 from orderloom.session import in_parallel

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans.changes.merges import diff_facts
+from orderloom.sources.parts import MONTH_FOLDER
 from orderloom.sources.schemas import FCT_ORDERS
 from orderloom.sources.warehouse import DATA_FILE, Warehouse
 
@@ -38,9 +39,11 @@ def list_unused_files(spark: SparkSession, warehouse: str) -> DataFrame:
     commit. So purge only what an earlier listing showed as well.
     """
     stored = Warehouse(spark, warehouse)
-    used = [(file,) for table in stored.tables() for file in stored.files(table)]
+    parts = [part for table in stored.tables() for part in stored.parts(table)]
+    folder = F.regexp_replace("file", f"(/{MONTH_FOLDER}=[^/]+)?/[^/]+$", "")
+    is_retired = F.substring_index("file", "/", -2).isin([name for part in parts for name in part.retired])
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     present = reader.load(stored.location).select(
         F.regexp_extract("path", DATA_FILE.pattern, 0).alias("file"), F.col("length").alias("bytes")
     )
-    return present.where(F.col("file") != "").join(spark.createDataFrame(used, "file string"), "file", "left_anti")
+    return present.where(F.col("file") != "").where(is_retired | ~folder.isin([part.path for part in parts]))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.orders import in_home_currency
 from orderloom.operators.quality import orphans, repeated_keys
-from orderloom.plans.cleaning import as_facts, clean_customers, took_default_rate
-from orderloom.plans.inputs import read_priced_orders
-from orderloom.plans.load.refresh import stage_facts
+from orderloom.plans.cleaning import as_facts, clean_customers, price_orders, took_default_rate
+from orderloom.plans.load.refresh import stage_dimension, stage_facts
 from orderloom.session import in_parallel
 from orderloom.sources.frames import literal_frame
+from orderloom.sources.parts import by_month
 from orderloom.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
@@ -63,7 +63,8 @@ def _stage_and_check(warehouse: Warehouse, source: SourceLike) -> dict[str, tupl
     customers = clean_customers(read_table(spark, source, "raw_customers")).observe(
         dimension_seen, F.count("*").alias("rows"), F.count_if(F.isnull("signup_date")).alias("undated")
     )
-    priced = read_priced_orders(spark, source).observe(
+    rates = read_table(spark, source, "exchange_rates")
+    priced = by_month(price_orders(read_table(spark, source, "raw_orders"), rates)).observe(
         facts_seen,
         F.count("*").alias("rows"),
         F.count_if(F.isnull("order_date")).alias("undated"),
@@ -71,8 +72,8 @@ def _stage_and_check(warehouse: Warehouse, source: SourceLike) -> dict[str, tupl
     )
     in_parallel(
         spark,
-        lambda: warehouse.replace(DIM_CUSTOMERS, customers),
-        lambda: stage_facts(warehouse, as_facts(priced)),
+        lambda: stage_dimension(warehouse, customers),
+        lambda: stage_facts(warehouse, as_facts(priced), rates),
     )
 
     stored = warehouse.read(FCT_ORDERS)

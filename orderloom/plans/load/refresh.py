@@ -1,38 +1,76 @@
 """The full refresh: rebuild the customer dimension and the order facts from the raw tables."""
 
 import logging
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.values import is_positive
-from orderloom.operators.joins import side_by_side
 from orderloom.plans import cleaning
-from orderloom.plans.inputs import read_priced_orders
 from orderloom.session import in_parallel
 from orderloom.sources.frames import literal_frame
-from orderloom.sources.schemas import CORRECTED_RATES, DIM_CUSTOMERS, FCT_ORDERS, ORDER_FILE_MANIFEST
+from orderloom.sources.parts import by_month
+from orderloom.sources.schemas import APPLIED_CHANGES, DIM_CUSTOMERS, FACT_RATES, FCT_ORDERS, ORDER_FILE_MANIFEST, RATE
 from orderloom.sources.tables import SourceLike, describe, read_table
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOAD_RUNS = "load_runs"
+LOADED_IN_BATCH = f"{FCT_ORDERS}.loaded_in_batch"
+_RUN_COLUMNS = (
+    "run_no int, table_name string, outcome string, rows_read bigint, rows_dropped bigint, "
+    "values_defaulted bigint, rows_written bigint, rows_stored bigint, error_text string"
+)
+
+
+class Counters(NamedTuple):
+    """What the load of one table did: rows read, dropped, given a default email or rate, and written."""
+
+    read: int
+    dropped: int
+    defaulted: int
+    written: int
+
 
 def load_dim_customers(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Clean the raw customers into the stored ``dim_customers`` and return it."""
-    return _load(Warehouse(spark, target), source, [DIM_CUSTOMERS]).read(DIM_CUSTOMERS)
+    """Clean the raw customers into the stored ``dim_customers`` and return it.
+
+    The run is logged and added to ``load_runs``, also if it fails.
+    """
+    return _recorded_load(Warehouse(spark, target), source, DIM_CUSTOMERS)
 
 
 def load_fct_orders(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Clean and convert the raw orders into the stored ``fct_orders`` and return it."""
-    return _load(Warehouse(spark, target), source, [FCT_ORDERS]).read(FCT_ORDERS)
+    """Clean and convert the raw orders into the stored ``fct_orders`` and return it.
+
+    The run is logged and added to ``load_runs``, also if it fails.
+    """
+    return _recorded_load(Warehouse(spark, target), source, FCT_ORDERS)
+
+
+def load_run_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the runs of the single-table loads: rows read, dropped and written, or why the run failed."""
+    return Warehouse(spark, warehouse).read(LOAD_RUNS).orderBy("run_no")
 
 
 def open_loaded(spark: SparkSession, source: SourceLike, target: str | None, *tables: str) -> Warehouse:
     """Open a warehouse for an incremental job, first loading those of ``tables`` that it lacks."""
     warehouse = Warehouse(spark, target)
-    missing = [table for table in tables if table not in warehouse]
-    return _load(warehouse, source, missing) if missing else warehouse
+
+    def load(table: str) -> None:
+        if table == DIM_CUSTOMERS:
+            stage_dimension(warehouse, cleaning.clean_customers(read_table(spark, source, "raw_customers")))
+        else:
+            rates = read_table(spark, source, "exchange_rates")
+            stage_facts(warehouse, cleaning.clean_orders(read_table(spark, source, "raw_orders"), rates), rates)
+
+    if missing := [table for table in tables if table not in warehouse]:
+        in_parallel(spark, *[partial(load, table) for table in missing])
+        warehouse.commit()
+    return warehouse
 
 
 def etl_full_refresh(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
@@ -44,72 +82,91 @@ def etl_full_refresh(spark: SparkSession, source: SourceLike, target: str | None
     try:
         warehouse = Warehouse(spark, target)
         log.info("Full refresh of %s from %s started", warehouse.location, describe(source))
-        counters = _refresh(warehouse, source)
+        tables = {name: read_table(spark, source, name) for name in ("raw_customers", "raw_orders", "exchange_rates")}
+        loads = [partial(load, warehouse, tables) for load in (_load_dimension, _load_facts)]
+        customers, orders, rates = in_parallel(spark, *loads, tables["exchange_rates"].count)
+        warehouse.commit()
     except Exception:
         log.exception("Full refresh failed; the stored tables are as they were")
         raise
+    counters = {
+        "customers_read": customers.read,
+        "orders_read": orders.read,
+        "rates_read": rates,
+        "duplicates_removed": customers.dropped,
+        "emails_filled": customers.defaulted,
+        "orders_rejected": orders.dropped,
+        "orders_kept": orders.read - orders.dropped,
+        "rates_defaulted": orders.defaulted,
+        "customers_written": customers.written,
+        "orders_written": orders.written,
+    }
     for name, value in counters.items():
         log.info("%s: %d", name, value)
     log.info("Full refresh succeeded")
     return literal_frame(spark, [counters.values()], ", ".join(f"{name} bigint" for name in counters))
 
 
-def stage_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Stage freshly built facts. No rate correction and no order file has been applied to them yet."""
-    warehouse.replace(FCT_ORDERS, facts)
-    warehouse.forget(CORRECTED_RATES)
+def stage_dimension(warehouse: Warehouse, customers: DataFrame) -> None:
+    """Stage a freshly built dimension. No change has been applied to it yet."""
+    warehouse.replace(DIM_CUSTOMERS, customers)
+    warehouse.forget(APPLIED_CHANGES[DIM_CUSTOMERS])
+
+
+def stage_facts(warehouse: Warehouse, facts: DataFrame, rates: DataFrame) -> None:
+    """Stage freshly built facts with their rates. No change, correction or order file has been applied yet."""
+    in_parallel(warehouse.spark, lambda: warehouse.replace(FCT_ORDERS, facts), lambda: stage_rates(warehouse, rates))
+    warehouse.forget(APPLIED_CHANGES[FCT_ORDERS])
     warehouse.forget(ORDER_FILE_MANIFEST)
+    warehouse.progress[LOADED_IN_BATCH] = warehouse.version + 1
 
 
-def _load(warehouse: Warehouse, source: SourceLike, tables: list[str]) -> Warehouse:
-    spark = warehouse.spark
-    writes = {
-        DIM_CUSTOMERS: lambda: warehouse.replace(
-            DIM_CUSTOMERS, cleaning.clean_customers(read_table(spark, source, "raw_customers"))
-        ),
-        FCT_ORDERS: lambda: stage_facts(warehouse, cleaning.as_facts(read_priced_orders(spark, source))),
-    }
-    in_parallel(spark, *[writes[table] for table in tables])
-    warehouse.commit()
-    return warehouse
+def stage_rates(warehouse: Warehouse, rates: DataFrame) -> None:
+    """Stage uncorrected rates as those of the facts."""
+    uncorrected = rates.selectExpr(*RATE, "NULL::BIGINT AS correction_id", "NULL::TIMESTAMP_NTZ AS published_at")
+    warehouse.replace(FACT_RATES, uncorrected)
 
 
-def _refresh(warehouse: Warehouse, source: SourceLike) -> dict[str, int]:
-    spark = warehouse.spark
-    customers = read_table(spark, source, "raw_customers")
-    orders = read_table(spark, source, "raw_orders")
-    rates = read_table(spark, source, "exchange_rates")
+def _recorded_load(warehouse: Warehouse, source: SourceLike, table: str) -> DataFrame:
+    load = _load_dimension if table == DIM_CUSTOMERS else _load_facts
+    try:
+        counters = load(warehouse, source)
+        _commit_run(warehouse, table, "succeeded", *counters, counters.written, None)
+    except Exception as error:
+        log.exception("Loading %s into %s failed; the stored table is as it was", table, warehouse.location)
+        # Opening the warehouse afresh leaves behind whatever was staged.
+        untouched = Warehouse(warehouse.spark, warehouse.location)
+        stored = untouched.read(table).count() if table in untouched else 0
+        _commit_run(untouched, table, "failed", *[None] * len(Counters._fields), stored, str(error).split("\n")[0])
+        raise
+    log.info("Loaded %d rows into %s in %s", counters.written, table, warehouse.location)
+    return warehouse.read(table)
 
+
+def _commit_run(warehouse: Warehouse, *record) -> None:
+    warehouse.progress[LOAD_RUNS] = run_no = warehouse.progress.get(LOAD_RUNS, 0) + 1
+    warehouse.append(LOAD_RUNS, literal_frame(warehouse.spark, [(run_no, *record)], _RUN_COLUMNS))
+    warehouse.commit()
+
+
+def _load_dimension(warehouse: Warehouse, source: SourceLike) -> Counters:
+    customers, seen = read_table(warehouse.spark, source, "raw_customers"), Observation()
     # Output counters are observed in the tasks that write, which count once even when retried.
-    dimension_seen, facts_seen = Observation(), Observation()
     records = cleaning.current_records(customers).observe(
-        dimension_seen, F.count("*").alias("rows"), F.count_if(F.isnull("email")).alias("filled")
+        seen, F.count("*").alias("rows"), F.count_if(F.isnull("email")).alias("filled")
     )
-    priced = cleaning.price_orders(orders, rates).observe(
-        facts_seen, F.count("*").alias("rows"), F.count_if(cleaning.took_default_rate()).alias("defaulted")
+    read, _ = in_parallel(
+        warehouse.spark, customers.count, lambda: stage_dimension(warehouse, cleaning.tidy_contacts(records))
     )
-    input_sizes = side_by_side(
-        customers.agg(F.count("*").alias("customers")),
-        orders.agg(F.count("*").alias("orders"), F.count_if(is_positive("total_amount")).alias("kept")),
-        rates.agg(F.count("*").alias("rates")),
-    )
-    read, *_ = in_parallel(
-        spark,
-        input_sizes.first,
-        lambda: warehouse.replace(DIM_CUSTOMERS, cleaning.tidy_contacts(records)),
-        lambda: stage_facts(warehouse, cleaning.as_facts(priced)),
+    return Counters(read, read - seen.get["rows"], seen.get["filled"], seen.get["rows"])
+
+
+def _load_facts(warehouse: Warehouse, source: SourceLike) -> Counters:
+    spark, seen = warehouse.spark, Observation()
+    orders, rates = read_table(spark, source, "raw_orders"), read_table(spark, source, "exchange_rates")
+    priced = by_month(cleaning.price_orders(orders, rates)).observe(
+        seen, F.count("*").alias("rows"), F.count_if(cleaning.took_default_rate()).alias("defaulted")
     )
-    dimension, facts = dimension_seen.get, facts_seen.get
-    warehouse.commit()
-    return {
-        "customers_read": read.customers,
-        "orders_read": read.orders,
-        "rates_read": read.rates,
-        "duplicates_removed": read.customers - dimension["rows"],
-        "emails_filled": dimension["filled"],
-        "orders_rejected": read.orders - read.kept,
-        "orders_kept": read.kept,
-        "rates_defaulted": facts["defaulted"],
-        "customers_written": dimension["rows"],
-        "orders_written": facts["rows"],
-    }
+    sizes = orders.agg(F.count("*"), F.count_if(~is_positive("total_amount")))
+    read, _ = in_parallel(spark, sizes.first, lambda: stage_facts(warehouse, cleaning.as_facts(priced), rates))
+    return Counters(*read, seen.get["defaulted"], seen.get["rows"])

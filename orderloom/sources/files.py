@@ -16,6 +16,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root, as another application needs it."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many locations fit a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    return len(system.globStatus(path) or ())
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last location that fits a glob pattern, if any does."""
     system, path = _resolve(spark, pattern)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 DIM_CUSTOMERS = "dim_customers"
 FCT_ORDERS = "fct_orders"
-CORRECTED_RATES = "corrected_rates"
+FACT_RATES = "fct_orders_rates"
 ORDER_FILE_MANIFEST = "order_file_manifest"
+TABLE_KEYS = {DIM_CUSTOMERS: "customer_id", FCT_ORDERS: "order_id"}
+APPLIED_CHANGES = {table: f"{table}_changes" for table in TABLE_KEYS}
 
 # Raw dates stay text, because the audits tell empty and unreadable dates apart.
 CUSTOMER = {

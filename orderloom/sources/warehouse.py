@@ -1,12 +1,12 @@
 """The folder of Parquet tables that the jobs maintain.
 
 Spark's overwrite mode empties a table before it refills it, and handles one table at a time. So
-every write here goes to a new folder, and a numbered JSON file then says which folders and files
-make up each table::
+every write here goes to a new folder, and a numbered JSON file then says which folders make up each
+table, and which of their files have since been replaced::
 
     _commits/0000000002.json
     dim_customers/write-<id>/part-....parquet
-    fct_orders/write-<id>/part-....parquet
+    fct_orders/write-<id>/by_order_month=2024-05/part-....parquet
 
 Readers follow the latest such file. They see all tables of a commit or none, and a job that stops
 half way leaves the earlier tables as they were. Nothing is ever deleted or changed in place.
@@ -16,17 +16,22 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.sources import files
+from orderloom.sources.catalog import point_view
 from orderloom.sources.frames import empty_frame
+from orderloom.sources.parts import FILE_NAME, MONTH_FOLDER, Part, laid_out
 from orderloom.sources.scratch import scratch_folder
 
 # The end of a data file's location, from the warehouse folder down.
 DATA_FILE = re.compile(r"[^/]+/write-[0-9a-f]{32}/.+")
+# So many small parts of one level are folded into the next write.
+_PARTS_PER_LEVEL = 7
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -45,15 +50,13 @@ class Warehouse:
     ):
         self.spark = spark
         self.location = str(location).rstrip("/") if location else scratch_folder(spark)
-        if version is None:
-            commit = files.last_match(spark, f"{self.location}/_commits/*.json")
-        else:
-            commit = self._commit_file(version)
-        state = json.loads(files.read_text(spark, commit)) if commit else {}
+        version = self._latest_version() if version is None else version
+        state = json.loads(files.read_text(spark, self._commit_file(version))) if version else {}
         self.version: int = state.get("version", 0)
         # Streams note here how far they got, so that the note is committed with the data.
         self.progress: dict[str, int | str] = state.get("progress", {})
         self._tables: dict[str, dict] = state.get("tables", {})
+        self._published: dict[str, list[str]] = state.get("published", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -66,39 +69,31 @@ class Warehouse:
         """The number of the commit that last changed a table."""
         return self._entry(table)["changed_in"]
 
+    def parts(self, table: str) -> list[Part]:
+        """The folders that a table consists of."""
+        return [Part(**part) for part in self._entry(table)["parts"]]
+
     def read(self, table: str, only_files: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its files."""
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
-        paths = entry["paths"] if only_files is None else only_files
-        if not paths:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.location}/{path}" for path in paths])
+        if only_files is not None:
+            return self._scan(table, only_files)
+        return self._with_file(table, self.parts(table)).drop("_file")
 
-    def files(self, table: str) -> list[str]:
-        """A table's data files, relative to the warehouse."""
-        return sorted(_relative(uri) for uri in self.read(table).inputFiles())
-
-    def files_holding(self, table: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The data files with at least one row that ``select`` keeps."""
-        if not self._entry(table)["paths"]:
+    def files_holding(self, table: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[str]:
+        """The data files with at least one row that ``select`` keeps. It sees each row's as ``_file``."""
+        if not self.parts(table):
             return []
-        rows = select(self.read(table).withColumn("_file", F.col("_metadata.file_path")))
-        return sorted(_relative(row["_file"]) for row in rows.select("_file").distinct().collect())
+        rows = select(self._with_file(table, self.parts(table)))
+        return sorted(DATA_FILE.search(row["_file"])[0] for row in rows.select("_file").distinct().collect())
 
     def declare(self, table: str, schema: StructType) -> None:
         """Stage an empty table unless one of that name exists."""
         if table not in self:
             self._stage(table, schema, [])
 
-    def replace(self, table: str, rows: DataFrame, folder_by: str | None = None) -> None:
-        """Stage ``rows`` as the table's whole content and schema.
-
-        ``folder_by`` names a column that only sorts the rows into folders; the table lacks it.
-        """
-        schema = (rows.drop(folder_by) if folder_by else rows).schema
-        self._stage(table, schema, [self._write(table, rows, folder_by)])
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Stage ``rows`` as the table's whole content and schema."""
+        self._stage(table, rows.drop(MONTH_FOLDER).schema, self._write(table, laid_out(table, rows, None), None))
 
     def replace_split(
         self, folder: str, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
@@ -108,40 +103,77 @@ class Warehouse:
         ``table`` gives the name of the table that each row goes to, and ``columns`` the columns
         that each of these tables shows.
         """
-        written = self._write(folder, rows.withColumn("stored_as", table), "stored_as")
+        written = _new_folder(folder)
+        rows.withColumn("stored_as", table).write.parquet(f"{self.location}/{written}", partitionBy="stored_as")
         for name, shown in columns.items():
-            path = f"{written}/stored_as={name}"
-            has_rows = files.exists(self.spark, f"{self.location}/{path}")
-            self._stage(name, StructType([rows.schema[c] for c in shown]), [path] if has_rows else [])
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Stage additional rows, creating the table if need be."""
+            parts = self._as_parts(f"{written}/stored_as={name}", "*.parquet", len(shown), None)
+            self._stage(name, StructType([rows.schema[column] for column in shown]), parts)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Stage additional rows, creating the table if need be; see :meth:`rewrite`."""
         self.declare(table, rows.schema)
-        self.rewrite(table, [], rows)
+        self.rewrite(table, [], rows, key, condense)
 
     def rewrite(
-        self, table: str, stale_files: Collection[str], rows: DataFrame, folder_by: str | None = None
+        self,
+        table: str,
+        stale_files: Collection[str],
+        rows: DataFrame,
+        key: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        fold: bool = True,
     ) -> None:
-        """Stage ``rows`` in place of some of a table's files; its other files stay as they are."""
+        """Stage ``rows``, sorted by ``key``, in place of some of a table's files.
+
+        Unless ``fold`` is off, every eighth write takes in the seven before it, every 64th those of the last 64,
+        and so on. So the number of parts, and of times that a row is rewritten, grows only with the logarithm
+        of the number of writes. ``condense`` may then drop superseded rows.
+        """
         rows = self.read(table, []).unionByName(rows, allowMissingColumns=True)
-        schema = (rows.drop(folder_by) if folder_by else rows).schema
-        kept = self._entry(table)["paths"]
-        if stale_files:
-            kept = sorted(set(self.files(table)) - set(stale_files))
-        self._stage(table, schema, [*kept, self._write(table, rows, folder_by)])
+        parts, folded, level = _without_files(self.parts(table), stale_files), [], 0 if fold else None
+        while fold and len(peers := [part for part in parts if part.level == level]) >= _PARTS_PER_LEVEL:
+            parts, folded, level = [part for part in parts if part not in peers], folded + peers, level + 1
+        if folded:
+            rows = rows.unionByName(self._with_file(table, folded).drop("_file"), allowMissingColumns=True)
+            rows = (condense(rows) if condense else rows).hint("rebalance")
+        self._stage(table, rows.schema, parts + self._write(table, laid_out(table, rows, key), level))
+
+    def publish(self, namespace: str, tables: Sequence[str]) -> None:
+        """From the next commit on, keep a catalog view of each of these tables in ``namespace``."""
+        self._published[namespace] = [table for table in tables if self._entry(table)]
 
     def forget(self, table: str) -> None:
         """Stage the removal of a table's name, if it exists. Its files stay."""
         self._tables.pop(table, None)
 
     def commit(self) -> None:
-        """Show everything staged to readers, at once."""
-        state = {"version": self.version + 1, "progress": self.progress, "tables": self._tables}
+        """Show everything staged to readers, at once, and then point the published views at it."""
+        contents = {"progress": self.progress, "tables": self._tables, "published": self._published}
+        state = {"version": self.version + 1, **contents}
         try:
             files.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} changed; run the job again") from error
         self.version += 1
+        for namespace, tables in self._published.items():
+            for table in tables:
+                point_view(self.spark, namespace, table, self.location, self._schema(table), self.parts(table))
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by doubling and halving, not by listing them."""
+        version, step = 0, 1
+        while files.exists(self.spark, self._commit_file(step)):
+            version, step = step, 2 * step
+        while step := step // 2:
+            version += step * files.exists(self.spark, self._commit_file(version + step))
+        return version
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:010d}.json"
@@ -151,15 +183,46 @@ class Warehouse:
             raise LookupError(f"no table {table} in {self.location}")
         return self._tables[table]
 
-    def _stage(self, table: str, schema: StructType, paths: list[str]) -> None:
-        entry = {"changed_in": self.version + 1, "schema": schema.jsonValue(), "paths": paths}
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def _scan(self, table: str, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self._schema(table))
+        reader = self.spark.read.schema(self._schema(table)).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.location}/{path}" for path in paths])
+
+    def _with_file(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts with their ``_file``. Spark skips the retired files while it plans the scan."""
+        file = F.col("_metadata.file_path") if parts else F.lit("")
+        rows = self._scan(table, [part.path for part in parts]).withColumn("_file", file)
+        retired = [name for part in parts for name in part.retired]
+        return rows.where(~F.expr(FILE_NAME).isin(retired)) if retired else rows
+
+    def _stage(self, table: str, schema: StructType, parts: Sequence[Part]) -> None:
+        entry = {"changed_in": self.version + 1, "schema": schema.jsonValue(), "parts": [asdict(p) for p in parts]}
         self._tables[table] = entry
 
-    def _write(self, folder: str, rows: DataFrame, folder_by: str | None) -> str:
-        path = f"{folder}/write-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{path}", partitionBy=folder_by)
-        return path
+    def _write(self, table: str, rows: DataFrame, level: int | None) -> list[Part]:
+        path, folders = _new_folder(table), [name for name in rows.columns if name == MONTH_FOLDER]
+        rows.write.parquet(f"{self.location}/{path}", partitionBy=folders or None)
+        return self._as_parts(path, "*/" * len(folders) + "*.parquet", len(rows.columns) - len(folders), level)
+
+    def _as_parts(self, path: str, pattern: str, columns: int, level: int | None) -> list[Part]:
+        """The part for a folder just written, unless it has no files."""
+        written = files.count_matches(self.spark, f"{self.location}/{path}/{pattern}")
+        return [Part(path, f"{path}/{pattern}", written, columns, level)] if written else []
+
+
+def _new_folder(table: str) -> str:
+    return f"{table}/write-{uuid.uuid4().hex}"
+
+
+def _without_files(parts: Sequence[Part], stale_files: Collection[str]) -> list[Part]:
+    """The parts with these files retired, less those that have none left."""
 
+    def retire(part: Part) -> Part:
+        own = ["/".join(file.split("/")[-2:]) for file in stale_files if file.startswith(f"{part.path}/")]
+        return replace(part, retired=part.retired + own)
 
-def _relative(uri: str) -> str:
-    return DATA_FILE.search(uri)[0]
+    return [part for part in map(retire, parts) if len(part.retired) < part.files]

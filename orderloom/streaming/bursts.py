@@ -2,19 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.functions.dates import duration
+from orderloom.functions.values import or_zero
 from orderloom.operators.joins import distinct_keys, lookup_join
-from orderloom.operators.merge import KeyedRows
+from orderloom.operators.merge import KeyedRows, rows_with_keys
 from orderloom.operators.sessions import with_session_start
 from orderloom.plans.changes.feeds import is_insert
 from orderloom.session import cached
 from orderloom.sources.tables import SourceLike, stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import run_stream
+from orderloom.streaming.state import stored_like
 
 ORDER_BURSTS = "order_bursts"
+# The stream's memory: bursts of one order so far, all orders by id, and the ids that are in several bursts.
+_LONE_ORDERS = "order_bursts_lone"
 _PLACED_ORDERS = "order_bursts_orders"
+_SCATTERED_ORDERS = "order_bursts_scattered"
+_BURST = "customer_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, order_count bigint"
+_ORDER = ["order_id", "customer_id"]
 
 
 def stream_order_bursts(
@@ -27,46 +34,59 @@ def stream_order_bursts(
 ) -> DataFrame:
     """Detect bursts: two or more orders of one customer, each less than ``gap_minutes`` after the last.
 
-    ``order_bursts`` also holds lone orders, which a later one may turn into a burst. An order that
-    arrives late can join two bursts into one.
+    The result is stored as ``order_bursts``. An order that arrives late can join two bursts into one.
+    A batch reads its customers' bursts but not the orders in them, so an endless burst costs no more
+    than a short one.
     """
 
     def apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
-        with cached(batch):
-            warehouse.append(_PLACED_ORDERS, batch.distinct())
-            _regroup(warehouse, batch, gap_minutes)
+        with cached(batch.distinct()) as placed:
+            _extend_bursts(warehouse, placed, gap_minutes)
 
     feed = stream_table(spark, source, "order_updates")
     placed = feed.where(is_insert()).select("customer_id", "order_id", "changed_at").dropna()
-    warehouse = run_stream(ORDER_BURSTS, placed, apply_batch, target, interval)
-    return warehouse.read(ORDER_BURSTS).where(F.col("order_count") >= 2)
-
-
-def _regroup(warehouse: Warehouse, placed: DataFrame, gap_minutes: int) -> None:
-    """Form each customer's bursts anew, from the earliest one that their new orders can reach."""
-    warehouse.declare(ORDER_BURSTS, _bursts(placed.limit(0), gap_minutes).schema)
-    stored = KeyedRows(warehouse, ORDER_BURSTS, distinct_keys(placed, "customer_id"))
-    bursts = stored.read()
-    with cached(_reopening_times(placed, bursts, gap_minutes)) as reopened:
-        earliest = F.lit(reopened.agg(F.min("reopen_at").cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = warehouse.read(_PLACED_ORDERS).where(F.col("changed_at") >= earliest)
-        loose = lookup_join(recent, reopened, ["customer_id"], "left_semi", condition=F.expr("changed_at >= reopen_at"))
-        kept = lookup_join(bursts, reopened, ["customer_id"], "left_semi", condition=F.expr("burst_start < reopen_at"))
-        stored.replace_with(kept.unionByName(_bursts(loose, gap_minutes)))
-
-
-def _reopening_times(placed: DataFrame, bursts: DataFrame, gap_minutes: int) -> DataFrame:
-    """Per customer, the earliest new order's time, or the start of a stored burst that it joins."""
-    firsts = placed.groupBy("customer_id").agg(F.min("changed_at").alias("first_new"))
-    in_reach = F.col("first_new") - F.col("burst_end") < duration(minutes=gap_minutes)
-    joined = lookup_join(bursts, firsts, ["customer_id"], "left_semi", condition=in_reach)
-    times = firsts.union(joined.select("customer_id", "burst_start"))
-    return times.groupBy("customer_id").agg(F.min("first_new").alias("reopen_at"))
-
-
-def _bursts(placed: DataFrame, gap_minutes: int) -> DataFrame:
-    return (
-        with_session_start(placed, "customer_id", "changed_at", gap_minutes, "burst_start")
-        .groupBy("customer_id", "burst_start")
-        .agg(F.max("changed_at").alias("burst_end"), F.count_distinct("order_id").alias("order_count"))
-    )
+    return run_stream(ORDER_BURSTS, placed, apply_batch, target, interval).read(ORDER_BURSTS)
+
+
+def _extend_bursts(warehouse: Warehouse, placed: DataFrame, gap_minutes: int) -> None:
+    """Merge new orders into their customers' stored bursts."""
+    customers = distinct_keys(placed, "customer_id")
+    for table in (ORDER_BURSTS, _LONE_ORDERS):
+        warehouse.declare(table, StructType.fromDDL(_BURST))
+    several, lone = (KeyedRows(warehouse, table, customers) for table in (ORDER_BURSTS, _LONE_ORDERS))
+
+    # Adding up counts would count an id twice only if it is in the batch again, or was in two bursts.
+    scattered = rows_with_keys(stored_like(warehouse, _SCATTERED_ORDERS, placed), customers)
+    again = rows_with_keys(stored_like(warehouse, _PLACED_ORDERS, placed), placed.select(_ORDER).distinct())
+    stored = several.read().union(lone.read()).toDF("customer_id", "first", "last", "order_count")
+
+    def grouped(pieces: DataFrame, orders: DataFrame, start: str) -> DataFrame:
+        orders = orders.selectExpr(*_ORDER, "changed_at AS first", "changed_at AS last")
+        both = pieces.unionByName(orders, allowMissingColumns=True)
+        return with_session_start(both, "customer_id", "first", gap_minutes, start, until="last")
+
+    with (
+        cached(grouped(stored, again.union(scattered), "old_start")) as known,
+        cached(grouped(known, placed, "burst_start")) as pieces,
+        cached(_bursts(pieces)) as bursts,
+    ):
+        several.replace_with(bursts.where("order_count > 1"))
+        lone.replace_with(bursts.where("order_count = 1"))
+        warehouse.append(_SCATTERED_ORDERS, _scattered(pieces).subtract(scattered), "customer_id")
+    warehouse.append(_PLACED_ORDERS, placed, "order_id")
+
+
+def _bursts(pieces: DataFrame) -> DataFrame:
+    """The ids at hand are taken out of the stored counts, and then counted once for the new burst."""
+    counted_before = F.count_distinct("old_start", "order_id")
+    order_count = or_zero(F.sum("order_count")) - counted_before + F.count_distinct("order_id")
+    totals = F.max("last").alias("burst_end"), order_count.alias("order_count")
+    return pieces.groupBy("customer_id", "burst_start").agg(*totals)
+
+
+def _scattered(pieces: DataFrame) -> DataFrame:
+    """For each id in several bursts of one customer, its first time in each."""
+    orders = pieces.where(F.isnotnull("order_id"))
+    per_burst = orders.groupBy(*_ORDER, "burst_start").agg(F.min("first").alias("changed_at"))
+    in_several = per_burst.groupBy(_ORDER).count().where("count > 1").drop("count")
+    return lookup_join(per_burst, in_several, _ORDER, "left_semi").select("customer_id", "order_id", "changed_at")

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.merge import upsert
+from orderloom.operators.ranking import first_per_group
 from orderloom.plans import cleaning
-from orderloom.plans.changes.corrections import rates_in_force
+from orderloom.plans.changes.rates import rates_in_force
 from orderloom.plans.inputs import read_dimension
+from orderloom.plans.load.refresh import LOADED_IN_BATCH, stage_rates
 from orderloom.plans.reports.lifetime_value import lifetime_value, order_totals
 from orderloom.session import cached
 from orderloom.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS
 from orderloom.sources.tables import SourceLike, read_table, stream_table
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.runner import BatchHandler, run_stream
-from orderloom.streaming.state import in_few_files
+from orderloom.streaming.runner import run_stream
 
 CUSTOMER_TOTALS = "customer_totals"
 
@@ -23,13 +24,24 @@ def stream_load_fct_orders(
 ) -> DataFrame:
     """Clean and convert raw orders as they arrive, and append them to ``fct_orders`` exactly once.
 
-    The stream starts with every file in the source. To continue a table that a batch load has
-    filled, give it a folder with only the later orders.
+    The stream starts with every file in the source, so it refuses facts that a batch load has filled:
+    it would add their orders a second time.
     """
 
-    def append_facts(batch: DataFrame, warehouse: Warehouse) -> None:
-        warehouse.append(FCT_ORDERS, cleaning.clean_orders(batch, rates_in_force(warehouse, source)))
+    def refuse_batch_load(warehouse: Warehouse) -> None:
+        if LOADED_IN_BATCH in warehouse.progress:
+            raise RuntimeError(f"a batch load has filled {FCT_ORDERS} in {warehouse.location}; use another target")
 
+    def append_facts(batch: DataFrame, warehouse: Warehouse) -> None:
+        refuse_batch_load(warehouse)
+        if FCT_ORDERS in warehouse:
+            rates = rates_in_force(warehouse, source)
+        else:
+            stage_rates(warehouse, rates := read_table(warehouse.spark, source, "exchange_rates"))
+        warehouse.append(FCT_ORDERS, cleaning.clean_orders(batch, rates))
+
+    if target:
+        refuse_batch_load(Warehouse(spark, target))
     orders = stream_table(spark, source, "raw_orders")
     return run_stream(FCT_ORDERS, orders, append_facts, target, interval).read(FCT_ORDERS)
 
@@ -42,11 +54,15 @@ def stream_dim_customers(
     The stream's state holds each customer's winning record with its raw contacts, so a record that
     arrives later is ranked against it exactly as in the batch load.
     """
+
+    def replace_winners(batch: DataFrame, warehouse: Warehouse) -> None:
+        with cached(batch):
+            upsert(warehouse, DIM_CUSTOMERS, batch, "customer_id")
+
     records = cleaning.with_signup_timestamp(stream_table(spark, source, "raw_customers"))
     winner = F.min_by(F.struct("*"), F.struct(*cleaning.version_order(records)))
     winners = cleaning.tidy_contacts(records.groupBy("customer_id").agg(winner.alias("row")).select("row.*"))
-    handler = _upsert_by_customer(DIM_CUSTOMERS)
-    return run_stream(DIM_CUSTOMERS, winners, handler, target, interval, "update").read(DIM_CUSTOMERS)
+    return run_stream(DIM_CUSTOMERS, winners, replace_winners, target, interval, "update").read(DIM_CUSTOMERS)
 
 
 def stream_lifetime_value(
@@ -54,18 +70,18 @@ def stream_lifetime_value(
 ) -> DataFrame:
     """Keep each customer's totals current as orders arrive, and return the lifetime value report.
 
-    ``customer_totals`` holds the exact sums; they are rounded to cents only in the report.
+    Each batch appends the exact sums that it changed to ``customer_totals``, and a customer's row from the
+    latest ``batch`` counts. The sums are rounded to cents only in the report.
     """
-    orders = stream_table(spark, source, "raw_orders").where(F.isnotnull("customer_id"))
-    totals = order_totals(cleaning.clean_orders(orders, read_table(spark, source, "exchange_rates")))
-    handler = _upsert_by_customer(CUSTOMER_TOTALS)
-    warehouse = run_stream(CUSTOMER_TOTALS, totals, handler, target, interval, "update")
-    return lifetime_value(read_dimension(spark, source), warehouse.read(CUSTOMER_TOTALS))
 
+    def latest(totals: DataFrame) -> DataFrame:
+        return first_per_group(totals, ["customer_id"], [F.desc("batch")])
 
-def _upsert_by_customer(table: str) -> BatchHandler:
-    def apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
-        with cached(batch):
-            upsert(warehouse, table, in_few_files(batch), "customer_id")
+    def append_totals(batch: DataFrame, warehouse: Warehouse) -> None:
+        numbered = batch.withColumn("batch", F.lit(warehouse.version)).hint("rebalance")
+        warehouse.append(CUSTOMER_TOTALS, numbered, condense=latest)
 
-    return apply_batch
+    orders = stream_table(spark, source, "raw_orders").where(F.isnotnull("customer_id"))
+    totals = order_totals(cleaning.clean_orders(orders, read_table(spark, source, "exchange_rates")))
+    warehouse = run_stream(CUSTOMER_TOTALS, totals, append_totals, target, interval, "update")
+    return lifetime_value(read_dimension(spark, source), latest(warehouse.read(CUSTOMER_TOTALS)))

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of, duration, hour_start
-from orderloom.functions.money import dollars, exact_sum
+from orderloom.functions.money import dollars, exact_sum, multiply_total
 from orderloom.functions.orders import order_defects
 from orderloom.functions.values import flag
-from orderloom.operators.merge import KeyedRows
+from orderloom.operators.merge import rows_with_keys
 from orderloom.operators.quality import without_nan
 from orderloom.plans.changes.feeds import facts_after, is_delete, last_changes
 from orderloom.session import cached
 from orderloom.sources.tables import SourceLike, read_table, stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import run_stream
-from orderloom.streaming.state import first_deliveries, in_few_files, stored_like, totals_plus
+from orderloom.streaming.state import first_deliveries, stored_like, totals_plus
 
 ORDER_CHANGE_LOG = "order_change_log"
 HOURLY_ORDER_QUALITY = "hourly_order_quality"
@@ -56,7 +56,7 @@ def stream_hourly_order_quality(
         with cached(batch), cached(first_deliveries(batch, counted)) as new:
             totals = totals_plus(warehouse, HOURLY_ORDER_QUALITY, new.drop("update_id"), ["hour_start"])
             warehouse.replace(HOURLY_ORDER_QUALITY, totals)
-            warehouse.append(_COUNTED_CHANGES, in_few_files(new.select("update_id")))
+            warehouse.append(_COUNTED_CHANGES, new.select("update_id"), "update_id")
 
     flagged = (
         stream_table(spark, source, "order_updates")
@@ -77,20 +77,21 @@ def stream_revenue_by_status(
 ) -> DataFrame:
     """Keep revenue per order day and status current, as ``revenue_by_status``.
 
-    What each order contributes is stored with its last change. When a newer change edits, settles
+    What each order contributes is appended with its last change. When a newer change edits, settles
     or deletes the order, the old contribution is taken back and the new one added.
     """
     rates = read_table(spark, source, "exchange_rates")
 
+    def latest(changes: DataFrame) -> DataFrame:
+        return last_changes(changes, ["order_id"])
+
     def apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
-        with cached(last_changes(batch, ["order_id"])) as changes:
+        with cached(latest(batch)) as changes:
             offered = _order_shares(changes, rates)
-            warehouse.declare(_ORDER_SHARES, offered.schema)
-            stored = KeyedRows(warehouse, _ORDER_SHARES, changes.select("order_id"))
-            old = stored.read()
-            with cached(last_changes(offered.unionByName(old), ["order_id"])) as new:
+            known = rows_with_keys(stored_like(warehouse, _ORDER_SHARES, offered), changes.select("order_id"))
+            with cached(latest(known)) as old, cached(latest(offered.unionByName(old))) as new:
                 _move_revenue(warehouse, old, new)
-                stored.replace_with(in_few_files(new))
+                warehouse.append(_ORDER_SHARES, new, "order_id", condense=latest)
 
     feed = stream_table(spark, source, "order_updates")
     warehouse = run_stream(REVENUE_BY_STATUS, feed, apply_batch, target, interval)
@@ -99,7 +100,9 @@ def stream_revenue_by_status(
 
 def _move_revenue(warehouse: Warehouse, old_shares: DataFrame, new_shares: DataFrame) -> None:
     group = ["order_day", "status"]
-    taken_back = old_shares.withColumns({"fact_rows": -F.col("fact_rows"), "usd_total": -F.col("usd_total")})
+    taken_back = old_shares.withColumns(
+        {"fact_rows": -F.col("fact_rows"), "usd_total": multiply_total("usd_total", -1)}
+    )
     moves = new_shares.unionByName(taken_back).select(*group, "fact_rows", "usd_total")
     totals = totals_plus(warehouse, REVENUE_BY_STATUS, moves, group)
     warehouse.replace(REVENUE_BY_STATUS, totals.where(F.col("fact_rows") > 0))

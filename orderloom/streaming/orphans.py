@@ -73,7 +73,7 @@ def _judge_orders(
         warehouse.replace(_WAITING_ORDERS, in_few_files(uncovered.where(~is_due)))
         due = uncovered.where(is_due)
         changed = distinct_keys(due.unionByName(withdrawn), "update_id")
-        KeyedRows(warehouse, ORPHAN_ORDERS, changed).replace_with(in_few_files(due))
+        KeyedRows(warehouse, ORPHAN_ORDERS, changed).replace_with(due)
 
 
 def _first_announcements(announcements: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import duration
 from orderloom.functions.orders import PENDING, has_status
 from orderloom.operators.joins import distinct_keys, lookup_join
-from orderloom.operators.merge import KeyedRows
+from orderloom.operators.merge import KeyedRows, rows_with_keys
 from orderloom.operators.ranking import first_per_group
 from orderloom.plans.changes.feeds import is_delete, is_insert
 from orderloom.session import cached
 from orderloom.sources.tables import SourceLike, stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import run_stream
-from orderloom.streaming.state import advance_clock, in_few_files, stored_like, within_range_of
+from orderloom.streaming.state import advance_clock, in_few_files, stored_like
 
 OVERDUE_ORDERS = "overdue_orders"
 _MILESTONES = "overdue_orders_milestones"
@@ -62,10 +62,9 @@ def _judge_orders(warehouse: Warehouse, milestones: DataFrame, is_overdue: Colum
 
     A late change can alter which insert came first, so an order's review starts from all its milestones.
     """
-    warehouse.append(_MILESTONES, in_few_files(milestones))
+    warehouse.append(_MILESTONES, milestones, "order_id")
     touched = distinct_keys(milestones, "order_id")
-    history = within_range_of(warehouse.read(_MILESTONES), milestones, "order_id")
-    reviewed = _watched_orders(lookup_join(history, touched, ["order_id"], "left_semi"))
+    reviewed = _watched_orders(rows_with_keys(warehouse.read(_MILESTONES), touched))
     waiting = stored_like(warehouse, _WAITING_ORDERS, reviewed).join(touched, "order_id", "left_anti")
 
     warehouse.declare(OVERDUE_ORDERS, reviewed.schema)
@@ -73,7 +72,7 @@ def _judge_orders(warehouse: Warehouse, milestones: DataFrame, is_overdue: Colum
         warehouse.replace(_WAITING_ORDERS, in_few_files(watched.where(F.isnull("settled_at") & ~is_overdue)))
         overdue = watched.where(is_overdue)
         changed = touched.union(overdue.select("order_id")).distinct()
-        KeyedRows(warehouse, OVERDUE_ORDERS, changed).replace_with(in_few_files(overdue))
+        KeyedRows(warehouse, OVERDUE_ORDERS, changed).replace_with(overdue)
 
 
 def _watched_orders(milestones: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import sum_totals
+from orderloom.operators.merge import near_keys
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -24,25 +26,17 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows between the batch's smallest and greatest ``key``.
-
-    Ids rise over time, so Parquet's statistics let this filter skip most of a long history.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
-
-
 def first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Each change of a batch once, without those whose ``update_id`` is in ``seen``."""
-    earlier = within_range_of(seen.select("update_id"), batch, "update_id")
+    earlier = seen.select("update_id").where(near_keys(batch, "update_id"))
     return batch.dropDuplicates(["update_id"]).join(earlier, "update_id", "left_anti")
 
 
 def totals_plus(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A small table of totals with ``changes`` added in; all columns but ``keys`` are summed."""
+    """A small table of totals with ``changes`` added in; all columns but ``keys`` are counts or money."""
     both = stored_like(warehouse, table, changes).unionByName(changes)
-    return both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in both.columns if name not in keys])
+    adders = {name: sum_totals if kind.startswith("struct") else F.sum for name, kind in both.drop(*keys).dtypes}
+    return both.groupBy(*keys).agg(*[add(name).alias(name) for name, add in adders.items()])
 
 
 def advance_clock(warehouse: Warehouse, name: str, changes: DataFrame) -> Column:

@@ -129,10 +129,10 @@ def test_merging_and_restating_can_come_in_either_order(spark, messy, tmp_path):
 
 def test_a_backfill_leaves_other_months_files_alone_and_can_empty_a_month(spark, messy, target, tmp_path):
     backfill_fact_months(spark, messy, target)
-    before = Warehouse(spark, target).files("fct_orders")
+    before = Warehouse(spark, target).files_holding("fct_orders")
     assert any("order_month=2024-11" in file for file in before)
     backfill_fact_months(spark, write_shop(tmp_path / "none"), target, first_month="2024-11", last_month="2024-11")
-    assert Warehouse(spark, target).files("fct_orders") == [file for file in before if "=2024-11" not in file]
+    assert Warehouse(spark, target).files_holding("fct_orders") == [file for file in before if "=2024-11" not in file]
 
 
 @pytest.mark.parametrize("first, last", [("2024-1", "2024-12"), ("2024-10", "2024-13"), ("2024-10", "2024-09")])

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom import Source, Warehouse
 from orderloom.jobs import SOURCE_JOBS
+from orderloom.plans.load.refresh import load_fct_orders
 from orderloom.streaming import loads, order_feed
 from orderloom.streaming.bursts import stream_order_bursts
 from orderloom.streaming.orphans import stream_orphan_orders
 from orderloom.streaming.overdue import stream_overdue_pending_orders
-from tests.helpers import assert_same, expected, land, messy_tables, tuples, write_shop
+from tests.helpers import assert_same, expected, land, measured, messy_tables, tuples, write_shop
 
 STREAMS = SOURCE_JOBS["Streams"]
 STREAMED_TABLES = {
@@ -108,6 +109,32 @@ def test_a_late_order_joins_two_bursts(spark, tmp_path, target):
     land(source, "order_updates", [order_change(11, 9.25, 11), order_change(12, 9.75, 12)])
     bursts = sorted(tuples(stream_order_bursts(spark, source, target)))
     assert bursts == [(1, at(0), at(1.25), 5), (1, at(9), at(9.25), 2)]
+    assert sorted(tuples(Warehouse(spark, target).read("order_bursts"))) == bursts
+
+
+def test_an_id_in_two_bursts_counts_once_when_a_late_order_joins_them(spark, tmp_path, target):
+    source = write_shop(tmp_path / "shop", order_updates=[order_change(1, 0, 7), order_change(2, 0.75, 7)])
+    assert stream_order_bursts(spark, source, target).isEmpty()
+    land(source, "order_updates", [order_change(3, 0.4, 8)])
+    assert tuples(stream_order_bursts(spark, source, target)) == [(1, at(0), at(0.75), 2)]
+
+
+def test_a_batch_reads_no_more_as_an_endless_burst_grows(spark, tmp_path, target):
+    source, reads = write_shop(tmp_path / "shop"), []
+    for first in range(0, 20_000, 5000):
+        land(source, "order_updates", [order_change(n, n / 60, n) for n in range(first, first + 5000)])
+        with measured(spark) as work:
+            [burst] = stream_order_bursts(spark, source, target).collect()
+        reads.append(work.rows_read)
+    assert burst.order_count == 20_000 and max(reads) < 1.1 * reads[0]
+
+
+def test_the_order_stream_refuses_facts_from_a_batch_load(spark, tmp_path, target):
+    source = write_shop(tmp_path / "shop", raw_orders=[(1, 1, "2024-01-01", 5.0, "USD", None)])
+    load_fct_orders(spark, source, target)
+    with pytest.raises(RuntimeError, match="batch load"):
+        loads.stream_load_fct_orders(spark, source, target)
+    assert Warehouse(spark, target).read("fct_orders").count() == 1
 
 
 def test_an_orphan_waits_for_both_feeds_and_is_withdrawn_by_a_late_customer(spark, tmp_path, target):

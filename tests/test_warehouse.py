@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import Warehouse
-from orderloom.operators.merge import upsert
+from orderloom.operators.merge import near_keys, upsert
 from orderloom.plans import housekeeping
 from orderloom.sources.warehouse import ConcurrentCommitError
-from tests.helpers import in_any_order
+from tests.helpers import columns_frame, in_any_order, measured
 
 
 def numbers(spark, first, last, label="old"):
@@ -53,9 +53,9 @@ def test_an_unknown_table_is_named_in_the_error(warehouse):
 
 
 def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, warehouse):
-    [first_file] = Warehouse(spark, warehouse.location, 1).files("numbers")
+    [first_file] = Warehouse(spark, warehouse.location, 1).files_holding("numbers")
     upsert(warehouse, "numbers", numbers(spark, 4, 5, "new"), "id")
-    assert first_file in warehouse.files("numbers")
+    assert first_file in warehouse.files_holding("numbers")
     assert in_any_order(warehouse.read("numbers")) == [(1, "old"), (2, "old"), (3, "old"), (4, "new"), (5, "new")]
 
 
@@ -65,9 +65,56 @@ def test_a_column_that_arrives_later_is_null_in_older_rows(spark, warehouse):
 
 
 def test_compacting_keeps_the_rows_and_leaves_the_old_files_listed_for_purging(spark, warehouse):
-    scattered = warehouse.files("numbers")
+    scattered = warehouse.files_holding("numbers")
     assert housekeeping.list_unused_files(spark, warehouse.location).isEmpty()
     compacted = housekeeping.compact_table(spark, warehouse.location, table="numbers")
     assert compacted.count() == 4 and len(compacted.inputFiles()) == 1
     assert sorted(row.file for row in housekeeping.list_unused_files(spark, warehouse.location).collect()) == scattered
     assert all(Path(warehouse.location, file).exists() for file in scattered)
+
+
+def test_a_small_upsert_reads_and_rewrites_few_of_many_files(as_if_huge, target):
+    stored = Warehouse(as_if_huge, target)
+    stored.replace("numbers", as_if_huge.range(100_000, numPartitions=100).withColumn("label", F.lit("old")))
+    before = stored.files_holding("numbers")
+    changes = columns_frame(as_if_huge, id=[5, 99_500, 2**40], label=["new"] * 3)
+    with measured(as_if_huge) as work:
+        upsert(stored, "numbers", changes, "id")
+    assert work.rows_read < 15_000
+    assert len(set(before) - set(stored.files_holding("numbers"))) == 2
+    with measured(as_if_huge) as work:
+        assert in_any_order(stored.read("numbers").groupBy("label").count()) == [("new", 3), ("old", 99_998)]
+    assert work.rows_read == 100_001
+    stored.commit()
+    assert housekeeping.list_unused_files(as_if_huge, target).count() == 2
+
+
+def test_commits_do_not_grow_with_the_number_of_appends(spark, target):
+    for number in range(1, 18):
+        stored = Warehouse(spark, target)
+        stored.append("numbers", numbers(spark, number, number))
+        stored.commit()
+        assert stored.version == number
+    assert len(stored.parts("numbers")) == 3
+    assert sorted(row.id for row in stored.read("numbers").collect()) == list(range(1, 18))
+
+
+def test_key_ranges_pass_every_key_and_few_others(spark):
+    ids = [None, -(2**63), 2**63 - 1, *range(0, 4000, 100), 90_000]
+    near = near_keys(columns_frame(spark, id=ids), "id")
+    assert columns_frame(spark, id=ids).where(near).count() == len(ids)
+    assert spark.range(100_000).where(near).count() < 4000
+
+
+def test_a_published_view_follows_every_commit_for_a_session_without_this_package(spark, warehouse):
+    def seen():
+        return in_any_order(spark.newSession().sql("SELECT * FROM counting.numbers"))
+
+    warehouse.publish("counting", ["numbers"])
+    warehouse.replace("numbers", numbers(spark, 1, 1).union(numbers(spark, 2, 2)))
+    warehouse.commit()
+    later = Warehouse(spark, warehouse.location)
+    upsert(later, "numbers", numbers(spark, 2, 2, "new").withColumn("note", F.lit(7)), "id")
+    assert seen() == [(1, "old"), (2, "old")]
+    later.commit()
+    assert seen() == [(1, "old", None), (2, "new", 7)]
