@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import as_lists, expand, mix, offsets_of
-from orderloom.llm.words import ALPHABETIC, Words, in_portions, leading_bytes, text_function
+from orderloom.llm.words import ALPHABETIC, Words, in_portions, leading_bytes, text_function, use_small_batches
 from orderloom.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -50,6 +50,7 @@ def learn_languages(examples: DataFrame) -> LanguageModel:
     """
     if examples.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    use_small_batches(examples.sparkSession)
     labelled = examples.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
     partial = labelled.mapInArrow(_count_ngrams, "lang string, slot long, n long")
     totals = materialize(partial.groupBy("lang", "slot").agg(F.sum("n").alias("n")))

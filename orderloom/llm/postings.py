@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import as_lists, expand, merge_spans, offsets_of, portions
 from orderloom.llm.corpus import keyed
-from orderloom.llm.words import ALPHANUMERIC, Words, in_portions
+from orderloom.llm.words import ALPHANUMERIC, Words, in_portions, use_small_batches
 from orderloom.sources.scratch import materialize, scratch_folder
 
 SEGMENT_BYTES = 4 << 20
@@ -47,6 +47,7 @@ def build_index(docs: DataFrame, location: str | None = None, segment_bytes: int
 
 def index_keyed(corpus: DataFrame, location: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """:func:`build_index` for a corpus that has its keys already."""
+    use_small_batches(corpus.sparkSession)
     documents = f"struct<key long, doc_id {corpus.schema['doc_id'].dataType.simpleString()}, n_words long>"
     schema = f"documents array<{documents}>, terms binary, counts binary, postings binary"
     segments = corpus.select("key", "doc_id", "text").mapInArrow(

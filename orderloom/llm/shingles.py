@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import as_lists, mix, offsets_of, run_offsets
 from orderloom.llm.exchange import PACKS, Buckets, in_sample, pack, plan_buckets, records_of, settle, unpack
-from orderloom.llm.words import LOWER_CASE, RollingHash, Words, in_portions
+from orderloom.llm.words import LOWER_CASE, RollingHash, Words, in_portions, use_small_batches
 from orderloom.sources.scratch import materialize
 
 _HOLDING = np.dtype([("token", "<u8"), ("key", "<i8"), ("frequency", "<i4")])
@@ -60,6 +60,7 @@ def shingle_sets(corpus: DataFrame, similarity: Similarity, bucket_records: int)
             sizes, spread = np.bincount(rows, minlength=len(keys)), (mix(keys) >> 32).astype(np.int64)
             yield pa.record_batch({"key": keys, "size": sizes, "sample": sample, "spread": spread})
 
+    use_small_batches(corpus.sparkSession)
     texts = corpus.select("key", "text")
     census = materialize(texts.mapInArrow(measure, "key long, size long, sample array<long>, spread long"))
     buckets = plan_buckets(census, bucket_records)

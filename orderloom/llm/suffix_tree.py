@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.llm.arrays import as_lists, expand, merge_spans, mix, offsets_of, run_offsets
 from orderloom.llm.exchange import PACKS, Buckets, in_sample, pack, plan_buckets, records_of, settle, unpack
-from orderloom.llm.words import BLANK, VERBATIM, RollingHash, Words, in_portions
+from orderloom.llm.words import BLANK, VERBATIM, RollingHash, Words, in_portions, use_small_batches
 from orderloom.sources.scratch import materialize
 
 # A path's upper bits tell the crown's nodes apart within a bucket; the lower ones stand for the preceding word.
@@ -43,6 +43,7 @@ def find_repeats(corpus: DataFrame, min_words: int, bucket_records: int) -> Data
     Together they cover exactly the words in repeated windows of that length. A repeat inside which another one
     begins is given as overlapping pieces.
     """
+    use_small_batches(corpus.sparkSession)
     texts = corpus.select("key", "text")
     census = materialize(texts.mapInArrow(lambda docs: _take_census(docs, min_words, bucket_records), _SAMPLES))
     forest = _Forest(min_words, plan_buckets(census, bucket_records))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import mix, run_offsets
-from orderloom.llm.words import ALPHANUMERIC, Words, in_portions, leading_bytes, text_function
+from orderloom.llm.words import ALPHANUMERIC, Words, in_portions, leading_bytes, text_function, use_small_batches
 
 _SLOT_BITS = 22
 _BIAS = 1 << _SLOT_BITS
@@ -57,6 +57,7 @@ def learn_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     an order fixed by that hash, and their weights are averaged by their sizes. Rows that are equal in all three
     columns count once. Without examples the model gives 0.5 to every text.
     """
+    use_small_batches(examples.sparkSession)
     rows = examples.where(F.col("label").isin(0, 1)).select(
         F.xxhash64("doc_id", "text", "label").alias("draw"), "text", F.col("label").cast("int")
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from orderloom.llm.arrays import expand, mix, offsets_of, portions
 BLANK = ord(" ")
 # Tasks work on this much text at a time, which keeps their arrays in the processor's cache.
 _PORTION_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -101,6 +102,15 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix(hashes)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand tasks 4 MB of rows at a time, unless the session has a limit of its own.
+
+    Spark's default lets a batch of texts reach 64 MB, and both the JVM and Python hold several copies of it.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], limit: int = _PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``limit`` bytes of ``text``."""
     for batch in batches:
@@ -111,6 +121,7 @@ def in_portions(batches: Iterable[pa.RecordBatch], limit: int = _PORTION_BYTES)
 
 def text_function(measure: Callable[[pa.Array], Mapping], fields: str) -> Callable[[Column | str], Column]:
     """A column function from text to a struct of ``fields``, which ``measure`` computes for many texts at once."""
+    use_small_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 
