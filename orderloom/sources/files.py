@@ -28,13 +28,6 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(path) or ())
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last location that fits a glob pattern, if any does."""
-    system, path = _resolve(spark, pattern)
-    matches = system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     system, path = _resolve(spark, location)

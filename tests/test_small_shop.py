@@ -82,7 +82,7 @@ def test_refresh_counts_and_logs_its_work_and_a_second_run_changes_nothing(spark
     assert runs == [[(12, 20, 15, 2, 1, 3, 17, 14, 10, 17)]] * 2
     assert all(message in caplog.text for message in ("started", "rates_defaulted: 14", "succeeded"))
     warehouse = Warehouse(spark, target)
-    assert [warehouse.read(table).count() for table in warehouse.tables()] == [10, 17]
+    assert [warehouse.read(table).count() for table in warehouse.tables()] == [10, 17, 15]
 
 
 def test_report_runs_on_the_stored_tables_alone(spark, source, target):
