@@ -30,9 +30,9 @@ URL_RULES = (
 )
 # As many tokens as the corpus has: half from the open web, half of each domain in English, its sources alike.
 TRAINING_MIX = Recipe(
-    weights={"domain": {"web": 0.5, "reference": 0.3, "news": 0.2}, "lang": {"en": 3.0}},
+    weights={"domain": {"web": 0.5, "books": 0.3, "news": 0.2}, "lang": {"en": 3.0}},
     domains={
-        **dict.fromkeys(("src1", "src2", "src3", "src4"), "reference"),
+        **dict.fromkeys(("src1", "src2", "src3", "src4"), "books"),
         **dict.fromkeys(("src5", "src6", "src7", "src8", "src9"), "news"),
     },
 )

@@ -20,7 +20,7 @@ NGRAM_LENGTHS = (2, 3, 5, 7, 10)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 SHARES = ("dup_line_share", "top_2gram_share", *(f"dup_{n}gram_share" for n in NGRAM_LENGTHS))
 
-# A text that shows its header again at its foot passes these limits; one that goes round in circles does not.
+# A text that shows its header again at its foot passes these limits; one that keeps looping does not.
 _MAX_SHARES = {
     "dup_line_share": 0.3,
     "top_2gram_share": 0.3,

@@ -2,7 +2,7 @@
 
 The tree is never whole in one place. Prefixes are made longer until the suffixes under each fit into memory, and
 every subtree is then built alone and from the top down, as in Mansour et al., "ERA: Efficient Serial and Parallel
-Suffix Tree Construction for Very Long Strings" (2011). That takes two rounds:
+Suffix Tree Construction for Very Long Strings" (2011). That takes two passes:
 
 1. The crown, down to half the length of a repeat, is built from a few bytes per suffix. Nearly all suffixes
    are leaves by then. A node whose suffixes all follow the same word is dropped too, since any repeat below it
