@@ -25,7 +25,7 @@ from orderloom.sources.scratch import materialize
 PACKS = "bucket int, records binary"
 BUCKET_RECORDS = 1_000_000
 
-_BUFFERED_RECORDS = 1_000_000
+_BUFFERED_RECORDS = 500_000
 _SAMPLES_PER_BUCKET = 1_000
 _MAX_HEAVY_VALUES = 1 << 23
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -78,22 +78,23 @@ def records_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
 
 def pack(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Turn pairs of records and their buckets into rows of :data:`PACKS`."""
-    waiting, size = [], 0
-    for part in parts:
-        waiting.append(part)
-        size += len(part[0])
-        if size >= _BUFFERED_RECORDS:
-            yield _pack(waiting)
-            waiting, size = [], 0
-    if size:
-        yield _pack(waiting)
+    records, buckets = bytearray(), bytearray()
+    for part, part_buckets in parts:
+        records += part.view(np.uint8).data
+        buckets += part_buckets.astype(np.int32).data
+        if len(records) >= _BUFFERED_RECORDS * part.itemsize:
+            yield _drain(records, buckets)
+    if records:
+        yield _drain(records, buckets)
 
 
 def unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> np.ndarray:
     """All records in some rows of :data:`PACKS`."""
-    packs = [b"", *(records for batch in batches for records in batch["records"].to_pylist())]
-    planes = np.hstack([np.frombuffer(records, np.uint8).reshape(layout.itemsize, -1) for records in packs])
-    return np.ascontiguousarray(planes.T).ravel().view(layout)
+    records = bytearray()
+    for batch in batches:
+        for planes in batch["records"].to_pylist():
+            records += np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T.tobytes()
+    return np.frombuffer(records, layout)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -119,13 +120,21 @@ def _sampling_step(bucket_records: int) -> int:
     return max(1, bucket_records // _SAMPLES_PER_BUCKET)
 
 
-def _pack(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    width = parts[0][0].itemsize
-    records = np.concatenate([records.view(np.uint8) for records, _ in parts]).reshape(-1, width)
-    buckets = np.concatenate([buckets for _, buckets in parts])
+def _drain(records: bytearray, buckets: bytearray) -> pa.RecordBatch:
+    """The packs of the buffered records. The buffers are emptied before Spark makes its copies of them."""
+    numbers = np.frombuffer(buckets, np.int32).copy()
+    packs = _by_bucket(np.frombuffer(records, np.uint8).reshape(len(numbers), -1), numbers)
+    records.clear()
+    buckets.clear()
+    return packs
+
+
+def _by_bucket(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-    records, buckets = records.take(order, axis=0), buckets[order]
-    offsets = run_offsets(buckets)
-    # All first bytes, then all second bytes, and so on: the high bytes of ids and counts compress to nothing.
-    packs = [records[start:end].T.tobytes() for start, end in pairwise(offsets.tolist())]
-    return pa.record_batch({"bucket": buckets[offsets[:-1]].astype(np.int32), "records": pa.array(packs, pa.binary())})
+    offsets, planes = run_offsets(buckets[order]), np.empty_like(records)
+    for start, end in pairwise(offsets.tolist()):
+        # All first bytes, then all second bytes, and so on: the high bytes of ids and counts compress to nothing.
+        planes[start:end].reshape(-1, end - start)[:] = records.take(order[start:end], axis=0).T
+    buffers = [None, pa.py_buffer((offsets * records.shape[1]).astype(np.int32)), pa.py_buffer(planes.ravel())]
+    packs = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], "records": packs})

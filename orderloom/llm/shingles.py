@@ -100,8 +100,9 @@ def _in_buckets(census: DataFrame, buckets: Buckets) -> DataFrame:
 
 
 def _shared_holdings(holdings: np.ndarray) -> np.ndarray:
-    tokens, _ = pd.factorize(holdings["token"].copy())
-    holdings["frequency"] = np.maximum(holdings["frequency"], np.bincount(tokens)[tokens])
+    order = np.argsort(holdings["token"].copy())
+    holders = np.diff(run_offsets(holdings["token"][order])).astype(np.int32)
+    holdings["frequency"][order] = np.maximum(holdings["frequency"][order], np.repeat(holders, holders))
     return holdings[holdings["frequency"] > 1]
 
 

@@ -167,13 +167,17 @@ def _shortest_prefixes(
 
 def _prune_crown(suffixes: np.ndarray) -> np.ndarray:
     """The suffixes below internal nodes. A node ``branches`` if its suffixes follow different words."""
-    paths = suffixes["path"].copy()
-    nodes, labels = pd.factorize(paths >> _PRECEDING_BITS)
-    any_path, branches = np.empty(len(labels), np.uint64), np.zeros(len(labels), bool)
-    any_path[nodes] = paths
-    branches[nodes[(paths != any_path[nodes]) | suffixes["branches"]]] = True
-    inner = np.flatnonzero((branches | (np.bincount(nodes) > 1))[nodes])
-    return records_of(_SURVIVOR, suffixes["key"][inner], suffixes["position"][inner], branches[nodes[inner]])
+    order = np.argsort(suffixes["path"].copy())
+    paths = suffixes["path"][order]
+    # In sorted order a node's suffixes lie together, with the lowest and highest preceding word at its ends.
+    nodes = run_offsets((paths >> _PRECEDING_BITS).astype(np.uint32)).astype(np.int32)
+    sizes = np.diff(nodes)
+    branches = np.logical_or.reduceat(suffixes["branches"][order], nodes[:-1])
+    several = np.flatnonzero(sizes > 1)
+    branches[several] |= paths[nodes[several]] != paths[nodes[several + 1] - 1]
+    internal = branches | (sizes > 1)
+    below, marks = order[np.repeat(internal, sizes)], np.repeat(branches[internal], sizes[internal])
+    return records_of(_SURVIVOR, suffixes["key"][below], suffixes["position"][below], marks)[np.argsort(below)]
 
 
 def _spell(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
