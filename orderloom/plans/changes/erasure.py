@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import dollars_or_zero, exact_sum
 from orderloom.functions.values import or_zero
-from orderloom.operators.joins import mark_matches
+from orderloom.operators.joins import lookup_join
 from orderloom.operators.merge import KeyedRows, upsert
 from orderloom.plans.changes.applied import against_applied, note_applied
 from orderloom.plans.changes.feeds import is_delete, last_changes
@@ -54,12 +54,17 @@ def erase_deleted_customers(spark: SparkSession, source: SourceLike, target: str
     return warehouse.read(ERASURE_RECEIPTS)
 
 
-def without_erased_ids(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Orders with a null ``customer_id`` where that customer has been erased from the warehouse."""
+def without_erased_ids(warehouse: Warehouse, orders: DataFrame, known_at: str | None = None) -> DataFrame:
+    """Orders with a null ``customer_id`` where that customer has been erased from the warehouse.
+
+    ``known_at`` names a column with the time of each row; a row from after the erasure keeps its id.
+    """
     if ERASURE_RECEIPTS not in warehouse:
         return orders
-    marked = mark_matches(orders, warehouse.read(ERASURE_RECEIPTS), "customer_id", "_is_erased")
-    return marked.withColumn("customer_id", F.when(~F.col("_is_erased"), F.col("customer_id"))).drop("_is_erased")
+    erased = warehouse.read(ERASURE_RECEIPTS).selectExpr("customer_id", "erased_at AS _erased_at")
+    is_earlier = F.col(known_at) <= F.col("_erased_at") if known_at else None
+    marked = lookup_join(orders, erased, ["customer_id"], condition=is_earlier)
+    return marked.withColumn("customer_id", F.when(F.isnull("_erased_at"), F.col("customer_id"))).drop("_erased_at")
 
 
 def _receipts(closed: DataFrame, records: DataFrame, facts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from orderloom.operators.diff import diff_tables
 from orderloom.operators.joins import distinct_keys, join_on, lookup_join
 from orderloom.operators.merge import KeyedRows
 from orderloom.plans.changes.applied import take_new_changes
+from orderloom.plans.changes.erasure import without_erased_ids
 from orderloom.plans.changes.feeds import customers_after, facts_after, last_changes
 from orderloom.plans.changes.rates import revalue, with_new_rates
 from orderloom.plans.changes.report import LIFETIME_VALUE, stage_report
@@ -101,7 +102,7 @@ def merge_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 def merge_orders(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Stage the merge of order changes at the staged rates; return the ids of the former and new owners."""
-    changes = take_new_changes(warehouse, FCT_ORDERS, feed)
+    changes = without_erased_ids(warehouse, take_new_changes(warehouse, FCT_ORDERS, feed), "changed_at")
     stored = KeyedRows(warehouse, FCT_ORDERS, changes.select("order_id"))
     stored.replace_with(facts_after(changes, warehouse.read(FACT_RATES)))
     return stored.read().select("customer_id").union(changes.select("customer_id"))

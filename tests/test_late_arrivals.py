@@ -77,8 +77,14 @@ def test_a_backfill_after_refresh_merge_and_erasure_undoes_none_of_them(spark, t
     facts = stored(spark, target, "fct_orders", "order_id", "customer_id", "usd_amount")
     assert facts == [(1, None, 20.0), (2, 2, 60.0), (4, None, 10.0), (5, 2, 10.0)]
 
-    late = write_shop(tmp_path / "late", customer_updates=[change(2, "UPDATE", 2, CUSTOMERS[0])])
+    late = write_shop(
+        tmp_path / "late",
+        customer_updates=[change(2, "UPDATE", 2, CUSTOMERS[0])],
+        order_updates=[change(3, "UPDATE", 2, order(1, status="COMPLETED"))],
+    )
     assert tuples(upsert_dim_customers(spark, late, target).select("customer_id")) == [(2,)]
+    merged = merge_fct_orders(spark, late, target).where("order_id = 1")
+    assert tuples(merged.select("customer_id", "status")) == [(None, "COMPLETED")]
 
 
 def test_incremental_runs_count_stale_changes_and_are_not_undone_by_them(spark, tmp_path, target):
