@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import fits_broadcast, join_on, lookup_join
 from orderloom.operators.skew import KeySketch
 from orderloom.sources.warehouse import Warehouse
 
@@ -48,28 +48,35 @@ class KeyedRows:
         self, warehouse: Warehouse, table: str, keys: DataFrame, *, null_safe: bool = False, only: Column | str = "true"
     ):
         self._warehouse, self._table, self._keys, self._null_safe = warehouse, table, keys, null_safe
-        self._near = near_keys(keys, keys.columns[0]) if warehouse.parts(table) else F.lit(False)
-        self._sketch = KeySketch(warehouse.read(table).where(self._near), keys.columns)
-        self._files = warehouse.files_holding(table, lambda rows: self._join(rows.where(only), "left_semi"))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            # One row per key, so that none is hot.
+            near = rows.where(only).where(near_keys(keys, keys.columns[0]))
+            places = near.groupBy(keys.columns).agg(F.collect_set("_file").alias("_files"))
+            wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+            found = join_on(places, wanted, keys.columns, "left_semi", null_safe=null_safe)
+            return found.select(F.explode("_files").alias("_file"))
+
+        self._files = warehouse.files_holding(table, matching)
         self._file_rows = warehouse.read(table, self._files)
+        self._sketch = KeySketch(self._file_rows, keys.columns)
 
     def read(self) -> DataFrame:
         """The rows as they were when this object was made, also after :meth:`replace_with`."""
-        return self._join(self._file_rows, "left_semi")
+        return self._join("left_semi")
 
     def replace_with(self, rows: DataFrame) -> None:
         """Stage the table without these keys' rows and with ``rows`` added; only their files are rewritten."""
-        far = self._file_rows.where(~self._near | self._near.isNull())
-        content = far.unionByName(self._join(self._file_rows, "left_anti")).unionByName(rows, allowMissingColumns=True)
+        content = self._join("left_anti").unionByName(rows, allowMissingColumns=True)
         self._warehouse.rewrite(self._table, self._files, content, self._keys.columns[0])
 
     def delete(self) -> None:
         """Stage the table without these keys' rows."""
         self.replace_with(self._file_rows.limit(0))
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join(self, how: str) -> DataFrame:
         options = {"null_safe": self._null_safe, "sized_by": self._sketch}
-        return lookup_join(rows.where(self._near), self._keys, self._keys.columns, how, **options)
+        return lookup_join(self._file_rows, self._keys, self._keys.columns, how, **options)
 
 
 def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:

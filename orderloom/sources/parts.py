@@ -47,6 +47,4 @@ def laid_out(table: str, rows: DataFrame, key: str | None) -> DataFrame:
     """
     if table != FCT_ORDERS:
         return sort_evenly(rows, key) if key else rows
-    if key:
-        return sort_evenly(rows.withColumn(MONTH_FOLDER, order_month()), MONTH_FOLDER, "order_id")
     return (rows if MONTH_FOLDER in rows.columns else by_month(rows)).sortWithinPartitions(MONTH_FOLDER, "order_id")
