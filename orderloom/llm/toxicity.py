@@ -23,6 +23,8 @@ _BIAS = 1 << _SLOT_BITS
 _PAIR_DISTANCES = (1, 2, 3)
 # A word also counts by its beginnings, so that a new inflection of a known word is recognised.
 _STEM_BYTES = (4, 5, 6, 7)
+# What an example takes of a shard besides its text.
+_EXAMPLE_BYTES = 50
 
 
 @dataclass(frozen=True)
@@ -61,15 +63,16 @@ def learn_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     rows = examples.where(F.col("label").isin(0, 1)).select(
         F.xxhash64("doc_id", "text", "label").alias("draw"), "text", F.col("label").cast("int")
     )
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shard = F.pmod("draw", F.lit(math.ceil(size / training.shard_bytes)))
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _EXAMPLE_BYTES)).first()[0] or 1
+    n_shards = math.ceil(size / training.shard_bytes)
 
     def train(table: pa.Table) -> pa.Table:
         weights = _follow_the_leader(table, training)
         slots = np.union1d(np.flatnonzero(weights), _BIAS)
         return pa.table({"slot": slots, "weight": weights[slots], "n": np.full(len(slots), len(table))})
 
-    shards = rows.dropDuplicates(["draw"]).withColumn("shard", shard).groupBy("shard")
+    dealt = rows.dropDuplicates(["draw"]).withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
     learned = shards.applyInArrow(train, "slot long, weight float, n long")
     sums = learned.groupBy("slot").agg(F.expr("sum(double(weight) * n) AS weight"), F.sum("n").alias("n")).toArrow()
     slots, weights, counts = (column.to_numpy() for column in sums.sort_by("slot").columns)
