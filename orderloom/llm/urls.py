@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, salted_join
+from orderloom.operators.skew import KeySketch
 from orderloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,15 +49,19 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     edges = links.withColumns({end: normal_form(F.col(end)) for end in links.columns}).dropna()
     roots = connected_components(edges).toDF("address", "root")
 
+    # Rulings and groups grow with the pages, so they are joined by shuffle.
+    sketch = KeySketch(addresses, ["host", "path"], ["address"])
+
     def in_groups(rows: DataFrame) -> DataFrame:
-        ruled = lookup_join(rows, rulings, ["host", "path"])
-        return lookup_join(ruled, roots, ["address"]).withColumn("root", F.coalesce("root", "address"))
+        ruled = salted_join(rows, rulings, ["host", "path"], sized_by=sketch)
+        grouped = salted_join(ruled, roots, ["address"], sized_by=sketch)
+        return grouped.withColumn("root", F.coalesce("root", "address"))
 
     groups = in_groups(places).groupBy("root").agg(F.min("verdict").alias("verdict"), F.min("rule").alias("blocked_by"))
     blocked = materialize(groups.where(F.col("verdict") == BLOCK).drop("verdict"))
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_by"))
     verdict = F.coalesce("verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
-    judged = lookup_join(in_groups(_located(parsed)), blocked, ["root"])
+    judged = salted_join(materialize(in_groups(_located(parsed)).drop("url", "targets")), blocked, ["root"])
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), inherited.alias("blocked_by"))
 
 
