@@ -9,7 +9,6 @@ import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import mix, run_offsets
+from orderloom.llm.arrays import mix, offsets_of, run_offsets
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
@@ -26,6 +25,7 @@ PACKS = "bucket int, records binary"
 BUCKET_RECORDS = 1_000_000
 
 _BUFFERED_RECORDS = 500_000
+_TRANSPOSED_RECORDS = 10_000
 _SAMPLES_PER_BUCKET = 1_000
 _MAX_HEAVY_VALUES = 1 << 23
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -90,11 +90,15 @@ def pack(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBa
 
 def unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> np.ndarray:
     """All records in some rows of :data:`PACKS`."""
-    records = bytearray()
-    for batch in batches:
-        for planes in batch["records"].to_pylist():
-            records += np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T.tobytes()
-    return np.frombuffer(records, layout)
+    planes, sizes = bytearray(), [np.zeros(0, np.int64)]
+    for packs in (batch["records"].cast(pa.large_binary()) for batch in batches if len(batch)):
+        _, offsets, data = packs.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[packs.offset : packs.offset + len(packs) + 1]
+        planes += memoryview(data)[offsets[0] : offsets[-1]]
+        sizes.append(np.diff(offsets) // layout.itemsize)
+    records = np.frombuffer(planes, f"V{layout.itemsize}")
+    _transpose(records, offsets_of(np.concatenate(sizes)), (layout.itemsize, -1))
+    return records.view(layout)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def _sampling_step(bucket_records: int) -> int:
 def _drain(records: bytearray, buckets: bytearray) -> pa.RecordBatch:
     """The packs of the buffered records. The buffers are emptied before Spark makes its copies of them."""
     numbers = np.frombuffer(buckets, np.int32).copy()
-    packs = _by_bucket(np.frombuffer(records, np.uint8).reshape(len(numbers), -1), numbers)
+    packs = _by_bucket(np.frombuffer(records, f"V{len(records) // len(numbers)}"), numbers)
     records.clear()
     buckets.clear()
     return packs
@@ -131,10 +135,23 @@ def _drain(records: bytearray, buckets: bytearray) -> pa.RecordBatch:
 
 def _by_bucket(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-    offsets, planes = run_offsets(buckets[order]), np.empty_like(records)
-    for start, end in pairwise(offsets.tolist()):
-        # All first bytes, then all second bytes, and so on: the high bytes of ids and counts compress to nothing.
-        planes[start:end].reshape(-1, end - start)[:] = records.take(order[start:end], axis=0).T
-    buffers = [None, pa.py_buffer((offsets * records.shape[1]).astype(np.int32)), pa.py_buffer(planes.ravel())]
+    offsets, planes = run_offsets(buckets[order]), records[order]
+    # All first bytes, then all second bytes, and so on: the high bytes of ids and counts compress to nothing.
+    _transpose(planes, offsets, (-1, records.itemsize))
+    buffers = [None, pa.py_buffer((offsets * records.itemsize).astype(np.int32)), pa.py_buffer(planes.view(np.uint8))]
     packs = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
     return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], "records": packs})
+
+
+def _transpose(records: np.ndarray, offsets: np.ndarray, shape: tuple[int, int]) -> None:
+    """Read each pack's bytes as a matrix of ``shape``, and transpose it in place.
+
+    A huge corpus has so many buckets that packs are tiny, so those of one size are turned together.
+    """
+    sizes = np.diff(offsets)
+    for size in pd.unique(sizes).tolist():
+        starts, step = offsets[:-1][sizes == size], math.ceil(_TRANSPOSED_RECORDS / size)
+        for first in range(0, len(starts), step):
+            places = starts[first : first + step, None] + np.arange(size)
+            turned = records[places].view(np.uint8).reshape(len(places), *shape).transpose(0, 2, 1)
+            records[places.ravel()] = turned.ravel().view(records.dtype)

@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,3 +51,16 @@ def test_packed_records_arrive_whole_in_their_buckets():
     (packs,) = pack([(records[:300], keys[:300] % 7), (records[300:], keys[300:] % 7)])
     for row, bucket in enumerate(packs["bucket"].to_pylist()):
         assert unpack([packs[row : row + 1]], layout).tolist() == records[keys % 7 == bucket].tolist()
+
+
+@pytest.mark.parametrize("n_buckets", [1, 300, 20_000, 16_000_000])
+def test_packs_of_any_size_hold_byte_planes_and_come_back_in_order(n_buckets):
+    layout, rng = np.dtype([("hash", "<u8"), ("flag", "?")]), np.random.default_rng(n_buckets)
+    records = records_of(layout, rng.integers(2**63, size=40_000), rng.integers(2, size=40_000))
+    buckets = rng.integers(n_buckets, size=len(records))
+    (packs,) = pack([(records, buckets)])
+    first = records[buckets == buckets.min()].tobytes()
+    assert packs["records"][0].as_py() == b"".join(first[byte :: layout.itemsize] for byte in range(layout.itemsize))
+    arrived = unpack([packs[:7], packs[:0], packs[7:]], layout)
+    assert arrived.tolist() == records[np.argsort(buckets, kind="stable")].tolist()
+    assert not len(unpack([], layout))
