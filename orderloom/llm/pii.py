@@ -34,6 +34,32 @@ _SUPPORTING_WORDS = {
 }
 # Words that suggest a number which names a thing and not a person.
 _OPPOSING_WORDS = {"isbn", "sku", "serial", "tracking", "invoice", "version", "build", "barcode", "timestamp"}
+# The countries whose international bank account numbers have each length, by ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The length says where an account number ends, however it is grouped and whatever follows it.
+_SIZED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[ \xa0\u202f-]?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 
 class Span(NamedTuple):
@@ -81,8 +107,8 @@ def passes_luhn(number: str) -> bool:
 
 
 def passes_mod97(iban: str) -> bool:
-    """The check digits of international bank account numbers, by ISO 7064."""
-    compact = iban.replace(" ", "")
+    """The check digits of international bank account numbers, by ISO 7064. Separators are skipped."""
+    compact = regex.sub("[^A-Za-z0-9]", "", iban)
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
@@ -129,6 +155,8 @@ RECOGNIZERS = (
     Recognizer("phone", r"\([0-9]{3}\)", r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}\b", _is_phone, 0.6),
     Recognizer("phone", "[0-9]{3}[ .-][0-9]{4}", r"\b[2-9][0-9]{2}([ .-])[0-9]{3}\1[0-9]{4}\b", _is_phone, 0.3),
     Recognizer("phone", "0[1-9][ ./-]?[0-9]", r"\b0[1-9](?:[ ./-]?[0-9]){7,11}\b", _is_phone, 0.3),
+    Recognizer("iban", "[A-Z]{2}[0-9]{2}", rf"\b(?=..[0-9])(?:{_SIZED_IBAN})\b", passes_mod97, 0.9),
+    Recognizer("iban", r"\b[a-z]{2}[0-9]{2}", rf"(?ai)\b(?=..[0-9])(?:{_SIZED_IBAN})\b", passes_mod97, 0.3),
     Recognizer("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b", passes_mod97, 0.9),
     Recognizer(
         "iban", "[A-Z]{2}[0-9]{2} ", r"\b[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?\b", passes_mod97, 0.9

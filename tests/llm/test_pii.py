@@ -29,6 +29,12 @@ PLAIN_RULES = {
 MASKED = {
     "😀 write to a.b@example.org.": "😀 write to [EMAIL].",
     "pay DE89370400440532013000 or GB82 WEST 1234 5698 7654 32": "pay [IBAN] or [IBAN]",
+    "ES91 2100 0418 4502 0005 1332 100 EUR": "[IBAN] 100 EUR",
+    "BE68 5390 0754 7034 BE68 5390 0754 7034": "[IBAN] [IBAN]",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "[IBAN]",
+    "DE89-3704-0044-0532-0130-00, NL91\xa0ABNA\xa00417\xa01643\xa000": "[IBAN], [IBAN]",
+    "Konto de89 3704 0044 0532 0130 00": "Konto [IBAN]",
+    "commit be68539007547034": None,
     "not DE89370400440532013001, nor 4111111111111112, nor 1.2.3.256": None,
     "+1 (202) 555-0143 4111111111111111": "[PHONE] [CARD]",
     "amex 3782 822463 10005 from 2001:db8::1 at 12:30:45": "amex [CARD] from [IP] at 12:30:45",
