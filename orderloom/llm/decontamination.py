@@ -43,7 +43,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     Each row is judged by its own text, whether or not its id is null or repeated.
     """
     corpus = keyed(docs)
-    return without(corpus, search(index_keyed(corpus), benchmark, window).select("key").distinct())
+    # Under one id, an instruction that thousands of items begin with matches a document only once.
+    as_one_item = benchmark.select(F.lit(0).alias("item_id"), "text")
+    return without(corpus, search(index_keyed(corpus), as_one_item, window).select("key").distinct())
 
 
 def _covered_words(spans: Column) -> Column:

@@ -8,6 +8,7 @@ and one stored index serves any number of searches.
 import math
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import as_lists, expand, merge_spans, offsets_of, portions
+from orderloom.llm.arrays import as_lists, expand, merge_spans, mix, offsets_of, portions
 from orderloom.llm.corpus import keyed
-from orderloom.llm.words import ALPHANUMERIC, Words, in_portions, use_small_batches
+from orderloom.llm.words import ALPHANUMERIC, RollingHash, Words, in_portions, use_small_batches
 from orderloom.sources.scratch import materialize, scratch_folder
 
 SEGMENT_BYTES = 4 << 20
@@ -73,7 +74,7 @@ def search(
     counted from the window's first word, each other word lies at most that far from its place.
 
     Items are broadcast in blocks of about ``block_bytes`` of text, and each block takes one pass over the index.
-    An item without words matches nothing, and a repeated item counts once.
+    An item without words matches nothing, and a window that comes again under one id is looked up once.
     """
     distinct = materialize(items.select("item_id", "text").distinct())
     size = distinct.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
@@ -98,10 +99,12 @@ def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) ->
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, texts = (column.combine_chunks() for column in shared.value.columns)
-        words = Words(texts, ALPHANUMERIC)
+        numbered = item_ids.dictionary_encode(null_encoding="encode")
+        windows = _distinct_windows(Words(texts, ALPHANUMERIC), numbered.indices.to_numpy().astype(np.int64), window)
         for segment in (_Segment(batch, row) for batch in batches for row in range(len(batch))):
-            for item, starts, ends, exact in segment.find(words, window, slop):
-                yield segment.describe(starts, ends, item_id=item_ids.take(item), exact=pa.repeat(exact, len(item)))
+            for item, starts, ends, exact in segment.find(windows, slop):
+                ids = numbered.dictionary.take(item)
+                yield segment.describe(starts, ends, item_id=ids, exact=pa.repeat(exact, len(item)))
 
     item_type = items.schema["item_id"].dataType.simpleString()
     found = materialize(index.mapInArrow(scan, f"key long, start long, end long, item_id {item_type}, exact boolean"))
@@ -109,6 +112,23 @@ def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) ->
     return found
 
 
+class _Windows(NamedTuple):
+    """The ``hashes`` of the items' words; and for each window, its first word, its length and its item's number."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+    items: np.ndarray
+
+
+def _distinct_windows(words: Words, item_numbers: np.ndarray, window: int) -> _Windows:
+    lengths = np.minimum(words.remaining(), window)
+    firsts = np.flatnonzero((lengths == window) | (words.positions == 0))
+    lengths, items = lengths[firsts], item_numbers[words.rows[firsts]]
+    new = ~pd.Index(RollingHash(words).of(firsts, lengths) ^ mix(items)).duplicated()
+    return _Windows(words.hashes, firsts[new], lengths[new], items[new])
+
+
 class _Segment:
     """One row of the index, ready to be searched."""
 
@@ -124,24 +144,23 @@ class _Segment:
         entries = np.repeat(np.arange(len(self.terms)) << 32, self.counts) | stored("postings", "<u4")
         self.entries = np.concatenate([[-1 << 62], entries, [1 << 62]])
 
-    def find(self, items: Words, window: int, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
+    def find(self, windows: _Windows, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
         """Batches of matches: the items' numbers, where they start and end in the segment, and whether exactly."""
         if not len(self.terms):
             return
-        terms = np.minimum(np.searchsorted(self.terms, items.hashes), len(self.terms) - 1)
-        absent_before = offsets_of(self.terms[terms] != items.hashes)
-        lengths = np.minimum(items.remaining(), window)
-        firsts = np.flatnonzero((lengths == window) | (items.positions == 0))
-        firsts = firsts[absent_before[firsts + lengths[firsts]] == absent_before[firsts]]
-        for length in np.unique(lengths[firsts]):
-            same_length = firsts[lengths[firsts] == length]
+        hashes, firsts, lengths, items = windows
+        terms = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        absent_before = offsets_of(self.terms[terms] != hashes)
+        possible = np.flatnonzero(absent_before[firsts + lengths] == absent_before[firsts])
+        for length in np.unique(lengths[possible]):
+            same_length = possible[lengths[possible] == length]
             for some in np.array_split(same_length, math.ceil(len(same_length) / _WINDOWS_AT_ONCE)):
-                phrases = terms[some[:, None] + np.arange(length)]
+                phrases = terms[firsts[some, None] + np.arange(length)]
                 for part in portions(self.counts[phrases].min(axis=1) * (2 * slop + 1), _CANDIDATES_AT_ONCE):
                     phrase, starts, ends, moved = self._intersect(phrases[part], slop)
                     for exact in np.unique(~moved).tolist():
                         found = moved != exact
-                        yield *_merge_by_item(items.rows[some[part][phrase[found]]], starts[found], ends[found]), exact
+                        yield *_merge_by_item(items[some[part][phrase[found]]], starts[found], ends[found]), exact
 
     def describe(self, starts: np.ndarray, ends: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
         """Spans of the segment as spans of their documents."""

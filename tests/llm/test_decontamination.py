@@ -73,6 +73,15 @@ def test_dropping_judges_each_row_by_its_whole_text(spark):
     assert bag(kept, "doc_id", "text") == {(1, "clean"): 2, (None, None): 1}
 
 
+def test_an_instruction_shared_by_many_rows_of_an_item_matches_once(spark):
+    instruction = prose(-1.5, 15)
+    docs = documents(spark, [f"{instruction} end" if n % 3 == 0 else prose(n + 0.5, 20) for n in range(90)])
+    items = benchmark(spark, [(7, f"{instruction} {prose(n, 12)}") for n in range(500)])
+    found = search(build_index(docs), items)
+    assert bag(found, "key", "item_id", "start", "end") == {(n, 7, 0, 15): 1 for n in range(0, 90, 3)}
+    assert set(by_id(drop_contaminated(docs, items))) == {n for n in range(90) if n % 3}
+
+
 def test_empty_tables_have_no_hits(spark):
     assert measure_contamination(build_index(documents(spark, [])), benchmark(spark, [(1, "a")])).isEmpty()
     found = measure_contamination(build_index(documents(spark, ["a"])), benchmark(spark, []))
