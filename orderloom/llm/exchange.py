@@ -44,7 +44,7 @@ class Buckets:
         return (mix(values) >> 32) * np.uint64(self.count) >> 32
 
     def heavy_index(self) -> pd.Index:
-        """The heavy hashes as a hash table; ``get_indexer`` gives -1 for any other."""
+        """The heavy hashes as a hash table. ``get_indexer`` ranks them, rarest first, and gives -1 for any other."""
         return pd.Index(self.heavy.value)
 
 
@@ -64,8 +64,8 @@ def plan_buckets(census: DataFrame, bucket_records: int) -> Buckets:
     count = max(shuffle_partitions(spark), math.ceil(records / bucket_records))
     bar = max(2, records / count / 4 / _sampling_step(bucket_records), samples / _MAX_HEAVY_VALUES)
     heavy = census.select(F.explode("sample").alias("hash")).groupBy("hash").count().where(F.col("count") >= bar)
-    hashes = heavy.select("hash").toArrow()["hash"].to_numpy().astype(np.uint64)
-    return Buckets(count, spark.sparkContext.broadcast(hashes))
+    ranked = heavy.toArrow().sort_by([("count", "ascending"), ("hash", "ascending")])
+    return Buckets(count, spark.sparkContext.broadcast(ranked["hash"].to_numpy().astype(np.uint64)))
 
 
 def records_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:

@@ -5,8 +5,8 @@ ones would bring unrelated documents together, so for them the prefix is extende
 three are indexed (Wang et al., "Local Similarity Search for Unstructured Text", 2016).
 
 The documents under one signature are never listed in pairs. Each is handed to the signature's most typical
-holder, its pivot, and verified against that. Only where this leaves a pivot's neighbours in several groups are
-they compared with each other, in tiles of bounded size.
+holder, its pivot, and verified against that. Where this leaves a pivot's neighbours in several groups, their
+overlaps with it bound those with each other. Only the ones still in doubt are compared, in tiles of bounded size.
 """
 
 import math
@@ -86,9 +86,10 @@ def similar_pairs(
     """
     corpus = keyed(docs)
     sets, copies = _distinct_sets(shingle_sets(corpus, similarity, plan.bucket_records)[1])
-    neighbours = _neighbours(sets, similarity, plan)
-    among = _compare_in_tiles(neighbours.withColumn("group", F.col("key")), sets, similarity, plan, all_links=True)
-    links = _compare_with_pivots(neighbours, sets, similarity).union(among)
+    neighbours = _compare_with_pivots(_neighbours(sets, similarity, plan), sets, similarity)
+    doubtful = _in_doubt(neighbours.withColumn("group", F.col("key")), similarity)
+    among = _compare_in_tiles(doubtful, sets, similarity, plan, all_links=True)
+    links = among.union(neighbours.where("linked").select("key", "pivot"))
     ids = corpus.select("key", "doc_id")
 
     def named(pairs: DataFrame, second: str) -> DataFrame:
@@ -132,10 +133,10 @@ def _find_groups(corpus: DataFrame, similarity: Similarity, plan: JoinPlan) -> t
     """All set sizes, and the ``root`` of every ``key`` that is not the smallest of its group."""
     sizes, all_sets = shingle_sets(corpus, similarity, plan.bucket_records)
     sets, copies = _distinct_sets(all_sets)
-    neighbours = _neighbours(sets, similarity, plan)
-    around_pivots = connected_components(settle(_compare_with_pivots(neighbours, sets, similarity)))
-    grouped = _follow(neighbours.withColumn("group", F.col("key")), "group", around_pivots)
-    across = connected_components(settle(_compare_in_tiles(materialize(grouped), sets, similarity, plan)))
+    neighbours = _compare_with_pivots(_neighbours(sets, similarity, plan), sets, similarity)
+    around_pivots = connected_components(neighbours.where("linked").select("key", "pivot"))
+    grouped = materialize(_follow(neighbours.withColumn("group", F.col("key")), "group", around_pivots))
+    across = connected_components(settle(_compare_in_tiles(_in_doubt(grouped, similarity), sets, similarity, plan)))
     roots = copies
     for step in (around_pivots, across):
         roots = _follow(roots, "root", step).union(step)
@@ -192,13 +193,38 @@ def _index_entries(sets: pa.RecordBatch, similarity: Similarity, plan: JoinPlan)
 
 
 def _compare_with_pivots(neighbours: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links, ``key`` and ``other``, between pivots and their neighbours."""
+    """The neighbours with how many shared tokens lie ``inside`` and ``outside`` the pivot, and if it is ``linked``."""
     own = neighbours.join(sets.select("key", "tokens"), "key")
     pivots = sets.selectExpr("key AS pivot", "size AS pivot_size", "tokens AS pivot_tokens")
     pairs = salted_join(own, pivots, ["pivot"], "inner", sized_by=neighbours)
-    overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
-    links = pairs.where(similarity.holds(overlap, F.col("size"), F.col("pivot_size")))
-    return links.selectExpr("key", "pivot AS other")
+    pairs = pairs.withColumn("inside", F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long"))
+    outside = F.size("tokens") - F.col("inside")
+    linked = similarity.holds(F.col("inside"), F.col("size"), F.col("pivot_size"))
+    return settle(pairs.select("pivot", "key", "size", "inside", outside.alias("outside"), linked.alias("linked")))
+
+
+def _in_doubt(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+    """The neighbours that may still be like one of another ``group`` around the same pivot.
+
+    Two sets share at most what either has inside the pivot plus what the other has outside it. Each set is held
+    against the best margins of all other groups, so two large groups can be told apart without forming a pair.
+    """
+    sides = "inside", "outside"
+
+    def leads(side: str) -> Column:
+        return F.col("group") == F.col(f"best_{side}.group")
+
+    def elsewhere(side: str) -> Column:
+        return F.when(leads(side), F.col(f"second_{side}")).otherwise(F.col(f"best_{side}.{side}"))
+
+    margins = neighbours.withColumns({side: similarity.margin(F.col(side), F.col("size")) for side in sides})
+    groups = margins.groupBy("pivot", "group").agg(*[F.max(side).alias(side) for side in sides])
+    best = groups.groupBy("pivot").agg(*[F.max(F.struct(side, "group")).alias(f"best_{side}") for side in sides])
+    seconds = [F.max(F.when(~leads(side), F.col(side))).alias(f"second_{side}") for side in sides]
+    rivals = lookup_join(groups, best, ["pivot"], "inner", sized_by=neighbours).groupBy(*best.columns).agg(*seconds)
+    contested = lookup_join(margins, materialize(rivals.where("second_inside IS NOT NULL")), ["pivot"], "inner")
+    possible = (F.col("inside") + elsewhere("outside") >= 0) & (F.col("outside") + elsewhere("inside") >= 0)
+    return materialize(contested.where(possible).select("pivot", "key", "size", "group"))
 
 
 def _compare_in_tiles(

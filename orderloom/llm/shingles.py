@@ -17,7 +17,7 @@ from orderloom.llm.words import LOWER_CASE, RollingHash, Words, in_portions, use
 from orderloom.sources.scratch import materialize
 
 _HOLDING = np.dtype([("token", "<u8"), ("key", "<i8"), ("frequency", "<i4")])
-_HEAVY = np.iinfo(np.int32).max
+_HEAVY = 1 << 30
 _SETS = "key long, size long, tokens array<long>, frequencies array<int>, digest binary"
 
 
@@ -36,6 +36,10 @@ class Similarity:
         """Whether sets of two sizes with that overlap are alike; for numbers, arrays or columns."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
+    def margin(self, overlap, size):
+        """One set's part in :meth:`holds`: however an overlap is split, the two margins must add up to 0 or more."""
+        return (100 + self.percent) * overlap - self.percent * size
+
     def least_overlap(self, size):
         """What a set of that size has in common with any like it, and so the smallest size of such a set."""
         return -(-size * self.percent // 100)
@@ -47,6 +51,9 @@ def shingle_sets(corpus: DataFrame, similarity: Similarity, bucket_records: int)
     A set lists as ``tokens`` the 64-bit hashes of the shingles that other documents have too, rarest first, with
     their ``frequencies``. The rest can be in no overlap, so they only count towards its ``size``. A set that
     shares everything also has a 128-bit ``digest``, by which equal sets are known.
+
+    A token too frequent to count in one task gets 2**30 plus its rank instead, so that what sets two huge groups
+    apart still comes before what they have in common.
     """
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,10 +75,11 @@ def shingle_sets(corpus: DataFrame, similarity: Similarity, bucket_records: int)
     def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         heavy_tokens = buckets.heavy_index()
         for keys, rows, tokens in shingled(batches):
-            # A heavy token comes last in any set, so its holders need not meet to be counted.
-            heavy = heavy_tokens.get_indexer(tokens) >= 0
+            # Heavy tokens come last in any set, in the order of the sample, so their holders need not meet.
+            ranks = heavy_tokens.get_indexer(tokens)
+            heavy = ranks >= 0
             routes = np.where(heavy, keys[rows].view(np.uint64), tokens)
-            yield records_of(_HOLDING, tokens, keys[rows], heavy * _HEAVY), buckets.of(routes)
+            yield records_of(_HOLDING, tokens, keys[rows], heavy * (_HEAVY + ranks)), buckets.of(routes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = _shared_holdings(unpack(batches, _HOLDING))

@@ -1,15 +1,20 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
+from orderloom.llm import jaccard
+from orderloom.llm.corpus import keyed
 from orderloom.llm.jaccard import JoinPlan, drop_near_duplicates, group_near_duplicates, signatures, similar_pairs
 from orderloom.llm.jobs import near_duplicate_groups
-from orderloom.llm.shingles import Similarity
+from orderloom.llm.shingles import Similarity, shingle_sets
 from tests.llm.corpora import ODD_TEXTS, bag, documents, lower_ascii, prose, read_rows, tangled_texts, words_of
 
 # Makes a small corpus use combinations, heavy tokens and many tiles.
 CRAMPED = JoinPlan(class_limits=(2, 5), bucket_records=100, tile_documents=3)
+# Even and odd texts form two groups. Across them, 80 of 118 shingles agree.
+TWO_FAMILIES = [f"{prose(1, 84)} {prose(2 + n % 2, 18)} own{n}" for n in range(600)]
 
 
 def shingles(text, n):
@@ -85,6 +90,19 @@ def test_a_tie_a_chain_a_crowd_and_very_long_texts(spark):
     assert groups(group_near_duplicates(documents(spark, texts), plan=JoinPlan(tile_documents=64))) == expected
 
 
+def test_what_two_large_groups_share_comes_last_in_their_sets(spark):
+    _, sets = shingle_sets(keyed(documents(spark, TWO_FAMILIES)), Similarity(), bucket_records=500)
+    tokens = dict(sets.select("key", "tokens").collect())
+    assert tokens[0][18:] == tokens[1][18:] and set(tokens[0][:18]).isdisjoint(tokens[1])
+
+
+def test_two_large_groups_that_are_almost_alike_are_not_compared_in_pairs(spark):
+    with patch.object(jaccard, "_compare_in_tiles", wraps=jaccard._compare_in_tiles) as compare:
+        found = group_near_duplicates(documents(spark, TWO_FAMILIES), plan=JoinPlan(bucket_records=500))
+    assert groups(found) == {(n, 99, n % 2): 1 for n in range(600)}
+    assert compare.call_args.args[0].isEmpty()
+
+
 def test_every_row_is_a_document_whatever_its_id(spark):
     docs = documents(spark, ["a b", "a b", "c d", "c d", "e f", None, None], ids=[5, 5, 5, None, None, 3, 3])
     assert groups(group_near_duplicates(docs)) == {(5, 1, 5): 3, (None, 1, 5): 1, (None, 1, None): 1, (3, 0, 3): 2}
