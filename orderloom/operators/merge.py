@@ -1,5 +1,6 @@
 """Changing stored tables by key, at a cost that follows the change and not the table."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from orderloom.operators.joins import fits_broadcast, join_on, lookup_join
+from orderloom.operators.joins import fits_broadcast, lookup_join
 from orderloom.operators.skew import KeySketch
 from orderloom.sources.warehouse import Warehouse
 
@@ -41,7 +42,7 @@ class KeyedRows:
 
     ``keys`` holds the key columns and nothing else, each key once; with ``null_safe``, null is a key
     too. Finding the files reads only those columns, and only near the first one's values and in
-    the files whose ``_file`` passes ``only``. Hot keys are looked for at most once.
+    the files whose ``_file`` passes ``only``. Reading and replacing share one search for hot keys.
     """
 
     def __init__(
@@ -50,12 +51,14 @@ class KeyedRows:
         self._warehouse, self._table, self._keys, self._null_safe = warehouse, table, keys, null_safe
 
         def matching(rows: DataFrame) -> DataFrame:
-            # One row per key, so that none is hot.
-            near = rows.where(only).where(near_keys(keys, keys.columns[0]))
-            places = near.groupBy(keys.columns).agg(F.collect_set("_file").alias("_files"))
-            wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
-            found = join_on(places, wanted, keys.columns, "left_semi", null_safe=null_safe)
-            return found.select(F.explode("_files").alias("_file"))
+            near = rows.where(only).where(near_keys(keys, keys.columns[0])).select(*keys.columns, "_file")
+            if fits_broadcast(keys):
+                return lookup_join(near, keys, keys.columns, "left_semi", null_safe=null_safe)
+            # A path is far longer than a key, so its hash is shuffled. A collision only rewrites one file more.
+            places = near.select(*keys.columns, F.xxhash64("_file").alias("_place"))
+            found = lookup_join(places, keys, keys.columns, "left_semi", null_safe=null_safe).select("_place")
+            files = near.select("_file").distinct().withColumn("_place", F.xxhash64("_file"))
+            return files.join(found.distinct(), "_place")
 
         self._files = warehouse.files_holding(table, matching)
         self._file_rows = warehouse.read(table, self._files)
@@ -63,20 +66,31 @@ class KeyedRows:
 
     def read(self) -> DataFrame:
         """The rows as they were when this object was made, also after :meth:`replace_with`."""
-        return self._join("left_semi")
+        return self._join(self._file_rows, "left_semi")
 
-    def replace_with(self, rows: DataFrame) -> None:
-        """Stage the table without these keys' rows and with ``rows`` added; only their files are rewritten."""
-        content = self._join("left_anti").unionByName(rows, allowMissingColumns=True)
-        self._warehouse.rewrite(self._table, self._files, content, self._keys.columns[0])
+    def replace_with(self, rows: DataFrame, after: Sequence["Replacement"] = ()) -> None:
+        """Stage the table without these keys' rows and with ``rows`` added; only their files are rewritten.
+
+        The replacements in ``after``, found in the same state of the table, take effect first and in the same write.
+        """
+        steps = [*after, (self, rows)]
+        files = sorted({file for keyed, _ in steps for file in keyed._files})
+        content = self._file_rows if files == self._files else self._warehouse.read(self._table, files)
+        for keyed, added in steps:
+            content = keyed._join(content, "left_anti").unionByName(added, allowMissingColumns=True)
+        self._warehouse.rewrite(self._table, files, content, self._keys.columns[0])
 
     def delete(self) -> None:
         """Stage the table without these keys' rows."""
         self.replace_with(self._file_rows.limit(0))
 
-    def _join(self, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         options = {"null_safe": self._null_safe, "sized_by": self._sketch}
-        return lookup_join(self._file_rows, self._keys, self._keys.columns, how, **options)
+        return lookup_join(rows, self._keys, self._keys.columns, how, **options)
+
+
+# Stored rows, and the rows that are to take their place.
+Replacement = tuple[KeyedRows, DataFrame]
 
 
 def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:

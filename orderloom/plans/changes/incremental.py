@@ -13,7 +13,7 @@ from orderloom.operators.joins import side_by_side
 from orderloom.plans.changes.applied import against_applied
 from orderloom.plans.changes.corrections import apply_corrections
 from orderloom.plans.changes.merges import merge_customers, merge_orders
-from orderloom.plans.changes.rates import revalue, with_new_rates
+from orderloom.plans.changes.rates import with_new_rates
 from orderloom.plans.changes.report import LIFETIME_VALUE, stage_report
 from orderloom.plans.load.refresh import open_loaded
 from orderloom.session import in_parallel
@@ -45,9 +45,9 @@ def apply_arrivals(spark: SparkSession, source: SourceLike, target: str | None =
     def update_facts() -> DataFrame:
         corrections = read_table(spark, source, "rate_corrections")
         rates = materialize(apply_corrections(with_new_rates(warehouse, source), corrections))
-        revalued = revalue(warehouse, rates)
+        owners = merge_orders(warehouse, feeds[FCT_ORDERS], rates)
         warehouse.replace(FACT_RATES, rates)
-        return revalued.union(merge_orders(warehouse, feeds[FCT_ORDERS]))
+        return owners
 
     customers, owners = in_parallel(spark, lambda: merge_customers(warehouse, feeds[DIM_CUSTOMERS]), update_facts)
     stage_report(warehouse, customers.union(owners))

@@ -10,7 +10,7 @@ from orderloom.operators.merge import KeyedRows
 from orderloom.plans.changes.applied import take_new_changes
 from orderloom.plans.changes.erasure import without_erased_ids
 from orderloom.plans.changes.feeds import customers_after, facts_after, last_changes
-from orderloom.plans.changes.rates import revalue, with_new_rates
+from orderloom.plans.changes.rates import prepare_revaluation, with_new_rates
 from orderloom.plans.changes.report import LIFETIME_VALUE, stage_report
 from orderloom.plans.inputs import read_facts
 from orderloom.plans.load.refresh import open_loaded
@@ -100,17 +100,26 @@ def merge_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return changes.select("customer_id")
 
 
-def merge_orders(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Stage the merge of order changes at the staged rates; return the ids of the former and new owners."""
-    changes = without_erased_ids(warehouse, take_new_changes(warehouse, FCT_ORDERS, feed), "changed_at")
-    stored = KeyedRows(warehouse, FCT_ORDERS, changes.select("order_id"))
-    stored.replace_with(facts_after(changes, warehouse.read(FACT_RATES)))
-    return stored.read().select("customer_id").union(changes.select("customer_id"))
+def merge_orders(warehouse: Warehouse, feed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Stage the revaluation at ``rates`` and the merge of order changes, in one rewrite of the facts.
+
+    Returns the customer ids of the revalued facts, and those of the changed orders' former and new owners.
+    """
+
+    def changed_orders() -> tuple[DataFrame, KeyedRows]:
+        changes = without_erased_ids(warehouse, take_new_changes(warehouse, FCT_ORDERS, feed), "changed_at")
+        return changes, KeyedRows(warehouse, FCT_ORDERS, changes.select("order_id"))
+
+    (revaluation, owners), (changes, stored) = in_parallel(
+        warehouse.spark, lambda: prepare_revaluation(warehouse, rates), changed_orders
+    )
+    stored.replace_with(facts_after(changes, warehouse.read(FACT_RATES)), after=revaluation)
+    return owners.union(stored.read().select("customer_id")).union(changes.select("customer_id"))
 
 
 def _merge_orders_and_rates(warehouse: Warehouse, source: SourceLike) -> DataFrame:
-    revalued = revalue(warehouse, with_new_rates(warehouse, source))
-    return revalued.union(merge_orders(warehouse, read_table(warehouse.spark, source, "order_updates")))
+    feed = read_table(warehouse.spark, source, "order_updates")
+    return merge_orders(warehouse, feed, with_new_rates(warehouse, source))
 
 
 def _compare_reports(previous: DataFrame, current: DataFrame) -> DataFrame:

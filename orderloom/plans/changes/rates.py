@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import coerce_timestamp
 from orderloom.functions.orders import order_month
 from orderloom.operators.joins import lookup_join
-from orderloom.operators.merge import KeyedRows
+from orderloom.operators.merge import KeyedRows, Replacement
 from orderloom.operators.skew import repeat_rows
 from orderloom.plans.cleaning import clean_orders, rate_quotes
 from orderloom.sources.parts import month_of_file
@@ -39,18 +39,26 @@ def rates_in_force(warehouse: Warehouse, source: SourceLike) -> DataFrame:
 
 def revalue(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
     """Stage ``rates``, value anew the facts of each key for which they differ, and return their customer ids."""
+    pending, owners = prepare_revaluation(warehouse, rates)
+    for affected, facts in pending:
+        affected.replace_with(facts)
+    return owners
+
+
+def prepare_revaluation(warehouse: Warehouse, rates: DataFrame) -> tuple[list[Replacement], DataFrame]:
+    """As :func:`revalue`, but the facts' replacement, if any, is returned for the caller to stage with its own."""
     old_rates = warehouse.read(FACT_RATES)
     both = _quotes(old_rates).withColumn("gain", F.lit(-1)).union(_quotes(rates).withColumn("gain", F.lit(1)))
     differing = both.groupBy(*RATE_KEY, "rate").agg(F.sum("gain").alias("gain")).where("gain != 0")
     months = [month for (month,) in differing.select(order_month()).distinct().collect()]
     if not months:
-        return warehouse.read(FCT_ORDERS, []).select("customer_id")
+        return [], warehouse.read(FCT_ORDERS, []).select("customer_id")
     keys = materialize(differing.select(RATE_KEY).distinct())
     affected = KeyedRows(warehouse, FCT_ORDERS, keys, null_safe=True, only=month_of_file().isin(months))
     before = materialize(affected.read())
     warehouse.replace(FACT_RATES, rates)
-    affected.replace_with(clean_orders(orders_behind(before, old_rates), warehouse.read(FACT_RATES)))
-    return before.select("customer_id")
+    after = clean_orders(orders_behind(before, old_rates), warehouse.read(FACT_RATES))
+    return [(affected, after)], before.select("customer_id")
 
 
 def orders_behind(facts: DataFrame, rates: DataFrame) -> DataFrame:

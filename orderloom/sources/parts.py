@@ -36,7 +36,8 @@ def by_month(facts: DataFrame) -> DataFrame:
 
 def month_of_file() -> Column:
     """The month folder of a stored fact's ``_file``. A filter on it skips whole files."""
-    return F.regexp_extract("_file", f"/{MONTH_FOLDER}=([^/]+)/[^/]+$", 1)
+    # Spark applies such a filter to every row of the other files too, where a regular expression would be slow.
+    return F.substring_index(F.substring_index("_file", "=", -1), "/", 1)
 
 
 def laid_out(table: str, rows: DataFrame, key: str | None) -> DataFrame:

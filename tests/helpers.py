@@ -114,7 +114,7 @@ def _close(got, want):
 
 @contextmanager
 def measured(spark):
-    """Gives the ``rows_read`` and ``rows_shuffled`` inside the block, from Spark's event log, once it has ended."""
+    """Gives the work done inside the block, such as ``rows_read``, from Spark's event log, once it has ended."""
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -134,6 +134,26 @@ def measured(spark):
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    work.bytes_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    work.rows_written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    work.most_rows_dealt = max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0)
+    work.most_bytes_read = max((task["Input Metrics"]["Bytes Read"] for task in tasks), default=0)
+
+
+def session_with(spark, settings):
+    """A session of its own with these settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def sound_tables(orders, customers):
+    """A made-up shop that breaks no rule, and whose customers order in turn."""
+    return {
+        "raw_customers": [(n, "Ida Moss", None, None, "2023-01-01") for n in range(customers)],
+        "raw_orders": [(n, n % customers, f"2024-11-{n % 20 + 1:02d}", 10.0, "EUR", "PENDING") for n in range(orders)],
+    }
 
 
 def messy_tables(seed=1):

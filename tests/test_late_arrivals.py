@@ -14,7 +14,7 @@ from orderloom.plans.changes.release import release_quarantined_orders
 from orderloom.plans.load.refresh import etl_full_refresh, load_fct_orders, load_run_history
 from orderloom.plans.reports.lifetime_value import customer_lifetime_value
 from orderloom.sources.schemas import MissingColumnsError
-from tests.helpers import assert_same, expected, frame, in_any_order, messy_tables, tuples, write_shop
+from tests.helpers import assert_same, expected, frame, in_any_order, measured, messy_tables, tuples, write_shop
 
 CUSTOMERS = [(1, "Ida Moss", None, None, "2023-01-01"), (2, "Ben Oak", None, None, "2023-01-01")]
 
@@ -114,6 +114,21 @@ def test_incremental_runs_end_as_whole_merges_and_a_restatement_do(spark, tmp_pa
     assert_same(runs.read("customer_lifetime_value"), customer_lifetime_value(spark, whole.location))
 
 
+def test_a_run_with_corrections_and_order_changes_writes_the_facts_once(spark, tmp_path, target):
+    source = write_shop(
+        tmp_path / "shop",
+        raw_orders=[order(n, currency="EUR" if n < 3 else "USD") for n in range(2000)],
+        order_updates=[change(1, "UPDATE", 2, order(1, amount=30.0)), change(2, "DELETE", 2, order(2))],
+        rate_corrections=[(1, datetime(2025, 1, 2), "EUR", 2.0, "2024-11-05")],
+    )
+    load_fct_orders(spark, source, target)
+    with measured(spark) as work:
+        apply_arrivals(spark, source, target)
+    assert work.rows_written < 2100
+    facts = stored(spark, target, "fct_orders", "order_id", "usd_amount")
+    assert sorted(facts) == [(0, 20.0), (1, 60.0), *((n, 10.0) for n in range(3, 2000))]
+
+
 def test_released_orders_move_to_the_facts_once(spark, tmp_path, target):
     source = write_shop(
         tmp_path / "shop",

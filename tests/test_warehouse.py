@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import Warehouse
-from orderloom.operators.merge import near_keys, upsert
+from orderloom.operators.merge import KeyedRows, near_keys, upsert
 from orderloom.plans import housekeeping
 from orderloom.sources.warehouse import ConcurrentCommitError
 from tests.helpers import columns_frame, in_any_order, measured
@@ -89,6 +89,14 @@ def test_a_small_upsert_reads_and_rewrites_few_of_many_files(as_if_huge, target)
     assert housekeeping.list_unused_files(as_if_huge, target).count() == 2
 
 
+def test_finding_the_files_of_few_keys_shuffles_no_stored_rows(spark, target):
+    stored = Warehouse(spark, target)
+    stored.replace("numbers", numbers(spark, 1, 20_000))
+    with measured(spark) as work:
+        found = KeyedRows(stored, "numbers", spark.range(1, 20_000, 100))
+    assert work.rows_shuffled < 1000 and found.read().count() == 200
+
+
 def test_commits_do_not_grow_with_the_number_of_appends(spark, target):
     for number in range(1, 18):
         stored = Warehouse(spark, target)
