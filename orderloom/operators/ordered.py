@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import add_totals, sum_totals
 from orderloom.functions.values import or_zero
 from orderloom.operators.joins import join_on
-from orderloom.operators.skew import find_hot_keys
+from orderloom.operators.skew import KeySketch, find_hot_keys, spread, tasks_needed
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
@@ -92,21 +92,23 @@ def scan_in_order(
     unless ``fold`` gives aggregates that first make one row of those that tie. Ordinary groups are
     then folded and scanned in a single shuffle.
 
-    Hot keys are looked for in ``rows``, or in ``sized_by`` where that is a cheaper table with a
-    similar spread of keys. Which keys count as hot never changes the result.
+    Hot keys and the number of tasks follow from ``rows``, or from ``sized_by`` where that is a cheaper
+    table of similar length and spread of keys. Neither ever changes the result.
     """
 
     def folded(frame: DataFrame) -> DataFrame:
         return frame.groupBy(*keys, *order).agg(*fold) if fold else frame
 
+    sized_by = rows if sized_by is None else sized_by
     if not keys:
-        return _scan_in_blocks(folded(rows), keys, order, scans)
-    hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
+        return _scan_in_blocks(folded(rows), sized_by.count(), keys, order, scans)
+    sketch = KeySketch(sized_by, keys)
+    hot = find_hot_keys(sketch, keys)
     ordinary = rows if hot is None else rows.where(~hot.test())
-    scanned = _scan_whole(folded(ordinary.repartition(*keys)), keys, order, scans)
+    scanned = _scan_whole(folded(spread(ordinary, sketch.row_count(), *keys)), keys, order, scans)
     if hot is None:
         return scanned
-    return scanned.unionByName(_scan_in_blocks(folded(rows.where(hot.test())), keys, order, scans))
+    return scanned.unionByName(_scan_in_blocks(folded(rows.where(hot.test())), hot.approx_rows, keys, order, scans))
 
 
 def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
@@ -114,9 +116,12 @@ def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan
     return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
 
-def _scan_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+def _scan_in_blocks(
+    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    tasks = max(tasks_needed(rows.sparkSession, row_count), shuffle_partitions(rows.sparkSession))
     # Range boundaries come from a random sample, so the blocks are stored to pin them down.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(tasks, *keys, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     block = [*keys, _BLOCK]
 
@@ -127,8 +132,9 @@ def _scan_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
         .select(*block, *[scan.across(F.col(name), in_sequence).alias(carried[name]) for name, scan in scans.items()])
     )
+    scanned = _scan_whole(spread(blocks, row_count, *block), block, order, scans)
     # At most one row per range and one per hot key: the task count bounds this, not the data.
-    joined = join_on(_scan_whole(blocks, block, order, scans), F.broadcast(carries), block, null_safe=True)
+    joined = join_on(scanned, F.broadcast(carries), block, null_safe=True)
     completed = {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
     return joined.withColumns(completed).drop(_BLOCK, *carried.values())
 

@@ -1,35 +1,56 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Sharing rows out among tasks, and finding the keys that hold too many rows for one."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
 
 HOT_KEY_MIN_ROWS = "spark.orderloom.hotKeyMinRows"
 _DEFAULT_HOT_KEY_MIN_ROWS = 100_000
+ROWS_PER_TASK = "spark.orderloom.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 500_000
 _SMALLEST_HOT_SHARE = 1e-4
+_ALWAYS_SKETCHED_SHARE = 1e-3
 _MERGE_GROUPS = 256
 _REPEATS_PER_ROW = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table, known by their hashes, and how many tasks the hottest one needs."""
+    """The hot keys of a table, known by their hashes; the tasks that the hottest needs, and the rows of all."""
 
     columns: Sequence[str]
     hashes: Sequence[int]
     tasks: int
+    approx_rows: int
 
     def test(self) -> Column:
         """Whether a row has one of the hot keys; never null."""
         return F.xxhash64(*self.columns).isin(list(self.hashes))
 
 
+def tasks_needed(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes to sort, group or cache so many rows in little memory each."""
+    return math.ceil(row_count / int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))))
+
+
+def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys``, so that more rows make more tasks instead of larger ones.
+
+    Adaptive execution never adds tasks, and it merges them by compressed size. Narrow rows take many times
+    that size in a hash table or a sort.
+    """
+    tasks = tasks_needed(rows.sparkSession, row_count)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *keys)
+
+
 def merge_group() -> Column:
     """A grouping key for merging sketches in two levels.
 
@@ -46,6 +67,11 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     and too high by less than half of ``share`` times the total. So no frequent value is missed, and
     no value with under half the share is returned.
     """
+    return _sketch_summary(rows, value, share).select(F.inline("frequent").alias("value", "approx_rows"), "total_rows")
+
+
+def _sketch_summary(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """One row with ``total_rows`` and the ``frequent`` values, each as ``item`` and ``count``; none without rows."""
     tracked, returned = math.ceil(8 / share), math.ceil(2 / share)
     sketches = (
         rows.select(value.alias("value"), merge_group())
@@ -60,9 +86,9 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
-    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {returned})"))
-    found = merged.select(estimates.alias("value", "approx_rows"), "total_rows")
-    return found.where(F.col("approx_rows") / F.col("total_rows") >= share)
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {returned})")
+    frequent = F.filter(estimates, lambda found: found["count"] / F.col("total_rows") >= share)
+    return merged.select(frequent.alias("frequent"), "total_rows")
 
 
 class KeySketch:
@@ -73,25 +99,37 @@ class KeySketch:
 
     def hot_keys(self, keys: Sequence[str]) -> HotKeys | None:
         """As :func:`find_hot_keys`. A value that is hot in one of the key sets counts as hot in all."""
-        if not self._hot:
+        row_count, hot = self._summary
+        if not hot:
             return None
-        top_share = len(self._key_sets) * max(key.approx_rows / key.total_rows for key in self._hot)
-        tasks = math.ceil(2 * top_share * shuffle_partitions(self._rows.sparkSession))
-        return HotKeys(keys, [key.value for key in self._hot], tasks)
+        counts = [key["count"] for key in hot]
+        tasks = math.ceil(2 * max(counts) / row_count * shuffle_partitions(self._rows.sparkSession))
+        return HotKeys(keys, [key["item"] for key in hot], tasks, sum(counts))
+
+    def row_count(self) -> int:
+        """The table's rows, counted in the same pass."""
+        return self._summary[0]
 
     @cached_property
-    def _hot(self) -> list[Row]:
+    def _summary(self) -> tuple[int, list[Row]]:
         spark = self._rows.sparkSession
         min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_HOT_KEY_MIN_ROWS)))
         share = max(1 / shuffle_partitions(spark), _SMALLEST_HOT_SHARE) / len(self._key_sets)
         hashes = self._rows.select(F.explode(F.array(*[F.xxhash64(*keys) for keys in self._key_sets])).alias("hash"))
-        return frequent_values(hashes, F.col("hash"), share).where(F.col("approx_rows") >= min_rows).collect()
+        summary = _sketch_summary(hashes, F.col("hash"), min(share, _ALWAYS_SKETCHED_SHARE)).collect()
+        frequent, total = summary[0] if summary else ([], 0)
+
+        def is_hot(count: int) -> bool:
+            return count >= min_rows and (count / total >= share or tasks_needed(spark, count) > 1)
+
+        return total // len(self._key_sets), [key for key in frequent if is_hot(key["count"])]
 
 
 def find_hot_keys(rows: DataFrame | KeySketch, keys: Sequence[str]) -> HotKeys | None:
     """The keys that hold more than one shuffle task's fair share of ``rows``, if there are any.
 
-    By that definition there are at most twice as many as there are tasks, whatever the data.
+    A key with a thousandth of the rows is hot too if they are more than one task should take. So there are at
+    most twice as many as there are tasks, or two thousand, whatever the data.
     """
     return (rows if isinstance(rows, KeySketch) else KeySketch(rows, keys)).hot_keys(keys)
 

@@ -20,9 +20,9 @@ from orderloom.operators.quantiles import order_statistics
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.sampling import sample_per_stratum
 from orderloom.operators.sessions import with_session_start
-from orderloom.operators.skew import HOT_KEY_MIN_ROWS, find_hot_keys, repeat_rows
+from orderloom.operators.skew import HOT_KEY_MIN_ROWS, ROWS_PER_TASK, find_hot_keys, repeat_rows
 from orderloom.operators.typos import one_edit_pairs
-from tests.helpers import assert_same, columns_frame, in_any_order, tuples
+from tests.helpers import assert_same, columns_frame, in_any_order, measured, session_with, tuples
 
 
 def skewed_keys(size, seed=1):
@@ -74,6 +74,16 @@ def test_scans_in_blocks_equal_whole_windows(any_session, keys):
     assert_same(scan_in_order(rows, keys, ["at"], scans), wanted)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_more_rows_to_scan_make_more_tasks_and_not_larger_ones(spark, keys):
+    session = session_with(spark, {ROWS_PER_TASK: "500", HOT_KEY_MIN_ROWS: "1"})
+    rows = session.range(24_000).selectExpr("id", "IF(id % 9 = 0, -1, id % 2000) AS key")
+    with measured(session) as work:
+        scanned = scan_in_order(rows, keys, ["id"], {"total": running_total(F.col("id"))}).toArrow()
+    assert work.most_rows_dealt < 2600
+    assert_same(scanned, rows.withColumn("total", F.sum("id").over(Window.partitionBy(*keys).orderBy("id"))))
+
+
 def test_order_statistics_are_exact(any_session):
     rng, keys = random.Random(3), skewed_keys(900)
     values = [rng.choice([None, 7, rng.randrange(500), rng.randrange(500)]) for _ in keys]
