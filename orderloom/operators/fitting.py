@@ -10,7 +10,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import spread, tasks_needed
 from orderloom.session import cached
+from orderloom.sources.scratch import materialize
 
 _MAX_ITERATIONS = 500
 # Sums of doubles vary in their last bits with the partitioning; rounding keeps a refit identical.
@@ -26,10 +28,11 @@ def fit_chance(examples: DataFrame, outcome: Column, features: Sequence[Column])
     Without examples, or with only one outcome among them, every row gets the smoothed overall rate.
     A fit that does not converge raises an error.
     """
-    with cached(_training_rows(examples, outcome, features, 1, F.lit(0.0))) as training:
-        seen = _summary(training)
-        if not seen.varies:
-            return F.lit((seen.events + 1) / (seen.guessed + 2))
+    rows = _training_rows(examples, outcome, features, 1, F.lit(0.0))
+    seen = _summary(rows)
+    if not seen.varies:
+        return F.lit((seen.events + 1) / (seen.guessed + 2))
+    with cached(_with_vectors(rows, seen.examples)) as training:
         model = LogisticRegression(regParam=seen.ridge, maxIter=_MAX_ITERATIONS).fit(training)
         _require_convergence(model.summary.totalIterations)
     return 1 / (1 + F.exp(-_linear_predictor(model, features)))
@@ -43,10 +46,11 @@ def fit_count(
     Without examples, or with only one count among them, one overall factor corrects all rows.
     A fit that does not converge raises an error.
     """
-    with cached(_training_rows(examples, count, features, weight, F.log(rough_guess))) as training:
-        seen = _summary(training)
-        if not seen.varies:
-            return rough_guess * round((seen.events + 1) / (seen.guessed + 1), _COEFFICIENT_PLACES)
+    rows = _training_rows(examples, count, features, weight, F.log(rough_guess))
+    seen = _summary(rows)
+    if not seen.varies:
+        return rough_guess * round((seen.events + 1) / (seen.guessed + 1), _COEFFICIENT_PLACES)
+    with cached(_with_vectors(rows, seen.examples)) as training:
         model = GeneralizedLinearRegression(
             family="poisson", regParam=seen.ridge, maxIter=_MAX_ITERATIONS, weightCol="weight", offsetCol="offset"
         ).fit(training)
@@ -62,17 +66,28 @@ def _require_convergence(iterations: int) -> None:
 def _training_rows(
     examples: DataFrame, label: Column, features: Sequence[Column], weight: Column | int, offset: Column
 ) -> DataFrame:
-    return examples.select(
+    rows = examples.select(
         label.cast("double").alias("label"),
         F.lit(weight).cast("double").alias("weight"),
         offset.alias("offset"),
-        array_to_vector(F.array(*features)).alias("features"),
+        *[feature.alias(f"feature_{place}") for place, feature in enumerate(features)],
     )
+    return materialize(rows)
+
+
+def _with_vectors(rows: DataFrame, row_count: int) -> DataFrame:
+    """Training rows with a vector of ``features``, in partitions of bounded size, since every pass reads one whole."""
+    if tasks_needed(rows.sparkSession, row_count) > 1:
+        # A stored row's position parts equal examples, and is the same when a lost task is run again.
+        rows = spread(rows, row_count, F.monotonically_increasing_id())
+    features = rows.drop("label", "weight", "offset").columns
+    return rows.withColumn("features", array_to_vector(F.array(*features))).drop(*features)
 
 
 def _summary(training: DataFrame) -> Row:
     """The ridge weighs as much as one example, so it steadies a small shop's fit and fades in a large one's."""
     return training.selectExpr(
+        "count(*) AS examples",
         "min(label) < max(label) AS varies",
         "1 / greatest(count(*), 1) AS ridge",
         "coalesce(sum(weight * label), 0) AS events",
