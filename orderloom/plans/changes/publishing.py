@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.values import or_zero
 from orderloom.plans.changes.merges import merge_fct_orders, upsert_dim_customers
 from orderloom.plans.load.refresh import open_loaded
 from orderloom.sources.catalog import quoted
@@ -49,21 +50,23 @@ def publish_warehouse_tables(
 
 
 def _seen_from_outside(spark: SparkSession, namespace: str) -> DataFrame:
-    """Each published column's place, rows, nulls and distinct values at this moment, read through the catalog."""
+    """Each published column's place, rows, nulls and distinct values at this moment, read through the catalog.
 
-    def profile(table: str) -> DataFrame:
-        rows = spark.table(f"{quoted(namespace)}.{table}")
-        figures = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(place).alias("column_no"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(quoted(name))).alias("null_count"),
-                F.count_distinct(quoted(name)).alias("distinct_count"),
-            )
-            for place, name in enumerate(rows.columns, 1)
-        ]
-        return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    Each column is read and grouped alone. Several distinct counts in one aggregate would copy every row, at its
+    full width, once per column.
+    """
+
+    def profile(table: str, rows: DataFrame, place: int, name: str) -> DataFrame:
+        values = rows.groupBy(F.col(quoted(name)).alias("value")).count()
+        return values.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(place).alias("column_no"),
+            or_zero(F.sum("count")).alias("row_count"),
+            or_zero(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
 
-    return materialize(reduce(DataFrame.union, map(profile, _TABLES)))
+    views = {table: spark.table(f"{quoted(namespace)}.{table}") for table in _TABLES}
+    profiles = [profile(table, rows, *column) for table, rows in views.items() for column in enumerate(rows.columns, 1)]
+    return materialize(reduce(DataFrame.union, profiles))
