@@ -145,10 +145,10 @@ def aggregate_versions(rows: DataFrame, keys: Sequence[str], *aggregates: Column
         return part.groupBy(*hashed.columns).count().groupBy("_hash", *keys).agg(*aggregates).drop("_hash")
 
     # Spark would shuffle again after a partitioning on doubles, so the rows go by the keys' hash.
-    hashed, hot = rows.withColumn("_hash", F.xxhash64(*keys)), find_hot_keys(rows, keys)
-    if hot is None:
-        return aggregated(hashed.repartition("_hash"))
-    return aggregated(hashed.where(~hot.test()).repartition("_hash")).union(aggregated(hashed.where(hot.test())))
+    hashed, sketch = rows.withColumn("_hash", F.xxhash64(*keys)), KeySketch(rows, keys)
+    hot = find_hot_keys(sketch, keys)
+    ordinary = aggregated(spread(hashed if hot is None else hashed.where(~hot.test()), sketch.row_count(), "_hash"))
+    return ordinary if hot is None else ordinary.union(aggregated(hashed.where(hot.test())))
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
