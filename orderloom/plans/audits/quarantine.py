@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import coerce_timestamp, day_of
 from orderloom.functions.orders import SYSTEM_ERROR, has_status, raw_order_day
 from orderloom.functions.values import is_missing, is_positive
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import join_on, lookup_join
 from orderloom.operators.quality import repeated_keys, without_nan
 from orderloom.operators.skew import KeySketch
+from orderloom.session import in_parallel
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import SourceLike, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -20,14 +22,17 @@ def with_reasons(orders: DataFrame, customers: DataFrame, among: DataFrame | Non
     """Add ``reasons`` to raw orders: the rules that a row breaks, comma-separated, or ``''``.
 
     An id must be unique ``among`` all orders, if those given are only some of them.
+
+    The ids and customers that break a rule are found first, from the few columns that decide it. They are
+    usually few enough to broadcast, and then the orders themselves are not shuffled.
     """
-    signups = customers.groupBy("customer_id").agg(
-        F.min(day_of(coerce_timestamp("signup_date"))).alias("_first_signup"),
-        F.count("*").alias("_records"),
+    repeated, doubtful = in_parallel(
+        orders.sparkSession,
+        lambda: materialize(repeated_keys(orders if among is None else among, "order_id")),
+        lambda: materialize(_doubtful_customers(orders, customers)),
     )
-    repeated = repeated_keys(orders if among is None else among, "order_id")
     sketch = KeySketch(orders, ["customer_id"], ["order_id"])
-    enriched = lookup_join(orders, signups, ["customer_id"], sized_by=sketch)
+    enriched = lookup_join(orders, doubtful, ["customer_id"], sized_by=sketch)
     enriched = lookup_join(enriched, repeated, ["order_id"], sized_by=sketch)
     rules = {
         "bad_id": F.isnull("order_id") | F.isnotnull("occurrence_count"),
@@ -35,12 +40,12 @@ def with_reasons(orders: DataFrame, customers: DataFrame, among: DataFrame | Non
         "bad_date": F.isnull("_day"),
         "no_currency": is_missing("currency"),
         "system_error": has_status(SYSTEM_ERROR),
-        "orphan": F.isnull("_records"),
+        "orphan": F.isnull("customer_id") | F.col("_is_unknown"),
         "before_signup": F.col("_day") < F.col("_first_signup"),
     }
     reasons = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
     judged = enriched.withColumn("_day", raw_order_day()).withColumn("reasons", reasons)
-    return without_nan(judged.drop("_first_signup", "_records", "occurrence_count", "_day"))
+    return without_nan(judged.drop("_first_signup", "_is_unknown", "occurrence_count", "_day"))
 
 
 def quarantine_orders(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
@@ -56,3 +61,17 @@ def quarantine_orders(spark: SparkSession, source: SourceLike, target: str | Non
     warehouse.replace_split("screened_orders", judged, table, shown)
     warehouse.commit()
     return warehouse.read(QUARANTINED_ORDERS)
+
+
+def _doubtful_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders' customer ids that have no record, or an order before their ``_first_signup``."""
+    signups = customers.groupBy("customer_id").agg(
+        F.min(day_of(coerce_timestamp("signup_date"))).alias("_first_signup"),
+        F.count("*").alias("_records"),
+    )
+    buyers = orders.groupBy("customer_id").agg(F.min(raw_order_day()).alias("_first_order"))
+    return (
+        join_on(buyers, signups, ["customer_id"])
+        .where(F.isnull("_records") | (F.col("_first_order") < F.col("_first_signup")))
+        .select("customer_id", "_first_signup", F.isnull("_records").alias("_is_unknown"))
+    )
