@@ -45,7 +45,8 @@ def release_quarantined_orders(
     held = judged.where("reasons != ''").withColumn("order_date", F.col("_written_date"))
     warehouse.replace(QUARANTINED_ORDERS, held.drop("_written_date", "old_reasons"))
 
-    passed = judged.where("reasons = ''").drop("reasons", "_written_date")
+    # Stored apart, these few have a size of their own, by which their ids can be broadcast to the facts.
+    passed = materialize(judged.where("reasons = ''").drop("reasons", "_written_date"))
     _, orders = split_by_changed(warehouse, FCT_ORDERS, passed)
     released = clean_orders(without_erased_ids(warehouse, orders), rates_in_force(warehouse, source))
     facts = released.drop("old_reasons")
