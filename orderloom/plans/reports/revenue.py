@@ -1,7 +1,5 @@
 """Revenue over time, and the part that exchange rates play in it."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +8,9 @@ from orderloom.functions.money import convert_amount, dollars, exact_sum, sum_to
 from orderloom.functions.orders import SYSTEM_ERROR, has_status, in_home_currency
 from orderloom.functions.values import is_missing, or_zero
 from orderloom.operators.calendar import with_trailing
+from orderloom.operators.skew import spread
 from orderloom.plans import cleaning
-from orderloom.plans.inputs import read_facts, read_priced_orders
+from orderloom.plans.inputs import read_facts, read_order_owners, read_priced_orders
 from orderloom.sources.tables import SourceLike, read_table
 
 
@@ -20,22 +19,33 @@ def revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     ``total_level`` tells totals from null values: it adds 4 where the month is totalled, 2 for the
     currency and 1 for the status. Customers are kept as bits, 64 neighbouring ids to a word, so
-    the eight groupings shuffle words rather than one row per customer each.
+    words are shuffled once, and each task makes all eight groupings of its own words.
     """
-    dimensions = ["month", "currency", "status"]
+    dimensions = {"month": 4, "currency": 2, "status": 1}
+    kept = {name: F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
     totals = [F.sum("fact_rows").alias("fact_rows"), sum_totals("usd").alias("usd")]
-    subsets = [["word", *kept] for size in range(4) for kept in combinations(dimensions, size)]
-    cells = (
+    facts = (
         read_facts(spark, source)
-        .withColumn("month", month_start("order_date"))
-        .groupBy(F.shiftright("customer_id", 6).alias("word"), *dimensions)
+        .select("customer_id", "usd_amount", month_start("order_date").alias("month"), "currency", "status")
+        .withColumns({"word": F.shiftright("customer_id", 6), "origin": F.spark_partition_id()})
+    )
+    # The origin shares out the facts of a hot customer, until they have been totalled.
+    piece, row_count = ["word", "origin", *dimensions], read_order_owners(spark, source).count()
+    words = (
+        spread(facts, row_count, *piece)
+        .groupBy(*piece)
         .agg(
             F.count("*").alias("fact_rows"),
             exact_sum().alias("usd"),
             F.expr("bit_or(shiftleft(1L, int(customer_id & 63)))").alias("bits"),
         )
-        .groupingSets(subsets, "word", *dimensions)
-        .agg(F.grouping_id().cast("int").alias("total_level"), *totals, F.bit_or("bits").alias("bits"))
+    )
+    cells = (
+        spread(words.drop("origin"), row_count, "word")
+        .withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(sum(dimensions.values())))))
+        .withColumns(kept)
+        .groupBy("word", "total_level", *dimensions)
+        .agg(*totals, F.bit_or("bits").alias("bits"))
         .groupBy("total_level", *dimensions)
         .agg(*totals, or_zero(F.sum(F.bit_count("bits"))).alias("customers"))
     )
